@@ -9,7 +9,7 @@ from gaugeline.readings import DAY_SECONDS, has_event_time, is_measurement
 
 
 def fit_daily_cycles(readings: DataFrame) -> DataFrame:
-    """Fit each sensor's curve by least squares, with a penalty of ``sine² + cosine²``.
+    """Fit each sensor's curve by least squares, with a penalty of ``sine**2 + cosine**2``.
 
     The penalty gives a sensor with few readings a flat curve. The fit needs only means and covariances,
     so one aggregation does it, and two linear equations are then solved per sensor.

@@ -23,7 +23,7 @@ from gaugeline.operators.changelog import changes_between
 from gaugeline.operators.relational import run_sql
 from gaugeline.sinks.base import TableSink
 from gaugeline.sources.feeds import Feed
-from gaugeline.storage.tables import SnapshotTable, as_struct, read_folders
+from gaugeline.storage.tables import SnapshotTable, as_struct, no_rows, read_folders
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.job import StreamJob, stream_job
 
@@ -58,22 +58,22 @@ def run_queries(
     with stream_job(first.feed, output) as job:
         views = {first.name: first.prepare(job.rows)}
         views |= {other.name: other.prepare(job.add_feed(f"input_{other.name}", other.feed)) for other in others}
-        results = {name: run_sql(text, views) for name, text in queries.items()}
-        sinks = {name: _start(job, name, queries[name], result, views) for name, result in results.items()}
+        # Analysing the queries on empty tables reports every mistake in them before any of them starts.
+        at_rest = {view: no_rows(job.spark, rows.schema) for view, rows in views.items()}
+        schemas = {name: run_sql(text, at_rest).schema for name, text in queries.items()}
+        sinks = {name: _start(job, name, text, schemas[name], views) for name, text in queries.items()}
     return {name: sink.read() for name, sink in sinks.items()}
 
 
-def _start(job: StreamJob, name: str, text: str, result: DataFrame, views: Mapping[str, DataFrame]) -> TableSink:
-    if not result.isStreaming:
-        raise ValueError(f"query '{name}' reads none of the streams")
+def _start(job: StreamJob, name: str, text: str, schema: StructType, views: Mapping[str, DataFrame]) -> TableSink:
     try:
-        appended = TableSink(job.output / name, result.schema, changelog=True)
-        job.insert_into(appended, result, chained=True)
+        appended = TableSink(job.output / name, schema, changelog=True)
+        job.insert_into(appended, run_sql(text, views), chained=True)
         return appended
     except (UpdatingResultError, AnalysisException):
-        changing = _ChangingResult(job, name, result.schema)
+        changing = _ChangingResult(job, name, schema)
     try:
-        job.on_batch(name, result, lambda batch: changing.update(batch, batch.rows), mode="complete")
+        job.on_batch(name, run_sql(text, views), lambda batch: changing.update(batch, batch.rows), mode="complete")
     except AnalysisException:
         _evaluate_anew(job, name, text, views, changing)
     return changing.log

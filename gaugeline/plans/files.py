@@ -83,8 +83,9 @@ def csv_sink(spark: SparkSession, tables: str) -> DataFrame:
     return sink.lines()
 
 
+ID_IN_FILE = sql.csv_text("id", needs_quotes=r'^$|^\x{FEFF}|[,"]')
 CSV_SINK_SQL = f"""
-    SELECT concat({sql.csv_text("id")}, ',', {sql.decimal_text("temperature")}) AS line
+    SELECT concat({ID_IN_FILE}, ',', {sql.decimal_text("temperature")}) AS line
     FROM sensor_readings WHERE {FITS_ON_A_LINE}
 """
 

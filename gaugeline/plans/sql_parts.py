@@ -51,10 +51,10 @@ def decimal_text(value: str) -> str:
             || coalesce(nullif(substr({digits}, 2), ''), '0') || 'E' || {exponent} END"""
 
 
-def csv_text(text: str) -> str:
+def csv_text(text: str, needs_quotes: str = r'^$|[,"\r\n]') -> str:
     """Text as a CSV field, quoted only if it must be."""
     quoted = f"""'"' || replace({text}, '"', '""') || '"' """
-    return rf"""CASE WHEN regexp_matches({text}, '^$|[,"\r\n]') THEN {quoted} ELSE {text} END"""
+    return f"CASE WHEN regexp_matches({text}, '{needs_quotes}') THEN {quoted} ELSE {text} END"
 
 
 def utf16_length(text: str) -> str:

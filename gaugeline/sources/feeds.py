@@ -30,6 +30,8 @@ class Feed(ABC):
 
     # Whether the input that is there at the start all comes in the first micro-batch.
     all_at_once = True
+    # Whether the feed has ``arrivals``.
+    stepwise = False
 
     def __init__(self, spark: SparkSession, until: Until):
         self.spark = spark
@@ -111,6 +113,7 @@ class DeliveryFeed(Feed):
     """
 
     all_at_once = False
+    stepwise = True
 
     def __init__(self, table: DataFrame, until: Until = Until.CAUGHT_UP):
         super().__init__(table.sparkSession, until)

@@ -4,6 +4,7 @@ Next to its results, the folder holds ``_progress`` (Spark's checkpoints) and ``
 again on the same folder resumes it.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -67,6 +68,7 @@ class StreamJob:
         self._end_signal = self.state("signals") / "end"
         self._flushed = self.state("flushed")
         self._awaits_end = False
+        self._resumed = (self.output / "_progress").exists()
         self.rows = self.add_feed("input", feed)
 
     def state(self, name: str) -> Location:
@@ -129,7 +131,14 @@ class StreamJob:
         if flushes:
             rows = rows.unionByName(self._end_rows().select(F.lit(True).alias("_end")), allowMissingColumns=True)
 
+        checkpoint = self.output / "_progress" / name
+        is_stateful = (checkpoint / "state").exists()
+        begun_before = {entry.name for entry in (checkpoint / "offsets").children()}
+
         def handle(frame: DataFrame, batch_id: int) -> None:
+            if is_stateful and str(batch_id) in begun_before:
+                # Spark saves its state as the rows are computed, and a replay may skip all its writes.
+                frame.write.save(format="noop", mode="append")
             batch = MicroBatch(frame, batch_id, self._feeds[0].delivery(batch_id), self._writers)
             if flushes:
                 batch.ends_input = self.input_has_ended() and any(row["_end"] for row in frame.select("_end").tail(1))
@@ -147,7 +156,7 @@ class StreamJob:
         }
         try:
             with default_settings(self.spark, settings):
-                self._queries.append(writer.start(checkpointLocation=(self.output / "_progress" / name).path))
+                self._queries.append(writer.start(checkpointLocation=checkpoint.path))
         except AnalysisException as error:
             if mode == "append" and (error.getCondition() or "").startswith("STREAMING_OUTPUT_MODE"):
                 raise UpdatingResultError(
@@ -162,6 +171,9 @@ class StreamJob:
             for query in self._queries:
                 query.awaitTermination()
             return
+        if self._awaits_end and self._resumed:
+            # After a restart, Spark acts on its last watermark only when input comes. Give it some.
+            (self._end_signal.parent / f"resumed-{uuid.uuid4().hex}").publish_json(None)
         self._catch_up()
         for feed in self._feeds:
             for _ in feed.arrivals():
@@ -179,17 +191,24 @@ class StreamJob:
         self._writers.shutdown()
 
     def close_feeds(self) -> None:
-        if self.input_has_ended():
+        if self._until is Until.STOPPED:
+            return
+        if self.input_has_ended() and all(query.lastProgress for query in self._queries):
             self._flushed.publish_json(True)
         for feed in self._feeds:
             feed.close()
 
     def _runs_once(self) -> bool:
-        return self._until is not Until.STOPPED and all(feed.all_at_once for feed in self._feeds)
+        """Whether the queries can run to their end on their own, with nothing handed to them meanwhile."""
+        if self._until is Until.STOPPED or any(feed.stepwise for feed in self._feeds):
+            return False
+        return self._until is Until.CAUGHT_UP or all(feed.all_at_once for feed in self._feeds)
 
     def _catch_up(self) -> None:
         for query in self._queries:
             query.processAllAvailable()
+            if not query.isActive and self._until is not Until.STOPPED:
+                raise InterruptedError(f"the job on {self.output.path} was stopped early; run it again to resume")
 
     def _end_rows(self) -> DataFrame:
         """A stream that gets one row, with a ``time`` in epoch seconds, when the input ends."""
@@ -197,4 +216,4 @@ class StreamJob:
         signals = self._end_signal.parent.create()
         if self._until is Until.ENDED and self._runs_once():
             self._end_signal.publish_json(END_OF_TIME)
-        return self.spark.readStream.text(signals.path).select(F.col("value").cast("bigint").alias("time"))
+        return self.spark.readStream.text(signals.path).select(F.col("value").try_cast("bigint").alias("time")).dropna()
