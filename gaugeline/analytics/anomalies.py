@@ -33,27 +33,41 @@ def score_anomalies(window: RowWindow, prepared: DataFrame) -> DataFrame:
     The ``verdict`` is 'learning' at first, then 'spike', 'stuck', 'drift' or 'normal'.
     """
     memory = window.preceding
+    value = F.col("temperature")
 
-    def over(aggregate, first: int, last: int) -> Column:
-        return aggregate("temperature").over(window.ordering.rowsBetween(first, last))
+    def over(aggregate: Column, first: int, last: int) -> Column:
+        return aggregate.over(window.ordering.rowsBetween(first, last))
 
-    def spread(first: int, last: int) -> Column:
-        return F.greatest(over(F.stddev_pop, first, last), F.lit(LEAST_SPREAD))
+    def moments(first: int, last: int) -> Column:
+        sums = [over(F.sum(term), first, last) for term in (F.lit(1.0), value, value * value)]
+        return F.array(*(F.coalesce(total, F.lit(0.0)) for total in sums))
 
     place = F.row_number().over(window.ordering)
-    changed = ~F.col("temperature").eqNullSafe(F.lag("temperature").over(window.ordering))
-    placed = prepared.withColumns({"place": place, "changed_at": F.when(changed, place)})
-    run = F.col("place") - F.max("changed_at").over(window.ordering)
-
-    older_level = over(F.avg, -memory, -RECENT)
-    shift = F.greatest(over(F.min, 1 - RECENT, 0) - older_level, older_level - over(F.max, 1 - RECENT, 0), F.lit(0.0))
-    spike = F.abs(F.col("temperature") - over(F.avg, -memory, -1)) / spread(-memory, -1)
-    scores = {
-        "spike_score": F.when(F.col("place") > RECENT, spike).otherwise(0.0),
-        "drift_score": F.when(F.col("place") >= 2 * RECENT, shift / spread(-memory, -RECENT)).otherwise(0.0),
-        "stuck_score": F.least(run, F.lit(memory)) / memory,
-    }
-    scored = window.select(placed, "seq", "id", "temperature", "place", *(v.alias(name) for name, v in scores.items()))
+    framed = prepared.withColumns(
+        {
+            "place": place,
+            "changed_at": F.when(~value.eqNullSafe(F.lag(value).over(window.ordering)), place),
+            "older": moments(-memory, -RECENT),
+            "newer": moments(1 - RECENT, -1),
+            "recent_low": over(F.min(value), 1 - RECENT, 0),
+            "recent_high": over(F.max(value), 1 - RECENT, 0),
+        }
+    )
+    older, newer = F.col("older"), F.col("newer")
+    level, spread = _level_and_spread(*(older[power] + newer[power] for power in range(3)))
+    older_level, older_spread = _level_and_spread(*(older[power] for power in range(3)))
+    shift = F.greatest(F.col("recent_low") - older_level, older_level - F.col("recent_high"), F.lit(0.0))
+    unchanged = F.col("place") - F.max("changed_at").over(window.ordering)
+    scored = window.select(
+        framed,
+        "seq",
+        "id",
+        "temperature",
+        "place",
+        F.when(F.col("place") > RECENT, F.abs(value - level) / spread).otherwise(0.0).alias("spike_score"),
+        F.when(F.col("place") >= 2 * RECENT, shift / older_spread).otherwise(0.0).alias("drift_score"),
+        (F.least(unchanged, F.lit(memory)) / memory).alias("stuck_score"),
+    )
     verdict = (
         F.when(F.col("place") <= RECENT, "learning")
         .when(F.col("spike_score") > SPIKE_THRESHOLD, "spike")
@@ -67,3 +81,9 @@ def score_anomalies(window: RowWindow, prepared: DataFrame) -> DataFrame:
 def unscored(readings: DataFrame) -> DataFrame:
     """The readings that no model can score or learn from, with the ``verdict`` 'unusable'."""
     return readings.where(~is_measurement().eqNullSafe(True)).withColumn("verdict", F.lit("unusable"))
+
+
+def _level_and_spread(count: Column, total: Column, squares: Column) -> tuple[Column, Column]:
+    level = F.try_divide(total, count)
+    variance = F.try_divide(squares, count) - level * level
+    return level, F.sqrt(F.greatest(variance, F.lit(LEAST_SPREAD**2)))

@@ -23,7 +23,9 @@ def fit_daily_cycles(readings: DataFrame) -> DataFrame:
     moments = points.groupBy("id").agg(count.alias("cnt"), *(F.avg(name).alias(name) for name in "sct"), *scatter)
     determinant = "((ss + 1) * (cc + 1) - sc * sc)"
     solved = moments.selectExpr(
-        "*", f"(st * (cc + 1) - ct * sc) / {determinant} AS sine", f"(ct * (ss + 1) - st * sc) / {determinant} AS cosine"
+        "*",
+        f"(st * (cc + 1) - ct * sc) / {determinant} AS sine",
+        f"(ct * (ss + 1) - st * sc) / {determinant} AS cosine",
     )
     return solved.selectExpr("id", "cnt", "t - sine * s - cosine * c AS level", "sine", "cosine")
 

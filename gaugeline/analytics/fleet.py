@@ -7,6 +7,7 @@ from gaugeline.functions.strings import ScaledHash
 from gaugeline.operators.ranking import UNFILLED_RANK, first_rows, top_values
 from gaugeline.operators.windows import TimeWindow, aggregate_windows
 from gaugeline.readings import has_finite_temperature, has_id, is_measurement, rankable_temperature, with_event_time
+from gaugeline.storage.locations import materialize
 
 
 def average_temperatures(readings: DataFrame) -> DataFrame:
@@ -24,7 +25,9 @@ def hottest_sensors(readings: DataFrame, window: TimeWindow, k: int) -> DataFram
     """The ``k`` sensors with the highest ``peak`` in each window. Ties go to the lower id."""
     timed = with_event_time(readings.where(is_measurement()))
     peaks = aggregate_windows(timed, ["id"], window, F.max("temperature").alias("peak"))
-    return first_rows(peaks, ["window_end"], [F.desc("peak"), F.asc("id")], k).select("window_end", "rank", "id", "peak")
+    return first_rows(peaks, ["window_end"], [F.desc("peak"), F.asc("id")], k).select(
+        "window_end", "rank", "id", "peak"
+    )
 
 
 def summarise_id_words(readings: DataFrame, separator: str = "_") -> DataFrame:
@@ -56,7 +59,7 @@ def find_hash_collisions(readings: DataFrame, factor: float) -> DataFrame:
     Clamping piles a large part of all ids onto two codes, so codes are counted and joined in salted parts.
     """
     salts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sensors = (
+    sensors = materialize(
         readings.where(has_id())
         .groupBy("id")
         .agg(F.count("*").alias("readings"))

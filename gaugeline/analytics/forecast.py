@@ -38,10 +38,14 @@ def history_window() -> RowWindow:
 def examples(prepared: DataFrame, *kept: str) -> DataFrame:
     """The rows prepared for ``history_window`` that have three before them, with ``baseline`` and features."""
     window = history_window()
-    lagged = window.select(prepared, *kept, *(F.lag("temperature", n).over(window.ordering).alias(f"t{n}") for n in LAGS))
+    lagged = window.select(
+        prepared, *kept, *(F.lag("temperature", n).over(window.ordering).alias(f"t{n}") for n in LAGS)
+    )
     t1, t2, t3 = earlier = [F.col(f"t{lag}") for lag in LAGS]
     total = t1 + t2 + t3
-    baseline = F.when(F.abs(total) < math.inf, total / 3).otherwise(_capped(t1 / 3 + t2 / 3 + t3 / 3, np.finfo(float).max))
+    baseline = F.when(F.abs(total) < math.inf, total / 3).otherwise(
+        _capped(t1 / 3 + t2 / 3 + t3 / 3, np.finfo(float).max)
+    )
     median = F.greatest(F.least(t1, t2), F.least(F.greatest(t1, t2), t3))
     features = [_capped(value - median, cap) for cap in (WIDE_CAP, NARROW_CAP) for value in earlier]
     named = (feature.alias(name) for feature, name in zip(features, FEATURES))

@@ -23,12 +23,16 @@ def group_sensors(readings: DataFrame, groups: int = 5, iterations: int = 20) ->
     """
     points = materialize(average_temperatures(readings.where(is_measurement())))
     starts = {f"centre_{number}": Fraction(2 * number - 1, 2 * groups) for number in range(1, groups + 1)}
-    centres = [value or 0.0 for value in exact_quantiles(points, [], "avg_temperature", **starts).select(*starts).first()]
+    centres = [
+        value or 0.0 for value in exact_quantiles(points, [], "avg_temperature", **starts).select(*starts).first()
+    ]
     assigned = F.lit(0)
     for _ in range(iterations):
         before, assigned = assigned, _nearest(centres)
         moved = F.bool_or(F.col("group_no") != before).alias("moved")
-        means = points.withColumn("group_no", assigned).groupBy("group_no").agg(F.avg("avg_temperature"), moved).collect()
+        means = points.withColumn("group_no", assigned).groupBy("group_no").agg(
+            F.avg("avg_temperature"), moved
+        ).collect()
         for number, mean, _ in means:
             centres[number - 1] = mean
         if not any(group.moved for group in means):

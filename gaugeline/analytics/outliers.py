@@ -45,7 +45,8 @@ def _clip_by_bounds(values: DataFrame, deviations: float, passes: int) -> DataFr
     with cached(values):
         for _ in range(passes):
             narrowed = {}
-            for sensor, mean, spread, least, greatest in _within(values, bounds).groupBy("id").agg(*statistics).collect():
+            left = _within(values, bounds).groupBy("id").agg(*statistics)
+            for sensor, mean, spread, least, greatest in left.collect():
                 reach = deviations * spread + LEEWAY if spread else math.inf
                 if least < mean - reach or greatest > mean + reach:
                     narrowed[sensor] = max(least, mean - reach), min(greatest, mean + reach)
@@ -57,7 +58,9 @@ def _clip_by_bounds(values: DataFrame, deviations: float, passes: int) -> DataFr
 
 def _within(values: DataFrame, bounds: dict[str, tuple[float, float]]) -> DataFrame:
     allowed = F.try_element_at(F.from_json(F.lit(json.dumps(bounds)), "map<string, array<double>>"), "id")
-    return values.withColumn("kept", F.when(allowed.isNull() | F.col("kept").between(allowed[0], allowed[1]), F.col("kept")))
+    return values.withColumn(
+        "kept", F.when(allowed.isNull() | F.col("kept").between(allowed[0], allowed[1]), F.col("kept"))
+    )
 
 
 def _summary(values: DataFrame) -> DataFrame:

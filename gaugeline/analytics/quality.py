@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.analytics.quantiles import sketched_quantiles
 from gaugeline.operators.lateness import with_newest_before
-from gaugeline.operators.parsing import decode_messages, good_rows
+from gaugeline.operators.parsing import ERROR, LINE_FAULTS, decode_messages, good_rows, parse_lines
 from gaugeline.operators.windows import tumble_end
 from gaugeline.readings import READING, has_event_time, has_finite_temperature
 
@@ -33,6 +33,13 @@ def feed_quality(readings: DataFrame) -> DataFrame:
     )
 
 
+def line_faults(lines: DataFrame) -> DataFrame:
+    """Per file, how many of its ``lines`` have each kind of fault, and the ``seq`` of the first bad one."""
+    counts = [F.count_if(F.col(ERROR) == fault).alias(fault) for fault in LINE_FAULTS]
+    first_bad = F.min(F.when(F.isnotnull(ERROR), F.col("seq"))).alias("first_bad_seq")
+    return parse_lines(lines).groupBy("file_name").agg(F.count("*").alias("lines"), *counts, first_bad)
+
+
 def audit_offsets(messages: DataFrame) -> DataFrame:
     """Per topic partition, its range of offsets, the messages fetched again, and the holes.
 

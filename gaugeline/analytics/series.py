@@ -28,9 +28,13 @@ def regular_series(readings: DataFrame, window_seconds: int, longest_gap: int) -
     )
     # A window near the end of its block is also lent to the next one, where it can open a gap.
     own_block = F.floor(slot / block_windows)
-    blocks = means.withColumn("block", F.explode(F.sequence(own_block, F.floor((slot + longest_gap + 1) / block_windows))))
+    blocks = means.withColumn(
+        "block", F.explode(F.sequence(own_block, F.floor((slot + longest_gap + 1) / block_windows)))
+    )
     ordering = in_order(["id", "block"], ["slot"])
-    paired = blocks.withColumns({"gap": slot - F.lag("slot").over(ordering) - 1, "before": F.lag("mean").over(ordering)})
+    paired = blocks.withColumns(
+        {"gap": slot - F.lag("slot").over(ordering) - 1, "before": F.lag("mean").over(ordering)}
+    )
 
     back = F.col("back")
     bridged = F.when(F.col("gap") <= longest_gap, F.col("gap")).otherwise(0)

@@ -36,6 +36,7 @@ JOBS = [
     loads.load_lines,
     loads.load_files,
     loads.merge_files,
+    loads.append_deliveries,
     loads.export_readings,
     windows.count_windows,
     windows.count_by_wall_clock,
@@ -61,6 +62,8 @@ JOBS = [
     aggregates.smooth_temperatures,
     aggregates.hottest_readings,
     changes.backfill_count_changelog,
+    changes.backfill_average_changelog,
+    changes.backfill_top_two_changelog,
     changes.fold_log,
     changes.validate_log,
     changes.apply_log,
@@ -144,7 +147,9 @@ def _add_setting(command: argparse.ArgumentParser, setting: inspect.Parameter) -
     elif kind is DataFrame:
         command.add_argument(flag, required=required, help="Parquet table")
     elif typing.get_origin(kind) is Sequence:
-        command.add_argument(flag, type=typing.get_args(kind)[0], nargs="+", default=default, help="default: %(default)s")
+        command.add_argument(
+            flag, type=typing.get_args(kind)[0], nargs="+", default=default, help="default: %(default)s"
+        )
     else:
         note = None if default is None else "default: %(default)s"
         command.add_argument(flag, type=kind, required=required, default=default, help=note)

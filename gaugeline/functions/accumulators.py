@@ -17,10 +17,14 @@ class TableAccumulator(ABC):
     Defining ``merge(earlier, later)`` is optional. It combines the states of two consecutive stretches of
     a key's rows, and lets several tasks share a busy key. Without it, a key's rows have to flow through
     one task in order, though they are never held in memory together.
+
+    If the result is also the same for any order of the rows, say so with ``order_matters``. Rows are then
+    folded where they are read, and only states are shuffled.
     """
 
     result_schema: str
     merge: Callable[[Any, Any], Any] | None = None
+    order_matters = True
 
     @abstractmethod
     def start(self) -> Any:
@@ -50,6 +54,7 @@ class Mean(Accumulator):
     """The mean of the non-null values; null if there are none."""
 
     result_schema = "mean double"
+    order_matters = False
 
     def start(self):
         return 0, 0.0
@@ -97,11 +102,13 @@ class ExponentialSmoothing(Accumulator):
 
 
 class TopK(TableAccumulator):
-    """The ``k`` rows with the highest first value, with their rank. Of equal values, the earlier wins.
+    """The ``k`` rows with the highest first value, with their rank. Of equal ones, the lowest last value wins.
 
     ``columns`` describes the values of a row. Rows whose first value is null do not rank.
     """
 
+    order_matters = False
+
     def __init__(self, k: int, columns: str):
         self.k = k
         self.result_schema = f"rank int, {columns}"
@@ -110,13 +117,17 @@ class TopK(TableAccumulator):
         return []
 
     def add(self, state, *values):
-        if values[0] is not None and (len(state) < self.k or values[0] > state[-1][0]):
-            bisect.insort_right(state, values, key=lambda row: -row[0])
+        if values[0] is not None and (len(state) < self.k or values[0] >= state[-1][0]):
+            bisect.insort(state, values, key=self._place)
             del state[self.k :]
         return state
 
     def merge(self, earlier, later):
-        return sorted(earlier + later, key=lambda row: -row[0])[: self.k]
+        return sorted(earlier + later, key=self._place)[: self.k]
 
     def report_rows(self, state):
         return [(rank, *values) for rank, values in enumerate(state, start=1)]
+
+    @staticmethod
+    def _place(values: tuple) -> tuple:
+        return -values[0], values[-1]

@@ -1,14 +1,16 @@
 """The part of running a user's accumulator that happens inside a task.
 
-Spark delivers Arrow batches sorted by group. Each row holds either the accumulator's ``ARGUMENTS`` or the
-pickled ``STATE`` of earlier rows. Only one group's state is in memory at a time.
+Spark delivers Arrow batches in which each row holds either the accumulator's ``ARGUMENTS`` or the pickled
+``STATE`` of earlier rows.
 """
 
+import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 
 from gaugeline.functions.accumulators import TableAccumulator
 
@@ -17,6 +19,9 @@ STATE = "state"
 OPENS = "_opens"
 EMITS = "_emits"
 
+# A task that folds unsorted rows hands its states on whenever it holds this many.
+MOST_STATES = 100_000
+
 
 def fold_batches(
     accumulator: TableAccumulator,
@@ -24,7 +29,7 @@ def fold_batches(
     output: pa.Schema,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Fold each group, which begins at a row flagged ``OPENS``.
+    """Fold sorted groups, each of which begins at a row flagged ``OPENS``, holding one state at a time.
 
     Rows flagged ``EMITS`` are passed on, with the rendered state as the last column of ``output``.
     """
@@ -32,7 +37,7 @@ def fold_batches(
     state = None
     for batch in batches:
         flags = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in (OPENS, EMITS))
-        arguments = zip(*(_as_list(column) for column in batch[ARGUMENTS].flatten()))
+        arguments = _as_tuples(batch[ARGUMENTS].flatten())
         rendered = []
         for opens, emits, saved, values in zip(*flags, _as_list(batch[STATE]), arguments):
             if saved is None:
@@ -47,6 +52,33 @@ def fold_batches(
         yield kept.append_column(rendered_field, pa.array(rendered, rendered_field.type))
 
 
+def fold_unsorted(
+    accumulator: TableAccumulator, output: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Fold rows as they come into partial states. ``output`` is the group columns followed by ``STATE``."""
+    *groups, _ = output.names
+    states: dict[tuple, Any] = {}
+
+    def hand_on() -> pa.RecordBatch:
+        rows = [(*group, cloudpickle.dumps(state)) for group, state in states.items()]
+        states.clear()
+        return pa.record_batch([list(column) for column in zip(*rows)], schema=output)
+
+    for batch in batches:
+        row_groups = _as_tuples(batch[name] for name in groups) if groups else itertools.repeat(())
+        for group, saved, values in zip(row_groups, _as_list(batch[STATE]), _as_tuples(batch[ARGUMENTS].flatten())):
+            if saved is None:
+                states[group] = accumulator.add(states[group] if group in states else accumulator.start(), *values)
+            elif group in states:
+                states[group] = accumulator.merge(pickle.loads(saved), states[group])
+            else:
+                states[group] = pickle.loads(saved)
+        if len(states) >= MOST_STATES:
+            yield hand_on()
+    if states:
+        yield hand_on()
+
+
 def report_rows(accumulator: TableAccumulator, state: Any) -> list[tuple]:
     return [tuple(row) for row in accumulator.report_rows(state)]
 
@@ -55,9 +87,13 @@ def report_saved(accumulator: TableAccumulator, saved: pa.Array) -> list[list[tu
     return [report_rows(accumulator, pickle.loads(state)) for state in saved.to_pylist()]
 
 
+def _as_tuples(columns: Iterable[pa.Array]) -> Iterator[tuple]:
+    return zip(*map(_as_list, columns))
+
+
 def _as_list(column: pa.Array) -> list:
     """The values as Python objects. Going through NumPy is much faster, where it keeps nulls apart."""
     numeric = pa.types.is_floating(column.type) or pa.types.is_integer(column.type)
-    if pa.types.is_binary(column.type) or (numeric and not column.null_count):
+    if column.type in (pa.binary(), pa.string()) or (numeric and not column.null_count):
         return column.to_numpy(zero_copy_only=False).tolist()
     return column.to_pylist()

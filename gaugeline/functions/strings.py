@@ -22,12 +22,12 @@ class ScaledHash(SqlScalarFunction):
         # A code point above U+FFFF is hashed as its two surrogates, 0xD800 and 0xDC00 upwards.
         return f"""
             aggregate(
-                transform(split({text}, ''), letter -> ascii(letter)),
+                split({text}, ''),
                 0L,
-                (code, point) -> 4294967295 & if(
-                    point < 65536,
-                    31 * code + point,
-                    31 * (31 * code + 55296 + (point - 65536) div 1024) + 56320 + point % 1024),
+                (code, letter) -> 4294967295 & if(
+                    octet_length(letter) < 4,
+                    31 * code + ascii(letter),
+                    31 * (31 * code + 55296 + (ascii(letter) - 65536) div 1024) + 56320 + ascii(letter) % 1024),
                 code -> cast(greatest(-2147483648D, least(2147483647D,
                     if(code < 2147483648, code, code - 4294967296) * {self.factor!r}D)) AS int))
         """
@@ -44,25 +44,25 @@ class SplitWords(SqlTableFunction):
     def __init__(self, separator: str):
         self.separator = separator
 
-    def words(self, text: str) -> str:
-        """The SQL expression for just the words, as an array."""
-        return f"""
-            transform(
-                array(split({text}, {sql_string(self.separator)})),
-                pieces -> slice(pieces, 1, array_max(
-                    transform(pieces, (piece, place) -> if(piece != '' OR {text} = '', place + 1, 0)))))[0]
-        """
-
     def sql(self, text: str) -> str:
         return f"""
-            transform({self.words(text)}, piece -> named_struct(
+            transform({self._words(text)}, piece -> named_struct(
                 'word', piece,
                 'length', if(
                     length(piece) = octet_length(piece),
-                    length(piece),
+                    octet_length(piece),
                     int(octet_length(encode(piece, 'UTF-16BE')) div 2))))
         """
 
+    def _words(self, text: str) -> str:
+        # The outer transform only gives the split a name, so that it is computed once.
+        return f"""
+            transform(array(split({text}, {sql_string(self.separator)})), pieces -> if(
+                element_at(pieces, -1) != '' OR {text} = '',
+                pieces,
+                slice(pieces, 1, array_max(transform(pieces, (piece, place) -> if(piece = '', 0, place + 1))))))[0]
+        """
+
 
 class NumberedWords(TableFunction):
     """Like ``SplitWords``, with word numbers from 1 and a Python regular expression as the separator."""

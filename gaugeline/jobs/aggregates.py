@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.accumulators import ExponentialSmoothing, TopK
-from gaugeline.operators.changelog import IS_ADD, changes_between, count_messages, top_two_change_messages
+from gaugeline.operators.changelog import IS_ADD, MESSAGE_HEAD, changes_between, count_messages, top_two_change_messages
 from gaugeline.operators.folds import Fold
 from gaugeline.operators.merging import replacing
 from gaugeline.operators.relational import count_per_key, run_sql
@@ -20,21 +20,23 @@ from gaugeline.streaming.folds import keep_aggregated
 from gaugeline.streaming.job import stream_job
 from gaugeline.streaming.state import RunningState
 
+# Each reading task makes one sketch. They are merged in this many groups first, not all in one place.
+SKETCH_SHARDS = 256
+
 
 def count_per_sensor(readings: Feed, output: str) -> DataFrame:
     """Keep the table ``counts`` of readings per sensor current, by a SQL query over the stream."""
     with stream_job(readings, output) as job:
         counts = MergeTable(job.output / "counts", "id string, cnt bigint", replacing(["id"]))
         updating = run_sql("SELECT id, count(id) AS cnt FROM live_readings GROUP BY id", {"live_readings": job.rows})
-        job.on_batch("counts", updating, lambda batch: batch.write(counts, batch.rows), mode="update")
+        job.merge_into(counts, updating, mode="update")
     return counts.read()
 
 
 def log_count_changes(readings: Feed, output: str) -> DataFrame:
     """Append the changelog of the count per sensor: every reading withdraws the old count and adds the new."""
     with stream_job(readings, output) as job:
-        schema = "id string, change_seq bigint, seq bigint, is_add boolean, cnt bigint"
-        log = TableSink(job.output / "changes", schema, changelog=True)
+        log = TableSink(job.output / "changes", f"{MESSAGE_HEAD}, cnt bigint", changelog=True)
         counts = RunningState(job.state("counts"), ["id"], ["seq"], Count())
 
         def update(batch: MicroBatch) -> None:
@@ -97,7 +99,9 @@ def log_leaderboard(readings: Feed, output: str, *, size: int = 10) -> DataFrame
             batch.write(log, changes.select(F.lit(batch.delivery), "rank", IS_ADD, "id", "temperature"))
             batch.write(board, leaders)
 
-        current = _finite(job.rows.where(has_id())).groupBy("id").agg(F.max_by("temperature", "seq").alias("temperature"))
+        current = _finite(job.rows.where(has_id())).groupBy("id").agg(
+            F.max_by("temperature", "seq").alias("temperature")
+        )
         job.on_batch("changes", current, update, mode="complete")
     return log.read()
 
@@ -112,24 +116,28 @@ def find_busiest_sensors(readings: Feed, output: str, *, share: float = 0.005, t
         raise ValueError("tolerance must lie between 0 and share")
     most_listed = math.ceil(1 / (share - tolerance))
     # The sketch errs by at most 3.5 readings in as many as it has counters.
-    counters = math.ceil(8 / tolerance)
+    counters = max(most_listed, math.ceil(8 / tolerance))
     with stream_job(readings, output) as job:
         busiest = SnapshotTable(job.output / "busiest", "id string, est_readings bigint")
-        sketched = job.rows.where(has_id()).agg(
-            F.count("*").alias("readings"), F.expr(f"approx_top_k(id, {most_listed}, {counters + most_listed})").alias("top")
-        )
-        listed = (
-            sketched.select("readings", F.inline("top").alias("id", "est_readings"))
-            .where(F.col("est_readings") >= (share - tolerance / 2) * F.col("readings"))
-        )
-        job.on_batch("busiest", listed, lambda batch: batch.write(busiest, batch.rows), mode="complete")
+
+        def publish(batch: MicroBatch) -> None:
+            top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_listed})")
+            merged = batch.rows.groupBy(F.lit("fleet")).agg(F.sum("readings").alias("readings"), top.alias("top"))
+            estimates = merged.select("readings", F.inline("top").alias("id", "est_readings"))
+            batch.write(busiest, estimates.where(F.col("est_readings") >= (share - tolerance / 2) * F.col("readings")))
+
+        sketch = F.expr(f"approx_top_k_accumulate(id, {counters})").alias("sketch")
+        shards = job.rows.where(has_id()).withColumn("shard", F.spark_partition_id() % SKETCH_SHARDS).groupBy("shard")
+        job.on_batch("busiest", shards.agg(F.count("*").alias("readings"), sketch), publish, mode="complete")
     return busiest.read()
 
 
 def smooth_temperatures(readings: Feed, output: str, *, weight: float = 0.1) -> DataFrame:
     """Keep each sensor's exponentially smoothed temperature current."""
     with stream_job(readings, output) as job:
-        smoothed = keep_aggregated(job, "smoothed", _finite(job.rows), Fold(ExponentialSmoothing(weight), "temperature"))
+        smoothed = keep_aggregated(
+            job, "smoothed", _finite(job.rows), Fold(ExponentialSmoothing(weight), "temperature")
+        )
     return smoothed.read()
 
 

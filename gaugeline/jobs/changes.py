@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.sums import EXACT_TYPE, addends, mean_of
-from gaugeline.operators.changelog import IS_ADD, count_messages, fold_changelog, mark_orphans, message_sign
+from gaugeline.operators.changelog import (
+    IS_ADD,
+    average_messages,
+    count_messages,
+    fold_changelog,
+    mark_orphans,
+    message_sign,
+    top_two_messages,
+)
 from gaugeline.operators.merging import combining
 from gaugeline.operators.ranking import latest_rows, top_values
-from gaugeline.operators.running import Count, running
+from gaugeline.operators.running import Average, Count, TopTwo, running
 from gaugeline.readings import READING, has_finite_temperature, has_id, rankable_temperature, reading_day
 from gaugeline.sinks.base import TableSink, save_table
 from gaugeline.sources.feeds import Feed
@@ -24,6 +32,18 @@ def backfill_count_changelog(readings: DataFrame, output: str) -> DataFrame:
     return save_table(count_messages(counted), output, "changes")
 
 
+def backfill_average_changelog(readings: DataFrame, output: str) -> DataFrame:
+    """Rebuild the whole changelog of each sensor's average temperature from stored readings."""
+    averaged = running(readings, ["id"], ["seq"], Average(F.col("temperature")))
+    return save_table(average_messages(averaged), output, "changes")
+
+
+def backfill_top_two_changelog(readings: DataFrame, output: str) -> DataFrame:
+    """Rebuild the whole changelog of each sensor's two highest temperatures from stored readings."""
+    ranked = running(readings, ["id"], ["seq"], TopTwo(rankable_temperature()))
+    return save_table(top_two_messages(ranked), output, "changes")
+
+
 def fold_log(changes: DataFrame, output: str) -> DataFrame:
     """Write the table that a log describes: each reading that is left, with its number of copies."""
     return save_table(fold_changelog(changes, FIELDS), output, "folded")
@@ -71,7 +91,7 @@ def average_with_withdrawals(changes: Feed, output: str) -> DataFrame:
         signed = job.rows.where(has_finite_temperature()).select(
             "id", message_sign().alias("cnt"), exact.alias("exact_sum"), other.alias("other_sum")
         )
-        job.on_batch("sums", signed, lambda batch: batch.write(sums, batch.rows))
+        job.merge_into(sums, signed)
     mean = mean_of(F.col("exact_sum"), F.col("other_sum"), F.col("cnt"))
     return sums.read().where(F.col("cnt") > 0).select("id", "cnt", mean.alias("avg_temperature"))
 

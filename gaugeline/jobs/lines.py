@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.strings import ScaledHash, SplitWords
 from gaugeline.jobs.intake import on_line_readings
-from gaugeline.operators.changelog import average_messages, count_messages, top_two_messages
+from gaugeline.operators.changelog import MESSAGE_HEAD, average_messages, count_messages, top_two_messages
 from gaugeline.operators.moving import moving_average, moving_average_by_sql, sensor_window
 from gaugeline.operators.parsing import good_rows, parse_lines
 from gaugeline.operators.relational import bind_fields, lateral_join, run_sql, sensor_temperatures, union_labelled
 from gaugeline.operators.running import Average, Count, TopTwo
-from gaugeline.operators.windows import TimeWindow, window_counts, window_counts_by_sql
-from gaugeline.readings import has_event_time, rankable_temperature, with_event_time
+from gaugeline.operators.windows import WINDOW_COUNT, TimeWindow, window_counts, window_counts_by_sql
+from gaugeline.readings import TEMPERATURE, has_event_time, rankable_temperature, with_event_time
 from gaugeline.sinks.text import CsvSink, PrintedTable
 from gaugeline.sources.feeds import Feed
 from gaugeline.streaming.batch import MicroBatch
@@ -22,10 +22,6 @@ from gaugeline.streaming.event_time import ReorderBuffer
 from gaugeline.streaming.job import stream_job
 from gaugeline.streaming.state import RowWindowState, RunningState
 
-TEMPERATURE = "id string, temperature double"
-WINDOW_COUNT = "id string, cnt bigint, window_end timestamp"
-MESSAGE = "id string, change_seq bigint, seq bigint, is_add boolean"
-
 
 def filter_sensor(lines: Feed, output: str, *, sensor_id: str, strict: bool = False) -> DataFrame:
     """Print one sensor's temperatures, selected by a SQL query."""
@@ -44,9 +40,8 @@ def filter_and_count(lines: Feed, output: str, *, sensor_id: str, strict: bool =
     """From CSV records, print one sensor's temperatures and the changelog of the count per sensor."""
     with stream_job(lines, output) as job:
         selected = PrintedTable(job.output / "temperatures", TEMPERATURE, "simple result")
-        counts = PrintedTable(
-            job.output / "counts", "id string, change_seq bigint, is_add boolean, cnt bigint", "agg result", changelog=True
-        )
+        schema = "id string, change_seq bigint, is_add boolean, cnt bigint"
+        counts = PrintedTable(job.output / "counts", schema, "agg result", changelog=True)
         counter = RunningState(job.state("counts"), ["id"], ["seq"], Count())
 
         def feed_both(batch: MicroBatch, records: DataFrame) -> None:
@@ -150,7 +145,8 @@ def split_ids(lines: Feed, output: str, *, separator: str = "_", strict: bool =
 def running_average(lines: Feed, output: str, *, strict: bool = False) -> DataFrame:
     """Print the changelog of each sensor's all-time average temperature."""
     with stream_job(lines, output) as job:
-        log = PrintedTable(job.output / "averages", f"{MESSAGE}, avg_temperature double", "avg result", changelog=True)
+        schema = f"{MESSAGE_HEAD}, avg_temperature double"
+        log = PrintedTable(job.output / "averages", schema, "avg result", changelog=True)
         averages = RunningState(job.state("averages"), ["id"], ["seq"], Average(F.col("temperature")))
 
         def update(batch: MicroBatch, readings: DataFrame) -> None:
@@ -163,7 +159,8 @@ def running_average(lines: Feed, output: str, *, strict: bool = False) -> DataFr
 def running_top_two(lines: Feed, output: str, *, strict: bool = False) -> DataFrame:
     """Print the changelog of each sensor's two highest temperatures."""
     with stream_job(lines, output) as job:
-        log = PrintedTable(job.output / "top_two", f"{MESSAGE}, temperature double, rank int", "result", changelog=True)
+        schema = f"{MESSAGE_HEAD}, temperature double, rank int"
+        log = PrintedTable(job.output / "top_two", schema, "result", changelog=True)
         ranks = RunningState(job.state("top_two"), ["id"], ["seq"], TopTwo(rankable_temperature()))
 
         def update(batch: MicroBatch, readings: DataFrame) -> None:

@@ -11,10 +11,15 @@ from gaugeline.sinks.base import TableSink, save_table
 from gaugeline.sinks.text import CsvSink
 from gaugeline.sources.feeds import Feed
 from gaugeline.storage.locations import Location
-from gaugeline.storage.tables import MergeTable, cached
+from gaugeline.storage.tables import MergeTable, cached, distinct_values
+from gaugeline.storage.writes import ConcurrentWrites
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.job import stream_job
 
+FILE_REPORT = "file_id bigint, line_count bigint, bad_lines bigint, first_bad_line bigint"
+BAD_FILE = "file_id bigint, file_name string, body string, first_bad_line bigint"
+BAD_FILE_LINE = "file_id bigint, file_name string, line_no bigint, line string, error string"
+
 
 def load_lines(lines: DataFrame, output: str) -> DataFrame:
     """Parse stored lines into the table ``readings`` and quarantine the bad ones. Returns a row per line."""
@@ -35,15 +40,26 @@ def export_readings(readings: DataFrame, output: str) -> DataFrame:
     return export.read()
 
 
+def append_deliveries(readings: DataFrame, output: str) -> DataFrame:
+    """Append each delivery once to the named table ``sensor_history``, whose columns have other names."""
+    spark = readings.sparkSession
+    history = TableSink(Location(spark, output) / "sensor_history", "sensor string, temp double, epoch_seconds bigint")
+    with ConcurrentWrites(spark) as writes:
+        for delivery in distinct_values(readings, F.col("delivery")):
+            delivered = readings.where(F.col("delivery") == delivery)
+            writes.submit(history.write, delivered.select("id", "temperature", "ts"), delivery)
+    return spark.table(history.register())
+
+
 def load_files(files: Feed, output: str) -> DataFrame:
     """Load uploaded files all or nothing, and report on each. A ``file_id`` is only ever loaded once.
 
     The readings of files without a bad line go to ``readings``; the other files go to ``quarantine`` whole.
     """
     with stream_job(files, output) as job:
-        report = TableSink(job.output / "report", "file_id bigint, line_count bigint, bad_lines bigint, first_bad_line bigint")
+        report = TableSink(job.output / "report", FILE_REPORT)
         target = TableSink(job.output / "readings", f"file_id bigint, line_no bigint, {READING}")
-        quarantine = TableSink(job.output / "quarantine", "file_id bigint, file_name string, body string, first_bad_line bigint")
+        quarantine = TableSink(job.output / "quarantine", BAD_FILE)
         accepted = F.col("bad_lines") == 0
 
         def load(batch: MicroBatch) -> None:
@@ -82,7 +98,7 @@ def merge_files(files: DataFrame, output: str, *, history: DataFrame) -> DataFra
 
     version = table.last_version() + 1
     with cached(parse_lines(split_lines(files))) as parsed:
-        Quarantine(folder, "file_id bigint, file_name string, line_no bigint, line string, error string").write(parsed, version)
+        Quarantine(folder, BAD_FILE_LINE).write(parsed, version)
         uploaded = good_rows(parsed).select(*keys, "temperature", "file_id", "line_no")
         winners = latest_rows(uploaded, keys, ["file_id", "line_no"]).withColumn("version", F.lit(version))
         table.write(winners, version, table.partitions_of(uploaded))

@@ -27,27 +27,27 @@ def fan_out(readings: Feed, output: str, *, sensor_id: str) -> DataFrame:
 
     One query reads the input once for all three, so they always catch up with each other after a stop.
     """
-    routes = {
-        "archive": F.lit(True),
-        "selected": F.col("id") == sensor_id,
-        "incomplete": F.isnull("id") | F.isnull("ts") | F.isnull("temperature"),
-    }
     with stream_job(readings, output) as job:
-        sinks = {name: TableSink(job.output / name, NUMBERED_READING) for name in routes}
+        sinks = [TableSink(job.output / name, NUMBERED_READING) for name in ("archive", "selected", "incomplete")]
+        archive, selected, incomplete = sinks
 
         def route(batch: MicroBatch) -> None:
-            rows = batch.cache(batch.rows)
-            for name, condition in routes.items():
-                batch.write(sinks[name], rows.where(condition))
+            # Reading the archived Parquet back with a filter is cheaper than caching the batch.
+            archive.write(batch.rows, batch.id)
+            rows = archive.read_batch(batch.id)
+            batch.write(selected, rows.where(F.col("id") == sensor_id))
+            batch.write(incomplete, rows.where(F.isnull("id") | F.isnull("ts") | F.isnull("temperature")))
 
         job.on_batch("routes", job.rows.select("seq", "id", "ts", "temperature"), route)
-    return union_labelled("sink_name", {name: sink.read() for name, sink in sinks.items()})
+    return union_labelled("sink_name", {sink.name: sink.read() for sink in sinks})
 
 
 def stamp_processing_time(readings: Feed, output: str) -> DataFrame:
     """Append every reading with ``pt``, the wall-clock time at which it was processed."""
     with stream_job(readings, output) as job:
-        stamped = TableSink(job.output / "stamped", "seq bigint, id string, temperature double, ts bigint, pt timestamp")
+        stamped = TableSink(
+            job.output / "stamped", "seq bigint, id string, temperature double, ts bigint, pt timestamp"
+        )
         job.insert_into(stamped, with_processing_time(bind_fields(job.rows, "seq", "id", "temperature", "ts")))
     return stamped.read()
 
@@ -58,16 +58,15 @@ def keep_latest(readings: Feed, output: str) -> DataFrame:
         schema = "id string, seq bigint, event_time timestamp, temperature double"
         latest = MergeTable(job.output / "latest", schema, keeping_latest(["id"], ["event_time", "seq"]))
         timed = bind_fields(with_event_time(job.rows.where(has_id())), "id", "seq", "temperature", event_time="ts")
-        job.on_batch("latest", timed, lambda batch: batch.write(latest, batch.rows))
+        job.merge_into(latest, timed)
     return latest.read()
 
 
 def drop_resent(readings: Feed, output: str) -> DataFrame:
     """Append each distinct reading once, however much later a sensor sends it again."""
     with stream_job(readings, output) as job:
-        fields = ["id", "ts", "temperature"]
-        distinct = DistinctTable(job.output / "readings", READING, keys=fields, label="day", partition=reading_day())
-        job.on_batch("readings", job.rows.select(*fields), lambda batch: batch.write(distinct, batch.rows))
+        distinct = DistinctTable(job.output / "readings", READING, "day", reading_day())
+        job.merge_into(distinct, job.rows.select("id", "ts", "temperature"))
     return distinct.read()
 
 
@@ -102,4 +101,6 @@ def offer_to_sinks(readings: Feed, output: str, *, sensor_id: str, window_second
     outcomes = (
         sink.read().agg(F.lit(name), F.lit(sink.name), F.lit(accepted), F.count("*")) for name, sink, accepted in offers
     )
-    return reduce(lambda left, right: left.union(right), outcomes).toDF("result_name", "sink_name", "accepted", "rows_written")
+    return reduce(lambda left, right: left.union(right), outcomes).toDF(
+        "result_name", "sink_name", "accepted", "rows_written"
+    )

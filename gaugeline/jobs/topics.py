@@ -105,13 +105,8 @@ def summarise_topic(
 def archive_topic(messages: Feed, output: str, *, strict: bool = False) -> DataFrame:
     """Store each message's reading once, in the table ``archive`` with one folder per UTC day."""
     with stream_job(messages, output) as job:
-        archive = DistinctTable(
-            job.output / "archive",
-            f"{POSITION}, {READING}, appended_on date",
-            keys=["partition_no", "offset_no"],
-            label="day",
-            partition=F.col("appended_on"),
-        )
+        schema = f"{POSITION}, {READING}, appended_on date"
+        archive = DistinctTable(job.output / "archive", schema, "day", F.col("appended_on"))
         utc_date = F.date_from_unix_date(F.floor(F.unix_seconds("appended_at") / DAY_SECONDS).cast("int"))
 
         def store(batch: MicroBatch, readings: DataFrame) -> None:

@@ -16,7 +16,9 @@ from gaugeline.storage.locations import Location
 def learn_limits(readings: DataFrame, output: str, *, tail_percent: int = 1, least_readings: int = 30) -> DataFrame:
     """Save the table ``limits``: each sensor's normal range, leaving ``tail_percent`` out at either end."""
     tail = Fraction(tail_percent, 100)
-    ranges = exact_quantiles(readings.where(is_measurement()), ["id"], "temperature", low_limit=tail, high_limit=1 - tail)
+    ranges = exact_quantiles(
+        readings.where(is_measurement()), ["id"], "temperature", low_limit=tail, high_limit=1 - tail
+    )
     return save_table(ranges.where(F.col("cnt") >= least_readings), output, "limits")
 
 

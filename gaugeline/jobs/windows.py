@@ -14,7 +14,7 @@ from gaugeline.operators.merging import combining
 from gaugeline.operators.moving import moving_average, sensor_window
 from gaugeline.operators.ranking import UNFILLED_RANK, top_values
 from gaugeline.operators.relational import union_labelled
-from gaugeline.operators.windows import TimeWindow, aggregate_windows, tumble_end, window_counts
+from gaugeline.operators.windows import WINDOW_COUNT, TimeWindow, aggregate_windows, tumble_end, window_counts
 from gaugeline.readings import (
     DAY_SECONDS,
     NUMBERED_READING,
@@ -46,7 +46,7 @@ def count_windows(
     after which the window was emitted, or null if the end of the input closed it.
     """
     with stream_job(readings, output) as job:
-        counts = TableSink(job.output / "counts", "id string, cnt bigint, window_end timestamp, closed_by int")
+        counts = TableSink(job.output / "counts", f"{WINDOW_COUNT}, closed_by int")
 
         def emit(batch: MicroBatch) -> None:
             closed_by = None if job.input_has_ended() else batch.delivery
@@ -63,7 +63,7 @@ def count_by_wall_clock(readings: Feed, output: str, *, window_seconds: int = 10
     No reading is ever late. A window is appended once a later one gets a reading, or the input ends.
     """
     with stream_job(readings, output) as job:
-        counts = TableSink(job.output / "counts", "id string, cnt bigint, window_end timestamp")
+        counts = TableSink(job.output / "counts", WINDOW_COUNT)
         stamped = job.with_watermark(with_processing_time(job.rows.select("id")), 0, time="pt")
         window = TimeWindow(window_seconds)
         job.insert_into(counts, aggregate_windows(stamped, ["id"], window, F.count("*"), time="pt"))
@@ -149,13 +149,17 @@ def split_late_readings(readings: Feed, output: str, *, window_seconds: int = 10
 def watch_watermark(readings: Feed, output: str, *, delay_seconds: int = 1) -> DataFrame:
     """Report for each delivery the watermark that it met and how many of its readings were behind it."""
     with stream_job(readings, output) as job:
-        report = TableSink(job.output / "watermarks", "delivery int, watermark timestamp, readings bigint, behind bigint")
+        report = TableSink(
+            job.output / "watermarks", "delivery int, watermark timestamp, readings bigint, behind bigint"
+        )
         tracker = WatermarkTracker(job.state("newest"), delay_seconds)
 
         def record(batch: MicroBatch) -> None:
             met = tracker.advance(batch, batch.rows).before
             watermark = F.timestamp_seconds(F.lit(met if met > BEFORE_ALL_TIME else None).cast("bigint"))
-            batch.write(report, batch.rows.agg(F.lit(batch.delivery), watermark, F.count("*"), F.count_if(F.col("ts") < met)))
+            batch.write(
+                report, batch.rows.agg(F.lit(batch.delivery), watermark, F.count("*"), F.count_if(F.col("ts") < met))
+            )
 
         job.on_batch("watermarks", _timed(job.rows).select("ts"), record)
     return report.read()
@@ -170,9 +174,7 @@ def correct_window_counts(readings: Feed, output: str, *, window_seconds: int =
     with stream_job(readings, output) as job:
         schema = "delivery int, id string, window_end timestamp, is_add boolean, cnt bigint"
         corrections = TableSink(job.output / "corrections", schema, changelog=True)
-        counts = MergeTable(
-            job.output / "counts", "id string, cnt bigint, window_end timestamp", combining(keys, cnt=F.sum), _window_day()
-        )
+        counts = MergeTable(job.output / "counts", WINDOW_COUNT, combining(keys, cnt=F.sum), _window_day())
         withdrawal = F.struct(F.lit(False).alias(IS_ADD), F.col("published").alias("cnt"))
         add = F.struct(F.lit(True).alias(IS_ADD), (F.coalesce("published", F.lit(0)) + F.col("cnt")).alias("cnt"))
 
@@ -190,7 +192,9 @@ def correct_window_counts(readings: Feed, output: str, *, window_seconds: int =
     return corrections.read()
 
 
-def maintain_rollups(readings: Feed, output: str, *, window_seconds: Sequence[int] = (10, 60, 3600, 86_400)) -> DataFrame:
+def maintain_rollups(
+    readings: Feed, output: str, *, window_seconds: Sequence[int] = (10, 60, 3600, 86_400)
+) -> DataFrame:
     """Keep one table of temperature summaries per window size current, late readings included.
 
     A delivery is summarised once, in the smallest windows. The tables store sums rather than means, so
@@ -206,7 +210,9 @@ def maintain_rollups(readings: Feed, output: str, *, window_seconds: Sequence[in
     summary = [F.count("*").alias("cnt"), *(combine("temperature").alias(name) for name, combine in parts.items())]
 
     with stream_job(readings, output) as job:
-        levels = {size: MergeTable(job.output / f"per_{size}s", schema, merge, _window_day()) for size in window_seconds}
+        levels = {
+            size: MergeTable(job.output / f"per_{size}s", schema, merge, _window_day()) for size in window_seconds
+        }
 
         def roll_up(batch: MicroBatch) -> None:
             gained = batch.cache(aggregate_windows(batch.rows, ["id"], TimeWindow(finest), *summary))

@@ -16,6 +16,8 @@ from gaugeline.operators.ranking import UNFILLED_RANK
 from gaugeline.operators.running import Average, Balance, previous, running
 
 IS_ADD = "is_add"
+# The columns that come before the result in a sensor's message. ``seq`` is that of the causing reading.
+MESSAGE_HEAD = "id string, change_seq bigint, seq bigint, is_add boolean"
 
 
 def message_sign() -> Column:

@@ -15,7 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from gaugeline.functions.accumulators import TableAccumulator
-from gaugeline.functions.folding import ARGUMENTS, EMITS, OPENS, STATE, fold_batches, report_rows, report_saved
+from gaugeline.functions.folding import (
+    ARGUMENTS,
+    EMITS,
+    OPENS,
+    STATE,
+    fold_batches,
+    fold_unsorted,
+    report_rows,
+    report_saved,
+)
 from gaugeline.functions.user import arrow_function
 from gaugeline.operators.changelog import report_messages
 from gaugeline.operators.running import Latest, Names, RunningAggregate, in_order, running, summarise
@@ -43,7 +52,11 @@ class Fold(RunningAggregate):
         return self._states(rows, groups, order, every_row=True)
 
     def total(self, rows, groups, order):
-        if self.can_split and SLICE not in groups:
+        if self.can_split and not self._accumulator.order_matters:
+            output = rows.select(*groups, STATE).schema
+            fold_in_place = partial(fold_unsorted, self._accumulator, to_arrow_schema(output))
+            rows, order = rows.select(*groups, STATE, ARGUMENTS).mapInArrow(fold_in_place, output), [STATE]
+        elif self.can_split and SLICE not in groups:
             slices = slice_busy_keys(rows, groups, order)
             if slices.busy is not None:
                 rows, order = self._states(slices.rows, [*groups, SLICE], order), [SLICE]

@@ -5,14 +5,20 @@ names the fault, and leave the typed columns of a bad row null. With ``strict``,
 column of a bad row fails the job instead.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType
 
 from gaugeline.functions.literals import format_value, parse_value
 from gaugeline.storage.tables import Schema, as_struct
 
 ERROR = "error"
+LINE_FAULTS = TOO_FEW_FIELDS, BAD_TIMESTAMP, BAD_TEMPERATURE = "too_few_fields", "bad_timestamp", "bad_temperature"
+LARGE_FILE_BYTES = 2**20
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # A CSV field is wholly in double quotes with inner ones doubled, or has no comma and no leading quote.
 CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
@@ -30,16 +36,22 @@ def split_lines(files: DataFrame, body: str = "body", keep_empty: bool = False)
     """Replace each file's text by its lines, as ``line_no`` from 1 and ``line``.
 
     Lines end in LF or CR LF, and the last needs no ending. An empty file has no lines; ``keep_empty``
-    gives it one row of nulls.
+    gives it one row of nulls. The lines of large files are spread over all tasks; the others stay in place.
     """
-    text = F.col(body)
+    text, line = F.col(body), F.col("line")
     unterminated = F.when(text.endswith("\n"), F.left(text, F.length(text) - 1)).when(text != "", text)
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    line = F.col("line")
-    return (
-        files.select(*(name for name in files.columns if name != body), explode(F.split(unterminated, "\n")).alias("line_no", "line"))
-        .withColumn("line_no", F.col("line_no").cast("bigint") + 1)
-        .withColumn("line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+    is_large = F.octet_length(text) > LARGE_FILE_BYTES
+    small, large = (
+        part.select("*", explode(F.split(unterminated, "\n")).alias("line_no", "line")).drop(body)
+        for part in (files.where(~is_large), files.where(is_large))
+    )
+    lines = small.union(large.repartition("line_no"))
+    return lines.withColumns(
+        {
+            "line_no": F.col("line_no").cast("bigint") + 1,
+            "line": F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line),
+        }
     )
 
 
@@ -54,9 +66,9 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
         lines.withColumn("_fields", F.split("line", ",", 4)), {"id": fields[0], "_width": F.size(fields), **numbers}
     )
     error = (
-        F.when(F.col("_width") < 3, "too_few_fields")
-        .when(F.col("ts").isNull(), "bad_timestamp")
-        .when(F.col("temperature").isNull(), "bad_temperature")
+        F.when(F.col("_width") < 3, TOO_FEW_FIELDS)
+        .when(F.col("ts").isNull(), BAD_TIMESTAMP)
+        .when(F.col("temperature").isNull(), BAD_TEMPERATURE)
     )
     return _decoded(parsed, lines.columns, ["id", *numbers], error, F.col("line") if strict else None)
 
@@ -83,14 +95,17 @@ def decode_messages(messages: DataFrame, schema: Schema, strict: bool = False) -
     return _decoded(parsed, messages.columns, as_struct(schema).names, error, position if strict else None)
 
 
-def csv_record(schema: Schema, quoted: str = r'\A\z|[,"\r\n]') -> Column:
+def csv_record(schema: Schema, quote_byte_order_mark: bool = False) -> Column:
     """The columns in ``schema`` as one CSV record. Null is an empty field; text is quoted if it must be."""
 
-    def field(name: str, data_type) -> Column:
+    def field(name: str, data_type: DataType) -> Column:
         text = format_value(F.col(name), data_type)
         if isinstance(data_type, StringType):
-            enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-            text = F.when(text.rlike(quoted), enclosed).otherwise(text)
+            needs_quotes = reduce(or_, map(text.contains, ',"\r\n'), text == "")
+            if quote_byte_order_mark:
+                needs_quotes |= text.startswith(BYTE_ORDER_MARK)
+            quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+            text = F.when(needs_quotes, quoted).otherwise(text)
         return F.coalesce(text, F.lit(""))
 
     return F.concat_ws(",", *(field(column.name, column.dataType) for column in as_struct(schema)))
@@ -102,21 +117,28 @@ def _csv_fields(rows: DataFrame, text: Column, schema: Schema) -> DataFrame:
     Spark's CSV parser repairs broken quotes and accepts loose numbers, so it cannot tell good from bad.
     """
     schema = as_struct(schema)
-    # Each match is one field with its comma. A record is whole if the matches use up all of the text.
-    closed = F.concat(text, F.lit(","))
-    matches = F.regexp_extract_all(closed, F.lit(rf"\G({CSV_FIELD}),"), 1)
-    split = _evaluate_once(rows, {"_fields": matches, "_bytes": F.octet_length(text)})
+    split = F.when(text.contains('"'), _split_quoted(text)).otherwise(F.split(text, ",", len(schema) + 1))
     fields = F.col("_fields")
-    well_formed = (F.size(fields) == len(schema)) & (F.octet_length(F.array_join(fields, ",")) == F.col("_bytes"))
+    well_formed = F.size(fields) == len(schema)
     values = {}
     for place, column in enumerate(schema):
-        raw = F.get(fields, place)
-        inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-        content = F.when(raw.isin("", '""'), None).when(raw.startswith('"'), inner).otherwise(raw)
-        split = split.withColumn(f"_content_{place}", content)
-        values[column.name] = parse_value(F.col(f"_content_{place}"), column.dataType)
-        well_formed &= F.col(f"_content_{place}").isNull() | F.col(column.name).isNotNull()
-    return _evaluate_once(split, values).withColumn("_well_formed", F.coalesce(well_formed, F.lit(False)))
+        content = F.get(fields, place)
+        values[column.name] = F.when(content != "", parse_value(content, column.dataType))
+        well_formed &= (content == "") | F.col(column.name).isNotNull()
+    parsed = _evaluate_once(_evaluate_once(rows, {"_fields": split}), values)
+    return parsed.withColumn("_well_formed", F.coalesce(well_formed, F.lit(False)))
+
+
+def _split_quoted(text: Column) -> Column:
+    """The contents of the fields of a record that has quotes, or null if its quoting is broken."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    terminated = F.concat(text, F.lit(","))
+    fields = F.regexp_extract_all(terminated, F.lit(f"({CSV_FIELD}),"), 1)
+    return F.when(terminated.rlike(rf"\A(?:(?:{CSV_FIELD}),)++\z"), F.transform(fields, unquote))
 
 
 def _evaluate_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:

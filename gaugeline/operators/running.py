@@ -194,7 +194,9 @@ class Balance(RunningAggregate):
         opening = F.col("_opening")
         return (
             rows.withColumn("_opening", F.sum("balance").over(frame) - F.col("balance"))
-            .withColumns({"balance": opening + F.col("balance"), "lowest": F.min(opening + F.col("lowest")).over(frame)})
+            .withColumns(
+                {"balance": opening + F.col("balance"), "lowest": F.min(opening + F.col("lowest")).over(frame)}
+            )
             .drop("_opening")
         )
 

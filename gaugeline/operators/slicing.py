@@ -11,14 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 SLICE = "_slice"
 # Marks rows that only stand in for earlier slices or micro-batches, and are not part of the output.
 CARRIED = "_carried"
 
 MIN_SLICE_ROWS_SETTING = "spark.gaugeline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
+DEFAULT_MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 16
 
@@ -46,8 +45,9 @@ def slice_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     cuts = _choose_cuts(rows.select(position.alias("position")))
     if not cuts:
         return whole_keys(rows)
-    sliced = _with_cuts_passed(rows, position, [cut.position for cut in cuts])
-    return Slices(sliced, sliced.where(_is_cut(keys, cuts)))
+    busy = _is_cut(keys, cuts)
+    sliced = _with_cuts_passed(rows, F.when(busy, position), [cut.position for cut in cuts])
+    return Slices(sliced, sliced.where(busy))
 
 
 def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -99,15 +99,17 @@ def _choose_cuts(positions: DataFrame) -> list:
 
 
 def _with_cuts_passed(rows: DataFrame, position: Column, cuts: list[str]) -> DataFrame:
-    """Count the cuts at or before each row by binary search, one projection per level."""
-    cuts_type = ArrayType(rows.select(position).schema[0].dataType)
-    rows = rows.withColumn(SLICE, F.lit(0))
+    """Count the cuts at or before each ``position`` by binary search, one projection per level."""
+    # Casting makes all fields nullable like those of the cuts, which spares a cast in every comparison.
+    position_type = rows.select(position).dtypes[0][1]
+    rows = rows.withColumns({SLICE: F.lit(0), "_position": position.cast(position_type)})
     for level in reversed(range(len(cuts).bit_length())):
         step = 1 << level
-        pivots = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cuts_type)
-        passed = F.when(F.get(pivots, F.col(SLICE)) <= position, 1).otherwise(0)
+        listed = ",".join(cuts[step - 1 :: 2 * step])
+        pivots = F.from_json(F.lit(f"[{listed}]"), f"array<{position_type}>")
+        passed = F.when(F.col("_position") >= F.get(pivots, F.col(SLICE)), 1).otherwise(0)
         rows = rows.withColumn(SLICE, 2 * F.col(SLICE) + passed)
-    return rows
+    return rows.drop("_position")
 
 
 def with_carried(rows: DataFrame, carried: DataFrame | None) -> DataFrame:

@@ -21,7 +21,19 @@ from gaugeline.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (line_jobs, files, topics, relational, user_functions, windows, stream_windows, streams, changelogs, reports, models)
+_MODULES = (
+    line_jobs,
+    files,
+    topics,
+    relational,
+    user_functions,
+    windows,
+    stream_windows,
+    streams,
+    changelogs,
+    reports,
+    models,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

@@ -16,6 +16,22 @@ def count_changelog_backfill(spark: SparkSession, tables: str) -> DataFrame:
 COUNT_CHANGELOG_BACKFILL_SQL = sql.count_messages("sensor_readings")
 
 
+def average_changelog_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole changelog of each sensor's average temperature, rebuilt from stored readings."""
+    return changes.backfill_average_changelog(table(spark, tables), work_folder(spark))
+
+
+AVERAGE_CHANGELOG_BACKFILL_SQL = sql.average_messages("sensor_readings")
+
+
+def top_two_changelog_backfill(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole changelog of each sensor's two highest temperatures, rebuilt from stored readings."""
+    return changes.backfill_top_two_changelog(table(spark, tables), work_folder(spark))
+
+
+TOP_TWO_CHANGELOG_BACKFILL_SQL = sql.top_two_messages("sensor_readings")
+
+
 def count_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """The changelog of the count per sensor, produced from a stream."""
     return aggregates.log_count_changes(stream(spark, tables), work_folder(spark))
@@ -69,7 +85,9 @@ def changelog_fold(spark: SparkSession, tables: str) -> DataFrame:
 
 
 NET_COPIES = "sum(if(is_add, 1, -1))::BIGINT"
-CHANGELOG_FOLD_SQL = f"SELECT id, ts, temperature, {NET_COPIES} AS copies FROM sensor_changes GROUP BY ALL HAVING copies > 0"
+CHANGELOG_FOLD_SQL = f"""
+    SELECT id, ts, temperature, {NET_COPIES} AS copies FROM sensor_changes GROUP BY ALL HAVING copies > 0
+"""
 
 
 def changelog_orphans(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Loading lines and files, and writing to tables, CSV and text."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeline.jobs import loads, routing
 from gaugeline.operators.parsing import split_lines
@@ -10,7 +9,6 @@ from gaugeline.plans.inputs import FILES, LINES, SENSOR, stream, table
 from gaugeline.sinks.base import TableSink
 from gaugeline.sinks.text import CsvSink, TextSink
 from gaugeline.storage.locations import Location, work_folder
-from gaugeline.storage.tables import distinct_values
 from gaugeline.streaming.job import stream_job
 
 
@@ -92,12 +90,7 @@ CSV_SINK_SQL = f"""
 
 def insert_by_position(spark: SparkSession, tables: str) -> DataFrame:
     """A named table with its own column names, after each delivery is appended to it."""
-    readings = table(spark, tables)
-    folder = Location(spark, work_folder(spark))
-    sink = TableSink(folder / "sensor_history", "sensor string, temp double, epoch_seconds bigint")
-    for number in distinct_values(readings, F.col("delivery")):
-        sink.write(readings.where(F.col("delivery") == number).select("id", "temperature", "ts"), number)
-    return spark.table(sink.register())
+    return loads.append_deliveries(table(spark, tables), work_folder(spark))
 
 
 INSERT_BY_POSITION_SQL = 'SELECT id AS sensor, temperature AS "temp", ts AS epoch_seconds FROM sensor_readings'

@@ -27,9 +27,8 @@ def next_reading_forecast(spark: SparkSession, tables: str) -> DataFrame:
     last, first_seq = last_delivery(readings)
     model = training.train_forecast(readings, output, held_out=last)
     is_streamed = F.col("seq") >= first_seq
-    return alerts.forecast_readings(
-        stream(spark, tables, where=is_streamed), output, model=model, history=readings.where(~is_streamed), delivery=last
-    )
+    feed = stream(spark, tables, where=is_streamed)
+    return alerts.forecast_readings(feed, output, model=model, history=readings.where(~is_streamed), delivery=last)
 
 
 def learned_limit_alerts(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,11 +41,13 @@ def learned_limit_alerts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 LEARNED_LIMIT_ALERTS_SQL = f"""
-    WITH readings AS (SELECT *, delivery = (SELECT max(delivery) FROM sensor_readings) AS streamed FROM {sql.MEASUREMENTS}),
+    WITH readings AS (
+        SELECT *, delivery = (SELECT max(delivery) FROM sensor_readings) AS streamed FROM {sql.MEASUREMENTS}),
+    history AS (
+        SELECT id, count(*) AS n, list_sort(list(temperature)) AS sorted FROM readings WHERE NOT streamed GROUP BY id),
     limits AS (
         SELECT id, sorted[(n + 99) // 100] AS low_limit, sorted[(99 * n + 99) // 100] AS high_limit
-        FROM (SELECT id, count(*) AS n, list_sort(list(temperature)) AS sorted FROM readings WHERE NOT streamed GROUP BY id)
-        WHERE n >= 30)
+        FROM history WHERE n >= 30)
     SELECT seq, id, temperature, low_limit, high_limit FROM readings JOIN limits USING (id)
     WHERE streamed AND temperature NOT BETWEEN low_limit AND high_limit
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.analytics import fleet, outliers, quality, quantiles
 from gaugeline.plans import sql_parts as sql
-from gaugeline.plans.inputs import table
+from gaugeline.plans.inputs import LINES, table
 from gaugeline.readings import has_finite_temperature
 
 
@@ -25,6 +25,20 @@ FEED_QUALITY_REPORT_SQL = f"""
 """
 
 
+def line_fault_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Which raw files hold bad lines, and of what kind."""
+    return quality.line_faults(table(spark, tables, LINES))
+
+
+LINE_FAULT_REPORT_SQL = f"""
+    SELECT file_name, count(*) AS lines, count(*) FILTER (error = 'too_few_fields') AS too_few_fields,
+        count(*) FILTER (error = 'bad_timestamp') AS bad_timestamp,
+        count(*) FILTER (error = 'bad_temperature') AS bad_temperature,
+        min(seq) FILTER (error IS NOT NULL) AS first_bad_seq
+    FROM {sql.parsed_lines("sensor_lines")} GROUP BY file_name
+"""
+
+
 def id_word_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """The readings summarised by the words in sensor ids."""
     return fleet.summarise_id_words(table(spark, tables))

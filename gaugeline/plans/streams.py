@@ -31,7 +31,7 @@ def appended_and_updated(spark: SparkSession, tables: str) -> DataFrame:
         selected = TableSink(job.output / "selected", "id string, temperature double")
         counts = MergeTable(job.output / "counts", "id string, cnt bigint", replacing(["id"]))
         job.insert_into(selected, sensor_temperatures(job.rows, SENSOR))
-        job.on_batch("counts", count_per_key(job.rows, "id"), lambda batch: batch.write(counts, batch.rows), mode="update")
+        job.merge_into(counts, count_per_key(job.rows, "id"), mode="update")
     return union_labelled("sink_name", {"selected": selected.read(), "counts": counts.read()})
 
 

@@ -32,7 +32,9 @@ def user_scalar_function(spark: SparkSession, tables: str) -> DataFrame:
     """Every temperature in two other units, from one Python function called in an expression and from SQL."""
     KELVIN.register(spark, "to_kelvin")
     converted = table(spark, tables).withColumn("fahrenheit", FAHRENHEIT("temperature"))
-    return run_sql("SELECT seq, id, fahrenheit, to_kelvin(temperature) AS kelvin FROM converted", {"converted": converted})
+    return run_sql(
+        "SELECT seq, id, fahrenheit, to_kelvin(temperature) AS kelvin FROM converted", {"converted": converted}
+    )
 
 
 USER_SCALAR_FUNCTION_SQL = """

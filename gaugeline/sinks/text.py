@@ -44,7 +44,7 @@ class CsvSink(_LineSink):
 
     def _save(self, rows, path):
         # Readers drop a byte order mark at the start of a file, so text that starts with one is quoted.
-        record = csv_record(self.schema, quoted=r'\A(?:\z|\x{FEFF})|[,"]')
+        record = csv_record(self.schema, quote_byte_order_mark=True)
         refusal = F.raise_error(f"sink '{self.name}' holds one record per line, but a value has a line break")
         rows.select(F.when(self.fits(), record).otherwise(refusal)).write.text(path)
 

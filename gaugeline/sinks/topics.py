@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeline.functions.literals import format_value, parse_value
+from gaugeline.functions.literals import format_value
 from gaugeline.operators.parsing import csv_record, decode_csv
 from gaugeline.sinks.base import Sink, TableSink
 from gaugeline.sources.topics import KafkaTopic
@@ -46,8 +46,10 @@ class TopicSink(Sink):
 
     def payloads(self) -> DataFrame:
         """Each message's ``topic``, its header columns, and its ``payload`` as text."""
-        sent = F.map_from_entries("headers")
-        headers = [parse_value(sent[f.name].cast("string"), f.dataType).alias(f.name) for f in self._headers]
+        headers = [
+            F.get("headers", place)["value"].cast("string").cast(field.dataType).alias(field.name)
+            for place, field in enumerate(self._headers)
+        ]
         return self.messages().select("topic", *headers, F.col("value").cast("string").alias("payload"))
 
     def read(self) -> DataFrame:

@@ -11,6 +11,10 @@ from gaugeline.sources.files import stream_files
 from gaugeline.storage.locations import Location, OwnLocation
 from gaugeline.storage.tables import Schema
 
+# Deliveries are copied in several files each, so that all tasks take part in reading one.
+FILES_PER_TASK = 8
+SMALLEST_FILE_ROWS = 25_000
+
 
 class Until(StrEnum):
     """When a job stops."""
@@ -131,8 +135,11 @@ class DeliveryFeed(Feed):
 
     def arrivals(self):
         waiting = self._table if self._current is None else self._table.where(F.col("delivery") > self._current)
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        file_rows = max(SMALLEST_FILE_ROWS, waiting.count() // (FILES_PER_TASK * tasks))
         with self._folder.draft() as draft:
-            waiting.withColumn("number", F.col("delivery")).write.partitionBy("number").parquet(draft.path)
+            writer = waiting.withColumn("number", F.col("delivery")).write.option("maxRecordsPerFile", file_rows)
+            writer.partitionBy("number").parquet(draft.path)
             for number, folder in draft.numbered("number").items():
                 self._current = number
                 self._handed_over.append(folder.move_to(self._folder / "inbox" / folder.name))

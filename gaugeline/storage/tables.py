@@ -169,17 +169,15 @@ class MergeTable:
 
 
 class DistinctTable:
-    """An append-only table that stores each key once, with one folder per value of ``partition``.
+    """An append-only table that stores each distinct row once, with one folder per value of ``partition``.
 
-    The table is its own memory: a batch is compared with the folders it falls in, so a repeat is
-    recognised however late it comes and no streaming state grows. The partition value must follow from
-    the key, and rows with equal keys must be equal throughout.
+    The table is its own memory: a batch is compared with just the folders that it falls in, so a repeat is
+    recognised however late it comes, and no streaming state grows.
     """
 
-    def __init__(self, folder: Location, schema: Schema, keys: list[str], label: str, partition: Column):
+    def __init__(self, folder: Location, schema: Schema, label: str, partition: Column):
         self.folder = folder
         self.schema = as_struct(schema)
-        self._keys = keys
         self._label = label
         self._partition = partition.cast("string")
 
@@ -191,11 +189,11 @@ class DistinctTable:
         return read_folders(self.folder.spark, folders, self.schema)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Append the keys that are not stored yet. A replay adds just what a stop left out."""
-        rows = rows.select(*self.schema.names)
-        stored = self.read(distinct_values(rows, self._partition))
-        offered = rows.distinct()
-        fresh = offered.join(stored, [offered[key].eqNullSafe(stored[key]) for key in self._keys], "anti")
+        """Append the rows that are not stored yet. A replay adds just what a stop left out."""
+        names = self.schema.names
+        stored = self.read(distinct_values(rows, self._partition)).withColumn("_stored", F.lit(True))
+        both = stored.union(rows.select(*names, F.lit(False)))
+        fresh = both.groupBy(*names).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
         with self.folder.draft() as draft:
             fresh.withColumn(self._label, self._partition).write.partitionBy(self._label).parquet(draft.path)
             for part in draft.children(f"{self._label}="):

@@ -1,13 +1,13 @@
 """One micro-batch, as a job's handler sees it."""
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Executor, Future, wait
-from contextlib import contextmanager
-from typing import Any, Protocol
+from contextlib import ExitStack
+from typing import Protocol
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from gaugeline.storage.tables import cached
+from gaugeline.storage.writes import ConcurrentWrites
+
 
 class BatchTarget(Protocol):
     """A sink or table for which writing the same batch id twice changes nothing."""
@@ -15,45 +15,30 @@ class BatchTarget(Protocol):
     def write(self, rows: DataFrame, batch_id: int, /) -> None: ...
 
 
-class MicroBatch:
+class MicroBatch(ConcurrentWrites):
     """The ``rows`` of a micro-batch, its ``id`` and ``delivery`` number, and whether it ``ends_input``.
 
     A batch counts as done once all its writes are. After a stop, Spark replays an unfinished batch with
-    the same id and rows, and the writes that had completed are skipped. A write may therefore depend on
-    the batch and on what earlier batches stored, but not on another write of the same batch.
+    the same id and rows, and the writes that had completed are skipped. Writes that are started here run
+    side by side, so none of them may read what another one stores.
     """
 
-    def __init__(self, rows: DataFrame, batch_id: int, delivery: int | None, writers: Executor):
+    def __init__(self, rows: DataFrame, batch_id: int, delivery: int | None, ends_input: bool):
+        super().__init__(rows.sparkSession)
         self.rows = rows
         self.id = batch_id
         self.delivery = delivery
-        self.ends_input = False
-        self._writers = writers
-        self._writes: list[Future] = []
-        self._cached: list[DataFrame] = []
+        self.ends_input = ends_input
+        self._caches = ExitStack()
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        with self._caches:
+            super().__exit__(error_type, error, traceback)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` on the executors until the batch is done, because several writes need them."""
-        self._cached.append(rows.persist())
-        return rows
+        return self._caches.enter_context(cached(rows))
 
     def write(self, target: BatchTarget, rows: DataFrame) -> None:
-        """Start writing ``rows`` to ``target``, side by side with the batch's other writes."""
+        """Start writing ``rows`` to ``target``."""
         self.submit(target.write, rows, self.id)
-
-    def submit(self, write: Callable[..., None], *arguments: Any) -> None:
-        """Start any other write that is safe to repeat."""
-        in_job_group = inheritable_thread_target(self.rows.sparkSession)(write)
-        self._writes.append(self._writers.submit(in_job_group, *arguments))
-
-    @contextmanager
-    def completing(self) -> Iterator[None]:
-        """On leaving the block, wait for all writes, release the caches and raise the first failure."""
-        try:
-            yield
-        finally:
-            wait(self._writes)
-            for rows in reversed(self._cached):
-                rows.unpersist()
-        for write in self._writes:
-            write.result()

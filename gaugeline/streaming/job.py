@@ -4,55 +4,25 @@ Next to its results, the folder holds ``_progress`` (Spark's checkpoints) and ``
 again on the same folder resumes it.
 """
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.errors import UpdatingResultError
 from gaugeline.session import default_settings
 from gaugeline.sinks.base import Sink
 from gaugeline.sources.feeds import Feed, Until
 from gaugeline.storage.locations import Location
+from gaugeline.storage.tables import DistinctTable, MergeTable, SnapshotTable
 from gaugeline.streaming.batch import MicroBatch
+from gaugeline.streaming.ending import EndOfInput
+from gaugeline.streaming.settings import query_settings
 
 Handler = Callable[[MicroBatch], None]
-
-# An event time in the year 4147, beyond every usable one. A watermark there closes all windows.
-END_OF_TIME = 2**36
-CONCURRENT_WRITES = 8
-
-_PACKAGE = "org.apache.spark.sql.execution.streaming"
-# State lives in RocksDB, which is not limited by the heap, and only its changes are uploaded per batch.
-STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_PACKAGE}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-# To allow chains of stateful operators, Spark judges lateness by the watermark of one batch earlier.
-# A query with a single such operator can use the current one.
-CURRENT_WATERMARK_SETTINGS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-# On a local disk, the default checkpoint writer starts several shell commands for every file.
-LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
-}
-
-
-@contextmanager
-def stream_job(feed: Feed, output: str) -> Iterator["StreamJob"]:
-    """Declare a job's queries inside the block. Leaving it runs them for as long as the feed says."""
-    job = StreamJob(feed, output)
-    try:
-        yield job
-        job.run()
-    finally:
-        job.stop()
-    job.close_feeds()
+KeptTable = DistinctTable | MergeTable | SnapshotTable
 
 
 class StreamJob:
@@ -64,11 +34,9 @@ class StreamJob:
         self._until = feed.until
         self._feeds: list[Feed] = []
         self._queries: list[StreamingQuery] = []
-        self._writers = ThreadPoolExecutor(CONCURRENT_WRITES)
-        self._end_signal = self.state("signals") / "end"
-        self._flushed = self.state("flushed")
-        self._awaits_end = False
-        self._resumed = (self.output / "_progress").exists()
+        self._checkpoints = self.output / "_progress"
+        self._is_resumed = self._checkpoints.exists()
+        self._end = EndOfInput(self.state("ending"))
         self.rows = self.add_feed("input", feed)
 
     def state(self, name: str) -> Location:
@@ -76,26 +44,22 @@ class StreamJob:
         return self.output / "_state" / name
 
     def add_feed(self, name: str, feed: Feed) -> DataFrame:
-        """Read another feed in the same job, and return its rows."""
+        """Read another feed in the same job, and return its rows. Add all feeds before any query."""
+        if feed.stepwise and self._until is Until.STOPPED:
+            raise ValueError("a stored table cannot be followed without end; run the job again for new deliveries")
         self._feeds.append(feed)
-        rows = feed.open(self.state(name))
-        if self._flushed.exists():
-            # All windows are closed for good, so new rows could only be dropped as late.
-            refusal = F.raise_error(f"the input of {self.output.path} has ended; send new rows to a new output")
-            return rows.where(refusal.cast("boolean"))
-        return rows
+        return self._end.guard(feed.open(self.state(name)))
 
     def with_watermark(self, rows: DataFrame, delay: int, time: str = "ts") -> DataFrame:
         """Close windows ``delay`` seconds behind the greatest ``time``, and all of them when input ends.
 
-        The end is one extra row, null but for a time so late that its own window never closes. Filter
-        before calling this: a later filter would remove that row.
+        The end is one extra row, so late that its own window never closes. Filter before calling this, as
+        a later filter would remove that row.
         """
-        end = self._end_rows().select(F.timestamp_seconds(F.col("time")).alias(time))
-        return rows.unionByName(end, allowMissingColumns=True).withWatermark(time, f"{delay} seconds")
+        return self._end.add_to(rows, time).withWatermark(time, f"{delay} seconds")
 
     def input_has_ended(self) -> bool:
-        return self._end_signal.exists()
+        return self._end.is_sent()
 
     def insert_into(self, sink: Sink, rows: DataFrame, chained: bool = False) -> None:
         """Append a streaming result to ``sink``. If it does not fit, refuse it before writing anything."""
@@ -113,6 +77,10 @@ class StreamJob:
 
         self.on_batch(name, rows, write_all)
 
+    def merge_into(self, table: KeptTable, rows: DataFrame, mode: str = "append") -> None:
+        """Keep ``table`` current with each micro-batch of ``rows`` in the output ``mode``."""
+        self.on_batch(table.folder.name, rows, lambda batch: table.write(batch.rows, batch.id), mode=mode)
+
     def on_batch(
         self,
         name: str,
@@ -128,10 +96,7 @@ class StreamJob:
         A handler that holds rows back sets ``flushes``, and is then told when a batch ends the input.
         A query with more than one stateful operator sets ``chained``.
         """
-        if flushes:
-            rows = rows.unionByName(self._end_rows().select(F.lit(True).alias("_end")), allowMissingColumns=True)
-
-        checkpoint = self.output / "_progress" / name
+        checkpoint = self._checkpoints / name
         is_stateful = (checkpoint / "state").exists()
         begun_before = {entry.name for entry in (checkpoint / "offsets").children()}
 
@@ -139,24 +104,13 @@ class StreamJob:
             if is_stateful and str(batch_id) in begun_before:
                 # Spark saves its state as the rows are computed, and a replay may skip all its writes.
                 frame.write.save(format="noop", mode="append")
-            batch = MicroBatch(frame, batch_id, self._feeds[0].delivery(batch_id), self._writers)
-            if flushes:
-                batch.ends_input = self.input_has_ended() and any(row["_end"] for row in frame.select("_end").tail(1))
-                batch.rows = frame.where(F.col("_end").isNull()).drop("_end")
-            with batch.completing():
+            frame, ends_input = self._end.take_from(frame) if flushes else (frame, False)
+            with MicroBatch(frame, batch_id, self._feeds[0].delivery(batch_id), ends_input) as batch:
                 handler(batch)
 
-        writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
-        if self._runs_once():
-            writer = writer.trigger(availableNow=True)
-        settings = {
-            **STATE_STORE_SETTINGS,
-            **({} if chained else CURRENT_WATERMARK_SETTINGS),
-            **(LOCAL_DISK_SETTINGS if self.output.is_local() else {}),
-        }
+        writer = (self._end.add_to(rows) if flushes else rows).writeStream.outputMode(mode).foreachBatch(handle)
         try:
-            with default_settings(self.spark, settings):
-                self._queries.append(writer.start(checkpointLocation=checkpoint.path))
+            self._start(writer.option("checkpointLocation", checkpoint.path), chained)
         except AnalysisException as error:
             if mode == "append" and (error.getCondition() or "").startswith("STREAMING_OUTPUT_MODE"):
                 raise UpdatingResultError(
@@ -166,54 +120,72 @@ class StreamJob:
             raise
 
     def run(self) -> None:
-        """Wait until the queries have processed the feed."""
-        if self._runs_once():
+        """Wait until the queries have processed the feeds, then stop them and tidy up."""
+        if self._until is Until.STOPPED:
+            self._await_interruption()
+            return
+        if self._needs_no_steering():
             for query in self._queries:
                 query.awaitTermination()
-            return
-        if self._awaits_end and self._resumed:
-            # After a restart, Spark acts on its last watermark only when input comes. Give it some.
-            (self._end_signal.parent / f"resumed-{uuid.uuid4().hex}").publish_json(None)
-        self._catch_up()
+        else:
+            self._steer()
+        self.stop()
+        if self._end.is_sent() and all(query.lastProgress for query in self._queries):
+            self._end.mark_flushed()
         for feed in self._feeds:
-            for _ in feed.arrivals():
-                self._catch_up()
-        if self._until is Until.ENDED and self._awaits_end:
-            self._end_signal.publish_json(END_OF_TIME)
-            self._catch_up()
-        while self._until is Until.STOPPED and self._queries:
-            if any(query.awaitTermination(timeout=1) for query in self._queries):
-                return
+            feed.close()
 
     def stop(self) -> None:
         for query in self._queries:
             query.stop()
-        self._writers.shutdown()
 
-    def close_feeds(self) -> None:
-        if self._until is Until.STOPPED:
-            return
-        if self.input_has_ended() and all(query.lastProgress for query in self._queries):
-            self._flushed.publish_json(True)
-        for feed in self._feeds:
-            feed.close()
+    def _start(self, writer: DataStreamWriter, chained: bool) -> None:
+        if self._needs_no_steering():
+            writer = writer.trigger(availableNow=True)
+            self._send_end_if_due()
+        with default_settings(self.spark, query_settings(self._checkpoints, chained)):
+            self._queries.append(writer.start())
 
-    def _runs_once(self) -> bool:
-        """Whether the queries can run to their end on their own, with nothing handed to them meanwhile."""
+    def _needs_no_steering(self) -> bool:
+        """Whether all that the queries will read, including any end signal, can be there from the start."""
         if self._until is Until.STOPPED or any(feed.stepwise for feed in self._feeds):
             return False
         return self._until is Until.CAUGHT_UP or all(feed.all_at_once for feed in self._feeds)
 
+    def _await_interruption(self) -> None:
+        """Return when any query is stopped, or raise when any fails."""
+        while self._queries:
+            if any(query.awaitTermination(timeout=1) for query in self._queries):
+                return
+
+    def _steer(self) -> None:
+        """Hand over each arrival, and then the end, once the queries have finished what came before."""
+        if self._end.is_awaited and self._is_resumed:
+            self._end.nudge()
+        self._catch_up()
+        for feed in self._feeds:
+            for _ in feed.arrivals():
+                self._catch_up()
+        self._send_end_if_due()
+        self._catch_up()
+
+    def _send_end_if_due(self) -> None:
+        if self._until is Until.ENDED and self._end.is_awaited:
+            self._end.send()
+
     def _catch_up(self) -> None:
         for query in self._queries:
             query.processAllAvailable()
-            if not query.isActive and self._until is not Until.STOPPED:
+            if not query.isActive:
                 raise InterruptedError(f"the job on {self.output.path} was stopped early; run it again to resume")
 
-    def _end_rows(self) -> DataFrame:
-        """A stream that gets one row, with a ``time`` in epoch seconds, when the input ends."""
-        self._awaits_end = True
-        signals = self._end_signal.parent.create()
-        if self._until is Until.ENDED and self._runs_once():
-            self._end_signal.publish_json(END_OF_TIME)
-        return self.spark.readStream.text(signals.path).select(F.col("value").try_cast("bigint").alias("time")).dropna()
+
+@contextmanager
+def stream_job(feed: Feed, output: str) -> Iterator[StreamJob]:
+    """Declare a job's queries inside the block. Leaving it runs them for as long as the feed says."""
+    job = StreamJob(feed, output)
+    try:
+        yield job
+        job.run()
+    finally:
+        job.stop()

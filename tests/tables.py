@@ -33,9 +33,26 @@ START = 1_709_164_200
 
 PLAIN_IDS = ["sensor_2", "north_pump_7", "pump_pump_8"]
 ODD_IDS = [None, "", "_", "___", "_a__b__", "null", " sensor_1", "Sensor_1", "sensor_1 ", "#7"]
-AWKWARD_IDS = ["bay, 4", 'pipe_3"', '"open', "back\\slash", "two\nlines", "cr\rinside", "\N{ZERO WIDTH NO-BREAK SPACE}marked"]
+AWKWARD_IDS = [
+    "bay, 4",
+    'pipe_3"',
+    '"open',
+    "back\\slash",
+    "two\nlines",
+    "cr\rinside",
+    "\N{ZERO WIDTH NO-BREAK SPACE}marked",
+]
 # The first two are the same word in both Unicode forms. The last four hash alike in pairs.
-UNICODE_AND_COLLIDING_IDS = ["s\N{LATIN SMALL LETTER E WITH ACUTE}choir", "se\N{COMBINING ACUTE ACCENT}choir", "\U0001f321_room", "\N{FULLWIDTH TILDE}", "Aa", "BB", "AaAa", "BBBB"]
+UNICODE_AND_COLLIDING_IDS = [
+    "s\N{LATIN SMALL LETTER E WITH ACUTE}choir",
+    "se\N{COMBINING ACUTE ACCENT}choir",
+    "\U0001f321_room",
+    "\N{FULLWIDTH TILDE}",
+    "Aa",
+    "BB",
+    "AaAa",
+    "BBBB",
+]
 ODD_TIMES = [None, 0, -1, 1, 7, 2**32, START * 1000, -(2**63), 2**63 - 1]
 ODD_TEMPERATURES = [None, None, 0.0, -0.0, 1.5e7, 2.5e-4, -40.0, 9999999.0, 0.001]
 ODD_RECORDS = [
@@ -150,7 +167,12 @@ def _lines(chance: random.Random, count: int) -> list[str]:
 
 
 def _messages(chance: random.Random) -> list[tuple]:
-    payloads = [line.encode() for line in _lines(chance, 300)] + [None, b"\xff,1,2", b"sensor_1,1,2\xc3", b"\xed\xa0\x80,1,2"]
+    payloads = [line.encode() for line in _lines(chance, 300)] + [
+        None,
+        b"\xff,1,2",
+        b"sensor_1,1,2\xc3",
+        b"\xed\xa0\x80,1,2",
+    ]
     offsets = {0: 40, 3: 2**32 - 20, 7: -70}
     messages = []
     for n, payload in enumerate(payloads):

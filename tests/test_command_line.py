@@ -134,7 +134,9 @@ def test_bad_lines_are_quarantined(run, spark, tmp_path):
     assert_rows(quarantine, [(8, "more.txt", "sensor_2,soon,20", "bad_timestamp")])
 
 
-@pytest.mark.parametrize("job", [["filter-sensor", "--sensor-id", "x"], ["filter-and-count", "--sensor-id", "x"], ["event-time-windows"]])
+@pytest.mark.parametrize(
+    "job", [["filter-sensor", "--sensor-id", "x"], ["filter-and-count", "--sensor-id", "x"], ["event-time-windows"]]
+)
 def test_strict_job_fails_on_a_bad_line_and_prints_nothing(run, tmp_path, job):
     # A made-up line with a corrupted time.
     (tmp_path / "input" / "more.txt").write_text("sensor_2,soon,20\n")
@@ -146,7 +148,16 @@ def test_strict_job_fails_on_a_bad_line_and_prints_nothing(run, tmp_path, job):
 def test_topic_filter_starts_at_the_given_offset(run, spark, tmp_path):
     messages = [(100 + n, 0, 0, None, line.encode()) for n, line in enumerate(FEED)]
     source = write_table(tmp_path / "topic.parquet", MESSAGES, messages)
-    run("filter-topic", "--sensor-id", "sensor_1", "--start", '{"0": 105}', "--target", str(tmp_path / "hot"), source=source)
+    run(
+        "filter-topic",
+        "--sensor-id",
+        "sensor_1",
+        "--start",
+        '{"0": 105}',
+        "--target",
+        str(tmp_path / "hot"),
+        source=source,
+    )
     published = spark.read.parquet(str(tmp_path / "hot")).select("topic", "key", "value")
     assert_rows(published, [("hot", None, b"sensor_1,32.4"), ("hot", None, b"sensor_1,39.0")])
 

@@ -30,7 +30,9 @@ CHANGING = {
 
 
 def net(messages):
-    return messages.where(IS_ADD).drop(IS_ADD, "batch_no").exceptAll(messages.where(f"NOT {IS_ADD}").drop(IS_ADD, "batch_no"))
+    return messages.where(IS_ADD).drop(IS_ADD, "batch_no").exceptAll(
+        messages.where(f"NOT {IS_ADD}").drop(IS_ADD, "batch_no")
+    )
 
 
 @pytest.fixture(scope="module")

@@ -68,9 +68,13 @@ def test_delay_quantiles(spark, request, fixture):
 
 
 def test_active_sensors(spark, tables):
-    windows = grouped(tables, f"SELECT unnest(range(ts // 900 * 900 + 3600, ts, -900)), id FROM {sql.TIMED} WHERE id IS NOT NULL")
+    windows = grouped(
+        tables, f"SELECT unnest(range(ts // 900 * 900 + 3600, ts, -900)), id FROM {sql.TIMED} WHERE id IS NOT NULL"
+    )
     estimates = rows_of(stream_windows.approx_active_sensors(spark, tables))
-    assert [(end, readings) for end, readings, _ in estimates] == sorted((end, len(ids)) for end, ids in windows.items())
+    assert [(end, readings) for end, readings, _ in estimates] == sorted(
+        (end, len(ids)) for end, ids in windows.items()
+    )
     for end, _, sensors in estimates:
         assert sensors == pytest.approx(len(set(windows[end])), rel=0.05)
 
@@ -91,7 +95,9 @@ def test_processing_time_lies_within_the_run(spark, odd_tables, query):
     stamped = query(spark, odd_tables).toArrow()
     assert all(started <= pt <= time.time() for (pt,) in rows_of(stamped.select(["pt"])))
     others = stamped.drop_columns("pt")
-    assert_rows(others, rows_of(run_duckdb(odd_tables, f"SELECT {', '.join(others.column_names)} FROM sensor_readings")))
+    assert_rows(
+        others, rows_of(run_duckdb(odd_tables, f"SELECT {', '.join(others.column_names)} FROM sensor_readings"))
+    )
 
 
 def test_wall_clock_windows_count_every_reading_whatever_its_time(spark, odd_tables):

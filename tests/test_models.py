@@ -98,7 +98,9 @@ def test_forecast_beats_the_baseline_on_held_out_readings(spark, tmp_path):
 @pytest.mark.parametrize("history", [0, 30])
 def test_forecast_is_finite_for_extreme_values_and_is_the_baseline_without_training(spark, tmp_path, history):
     values = [1.7e308, 1.7e308, 1.7e308, -1.7e308, 2.0, 5e-324] * 8
-    write_table(tmp_path / f"{READINGS}.parquet", READINGS, [(n, "a", n, t, 1 + (n >= history)) for n, t in enumerate(values)])
+    write_table(
+        tmp_path / f"{READINGS}.parquet", READINGS, [(n, "a", n, t, 1 + (n >= history)) for n, t in enumerate(values)]
+    )
     forecasts = models.next_reading_forecast(spark, str(tmp_path)).collect()
     assert forecasts and all(math.isfinite(row.predicted) for row in forecasts)
     assert history or all(row.predicted == row.baseline for row in forecasts)
@@ -114,7 +116,9 @@ def test_anomalies_are_told_apart_and_restarts_change_no_score(new_session, tmp_
         "stuck": steady[:45] + [20.5] * 55,
         "broken": [math.nan, None] * 50,
     }
-    rows = [(5 * n + k, sensor, n, values[n], 1) for n in range(100) for k, (sensor, values) in enumerate(series.items())]
+    rows = [
+        (5 * n + k, sensor, n, values[n], 1) for n in range(100) for k, (sensor, values) in enumerate(series.items())
+    ]
     for part in range(2):
         write_table(tmp_path / f"{READINGS}.parquet" / f"{part}.parquet", READINGS, rows[290 * part : 290 * (part + 1)])
         feed = TableFeed(new_session(slice_rows=16), str(tmp_path / f"{READINGS}.parquet"))

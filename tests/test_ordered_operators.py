@@ -43,7 +43,9 @@ def known(values):
 
 @pytest.mark.parametrize("order", ["id", "id * id * id", "if(id < 10, id, 4000000000000 + id)"])
 def test_no_slice_is_large_even_if_a_third_of_the_rows_share_key_and_time(new_session, order):
-    rows = new_session(slice_rows=100).range(120_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS sensor", "7 AS ts", f"{order} AS seq")
+    rows = new_session(slice_rows=100).range(120_000).selectExpr(
+        "if(id % 3 = 0, -1, id % 5000) AS sensor", "7 AS ts", f"{order} AS seq"
+    )
     slices = slice_busy_keys(rows, ["sensor"], ["ts", "seq"])
     largest = slices.rows.groupBy("sensor", SLICE).count().agg(F.max("count")).first()[0]
     assert largest < 2.5 * 120_000 / (8 * SLICES_PER_PARTITION)
@@ -56,7 +58,9 @@ def test_quiet_keys_are_not_cut(spark):
 
 def test_running_top_two(spark_either_way):
     ranked = running(shuffled(spark_either_way), ["id"], ["seq"], TopTwo(F.col("t")))
-    expected = [(seq, len(values), *(sorted(known(values), reverse=True) + [None] * 2)[:2]) for seq, values in histories()]
+    expected = [
+        (seq, len(values), *(sorted(known(values), reverse=True) + [None] * 2)[:2]) for seq, values in histories()
+    ]
     assert_rows(ranked.select("seq", "n", "highest", "runner_up"), expected)
 
 
@@ -66,14 +70,20 @@ def test_running_average_is_identical_however_keys_are_cut(new_session):
 
     whole, sliced = messages(None), messages(3)
     assert set(whole.collect()) == set(sliced.collect())
-    means = [(seq, math.fsum(known(values)) / len(known(values)) if known(values) else None) for seq, values in histories()]
+    means = [
+        (seq, math.fsum(known(values)) / len(known(values)) if known(values) else None) for seq, values in histories()
+    ]
     assert_rows(sliced.where("is_add").select("seq", "avg_temperature"), means)
-    assert_rows(fold_changelog(sliced, ["id", "avg_temperature"]).select("id", "copies"), [("busy", 1), ("b", 1), (None, 1)])
+    assert_rows(
+        fold_changelog(sliced, ["id", "avg_temperature"]).select("id", "copies"), [("busy", 1), ("b", 1), (None, 1)]
+    )
 
 
 def test_running_average_carries_extreme_values(spark):
     series = {"tiny": [1e-300, 3e-300], "huge": [1e300, 1.0], "inf": [math.inf, 1.0], "both": [math.inf, -math.inf]}
-    rows = spark.createDataFrame([(key, *row) for key in series for row in enumerate(series[key])], "id string, seq int, t double")
+    rows = spark.createDataFrame(
+        [(key, *row) for key in series for row in enumerate(series[key])], "id string, seq int, t double"
+    )
     last = running(rows, ["id"], ["seq"], Average(F.col("t"))).where("seq = 1").select("id", Average.mean())
     assert {key: repr(mean) for key, mean in last.collect()} == {key: repr(sum(v) / 2) for key, v in series.items()}
 
@@ -93,13 +103,17 @@ def test_orphans_do_not_cancel_later_adds(spark_either_way):
             copies[key] += 1 if is_add else -1
         else:
             orphans.append((seq,))
-    marked = mark_orphans(spark_either_way.createDataFrame(log, "seq bigint, id string, is_add boolean"), ["id"], ["seq"])
+    marked = mark_orphans(
+        spark_either_way.createDataFrame(log, "seq bigint, id string, is_add boolean"), ["id"], ["seq"]
+    )
     assert orphans
     assert_rows(marked.where("is_orphan").select("seq"), orphans)
 
 
 def test_exact_quantiles(spark_either_way):
-    found = exact_quantiles(shuffled(spark_either_way).dropna(subset="t"), ["id"], "t", low=Fraction(1, 10), mid=Fraction(1, 2))
+    found = exact_quantiles(
+        shuffled(spark_either_way).dropna(subset="t"), ["id"], "t", low=Fraction(1, 10), mid=Fraction(1, 2)
+    )
     groups = {key: sorted(known(value for _, other, value in ROWS if other == key)) for key in ("busy", "b", None)}
     assert_rows(found, [(key, len(v), v[-(-len(v) // 10) - 1], v[-(-len(v) // 2) - 1]) for key, v in groups.items()])
 
@@ -114,18 +128,24 @@ def test_overheating_that_spans_many_slices_is_one_episode(spark_either_way):
     temperatures = [0.0] * 3 + [200.0] * 20 + [0.0] * 4 + [300.0] + [-900.0] + [50.0] * 9
     rows = [(100 - n, "a", 1000 + n, temperature) for n, temperature in enumerate(temperatures)]
     episodes = find_overheating(spark_either_way.createDataFrame(rows, NUMBERED_READING), limit=40)
-    assert_rows(episodes, [(97, "a", 1003, 1024, 22, 200.0), (73, "a", 1027, 1027, 1, 300.0), (69, "a", 1031, 1037, 7, 50.0)])
+    assert_rows(
+        episodes, [(97, "a", 1003, 1024, 22, 200.0), (73, "a", 1027, 1027, 1, 300.0), (69, "a", 1031, 1037, 7, 50.0)]
+    )
 
 
 def test_gaps_are_bridged_across_blocks_but_only_if_short(spark):
     edge = 10 * BLOCK_WINDOWS
-    rows = spark.createDataFrame([(1, "a", edge - 20, 0.0), (2, "a", edge + 10, 3.0), (3, "a", edge + 50, 9.0)], NUMBERED_READING)
+    rows = spark.createDataFrame(
+        [(1, "a", edge - 20, 0.0), (2, "a", edge + 10, 3.0), (3, "a", edge + 50, 9.0)], NUMBERED_READING
+    )
     expected = [(-10, 1, 0.0), (0, 0, 1.0), (10, 0, 2.0), (20, 1, 3.0), (60, 1, 9.0)]
     assert_rows(regular_series(rows, 10, longest_gap=2), [("a", edge + end, *rest) for end, *rest in expected])
 
 
 def test_equal_values_take_a_rank_each_and_missing_ranks_are_padded(spark):
-    rows = spark.createDataFrame([("a", 5.0, 2), ("a", 9.0, 1), ("a", 1.0, 4), ("b", 2.0, 1), ("c", None, 5)], "id string, t double, n int")
+    rows = spark.createDataFrame(
+        [("a", 5.0, 2), ("a", 9.0, 1), ("a", 1.0, 4), ("b", 2.0, 1), ("c", None, 5)], "id string, t double, n int"
+    )
     ranks = {"a": [9.0, 5.0, 5.0], "b": [2.0, -1.0, -1.0], "c": [-1.0] * 3}
     expected = [(key, value, rank) for key, values in ranks.items() for rank, value in enumerate(values, 1)]
     assert_rows(top_values(rows, ["id"], "t", 3, copies="n", padding=-1.0), expected)

@@ -57,7 +57,9 @@ def test_csv_records_need_exactly_the_declared_fields(spark):
 def test_very_long_fields_are_decoded_whole(spark):
     long_id = 'x"' * 200_000
     lines = ['"' + long_id.replace('"', '""') + '",1,2', "a,1," + "7" * 400_000 + "x"]
-    assert_rows(decode_csv(as_lines(spark, lines), READING).select("id", "error"), [(long_id, None), (None, "bad_record")])
+    assert_rows(
+        decode_csv(as_lines(spark, lines), READING).select("id", "error"), [(long_id, None), (None, "bad_record")]
+    )
 
 
 def test_messages_are_classified(spark):
@@ -72,9 +74,18 @@ def test_strict_decoding_fails_even_if_the_bad_field_is_not_selected(spark):
 
 
 def test_files_are_cut_at_line_feeds(spark):
-    bodies = {"": [], "\n": [""], "a": ["a"], "a\r\nb\n": ["a", "b"], "a\r\r\n\nb\r": ["a\r", "", "b"], "a\rb": ["a\rb"]}
+    bodies = {
+        "": [],
+        "\n": [""],
+        "a": ["a"],
+        "a\r\nb\n": ["a", "b"],
+        "a\r\r\n\nb\r": ["a\r", "", "b"],
+        "a\rb": ["a\rb"],
+    }
     files = spark.createDataFrame(pa.table({"text": list(bodies), "body": list(bodies)}))
-    assert_rows(split_lines(files), [(body, n, line) for body, lines in bodies.items() for n, line in enumerate(lines, 1)])
+    assert_rows(
+        split_lines(files), [(body, n, line) for body, lines in bodies.items() for n, line in enumerate(lines, 1)]
+    )
 
 
 def shortest_text(value: float) -> str:
@@ -103,7 +114,11 @@ def test_special_doubles_are_spelled_out(spark):
 @settings(max_examples=5, deadline=None, database=None)
 @given(
     st.lists(
-        st.tuples(st.none() | st.text(',"\\ \r\na\U0001f321', min_size=1), st.none() | st.integers(-(2**63), 2**63 - 1), st.none() | st.floats()),
+        st.tuples(
+            st.none() | st.text(',"\\ \r\na\U0001f321', min_size=1),
+            st.none() | st.integers(-(2**63), 2**63 - 1),
+            st.none() | st.floats(),
+        ),
         min_size=40,
     )
 )
@@ -115,7 +130,8 @@ def test_any_reading_survives_encoding_and_decoding(root_session, readings):
 
 def test_instants_are_written_in_utc(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    assert spark.range(1).select(format_instant(F.timestamp_seconds(F.lit(86_410)))).first()[0] == "1970-01-02 00:00:10Z"
+    text = format_instant(F.timestamp_seconds(F.lit(86_410)))
+    assert spark.range(1).select(text).first()[0] == "1970-01-02 00:00:10Z"
 
 
 def test_sql_string_keeps_every_character(spark):

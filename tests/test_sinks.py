@@ -44,7 +44,9 @@ def test_a_batch_is_written_once(spark, folder):
 def test_a_failed_write_leaves_nothing_behind(spark, folder):
     sink = TableSink(folder, "n bigint")
     with pytest.raises(Exception, match="broken"):
-        sink.write(spark.range(0, 2, 1, 1).select(F.when(F.col("id") == 0, F.col("id")).otherwise(F.raise_error("broken"))), 0)
+        sink.write(
+            spark.range(0, 2, 1, 1).select(F.when(F.col("id") == 0, F.col("id")).otherwise(F.raise_error("broken"))), 0
+        )
     assert folder.children() == []
 
 
@@ -79,7 +81,21 @@ def test_csv_keeps_every_bit_of_a_double(spark, folder):
 
 
 def test_csv_keeps_awkward_text_even_on_the_first_line(spark, folder):
-    ids = ["\N{ZERO WIDTH NO-BREAK SPACE}a", " ", '"', '""', '\\"', "a\\", "#a", "\0a", "a\0", "null", "\N{LINE SEPARATOR}", ' "a" ', None]
+    ids = [
+        "\N{ZERO WIDTH NO-BREAK SPACE}a",
+        " ",
+        '"',
+        '""',
+        '\\"',
+        "a\\",
+        "#a",
+        "\0a",
+        "a\0",
+        "null",
+        "\N{LINE SEPARATOR}",
+        ' "a" ',
+        None,
+    ]
     sink = CsvSink(folder, READING)
     sink.write(spark.createDataFrame([(text, None, None) for text in ids], READING))
     assert_rows(sink.read(), [(text, None, None) for text in ids])

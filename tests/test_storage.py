@@ -69,7 +69,7 @@ def test_unwritten_tables_are_empty(folder):
 
 
 def test_distinct_table_stores_a_key_with_the_batch_that_first_brings_it(spark, folder, tmp_path):
-    table = DistinctTable(folder, "key int", ["key"], "tens", F.coalesce(F.expr("key div 10"), F.lit(-1)))
+    table = DistinctTable(folder, "key int", "tens", F.coalesce(F.expr("key div 10"), F.lit(-1)))
     for batch_id, keys in enumerate([[1, 1, None], [1, None, 12], [12]]):
         table.write(spark.createDataFrame([(key,) for key in keys], "key int"), batch_id)
     assert layout(tmp_path, "tens=*/*") == ["tens=-1/batch=0", "tens=0/batch=0", "tens=1/batch=1"]

@@ -125,10 +125,17 @@ def test_files_are_loaded_whole_and_only_once(spark, arrive, output):
 
 
 def test_merging_the_same_files_again_changes_nothing(spark, output):
-    history = spark.createDataFrame([(1, "a", 1, 1.0, 1), (2, "a", 2, None, 1), (3, "a", 10**6, 7.0, 1)], SCHEMAS[READINGS])
+    history = spark.createDataFrame(
+        [(1, "a", 1, 1.0, 1), (2, "a", 2, None, 1), (3, "a", 10**6, 7.0, 1)], SCHEMAS[READINGS]
+    )
     # A made-up log with one corrupted line.
     files = spark.createDataFrame([(1, "log.txt", "a,1,1\na,2,5\na,3,6\noops")], SCHEMAS[FILES])
-    merged = [("a", 1, 1.0, "unchanged"), ("a", 2, 5.0, "updated"), ("a", 3, 6.0, "inserted"), ("a", 10**6, 7.0, "unchanged")]
+    merged = [
+        ("a", 1, 1.0, "unchanged"),
+        ("a", 2, 5.0, "updated"),
+        ("a", 3, 6.0, "inserted"),
+        ("a", 10**6, 7.0, "unchanged"),
+    ]
     assert_rows(loads.merge_files(files, output, history=history), merged)
     assert_rows(stored(spark, output, "quarantine"), [(1, "log.txt", 4, "oops", "too_few_fields")])
     assert_rows(loads.merge_files(files, output, history=history), [(*row[:3], "unchanged") for row in merged])

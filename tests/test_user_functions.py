@@ -95,7 +95,15 @@ def scaled_hash(text: str, factor: float) -> int:
 
 
 def test_hash_truncates_and_clamps(spark):
-    expected = {"": 0, "a": 119, "zzzzzz": -843516366, "hello world": 2**31 - 1, "polygenelubricants": -(2**31), "\U0001f600": 2180665, None: None}
+    expected = {
+        "": 0,
+        "a": 119,
+        "zzzzzz": -843516366,
+        "hello world": 2**31 - 1,
+        "polygenelubricants": -(2**31),
+        "\U0001f600": 2180665,
+        None: None,
+    }
     assert_rows(texts(spark, list(expected)).select("text", ScaledHash(1.23)("text")), expected.items())
 
 
@@ -157,7 +165,9 @@ def test_accumulator_without_merge_keeps_its_state_through_restarts(spark, tmp_p
 
 
 def test_changelog_of_a_table_accumulator_withdraws_the_whole_previous_report(spark_either_way):
-    rows = spark_either_way.createDataFrame([("a", *row) for row in enumerate([7, 7, 1, 2, 1, 3])], "id string, seq int, v bigint")
+    rows = spark_either_way.createDataFrame(
+        [("a", *row) for row in enumerate([7, 7, 1, 2, 1, 3])], "id string, seq int, v bigint"
+    )
     log = aggregate_changelog(rows, ["id"], ["seq"], Fold(OddOnesOut(), "v"))
     sent = [(0, 7), (1, -7), (2, 1), (3, -1), (3, 1), (3, 2), (4, -1), (4, -2), (4, 2), (5, -2), (5, 2), (5, 3)]
     assert_rows(log, [("a", number, seq, value > 0, abs(value)) for number, (seq, value) in enumerate(sent, 1)])
