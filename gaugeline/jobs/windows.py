@@ -27,7 +27,7 @@ from gaugeline.readings import (
 )
 from gaugeline.sinks.base import TableSink
 from gaugeline.sources.feeds import Feed
-from gaugeline.storage.tables import MergeTable, distinct_values
+from gaugeline.storage.tables import MergeTable, VersionedValue, distinct_values
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.event_time import BEFORE_ALL_TIME, ReorderBuffer, WatermarkTracker
 from gaugeline.streaming.job import stream_job
@@ -43,14 +43,17 @@ def count_windows(
     """Append each sensor's count per tumbling or hopping window once, when the window closes.
 
     A late reading counts only in those of its windows that are still open. ``closed_by`` is the delivery
-    after which the window was emitted, or null if the end of the input closed it.
+    that closed the window, or null if the end of the input did.
     """
     with stream_job(readings, output) as job:
         counts = TableSink(job.output / "counts", f"{WINDOW_COUNT}, closed_by int")
+        last_input = VersionedValue(job.state("last_input"))
 
         def emit(batch: MicroBatch) -> None:
-            closed_by = None if job.input_has_ended() else batch.delivery
-            batch.write(counts, batch.rows.withColumn("closed_by", F.lit(closed_by).cast("int")))
+            # A batch emits the windows that the input of the batch before it closed.
+            closed_by = F.lit(last_input.read(before=batch.id)).cast("int")
+            last_input.write(None if job.input_has_ended() else batch.delivery, batch.id)
+            batch.write(counts, batch.rows.withColumn("closed_by", closed_by))
 
         timed = job.with_watermark(with_event_time(job.rows).select("id", "ts"), delay_seconds)
         job.on_batch("counts", window_counts(timed, TimeWindow(window_seconds, slide_seconds)), emit)

@@ -20,6 +20,8 @@ MIN_SLICE_ROWS_SETTING = "spark.gaugeline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 16
+# An input with fewer slices than this is finished sooner than it is sampled.
+FEWEST_SLICES = 3
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ def _choose_cuts(positions: DataFrame) -> list:
     smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     total = positions.count()
     slice_rows = max(smallest, total // most_slices)
-    if total <= slice_rows:
+    if total < FEWEST_SLICES * slice_rows:
         return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     place = F.row_number().over(Window.partitionBy("position._key").orderBy("position"))

@@ -5,13 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Jobs build several plans per micro-batch. These two keep that, and compiling them, quick.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session in UTC. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("gaugeline")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

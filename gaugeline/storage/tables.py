@@ -40,9 +40,14 @@ def read_folders(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors within the block. Lost parts are computed again."""
+    """Compute ``rows`` and keep them on the executors within the block. Lost parts are computed again.
+
+    The cache is filled at once. If concurrent queries filled it and one were cancelled, Spark would leave
+    the others waiting for ever.
+    """
     try:
-        yield rows.persist()
+        rows.persist().select().write.save(format="noop", mode="append")
+        yield rows
     finally:
         rows.unpersist()
 

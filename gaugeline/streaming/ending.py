@@ -32,7 +32,7 @@ class EndOfInput:
         (self._signals / "end").publish_json(END_OF_TIME)
 
     def nudge(self) -> None:
-        """Cause a micro-batch without rows. After a restart, Spark acts on its watermark only in a batch."""
+        """Cause a micro-batch without rows, in which Spark emits the windows that the last one closed."""
         (self._signals / f"nudge-{uuid.uuid4().hex}").publish_json(None)
 
     def add_to(self, rows: DataFrame, time: str = _END) -> DataFrame:

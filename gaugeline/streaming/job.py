@@ -17,9 +17,9 @@ from gaugeline.sinks.base import Sink
 from gaugeline.sources.feeds import Feed, Until
 from gaugeline.storage.locations import Location
 from gaugeline.storage.tables import DistinctTable, MergeTable, SnapshotTable
+from gaugeline.streaming import settings
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.ending import EndOfInput
-from gaugeline.streaming.settings import query_settings
 
 Handler = Callable[[MicroBatch], None]
 KeptTable = DistinctTable | MergeTable | SnapshotTable
@@ -35,7 +35,7 @@ class StreamJob:
         self._feeds: list[Feed] = []
         self._queries: list[StreamingQuery] = []
         self._checkpoints = self.output / "_progress"
-        self._is_resumed = self._checkpoints.exists()
+        self._has_watermark = False
         self._end = EndOfInput(self.state("ending"))
         self.rows = self.add_feed("input", feed)
 
@@ -56,6 +56,7 @@ class StreamJob:
         The end is one extra row, so late that its own window never closes. Filter before calling this, as
         a later filter would remove that row.
         """
+        self._has_watermark = True
         return self._end.add_to(rows, time).withWatermark(time, f"{delay} seconds")
 
     def input_has_ended(self) -> bool:
@@ -140,10 +141,13 @@ class StreamJob:
             query.stop()
 
     def _start(self, writer: DataStreamWriter, chained: bool) -> None:
+        chosen = settings.for_storage(self._checkpoints) | ({} if chained else settings.CURRENT_WATERMARK)
         if self._needs_no_steering():
             writer = writer.trigger(availableNow=True)
             self._send_end_if_due()
-        with default_settings(self.spark, query_settings(self._checkpoints, chained)):
+        elif self._has_watermark and self._until is not Until.STOPPED:
+            chosen |= settings.NO_EMPTY_BATCHES
+        with default_settings(self.spark, chosen):
             self._queries.append(writer.start())
 
     def _needs_no_steering(self) -> bool:
@@ -160,14 +164,15 @@ class StreamJob:
 
     def _steer(self) -> None:
         """Hand over each arrival, and then the end, once the queries have finished what came before."""
-        if self._end.is_awaited and self._is_resumed:
-            self._end.nudge()
         self._catch_up()
         for feed in self._feeds:
             for _ in feed.arrivals():
                 self._catch_up()
         self._send_end_if_due()
         self._catch_up()
+        if self._has_watermark:
+            self._end.nudge()
+            self._catch_up()
 
     def _send_end_if_due(self) -> None:
         if self._until is Until.ENDED and self._end.is_awaited:

@@ -15,13 +15,22 @@ STATE_STORE = {
 # A query with a single such operator can use the current one.
 CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-# On a local disk, the default checkpoint writer starts several shell commands for every file.
-_PLAIN_WRITER = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-LOCAL_DISK = {"spark.sql.streaming.checkpointFileManagerClass": _PLAIN_WRITER}
+# Where one arrival follows another at once, the windows that it closes are emitted with the next.
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# On a local disk, the default checkpoint writer starts several shell commands for every file, and
+# Hadoop keeps checksums already.
+LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
-def query_settings(checkpoint: Location, chained: bool) -> dict[str, str]:
-    settings = STATE_STORE | ({} if chained else CURRENT_WATERMARK) | (LOCAL_DISK if checkpoint.is_local() else {})
+def for_storage(checkpoint: Location) -> dict[str, str]:
+    """How to keep state and progress at ``checkpoint``."""
+    settings = STATE_STORE | (LOCAL_DISK if checkpoint.is_local() else {})
     context = checkpoint.spark.sparkContext
     if context.master.startswith("local"):
         # Each shuffle partition has a state store of its own, and 200 are too many for one machine.

@@ -10,7 +10,7 @@ from tests.compare import assert_matches_sql
 def outcomes(run_ahead, new_session, small_tables, odd_tables, empty_tables):
     def check(name: str, tables: str) -> None:
         folder = {"small": small_tables, "odd": odd_tables, "empty": empty_tables}[tables]
-        spark = new_session(slice_rows=20 if tables == "odd" else None)
+        spark = new_session(slice_rows=10 if tables == "odd" else None)
         if tables == "odd":
             spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
         assert_matches_sql(QUERIES[name](spark, folder), folder, duckdb_sql(name))

@@ -117,7 +117,7 @@ def outcomes(run_ahead, new_session, odd_tables, tmp_path_factory):
 
     def check(name: str) -> None:
         job, source = JOBS[name]
-        spark = new_session(slice_rows=20)
+        spark = new_session(slice_rows=10)
         output = root / name
         if source == BY_DELIVERY:
             feeds = feeds_by_delivery(spark, odd_tables)

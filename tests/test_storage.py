@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.operators.merging import combining
 from gaugeline.storage.locations import Location, materialize, work_folder
-from gaugeline.storage.tables import DistinctTable, MergeTable, SnapshotTable, VersionedValue
+from gaugeline.storage.tables import DistinctTable, MergeTable, SnapshotTable, VersionedValue, cached
 from tests.compare import assert_rows
 
 COUNTS = "key int, n bigint"
@@ -76,6 +76,13 @@ def test_distinct_table_stores_a_key_with_the_batch_that_first_brings_it(spark,
     assert_rows(table.read(), [(1,), (12,), (None,)])
 
 
+def test_a_cache_that_cannot_be_filled_fails_before_anything_reads_it(spark):
+    rows = spark.range(1).select(F.raise_error("broken").cast("int"))
+    with pytest.raises(Exception, match="broken"), cached(rows):
+        pass
+    assert not rows.is_cached
+
+
 def test_work_goes_to_the_folder_that_the_cluster_names(spark):
     first = Path(work_folder(spark))
     shared = spark.conf.get("spark.checkpoint.dir", None)
