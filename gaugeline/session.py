@@ -1,5 +1,6 @@
 """Creating a Spark session, and lending it settings for a while."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_LENDING = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session in UTC. Without ``master``, the choice is left to ``spark-submit``."""
@@ -22,13 +25,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session's owner has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def lent_settings(spark: SparkSession, required: Mapping[str, str], preferred: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply ``required``, and those of ``preferred`` that the session's owner left unset."""
+    with _LENDING:
+        before = {key: spark.conf.get(key, None) for key in (*preferred, *required)}
+        lent = {**{key: value for key, value in preferred.items() if before[key] is None}, **required}
+        try:
+            for key, value in lent.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key in lent:
+                if before[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before[key])

@@ -1,7 +1,7 @@
 """Sinks that publish each row as a keyless message holding one CSV record in UTF-8."""
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,16 +61,9 @@ class TopicSink(Sink):
 class KafkaSink(TopicSink):
     """A Kafka topic. Spark's connector has no transactions, so a replayed batch is published again."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        topic: KafkaTopic,
-        schema: Schema,
-        headers: Sequence[str] = (),
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, topic: KafkaTopic, schema: Schema, headers: Sequence[str] = ()):
         super().__init__(topic.name, schema, headers)
-        self.options = {"kafka.bootstrap.servers": topic.servers, **(options or {})}
+        self.options = topic.options
         self._spark = spark
 
     def write(self, rows, batch_id=None):

@@ -3,6 +3,8 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +19,24 @@ StartPosition = str | Mapping[int, int]
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on brokers, written as ``kafka://host:port,host:port/topic``."""
+    """A topic on brokers, written as ``kafka://host:port,host:port/topic?option=value``.
+
+    The options go to Spark's connector, for example ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
+    """
 
-    servers: str
     name: str
+    options: Mapping[str, str]
 
     @classmethod
-    def at(cls, address: str) -> "KafkaTopic | None":
+    def at(cls, address: str) -> Self | None:
         """The topic that ``address`` names, or None if it is a path."""
-        if not address.startswith("kafka://"):
+        parts = urlsplit(address)
+        if parts.scheme != "kafka":
             return None
-        servers, _, name = address.removeprefix("kafka://").partition("/")
-        if not servers or not name:
-            raise ValueError(f"expected kafka://host:port/topic, got {address}")
-        return cls(servers, name)
+        name = parts.path.strip("/")
+        if not parts.netloc or not name:
+            raise ValueError("expected an address of the form kafka://host:port/topic")
+        return cls(name, {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))})
 
 
 def topic_feed(
@@ -48,27 +54,15 @@ def topic_feed(
 
 
 class KafkaFeed(Feed):
-    """A Kafka topic, read through Spark's connector (the package ``spark-sql-kafka-0-10``).
-
-    ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or security settings.
-    """
+    """A Kafka topic, read through Spark's connector (the package ``spark-sql-kafka-0-10``)."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        topic: KafkaTopic,
-        start: StartPosition = "earliest",
-        until: Until = Until.CAUGHT_UP,
-        options: Mapping[str, str] | None = None,
+        self, spark: SparkSession, topic: KafkaTopic, start: StartPosition = "earliest", until: Until = Until.CAUGHT_UP
     ):
         super().__init__(spark, until)
-        self.options = {
-            "kafka.bootstrap.servers": topic.servers,
-            "subscribe": topic.name,
-            "startingOffsets": start if isinstance(start, str) else json.dumps({topic.name: dict(start)}),
-            **(options or {}),
-        }
-        self.all_at_once = "maxOffsetsPerTrigger" not in self.options
+        offsets = start if isinstance(start, str) else json.dumps({topic.name: dict(start)})
+        self.options = {**topic.options, "subscribe": topic.name, "startingOffsets": offsets}
+        self.all_at_once = "maxoffsetspertrigger" not in map(str.lower, self.options)
 
     def open(self, folder):
         return self.spark.readStream.format("kafka").options(**self.options).load().select(*message_columns())

@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.errors import UpdatingResultError
-from gaugeline.session import default_settings
+from gaugeline.session import lent_settings
 from gaugeline.sinks.base import Sink
 from gaugeline.sources.feeds import Feed, Until
 from gaugeline.storage.locations import Location
 from gaugeline.storage.tables import DistinctTable, MergeTable, SnapshotTable
-from gaugeline.streaming import settings
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.ending import EndOfInput
+from gaugeline.streaming.settings import preferred_settings, required_settings
+
+# How often a job that runs until it is stopped looks for new input.
+BATCH_INTERVAL_SETTING = "spark.gaugeline.batchInterval"
 
 Handler = Callable[[MicroBatch], None]
 KeptTable = DistinctTable | MergeTable | SnapshotTable
@@ -141,18 +144,21 @@ class StreamJob:
             query.stop()
 
     def _start(self, writer: DataStreamWriter, chained: bool) -> None:
-        chosen = settings.for_storage(self._checkpoints) | ({} if chained else settings.CURRENT_WATERMARK)
-        if self._needs_no_steering():
+        empty_batches = True
+        if self._until is Until.STOPPED:
+            writer = writer.trigger(processingTime=self.spark.conf.get(BATCH_INTERVAL_SETTING, "1 second"))
+        elif self._needs_no_steering():
             writer = writer.trigger(availableNow=True)
             self._send_end_if_due()
-        elif self._has_watermark and self._until is not Until.STOPPED:
-            chosen |= settings.NO_EMPTY_BATCHES
-        with default_settings(self.spark, chosen):
+        else:
+            # One arrival follows another at once, so the windows that it closes are emitted with the next.
+            empty_batches = not self._has_watermark
+        with lent_settings(self.spark, required_settings(chained, empty_batches), preferred_settings(self.output)):
             self._queries.append(writer.start())
 
     def _needs_no_steering(self) -> bool:
         """Whether all that the queries will read, including any end signal, can be there from the start."""
-        if self._until is Until.STOPPED or any(feed.stepwise for feed in self._feeds):
+        if any(feed.stepwise for feed in self._feeds):
             return False
         return self._until is Until.CAUGHT_UP or all(feed.all_at_once for feed in self._feeds)
 

@@ -1,4 +1,4 @@
-"""Spark settings that streaming queries start with, unless the session's owner has chosen otherwise."""
+"""The Spark settings that a streaming query starts with."""
 
 from gaugeline.storage.locations import Location
 
@@ -11,13 +11,6 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# To allow chains of stateful operators, Spark judges lateness by the watermark of one batch earlier.
-# A query with a single such operator can use the current one.
-CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-
-# Where one arrival follows another at once, the windows that it closes are emitted with the next.
-NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 # On a local disk, the default checkpoint writer starts several shell commands for every file, and
 # Hadoop keeps checksums already.
 LOCAL_DISK = {
@@ -28,8 +21,20 @@ LOCAL_DISK = {
 }
 
 
-def for_storage(checkpoint: Location) -> dict[str, str]:
-    """How to keep state and progress at ``checkpoint``."""
+def required_settings(chained: bool, empty_batches: bool) -> dict[str, str]:
+    """The settings that results depend on.
+
+    To allow ``chained`` stateful operators, Spark judges lateness by the watermark of one batch earlier;
+    other queries use the current one. ``empty_batches`` emit closed windows without waiting for input.
+    """
+    return {
+        "spark.sql.streaming.statefulOperator.allowMultiple": str(chained).lower(),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(empty_batches).lower(),
+    }
+
+
+def preferred_settings(checkpoint: Location) -> dict[str, str]:
+    """How to keep state and progress at ``checkpoint``, unless the session's owner has chosen otherwise."""
     settings = STATE_STORE | (LOCAL_DISK if checkpoint.is_local() else {})
     context = checkpoint.spark.sparkContext
     if context.master.startswith("local"):

@@ -1,5 +1,6 @@
 """When streaming jobs emit, and what they write besides their main result."""
 
+import os
 import shutil
 import threading
 import time
@@ -66,6 +67,22 @@ def test_a_stop_just_before_windows_are_emitted_does_not_delay_them(spark, tmp_p
     assert_rows(counts, [("a", 1, 200, 1), ("a", 1, 210, None)])
 
 
+def test_windows_close_whatever_the_session_says_and_the_session_is_left_as_it_was(spark, arrive, output):
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    before = spark.conf.getAll
+    assert_rows(windows.count_windows(arrive(READINGS, [(1, "a", 5)], Until.ENDED), output), [("a", 1, 10, None)])
+    assert spark.conf.getAll == before
+
+
+def test_files_in_separate_batches_meet_the_current_watermark(spark, arrive, tmp_path, output):
+    for ts in (211, 205, 215):
+        arrive(READINGS, [(ts, "a", ts)])
+    for age, file in enumerate(sorted((tmp_path / "input").iterdir())):
+        os.utime(file, (0, 1_000_000 + age))
+    feed = TableFeed(spark, str(tmp_path / "input"), Until.ENDED, files_per_batch=1)
+    assert_rows(windows.count_windows(feed, output), [("a", 2, 220, None)])
+
+
 def test_state_survives_a_replay_that_has_nothing_left_to_write(arrive, tmp_path, output):
     aggregates.count_per_sensor(arrive(READINGS, [(1, "a")]), output)
     for name in ("0", ".0.crc"):
@@ -196,8 +213,10 @@ def test_kafka_addresses_become_connector_options(spark):
         "subscribe": "sensor",
         "startingOffsets": '{"sensor": {"0": 7, "1": 9}}',
     }
-    sink = topic_sink(spark, "kafka://one:9092/hot", "id string, temp double")
+    sink = topic_sink(spark, "kafka://one:9092/hot?kafka.acks=all", "id string, temp double")
     assert isinstance(sink, KafkaSink)
+    assert sink.options == {"kafka.bootstrap.servers": "one:9092", "kafka.acks": "all"}
+    assert not topic_feed(spark, "kafka://one:9092/sensor?maxOffsetsPerTrigger=10").all_at_once
     assert_rows(sink.encode(spark.sql("SELECT 'a', 2D")), [("hot", None, b"a,2.0", [])])
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
         topic_feed(spark, "kafka://one:9092")
