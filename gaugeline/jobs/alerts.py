@@ -49,10 +49,8 @@ def alert_on_silence(readings: Feed, output: str, *, seconds: int = 60, delay_se
         def watch(batch: MicroBatch) -> None:
             due, marks = buffer.release(batch, batch.rows)
             # No silence fits inside a stretch of that many seconds, so its first and last time stand for it.
-            stretches = due.groupBy("id", F.floor(F.col("ts") / seconds))
-            spans = batch.cache(
-                stretches.agg(F.min("ts").alias("first"), F.max("ts").alias("last")).select("id", "first", "last")
-            )
+            stretches = due.groupBy("id", F.floor(F.col("ts") / seconds).alias("stretch"))
+            spans = batch.cache(stretches.agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
             resumed = (
                 sightings.advance(batch, spans)
                 .where(F.col("first") - previous("last_seen") > seconds)

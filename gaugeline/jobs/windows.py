@@ -152,17 +152,15 @@ def split_late_readings(readings: Feed, output: str, *, window_seconds: int = 10
 def watch_watermark(readings: Feed, output: str, *, delay_seconds: int = 1) -> DataFrame:
     """Report for each delivery the watermark that it met and how many of its readings were behind it."""
     with stream_job(readings, output) as job:
-        report = TableSink(
-            job.output / "watermarks", "delivery int, watermark timestamp, readings bigint, behind bigint"
-        )
+        schema = "delivery int, watermark timestamp, readings bigint, behind bigint"
+        report = TableSink(job.output / "watermarks", schema)
         tracker = WatermarkTracker(job.state("newest"), delay_seconds)
 
         def record(batch: MicroBatch) -> None:
             met = tracker.advance(batch, batch.rows).before
             watermark = F.timestamp_seconds(F.lit(met if met > BEFORE_ALL_TIME else None).cast("bigint"))
-            batch.write(
-                report, batch.rows.agg(F.lit(batch.delivery), watermark, F.count("*"), F.count_if(F.col("ts") < met))
-            )
+            behind = F.count_if(F.col("ts") < met)
+            batch.write(report, batch.rows.agg(F.lit(batch.delivery), watermark, F.count("*"), behind))
 
         job.on_batch("watermarks", _timed(job.rows).select("ts"), record)
     return report.read()

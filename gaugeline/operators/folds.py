@@ -40,6 +40,8 @@ class Fold(RunningAggregate):
     columns = (STATE,)
 
     def __init__(self, accumulator: TableAccumulator, *arguments: str):
+        if not arguments:
+            raise ValueError("an accumulator needs at least one argument")
         self.can_split = accumulator.merge is not None
         self.result_schema = StructType.fromDDL(accumulator.result_schema)
         self._accumulator = accumulator
@@ -52,6 +54,7 @@ class Fold(RunningAggregate):
         return self._states(rows, groups, order, every_row=True)
 
     def total(self, rows, groups, order):
+        """Where the accumulator allows it, fold rows into partial states first: per task, or else per slice."""
         if self.can_split and not self._accumulator.order_matters:
             output = rows.select(*groups, STATE).schema
             fold_in_place = partial(fold_unsorted, self._accumulator, to_arrow_schema(output))
@@ -87,14 +90,14 @@ class Fold(RunningAggregate):
         render: Callable[[Any], Any],
         every_row: bool,
     ) -> DataFrame:
+        """Fold each group in order. Return ``kept`` and the ``rendered`` state for every row, or the last."""
         ordering = in_order(groups, order)
-        flagged = rows.withColumns(
-            {
-                OPENS: F.row_number().over(ordering) == 1,
-                EMITS: F.lit(True) if every_row else F.lead(F.lit(False), default=True).over(ordering),
-                ARGUMENTS: F.col(ARGUMENTS) if ARGUMENTS in rows.columns else F.struct(F.lit(0)),
-            }
-        )
+        is_first = F.row_number().over(ordering) == 1
+        is_last = F.lead(F.lit(False), default=True).over(ordering)
+        flagged = rows.withColumns({OPENS: is_first, EMITS: F.lit(True) if every_row else is_last})
+        if ARGUMENTS not in rows.columns:
+            # These rows are all partial states, whose arguments are never looked at.
+            flagged = flagged.withColumn(ARGUMENTS, F.struct(F.lit(0)))
         ordered = flagged.sortWithinPartitions(*groups, *order).select(*kept, OPENS, EMITS, STATE, ARGUMENTS)
         output = StructType([*ordered.select(*kept).schema, rendered])
         return ordered.mapInArrow(partial(fold_batches, self._accumulator, render, to_arrow_schema(output)), output)

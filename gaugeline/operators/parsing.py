@@ -149,11 +149,11 @@ def _evaluate_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
 def _decoded(
     parsed: DataFrame, kept: list[str], fields: list[str], error: Column, strict_context: Column | None
 ) -> DataFrame:
-    good = F.col(ERROR).isNull()
-    fault = F.col(ERROR)
+    """Blank the ``fields`` of bad rows, or make them raise an error that quotes ``strict_context``."""
+    good = F.isnull(ERROR)
+    instead, reason = F.lit(None), F.col(ERROR)
     if strict_context is not None:
-        fault = F.raise_error(F.format_string("bad input (%s): %s", ERROR, strict_context))
-    values = [
-        F.when(good, F.col(name)).otherwise(None if strict_context is None else fault).alias(name) for name in fields
-    ]
-    return parsed.withColumn(ERROR, error).select(*kept, *values, F.when(~good, fault).cast("string").alias(ERROR))
+        instead = F.raise_error(F.format_string("bad input (%s): %s", ERROR, strict_context))
+        reason = F.when(~good, instead).cast("string")
+    values = [F.when(good, F.col(name)).otherwise(instead).alias(name) for name in fields]
+    return parsed.withColumn(ERROR, error).select(*kept, *values, reason.alias(ERROR))

@@ -192,13 +192,9 @@ class Balance(RunningAggregate):
     def scan(self, rows, groups, order):
         frame = so_far(groups, order)
         opening = F.col("_opening")
-        return (
-            rows.withColumn("_opening", F.sum("balance").over(frame) - F.col("balance"))
-            .withColumns(
-                {"balance": opening + F.col("balance"), "lowest": F.min(opening + F.col("lowest")).over(frame)}
-            )
-            .drop("_opening")
-        )
+        combined = {"balance": opening + F.col("balance"), "lowest": F.min(opening + F.col("lowest")).over(frame)}
+        opened = rows.withColumn("_opening", F.sum("balance").over(frame) - F.col("balance"))
+        return opened.withColumns(combined).drop("_opening")
 
     def total(self, rows, groups, order):
         closing = F.max_by("balance", F.struct(*order)).alias("balance")

@@ -64,6 +64,9 @@ class _Versions:
         self.folder = folder
         self._written: list[OwnLocation] = []
 
+    def has_versions(self) -> bool:
+        return bool(self._newest(None))
+
     def _newest(self, before: int | None) -> list[Location]:
         versions = self.folder.numbered("version")
         return [path for version, path in versions.items() if before is None or version < before][-1:]

@@ -14,6 +14,8 @@ from gaugeline.storage.locations import Location
 from gaugeline.storage.tables import SnapshotTable
 from gaugeline.streaming.batch import MicroBatch
 
+BEFORE_FIRST_BATCH = -1
+
 
 class RunningState:
     """A running aggregate that goes on from one micro-batch to the next. It keeps one row per key."""
@@ -26,8 +28,9 @@ class RunningState:
         self._table: SnapshotTable | None = None
 
     def start_from(self, history: DataFrame) -> None:
-        """Save the summary of stored rows as the state before the first batch, unless one is saved."""
-        self._table_for(history).write(summarise(history, self._keys, self._order, self._aggregate), -1)
+        """Save the summary of stored rows as the state before the first batch, unless there is state."""
+        if not self._table_for(history).has_versions():
+            self._table.write(summarise(history, self._keys, self._order, self._aggregate), BEFORE_FIRST_BATCH)
 
     def advance(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
         """Take in a batch's ``rows``, and return them with the running aggregate, like ``running``."""
@@ -60,8 +63,9 @@ class RowWindowState:
         self._table: SnapshotTable | None = None
 
     def start_from(self, history: DataFrame) -> None:
-        """Save the end of stored rows as the state before the first batch, unless one is saved."""
-        self._table_for(history).write(self._window.tail(history), -1)
+        """Save the end of stored rows as the state before the first batch, unless there is state."""
+        if not self._table_for(history).has_versions():
+            self._table.write(self._window.tail(history), BEFORE_FIRST_BATCH)
 
     def prepare(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
         """Take in a batch's ``rows``, and return them ready for the window, like ``RowWindow.prepare``."""

@@ -6,6 +6,7 @@ import threading
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeline.jobs import aggregates, alerts, changes, loads, topics, windows
 from gaugeline.jobs.intake import on_line_readings
@@ -117,9 +118,10 @@ def test_a_silence_is_reported_before_the_sensor_comes_back(spark, arrive, outpu
 
 def test_warm_start_reads_the_history_once(spark, arrive, output):
     history = spark.createDataFrame([(1, "a", 1, 10.0, 1), (2, "a", 1, 20.0, 1)], SCHEMAS[READINGS])
-    aggregates.continue_average(arrive(READINGS, [(3, "a", 1, 30.0, 2)]), output, history=history)
-    averages = aggregates.continue_average(arrive(READINGS, [(4, "a", 1, 0.0, 2)]), output, history=history.limit(0))
-    assert_rows(averages, [(3, "a", 3, 20.0), (4, "a", 4, 15.0)])
+    aggregates.continue_average(delivered(spark, [3], [4], until=Until.CAUGHT_UP), output, history=history)
+    unreadable = history.where(F.raise_error("history was read again").cast("boolean"))
+    averages = aggregates.continue_average(delivered(spark, [3], [4], [5]), output, history=unreadable)
+    assert_rows(averages, [(3, "a", 3, 50 / 3), (4, "a", 4, 17.5), (5, "a", 5, 18.0)])
 
 
 def test_lines_of_a_file_read_by_many_tasks_are_numbered_in_order(spark, tmp_path, output):
