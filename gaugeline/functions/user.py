@@ -6,6 +6,9 @@ an expression, or ``register`` it to call it by name from SQL. It works alike on
 Write the body in SQL (``SqlScalarFunction``, ``SqlTableFunction``) where Spark's built-ins suffice, as it
 then runs in the JVM. Otherwise write it in Python; rows reach it in Arrow batches. A Python body is not
 called for rows with a null argument: those give null, or no rows.
+
+To keep the rows for which a table function returns nothing, use ``lateral_join(..., outer=True)`` or write
+``LEFT JOIN LATERAL name(column) ON true``. Without the ``ON`` clause, Spark drops those rows.
 """
 
 from abc import ABC, abstractmethod

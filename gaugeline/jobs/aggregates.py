@@ -1,20 +1,21 @@
 """Streaming jobs that keep all-time results per sensor, or about the whole fleet, current."""
 
 import math
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.accumulators import ExponentialSmoothing, TopK
-from gaugeline.operators.changelog import IS_ADD, MESSAGE_HEAD, changes_between, count_messages, top_two_change_messages
+from gaugeline.operators.changelog import MESSAGE_HEAD, count_messages, top_two_change_messages
 from gaugeline.operators.folds import Fold
 from gaugeline.operators.merging import replacing
 from gaugeline.operators.relational import count_per_key, run_sql
 from gaugeline.operators.running import Average, Count, TopTwo
-from gaugeline.readings import has_finite_temperature, has_id, rankable_temperature
+from gaugeline.readings import has_finite_temperature, has_id, is_measurement, rankable_temperature
 from gaugeline.sinks.base import TableSink
 from gaugeline.sources.feeds import Feed
-from gaugeline.storage.tables import MergeTable, SnapshotTable
+from gaugeline.storage.tables import MergeTable, SnapshotTable, VersionedValue, few_rows
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.folds import keep_aggregated
 from gaugeline.streaming.job import stream_job
@@ -89,19 +90,24 @@ def log_top_two_changes(readings: Feed, output: str) -> DataFrame:
 def log_leaderboard(readings: Feed, output: str, *, size: int = 10) -> DataFrame:
     """After each delivery, append the changes to the list of the sensors that are hottest right now."""
     with stream_job(readings, output) as job:
-        board = SnapshotTable(job.output / "leaderboard", "rank int, id string, temperature double")
+        board = VersionedValue(job.state("leaderboard"))
         schema = "delivery int, rank int, is_add boolean, id string, temperature double"
         log = TableSink(job.output / "changes", schema, changelog=True)
 
         def update(batch: MicroBatch) -> None:
-            leaders = batch.cache(_leaders(batch.rows, size))
-            changes = changes_between(board.read(before=batch.id), leaders)
-            batch.write(log, changes.select(F.lit(batch.delivery), "rank", IS_ADD, "id", "temperature"))
-            batch.write(board, leaders)
-
-        current = _finite(job.rows.where(has_id())).groupBy("id").agg(
-            F.max_by("temperature", "seq").alias("temperature")
-        )
+            # Each task passes on only its best rows, so the list is all that is collected.
+            leaders = [list(row) for row in batch.rows.orderBy(F.desc("temperature"), "id").limit(size).collect()]
+            messages = [
+                (batch.delivery, rank, is_add, *entry)
+                for rank, (old, new) in enumerate(zip_longest(board.read(batch.id, default=[]), leaders), start=1)
+                for is_add, entry in ((False, old), (True, new))
+                if entry and old != new
+            ]
+            board.write(leaders, batch.id)
+            batch.write(log, few_rows(job.spark, messages, log.schema))
+
+        newest = F.max_by("temperature", "seq").alias("temperature")
+        current = job.rows.where(is_measurement()).groupBy("id").agg(newest)
         job.on_batch("changes", current, update, mode="complete")
     return log.read()
 
@@ -155,11 +161,3 @@ def _finite(readings: DataFrame) -> DataFrame:
 
 def _rankable(readings: DataFrame) -> DataFrame:
     return readings.where(rankable_temperature().isNotNull())
-
-
-def _leaders(current: DataFrame, size: int) -> DataFrame:
-    """Each task passes on only its ``size`` best rows, and just the overall best are numbered."""
-    best = current.orderBy(F.desc("temperature"), "id").limit(size)
-    entry = F.struct((0.0 - F.col("temperature")).alias("coldness"), "id", "temperature")
-    placed = best.agg(F.sort_array(F.collect_list(entry)).alias("list")).select(F.posexplode("list"))
-    return placed.select((F.col("pos") + 1).alias("rank"), "col.id", "col.temperature")

@@ -18,7 +18,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, streaming: bool = False) -> DataFrame:
-    """The headerless CSV files below ``path`` under a declared schema."""
+    """The headerless CSV files below ``path`` under a declared schema.
+
+    Spark checks only the fields that a query uses. To vet whole records, pass lines to ``decode_csv``.
+    """
     return _read_files(spark, path, schema, "csv", streaming)
 
 

@@ -83,14 +83,9 @@ class StoredTopicFeed(TableFeed):
     """Messages kept as Parquet, for replays and for running without a broker."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        start: StartPosition = "earliest",
-        until: Until = Until.CAUGHT_UP,
-        files_per_batch: int | None = None,
+        self, spark: SparkSession, path: str, start: StartPosition = "earliest", until: Until = Until.CAUGHT_UP
     ):
-        super().__init__(spark, path, until, files_per_batch, MESSAGE)
+        super().__init__(spark, path, until, schema=MESSAGE)
         self._start = start
 
     def open(self, folder):

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +36,19 @@ class Location:
         return Location(self.spark, self.path.rpartition("/")[0] or ".")
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.exists(path)
 
     def is_file(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.isFile(path)
 
     def is_local(self) -> bool:
-        return self._resolve()[0].getScheme() == "file"
+        return self._hadoop[0].getScheme() == "file"
 
     def children(self, prefix: str = "") -> list[Location]:
         """The entries of this folder whose names start with ``prefix``; none if it does not exist."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         if not system.exists(path):
             return []
         names = (status.getPath().getName() for status in system.listStatus(path))
@@ -60,7 +61,7 @@ class Location:
 
     def create(self) -> Location:
         """Make this folder if it is missing."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         if not system.exists(path):
             system.mkdirs(path)
         return self
@@ -86,7 +87,7 @@ class Location:
         """Publish a small value, such as a watermark or a model's weights, as a JSON file."""
 
         def write(draft: Location) -> None:
-            system, path = draft._resolve()
+            system, path = draft._hadoop
             stream = system.create(path, False)
             try:
                 stream.write(json.dumps(value).encode())
@@ -96,14 +97,16 @@ class Location:
         return self.publish(write)
 
     def read_json(self) -> Any:
-        system, path = self._resolve()
+        system, path = self._hadoop
         stream = system.open(path)
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def _resolve(self):
+    @cached_property
+    def _hadoop(self):
+        """The JVM's file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
@@ -115,17 +118,17 @@ class OwnLocation(Location):
         return OwnLocation(self.spark, f"{self.path}/{name}")
 
     def move_to(self, target: Location) -> OwnLocation:
-        system, path = self._resolve()
-        if target.exists() or not system.rename(path, target._resolve()[1]):
+        system, path = self._hadoop
+        if target.exists() or not system.rename(path, target._hadoop[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
         return OwnLocation(self.spark, target.path)
 
     def remove(self) -> None:
-        system, path = self._resolve()
+        system, path = self._hadoop
         system.delete(path, True)
 
     def remove_at_exit(self) -> None:
-        system, path = self._resolve()
+        system, path = self._hadoop
         system.deleteOnExit(path)
 
 

@@ -10,7 +10,15 @@ from tests.tables import write_empty_tables, write_odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
-CONCURRENT_CASES = 6
+CONCURRENT_CASES = 8
+# The tests run thousands of tiny jobs, so starting up quickly matters more than peak speed.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-Xms4g",
+]
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +28,11 @@ def root_session():
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, which the quick compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.sql.ui.explainMode": "simple",
+        "spark.shuffle.compress": "false",
+        "spark.broadcast.compress": "false",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from gaugeline.jobs import aggregates, alerts, changes, loads, topics, windows
 from gaugeline.jobs.intake import on_line_readings
 from gaugeline.plans.inputs import CHANGES, FILES, MESSAGES, READINGS, SCHEMAS
+from gaugeline.readings import READING
 from gaugeline.sinks.topics import KafkaSink, topic_sink
 from gaugeline.sources.feeds import DeliveryFeed, TableFeed, TextFeed, Until
+from gaugeline.sources.files import register_table
 from gaugeline.sources.topics import MESSAGE, message_columns, topic_feed
 from gaugeline.storage.tables import as_struct
 from gaugeline.streaming.job import stream_job
@@ -84,6 +86,28 @@ def test_files_in_separate_batches_meet_the_current_watermark(spark, arrive, tmp
     assert_rows(windows.count_windows(feed, output), [("a", 2, 220, None)])
 
 
+def test_a_replay_that_is_stopped_from_outside_hands_over_nothing_more(spark, output):
+    class StoppedAfterOneDelivery(DeliveryFeed):
+        def arrivals(self):
+            for _ in super().arrivals():
+                yield
+                for query in spark.streams.active:
+                    query.stop()
+
+    readings = spark.createDataFrame([(n, "a", n, 1.0, n) for n in (1, 2, 3)], SCHEMAS[READINGS])
+    with pytest.raises(InterruptedError):
+        aggregates.count_distribution(StoppedAfterOneDelivery(readings), output)
+    assert_rows(aggregates.count_distribution(DeliveryFeed(readings), output), [(n, n, 1) for n in (1, 2, 3)])
+
+
+def test_csv_files_can_be_a_named_stream(spark, tmp_path, output):
+    (tmp_path / "readings.csv").write_text('"a,b",1,Infinity\n')
+    register_table(spark, "live", str(tmp_path / "readings.csv"), READING, streaming=True)
+    writer = spark.sql("SELECT id, temperature FROM live").writeStream.trigger(availableNow=True)
+    writer.start(output, "parquet", checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_rows(spark.read.parquet(output), [("a,b", float("inf"))])
+
+
 def test_state_survives_a_replay_that_has_nothing_left_to_write(arrive, tmp_path, output):
     aggregates.count_per_sensor(arrive(READINGS, [(1, "a")]), output)
     for name in ("0", ".0.crc"):

@@ -130,7 +130,11 @@ def test_both_splitters_drop_only_trailing_empty_words(root_session, values, sep
 def test_outer_lateral_join_keeps_rows_without_words(spark):
     joined = lateral_join(texts(spark, ["_", None, "a"]), SplitWords("_")("text"), ["w", "n"], outer=True)
     assert joined.columns == ["text", "w", "n"]
-    assert_rows(joined, [("_", None, None), (None, None, None), ("a", "a", 1)])
+    expected = [("_", None, None), (None, None, None), ("a", "a", 1)]
+    assert_rows(joined, expected)
+    SplitWords("_").register(spark, "split_words")
+    text = "SELECT * FROM texts LEFT JOIN LATERAL split_words(text) ON true"
+    assert_rows(run_sql(text, {"texts": texts(spark, ["_", None, "a"])}), expected)
 
 
 def test_scalar_function_instances_are_independent_and_tell_nan_from_null(spark):
