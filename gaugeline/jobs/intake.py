@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.parsing import ERROR, bad_rows, decode_csv, decode_messages, good_rows, parse_lines
@@ -31,11 +31,18 @@ class Quarantine(TableSink):
 
 
 def on_line_readings(
-    job: StreamJob, handler: ReadingsHandler, *, strict: bool, csv: bool = False, flushes: bool = False
+    job: StreamJob,
+    handler: ReadingsHandler,
+    *,
+    strict: bool,
+    csv: bool = False,
+    flushes: bool = False,
+    needed: Column | None = None,
 ) -> None:
     """Call ``handler`` with the readings, including ``seq``, in each micro-batch of the job's lines.
 
-    Bad lines are quarantined, or with ``strict`` fail the job. With ``csv``, lines are CSV records.
+    Bad lines are quarantined, or with ``strict`` fail the job. With ``csv``, lines are CSV records. Lines
+    are decoded once and cached; a handler that uses few of the readings says which are ``needed``.
     """
     quarantine = Quarantine(job.output, BAD_LINE)
     lines_read = VersionedValue(job.state("lines_read"))
@@ -44,17 +51,19 @@ def on_line_readings(
         lines = batch.rows if "seq" in batch.rows.columns else number_lines(batch, lines_read)
         lines = lines.select("seq", "file_name", "line")
         decoded = decode_csv(lines, READING, strict) if csv else parse_lines(lines, strict)
-        decoded = batch.cache(_only_if_bad(decoded, "file_name", "line"))
+        decoded = batch.cache(_worth_caching(decoded, needed, "file_name", "line"))
         batch.write(quarantine, decoded)
         handler(batch, good_rows(decoded).drop("file_name", "line"))
 
     job.on_batch("lines", job.rows, handle, flushes=flushes)
 
 
-def on_message_readings(job: StreamJob, handler: ReadingsHandler, *, strict: bool) -> None:
+def on_message_readings(
+    job: StreamJob, handler: ReadingsHandler, *, strict: bool, needed: Column | None = None
+) -> None:
     """Call ``handler`` with the readings in each micro-batch of the job's messages, and their positions.
 
-    Bad messages are quarantined, or with ``strict`` fail the job.
+    Bad messages are quarantined, or with ``strict`` fail the job. ``needed`` is as for lines.
     """
     quarantine = Quarantine(job.output, BAD_MESSAGE)
 
@@ -64,7 +73,7 @@ def on_message_readings(job: StreamJob, handler: ReadingsHandler, *, strict: boo
         handler(batch, good_rows(decoded).drop("payload"))
 
     decoded = decode_messages(job.rows.drop("msg_key"), READING, strict)
-    job.on_batch("messages", _only_if_bad(decoded, "payload"), handle)
+    job.on_batch("messages", _worth_caching(decoded, needed, "payload"), handle)
 
 
 def number_lines(batch: MicroBatch, lines_read: VersionedValue) -> DataFrame:
@@ -81,6 +90,8 @@ def number_lines(batch: MicroBatch, lines_read: VersionedValue) -> DataFrame:
     return placed.join(shifts, "split").select((F.col("_place") + F.col("_shift")).alias("seq"), "file_name", "line")
 
 
-def _only_if_bad(decoded: DataFrame, *names: str) -> DataFrame:
-    """Blank the raw columns of good rows, which nobody needs, so that they take no room in the cache."""
-    return decoded.withColumns({name: F.when(F.col(ERROR).isNotNull(), F.col(name)) for name in names})
+def _worth_caching(decoded: DataFrame, needed: Column | None, *raw_columns: str) -> DataFrame:
+    """The bad rows whole, and the ``needed`` good rows without their ``raw_columns``."""
+    is_bad = F.isnotnull(ERROR)
+    kept = decoded if needed is None else decoded.where(is_bad | needed)
+    return kept.withColumns({name: F.when(is_bad, F.col(name)) for name in raw_columns})

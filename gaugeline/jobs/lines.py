@@ -32,7 +32,7 @@ def filter_sensor(lines: Feed, output: str, *, sensor_id: str, strict: bool = Fa
             text = "SELECT id, temperature FROM readings WHERE id = :sensor_id"
             batch.write(result, run_sql(text, {"readings": readings}, sensor_id=sensor_id))
 
-        on_line_readings(job, select, strict=strict)
+        on_line_readings(job, select, strict=strict, needed=F.col("id") == sensor_id)
     return result.read()
 
 
@@ -63,7 +63,7 @@ def export_sensor(lines: Feed, output: str, *, sensor_id: str, strict: bool = Fa
         def insert(batch: MicroBatch, readings: DataFrame) -> None:
             batch.write(export, sensor_temperatures(bind_fields(readings, "id", "temperature", "ts"), sensor_id))
 
-        on_line_readings(job, insert, strict=strict)
+        on_line_readings(job, insert, strict=strict, needed=F.col("id") == sensor_id)
     return export.lines_with_values()
 
 

@@ -53,7 +53,7 @@ def _publish_sensor(job: StreamJob, topic: Sink, select_list: str, sensor_id: st
         text = f"SELECT {select_list} FROM topic_readings WHERE id = :sensor_id"
         batch.write(topic, run_sql(text, {"topic_readings": readings}, sensor_id=sensor_id))
 
-    on_message_readings(job, publish, strict=strict)
+    on_message_readings(job, publish, strict=strict, needed=F.col("id") == sensor_id)
 
 
 def decode_topic(messages: Feed, output: str) -> DataFrame:

@@ -148,13 +148,18 @@ def test_warm_start_reads_the_history_once(spark, arrive, output):
     assert_rows(averages, [(3, "a", 3, 50 / 3), (4, "a", 4, 17.5), (5, "a", 5, 18.0)])
 
 
-def test_lines_of_a_file_read_by_many_tasks_are_numbered_in_order(spark, tmp_path, output):
+def test_lines_read_by_many_tasks_are_numbered_in_order_and_alike_after_the_cache_is_lost(spark, tmp_path, output):
+    def read_twice(batch, readings):
+        seen.append(sorted(readings.select("seq", "ts").collect()))
+        spark.catalog.clearCache()
+        seen.append(sorted(readings.select("seq", "ts").collect()))
+
     spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
     (tmp_path / "feed.txt").write_text("".join(f"a,{n},1\n" for n in range(1, 3001)))
     seen = []
     with stream_job(TextFeed(spark, str(tmp_path / "feed.txt")), output) as job:
-        on_line_readings(job, lambda _, readings: seen.extend(readings.select("seq", "ts").collect()), strict=True)
-    assert sorted(seen) == [(n, n) for n in range(1, 3001)]
+        on_line_readings(job, read_twice, strict=True)
+    assert seen == [[(n, n) for n in range(1, 3001)]] * 2
 
 
 def test_files_are_loaded_whole_and_only_once(spark, arrive, output):
