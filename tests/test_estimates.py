@@ -8,9 +8,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from gaugeline.jobs.aggregates import find_busiest_sensors
+from gaugeline.jobs.windows import estimate_active_sensors
 from gaugeline.plans import relational, reports, stream_windows, streams, topics
 from gaugeline.plans import sql_parts as sql
-from gaugeline.plans.inputs import READINGS
+from gaugeline.plans.inputs import READINGS, table_path
+from gaugeline.sources.feeds import TableFeed, Until
+from gaugeline.storage.locations import work_folder
 from tests.compare import assert_rows, rows_of, run_duckdb
 from tests.tables import START, write_table
 
@@ -79,16 +83,32 @@ def test_active_sensors(spark, tables):
         assert sensors == pytest.approx(len(set(windows[end])), rel=0.05)
 
 
-def test_busiest_sensors(spark, tables):
+def in_several_batches(job, **options):
+    """A query that runs ``job`` on the readings two files at a time."""
+
+    def query(spark, tables):
+        feed = TableFeed(spark, table_path(tables, READINGS), Until.ENDED, files_per_batch=2)
+        return job(feed, work_folder(spark), **options)
+
+    return query
+
+
+@pytest.mark.parametrize("query", [streams.approx_busiest_sensors, in_several_batches(find_busiest_sensors)])
+def test_busiest_sensors(spark, tables, query):
     counts = Counter(dict(rows_of(run_duckdb(tables, "SELECT id, count(id) FROM sensor_readings GROUP BY id"))))
     total = counts.total()
-    listed = dict(rows_of(streams.approx_busiest_sensors(spark, tables)))
+    listed = dict(rows_of(query(spark, tables)))
     assert {sensor for sensor, count in counts.items() if count >= 0.005 * total} <= listed.keys()
     for sensor, estimate in listed.items():
         assert counts[sensor] >= 0.004 * total
         assert abs(estimate - counts[sensor]) <= math.ceil(0.001 * total)
 
 
+def test_the_estimate_of_active_sensors_does_not_depend_on_batches(spark, large_fleet):
+    cut = in_several_batches(estimate_active_sensors, delay_seconds=10_000)(spark, large_fleet)
+    assert_rows(cut, rows_of(stream_windows.approx_active_sensors(spark, large_fleet)))
+
+
 @pytest.mark.parametrize("query", [streams.processing_time_column, relational.processing_time])
 def test_processing_time_lies_within_the_run(spark, odd_tables, query):
     started = int(time.time())
