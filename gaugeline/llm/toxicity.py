@@ -37,11 +37,13 @@ BOUNDARY = 0
 class ToxicityModel:
     """Three look-up tables with ascending keys, a column per class, and a last row for all other keys.
 
-    P(word | context) is ``bigram_mass`` + ``context_backoff`` * ``word_probability``.
+    P(word | context) is ``bigram_mass`` + ``context_backoff`` * ``word_probability``. The mass that the listed
+    ``words`` leave is shared evenly by ``other_words``: those that are too rare to list, and one never seen.
     """
 
     words: np.ndarray
     word_probability: np.ndarray
+    other_words: int
     contexts: np.ndarray
     context_backoff: np.ndarray
     bigrams: np.ndarray
@@ -124,8 +126,8 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield marked[starts] >> 1, sightings.lengths - toxic, toxic
 
 
-def _word_level(bigrams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words and their probability in each class, from the number of different words that they follow."""
+def _word_level(bigrams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Words, their probability in each class by how many different words they follow, and the count of others."""
     word = F.col("key").bitwiseAND((1 << WORD_BITS) - 1).alias("key")
     by_class = (F.count_if(F.col(name) > 0).alias(name) for name in CLASSES)
     continuations = materialize(bigrams.groupBy(word).agg(*by_class))
@@ -137,9 +139,10 @@ def _word_level(bigrams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     shared, own = np.zeros(len(words) + 1), np.zeros((len(words) + 1, len(CLASSES)))
     for keys, counts in ((common, common_counts), (telling, telling_counts)):
         shared[np.searchsorted(words, keys)] = (counts.sum(axis=1) - DISCOUNT) / max(totals.sum(), 1)
-    shared[-1] = 1 - shared.sum()
+    others = size - len(words) + 1
+    shared[-1] = (1 - shared.sum()) / others
     own[np.searchsorted(words, telling)] = np.maximum(telling_counts - DISCOUNT, 0) / np.maximum(totals, 1)
-    return words, own + np.outer(shared, 1 - own.sum(axis=0))
+    return words, own + np.outer(shared, 1 - own.sum(axis=0)), others
 
 
 def _bigram_level(bigrams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
