@@ -1,5 +1,7 @@
 """Reading values from text and writing them as text, more strictly than Spark's casts do."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType, TimestampType
@@ -39,11 +41,16 @@ def format_double(value: Column) -> Column:
     """The shortest decimal that reads back equal: ``21.0``, ``1.5E7``, ``NaN`` or ``-Infinity``.
 
     Before Java 19, a cast can give surplus digits in exponent form (``1.9999999999999998E23`` for 2E23),
-    so values in that range are tried with 15, 16 and 17 digits.
+    so values in that range are tried with 15, 16 and 17 digits. Those digits are rounded twice, so the right
+    16 may also be one lower or higher.
     """
     size = F.abs(value)
     plain = size.between(1e-3, 1e7) | size.isin(0.0, float("inf")) | F.isnan(value) | value.isNull()
-    attempts = [F.format_string(f"%.{decimals}E", value) for decimals in (14, 15, 16)]
+    short, middle, full = (F.format_string(f"%.{decimals}E", value) for decimals in (14, 15, 16))
+    mantissa = F.substring_index(middle, "E", 1).try_cast("decimal(17,15)")
+    exponent = F.substring_index(middle, "E", -1)
+    neighbours = [F.concat_ws("E", mantissa + F.lit(Decimal(step).scaleb(-15)), exponent) for step in (-1, 1)]
+    attempts = [short, middle, *neighbours, full]
     shortest = F.coalesce(*(F.when(text.try_cast("double") == value, text) for text in attempts))
     tidied = F.regexp_replace(shortest, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2")
     return F.coalesce(F.when(~plain, tidied), value.cast("string"))

@@ -1,6 +1,7 @@
 """Decoding lines, CSV records and messages. The bad input here is made up."""
 
 import math
+import random
 from decimal import Decimal
 
 import pyarrow as pa
@@ -97,6 +98,7 @@ def shortest_text(value: float) -> str:
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False, allow_subnormal=False), min_size=60))
+@example([7.713491688861375e18, -7.713491688861375e18])
 @example([2e23, 1e23, 2.82879384806159e17, 2.0**-44, 1e7, 9999999.5, 1e-3, 9.99e-4, -0.0, 21.0])
 def test_doubles_are_written_shortest_and_read_back_equal(root_session, values):
     written = root_session.createDataFrame(pa.table({"value": values})).select("value", format_double(F.col("value")))
@@ -105,6 +107,14 @@ def test_doubles_are_written_shortest_and_read_back_equal(root_session, values):
         assert len(text) == len(shortest_text(value))
 
 
+def test_large_doubles_with_many_digits_are_written_shortest(spark):
+    chance = random.Random(0)
+    values = [chance.uniform(-10, 10) * 10.0 ** chance.randrange(15, 27) for _ in range(30_000)]
+    written = spark.createDataFrame(pa.table({"value": values})).select("value", format_double(F.col("value")))
+    for value, text in written.collect():
+        assert (float(text), len(text)) == (value, len(shortest_text(value)))
+
+
 def test_special_doubles_are_spelled_out(spark):
     values = spark.createDataFrame(pa.table({"value": [math.nan, math.inf, -math.inf, None, 1.5e7, -2.5e-4]}))
     texts = [row[0] for row in values.select(format_double(F.col("value"))).collect()]
