@@ -58,7 +58,7 @@ class SplitWords(SqlTableFunction):
         # The outer transform only gives the split a name, so that it is computed once.
         return f"""
             transform(array(split({text}, {sql_string(self.separator)})), pieces -> if(
-                element_at(pieces, -1) != '' OR {text} = '',
+                element_at(pieces, -1) != '' OR size(pieces) = 1,
                 pieces,
                 slice(pieces, 1, array_max(transform(pieces, (piece, place) -> if(piece = '', 0, place + 1))))))[0]
         """
