@@ -13,8 +13,10 @@ from gaugeline.sources.feeds import Feed, TableFeed, Until
 
 MESSAGE = "offset_no bigint, partition_no bigint, appended_at timestamp, msg_key binary, payload binary"
 
-# "earliest", "latest", or the first offset to read in each partition.
+# "earliest", "latest", or the first offset to read in every partition that the topic has at the start.
 StartPosition = str | Mapping[int, int]
+# The offsets that stand for the two ends of one partition, as in Spark's Kafka connector.
+EARLIEST_OFFSET, LATEST_OFFSET = -2, -1
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,14 @@ class StoredTopicFeed(TableFeed):
     def _first_offsets(self) -> dict[int, int]:
         if self._start == "earliest":
             return {}
+        stored = self.spark.read.schema(MESSAGE).parquet(self.source.path)
+        ends = dict(stored.groupBy("partition_no").agg(F.max("offset_no") + 1).collect())
         if self._start == "latest":
-            stored = self.spark.read.schema(MESSAGE).parquet(self.source.path)
-            return dict(stored.groupBy("partition_no").agg(F.max("offset_no") + 1).collect())
-        return dict(self._start)
+            return ends
+        if missing := sorted(ends.keys() - self._start.keys()):
+            raise ValueError(f"start offsets lack {missing}; name every partition, with {EARLIEST_OFFSET} to read all")
+        return {
+            partition: ends[partition] if offset == LATEST_OFFSET else offset
+            for partition, offset in self._start.items()
+            if offset != EARLIEST_OFFSET and (offset != LATEST_OFFSET or partition in ends)
+        }
