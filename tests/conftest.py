@@ -66,6 +66,8 @@ def spark_either_way(request, new_session):
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
