@@ -1,19 +1,25 @@
-"""Scoring a reading against the measurements just before it from the same sensor."""
+"""Scoring a reading against its sensor's latest measurements, and against all that the sensor ever measured."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.moving import RowWindow
+from gaugeline.operators.running import Totals, previous
 from gaugeline.readings import is_measurement
 
 SCORES = "spike_score double, drift_score double, stuck_score double, verdict string"
 
-# The latest readings whose level is compared with the rest of the memory. As many are needed to start.
+# The latest readings that must all be off for a drift. As many are needed to start.
 RECENT = 5
 # Degrees of noise assumed even for a perfectly steady sensor, so that its next small step is no spike.
 LEAST_SPREAD = 0.5
 SPIKE_THRESHOLD = 6.0
 DRIFT_THRESHOLD = 3.0
+# Of the four steps between five normal values, the second smallest averages this many standard deviations.
+TYPICAL_STEP = 0.8
+# The long memory adds whole hundredths of a degree, within these bounds, so that its sums are exact.
+UNITS_PER_DEGREE = 100
+MOST_DEGREES = 10_000.0
 
 
 def anomaly_window(memory: int) -> RowWindow:
@@ -22,68 +28,79 @@ def anomaly_window(memory: int) -> RowWindow:
     return RowWindow(["id"], ["seq"], memory)
 
 
-def score_anomalies(window: RowWindow, prepared: DataFrame) -> DataFrame:
-    """Score measurements that are prepared for ``anomaly_window``.
+def score_recent(window: RowWindow, prepared: DataFrame) -> DataFrame:
+    """Score measurements that are prepared for ``anomaly_window``, and add the ``latest`` values.
 
     - ``spike_score``: the distance from the mean of the remembered values, in standard deviations.
-    - ``drift_score``: how far *all* of the latest values lie to one side of the older ones' mean, in the
-      older ones' standard deviations. A single spike does not raise it.
     - ``stuck_score``: the share of the memory that is an unbroken run of the present value.
-
-    The ``verdict`` is 'learning' at first, then 'spike', 'stuck', 'drift' or 'normal'.
     """
     memory = window.preceding
-    value = F.col("temperature")
-
-    def over(aggregate: Column, first: int, last: int) -> Column:
-        return aggregate.over(window.ordering.rowsBetween(first, last))
-
-    def moments(first: int, last: int) -> Column:
-        sums = [over(F.sum(term), first, last) for term in (F.lit(1.0), value, value * value)]
-        return F.array(*(F.coalesce(total, F.lit(0.0)) for total in sums))
-
-    place = F.row_number().over(window.ordering)
+    value, place = F.col("temperature"), F.row_number().over(window.ordering)
+    remembered = window.ordering.rowsBetween(-memory, -1)
     framed = prepared.withColumns(
         {
             "place": place,
             "changed_at": F.when(~value.eqNullSafe(F.lag(value).over(window.ordering)), place),
-            "older": moments(-memory, -RECENT),
-            "newer": moments(1 - RECENT, -1),
-            "recent_low": over(F.min(value), 1 - RECENT, 0),
-            "recent_high": over(F.max(value), 1 - RECENT, 0),
+            "level": F.avg(value).over(remembered),
+            "square": F.avg(value * value).over(remembered),
+            "latest": F.array(*(F.lag(value, back).over(window.ordering) for back in range(RECENT))),
         }
     )
-    older, newer = F.col("older"), F.col("newer")
-    level, spread = _level_and_spread(*(older[power] + newer[power] for power in range(3)))
-    older_level, older_spread = _level_and_spread(*(older[power] for power in range(3)))
-    shift = F.greatest(F.col("recent_low") - older_level, older_level - F.col("recent_high"), F.lit(0.0))
+    spread = F.sqrt(F.greatest(F.col("square") - F.col("level") ** 2, F.lit(LEAST_SPREAD**2)))
     unchanged = F.col("place") - F.max("changed_at").over(window.ordering)
-    scored = window.select(
+    return window.select(
         framed,
         "seq",
         "id",
         "temperature",
-        "place",
-        F.when(F.col("place") > RECENT, F.abs(value - level) / spread).otherwise(0.0).alias("spike_score"),
-        F.when(F.col("place") >= 2 * RECENT, shift / older_spread).otherwise(0.0).alias("drift_score"),
+        F.when(F.col("place") >= RECENT, F.col("latest")).alias("latest"),
+        F.when(F.col("place") > RECENT, F.abs(value - F.col("level")) / spread).otherwise(0.0).alias("spike_score"),
         (F.least(unchanged, F.lit(memory)) / memory).alias("stuck_score"),
     )
+
+
+def long_memory() -> Totals:
+    """A sensor's all-time level and noise, from the median and a middling step of each row's ``latest`` values.
+
+    Neither is moved by a single spike. And unlike a variance, the noise does not grow as the level drifts.
+    """
+    latest = F.col("latest")
+    steps = F.array(*(F.abs(latest[back] - latest[back + 1]) for back in range(RECENT - 1)))
+
+    def in_units(degrees: Column) -> Column:
+        bounded = F.greatest(F.lit(-MOST_DEGREES), F.least(F.lit(MOST_DEGREES), degrees))
+        return F.when(latest.isNotNull(), F.rint(bounded * UNITS_PER_DEGREE).cast("bigint")).otherwise(0)
+
+    return Totals(
+        learned=(F.sum, latest.isNotNull().cast("bigint")),
+        levels=(F.sum, in_units(F.sort_array(latest)[RECENT // 2])),
+        steps=(F.sum, in_units(F.sort_array(steps)[1])),
+    )
+
+
+def judge_anomalies(rows: DataFrame) -> DataFrame:
+    """Complete the scores of ``score_recent``, given the running ``long_memory``.
+
+    ``drift_score`` is how far *all* of the latest values lie to one side of the sensor's all-time level, in
+    standard deviations of its noise. The ``verdict`` is 'learning' at first, then 'spike', 'stuck', 'drift' or
+    'normal'.
+    """
+    units = previous("learned") * UNITS_PER_DEGREE
+    level = F.try_divide(previous("levels"), units)
+    noise = F.greatest(F.try_divide(previous("steps"), units) / TYPICAL_STEP, F.lit(LEAST_SPREAD))
+    shift = F.greatest(F.array_min("latest") - level, level - F.array_max("latest"), F.lit(0.0))
     verdict = (
-        F.when(F.col("place") <= RECENT, "learning")
+        F.when(F.col("learned") <= 1, "learning")
         .when(F.col("spike_score") > SPIKE_THRESHOLD, "spike")
         .when(F.col("stuck_score") == 1, "stuck")
         .when(F.col("drift_score") > DRIFT_THRESHOLD, "drift")
         .otherwise("normal")
     )
-    return scored.withColumn("verdict", verdict).drop("place")
+    scored = rows.withColumn("drift_score", F.when(F.col("learned") > RECENT, shift / noise).otherwise(0.0))
+    scores = "spike_score", "drift_score", "stuck_score"
+    return scored.select("seq", "id", "temperature", *scores, verdict.alias("verdict"))
 
 
 def unscored(readings: DataFrame) -> DataFrame:
     """The readings that no model can score or learn from, with the ``verdict`` 'unusable'."""
     return readings.where(~is_measurement().eqNullSafe(True)).withColumn("verdict", F.lit("unusable"))
-
-
-def _level_and_spread(count: Column, total: Column, squares: Column) -> tuple[Column, Column]:
-    level = F.try_divide(total, count)
-    variance = F.try_divide(squares, count) - level * level
-    return level, F.sqrt(F.greatest(variance, F.lit(LEAST_SPREAD**2)))

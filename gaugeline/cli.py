@@ -12,7 +12,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.jobs import aggregates, alerts, changes, lines, loads, routing, topics, training, user_sql, windows
+from gaugeline.jobs import (
+    aggregates,
+    alerts,
+    changes,
+    joins,
+    lines,
+    loads,
+    ordered_sql,
+    replays,
+    routing,
+    topics,
+    training,
+    user_sql,
+    windows,
+)
 from gaugeline.plans.catalog import QUERIES
 from gaugeline.session import build_session
 from gaugeline.sources.feeds import DeliveryFeed, Feed, TableFeed, TextFeed, Until
@@ -29,10 +43,12 @@ JOBS = [
     lines.running_top_two,
     topics.filter_topic,
     topics.relay_topic,
+    topics.store_topic,
     topics.decode_topic,
     topics.publish_readings,
     topics.summarise_topic,
     topics.archive_topic,
+    joins.compare_feeds,
     loads.load_lines,
     loads.load_files,
     loads.merge_files,
@@ -47,6 +63,8 @@ JOBS = [
     windows.watch_watermark,
     windows.correct_window_counts,
     windows.maintain_rollups,
+    replays.publish_window_counts,
+    replays.replay_late_readings,
     routing.fan_out,
     routing.stamp_processing_time,
     routing.keep_latest,
@@ -78,6 +96,10 @@ JOBS = [
     training.learn_daily_cycles,
     training.train_forecast,
     user_sql.run_query,
+    user_sql.run_window_query,
+    user_sql.insert_query,
+    ordered_sql.run_row_window_query,
+    ordered_sql.run_accumulator_query,
 ]
 
 
@@ -115,9 +137,9 @@ def _add_input_options(command: argparse.ArgumentParser, source: inspect.Paramet
         return
     if source.name == "messages":
         command.add_argument("--input", required=True, help="kafka://host:port/topic, or a Parquet table of messages")
-        command.add_argument(
-            "--start", type=_start_position, default="earliest", help='earliest, latest, or offsets like {"0": 7040}'
-        )
+    elif source.name == "records":
+        command.add_argument("--input", required=True, help="lines, a topic, or Parquet with lines or typed rows")
+        command.add_argument("--format", choices=["text", "topic", "parquet"], default="text")
     elif source.name == "lines":
         command.add_argument("--input", required=True, help="file or folder of lines")
         command.add_argument(
@@ -125,6 +147,9 @@ def _add_input_options(command: argparse.ArgumentParser, source: inspect.Paramet
         )
     else:
         command.add_argument("--input", required=True, help=f"Parquet file or folder of {source.name}")
+    if source.name in ("messages", "records"):
+        offsets = 'earliest, latest, or an offset for every partition, like {"0": 7040, "1": -2}; -2 reads all of one'
+        command.add_argument("--start", type=_start_position, default="earliest", help=offsets)
     if source.name == "readings":
         command.add_argument("--by-delivery", action="store_true", help="hand over one delivery at a time")
     if source.name != "messages":
@@ -146,6 +171,8 @@ def _add_setting(command: argparse.ArgumentParser, setting: inspect.Parameter) -
         command.add_argument(flag, action="store_true")
     elif kind is DataFrame:
         command.add_argument(flag, required=required, help="Parquet table")
+    elif kind is Feed:
+        command.add_argument(flag, required=required, help="file or folder of lines; Parquet if named *.parquet")
     elif typing.get_origin(kind) is Sequence:
         command.add_argument(
             flag, type=typing.get_args(kind)[0], nargs="+", default=default, help="default: %(default)s"
@@ -159,7 +186,11 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     settings = {}
     for setting in _settings_of(options.job):
         value = getattr(options, setting.name)
-        settings[setting.name] = spark.read.parquet(value) if value and _type_of(setting) is DataFrame else value
+        if value and _type_of(setting) is DataFrame:
+            value = spark.read.parquet(value)
+        elif value and _type_of(setting) is Feed:
+            value = (TableFeed if value.endswith(".parquet") else TextFeed)(spark, value, options.until)
+        settings[setting.name] = value
     options.job(_open_input(spark, options), options.output, **settings)
 
 
@@ -167,11 +198,12 @@ def _open_input(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
     source = _input_of(options.job)
     if source.annotation is DataFrame:
         return spark.read.parquet(options.input)
-    if source.name == "messages":
+    input_format = getattr(options, "format", None)
+    if source.name == "messages" or input_format == "topic":
         return topic_feed(spark, options.input, options.start, options.until)
     if source.name == "readings" and options.by_delivery:
         return DeliveryFeed(spark.read.parquet(options.input), options.until)
-    kind = TextFeed if source.name == "lines" and options.format == "text" else TableFeed
+    kind = TextFeed if input_format == "text" else TableFeed
     return kind(spark, options.input, options.until, options.files_per_batch)
 
 

@@ -1,4 +1,4 @@
-"""Errors raised when a request is refused before any data is touched."""
+"""Errors raised when a request or a micro-batch is refused before it changes anything."""
 
 
 class SchemaMismatchError(ValueError):
@@ -9,5 +9,13 @@ class UpdatingResultError(ValueError):
     """A result whose rows change later was sent to a sink that can only append."""
 
 
+class UnsupportedQueryError(ValueError):
+    """A SQL query cannot run on a stream in the way that was asked for."""
+
+
+class ArrivalOrderError(ValueError):
+    """A job that follows arrival order was given rows from before those that it has processed."""
+
+
 class UnknownColumnError(ValueError):
     """An expression names a column that its table does not have."""

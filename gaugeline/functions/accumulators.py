@@ -5,9 +5,13 @@
 
 import bisect
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 
 class TableAccumulator(ABC):
     """Takes in a key's rows one by one and reports any number of rows with the columns ``result_schema``.
@@ -49,6 +53,35 @@ class Accumulator(TableAccumulator):
     def report_rows(self, state: Any) -> Iterable[tuple]:
         return [self.report(state)]
 
+    def register(self, spark: SparkSession, name: str) -> None:
+        """Make it callable in SQL as ``FROM name(TABLE(t) PARTITION BY (k) ORDER BY (o), 'column', ...)``.
+
+        The call returns the rows of ``t``, with the report of each partition on its last row and null on the
+        others. Grouping by ``k`` then gives ordinary aggregates beside ``max(<report column>)``. Spark sorts
+        the rows and streams them through, so a partition is never held in memory.
+        """
+        accumulator, reported = self, StructType.fromDDL(self.result_schema)
+        blank = (None,) * len(reported)
+
+        class Call:
+            def __init__(self):
+                self._state, self._last = accumulator.start(), None
+
+            @staticmethod
+            def analyze(table: F.AnalyzeArgument, *columns: F.AnalyzeArgument) -> F.AnalyzeResult:
+                return F.AnalyzeResult(StructType([*table.dataType, *reported]))
+
+            def eval(self, row: Row, *columns: str) -> Iterator[tuple]:
+                if self._last is not None:
+                    yield *self._last, *blank
+                self._state, self._last = accumulator.add(self._state, *(row[column] for column in columns)), row
+
+            def terminate(self) -> Iterator[tuple]:
+                if self._last is not None:
+                    yield *self._last, *accumulator.report(self._state)
+
+        spark.udtf.register(name, F.udtf(Call, useArrow=False))
+
 
 class Mean(Accumulator):
     """The mean of the non-null values; null if there are none."""
@@ -101,6 +134,25 @@ class ExponentialSmoothing(Accumulator):
         return count, level
 
 
+class TimeWeightedMean(Accumulator):
+    """The mean of values that each hold until the next. A row is the seconds left in its window, and its value."""
+
+    result_schema = "weighted_mean double"
+
+    def start(self):
+        return None
+
+    def add(self, state, seconds_left, value):
+        if state is None:
+            return seconds_left, seconds_left, value, 0.0
+        span, last_left, last_value, mean = state
+        return span, seconds_left, value, mean + last_value * ((last_left - seconds_left) / span)
+
+    def report(self, state):
+        span, last_left, last_value, mean = state
+        return (mean + last_value * (last_left / span),)
+
+
 class TopK(TableAccumulator):
     """The ``k`` rows with the highest first value, with their rank. Of equal ones, the lowest last value wins.
 

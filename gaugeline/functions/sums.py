@@ -1,26 +1,62 @@
 """Sums of doubles that come out the same in any order.
 
 A withdrawal must repeat the withdrawn average bit for bit, even if it is computed by another task or in
-another micro-batch. Floating-point addition depends on order, so it cannot promise that. Here every
-value of a size that a sensor can measure is added as a decimal, which is exact. Only the rest, such as
-NaN, infinities and absurd magnitudes, is added as a double.
+another micro-batch. Floating-point addition depends on order, so it cannot promise that. But every finite
+double is a whole multiple of 2^-1074. That whole number is cut into digits of ``DIGIT_BITS`` bits, and the
+digits of each place are added as integers, which is exact at any magnitude. Only the total is rounded.
 """
 
-from pyspark.sql import Column
+import math
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Twenty integer digits leave room for 10^14 addends of the greatest exact size.
-EXACT_TYPE = "decimal(38,18)"
-SMALLEST_EXACT = 1e-3
-LARGEST_EXACT = 1e6
+# Leaves room in 64 bits for the sum of 8 * 10^12 digits.
+DIGIT_BITS = 20
+LEAST_EXPONENT = -1074
+ALL_PLACES = range(math.ceil((1024 - LEAST_EXPONENT) / DIGIT_BITS))
+# The 53 bits of a double lie within this range around its rounded-down binary logarithm.
+BITS_BELOW, BITS_ABOVE = 53, 1
+
+
+def places_in(rows: DataFrame, value: Column) -> list[int]:
+    """The places at which some value may have a digit. Leaving the others out changes no sum."""
+    return sorted(rows.select(F.explode(places_of(value)).alias("place")).agg(F.collect_set("place")).first()[0])
+
+
+def places_of(value: Column) -> Column:
+    """The three or four places at which a value may have a digit; null for zero, NaN and infinities."""
+    top_bit = F.floor(F.log2(F.abs(value))) - LEAST_EXPONENT
+    lowest = F.greatest(F.floor((top_bit - BITS_BELOW) / DIGIT_BITS), F.lit(0))
+    return F.when(_is_finite(value) & (value != 0), F.sequence(lowest, F.floor((top_bit + BITS_ABOVE) / DIGIT_BITS)))
+
+
+def digit(value: Column, place: Column | int) -> Column:
+    """The value's digit at ``place``, with the value's sign; 0 if the value is not finite."""
+    return F.when(_is_finite(value), (value % _unit(place + 1) / _unit(place)).cast("bigint")).otherwise(0)
+
+
+def non_finite(value: Column) -> Column:
+    """NaN and the infinities, whose sum as doubles is the same in any order; 0 for all else."""
+    return F.when(~_is_finite(value), value).otherwise(0.0)
+
+
+def total_of(sums: Iterable[tuple[int, Column]]) -> Column:
+    """The double for the sums of digits at the given places. High places go first, where they cancel exactly."""
+    terms = (F.coalesce(total, F.lit(0)) * _unit(place) for place, total in sorted(sums, key=lambda pair: -pair[0]))
+    return sum(terms, F.lit(0.0))
+
+
+def total_of_rows(place: str, total: str) -> Column:
+    """The aggregate like ``total_of``, over one row for each place."""
+    downwards = F.sort_array(F.collect_list(F.struct(place, total)), asc=False)
+    return F.aggregate(downwards, F.lit(0.0), lambda so_far, row: so_far + row[total] * _unit(row[place]))
 
 
-def addends(value: Column) -> tuple[Column, Column]:
-    """Split ``value`` into a decimal and a double, one of them zero. Null gives two zeros."""
-    exact = F.abs(value).between(SMALLEST_EXACT, LARGEST_EXACT)
-    return F.when(exact, value).otherwise(0.0).cast(EXACT_TYPE), F.when(~exact, value).otherwise(0.0)
+def _unit(place: Column | int) -> Column:
+    return F.pow(F.lit(2.0), F.lit(place * DIGIT_BITS + LEAST_EXPONENT))
 
 
-def mean_of(exact_sum: Column, other_sum: Column, count: Column) -> Column:
-    """The mean from the sums of both kinds of ``addends``; null if ``count`` is zero."""
-    return F.try_divide(exact_sum.cast("double") + other_sum, count)
+def _is_finite(value: Column) -> Column:
+    return F.abs(value) < math.inf

@@ -15,11 +15,11 @@ from gaugeline.operators.running import Average, Count, TopTwo
 from gaugeline.readings import has_finite_temperature, has_id, is_measurement, rankable_temperature
 from gaugeline.sinks.base import TableSink
 from gaugeline.sources.feeds import Feed
-from gaugeline.storage.tables import MergeTable, SnapshotTable, VersionedValue, few_rows
+from gaugeline.storage.tables import MergeTable, SnapshotTable, VersionedValue, few_rows, key_bucket
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.folds import keep_aggregated
 from gaugeline.streaming.job import stream_job
-from gaugeline.streaming.state import RunningState
+from gaugeline.streaming.state import AverageState, RunningState
 
 # Each reading task makes one sketch. They are merged in this many groups first, not all in one place.
 SKETCH_SHARDS = 256
@@ -28,7 +28,7 @@ SKETCH_SHARDS = 256
 def count_per_sensor(readings: Feed, output: str) -> DataFrame:
     """Keep the table ``counts`` of readings per sensor current, by a SQL query over the stream."""
     with stream_job(readings, output) as job:
-        counts = MergeTable(job.output / "counts", "id string, cnt bigint", replacing(["id"]))
+        counts = MergeTable(job.output / "counts", "id string, cnt bigint", replacing(["id"]), key_bucket("id"))
         updating = run_sql("SELECT id, count(id) AS cnt FROM live_readings GROUP BY id", {"live_readings": job.rows})
         job.merge_into(counts, updating, mode="update")
     return counts.read()
@@ -63,7 +63,7 @@ def continue_average(readings: Feed, output: str, *, history: DataFrame) -> Data
     """Append each reading's running count and average, starting from a summary of ``history``."""
     with stream_job(readings, output) as job:
         results = TableSink(job.output / "averages", "seq bigint, id string, cnt bigint, avg_temperature double")
-        averages = RunningState(job.state("averages"), ["id"], ["seq"], Average(F.col("temperature")))
+        averages = AverageState(job.state("averages"), ["id"], ["seq"], F.col("temperature"))
         averages.start_from(_finite(history))
 
         def update(batch: MicroBatch) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.analytics.anomalies import SCORES, anomaly_window, score_anomalies, unscored
+from gaugeline.analytics.anomalies import SCORES, anomaly_window, judge_anomalies, long_memory, score_recent, unscored
 from gaugeline.analytics.forecast import ForecastModel, examples, history_window
 from gaugeline.operators.moving import RowWindow
 from gaugeline.operators.running import Totals, previous
@@ -13,7 +13,7 @@ from gaugeline.sinks.base import TableSink
 from gaugeline.sources.feeds import Feed
 from gaugeline.storage.locations import Location
 from gaugeline.streaming.batch import MicroBatch
-from gaugeline.streaming.event_time import ReorderBuffer
+from gaugeline.streaming.event_time import HeldRows, WatermarkTracker
 from gaugeline.streaming.job import stream_job
 from gaugeline.streaming.state import RowWindowState, RunningState
 
@@ -39,34 +39,39 @@ def alert_on_silence(readings: Feed, output: str, *, seconds: int = 60, delay_se
     """Report sensors that send nothing for more than ``seconds`` of event time.
 
     The table ``alerts`` gets a row without ``resumed_at`` as soon as the other sensors have moved the
-    watermark that far, and a row with it when the sensor comes back. Returns one row per silence.
+    watermark that far, and a row with it when the sensor comes back, each with its ``delivery``. Readings at
+    or behind the watermark are dropped. Returns one row per silence, with ``raised_by`` and ``cleared_by``.
     """
     with stream_job(readings, output) as job:
-        alerts = TableSink(job.output / "alerts", "id string, last_seen timestamp, resumed_at timestamp")
-        buffer = ReorderBuffer(job.state("reordering"), delay_seconds)
+        alerts = TableSink(job.output / "alerts", "id string, last_seen timestamp, resumed_at timestamp, delivery int")
+        tracker = WatermarkTracker(job.state("newest"), delay_seconds)
+        # Nothing earlier can follow a reading that is one second ahead of the watermark.
+        waiting = HeldRows(job.state("waiting"), "ts - 1")
         sightings = RunningState(job.state("last_seen"), ["id"], ["first"], Totals(last_seen=(F.max, F.col("last"))))
 
         def watch(batch: MicroBatch) -> None:
-            due, marks = buffer.release(batch, batch.rows)
+            marks = tracker.advance(batch, batch.rows)
+            due = waiting.release(batch, batch.rows.where(F.col("ts") > marks.before), marks.after)
             # No silence fits inside a stretch of that many seconds, so its first and last time stand for it.
             stretches = due.groupBy("id", F.floor(F.col("ts") / seconds).alias("stretch"))
-            spans = batch.cache(stretches.agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
-            resumed = (
-                sightings.advance(batch, spans)
-                .where(F.col("first") - previous("last_seen") > seconds)
-                .select("id", F.timestamp_seconds(previous("last_seen")), F.timestamp_seconds("first"))
-            )
-            deadline = F.col("last_seen") + seconds
-            now = marks.newest if batch.ends_input else marks.after
-            newly_silent = (
-                sightings.summary_after(batch, spans)
-                .where((deadline >= marks.before) & (deadline < now))
-                .select("id", F.timestamp_seconds("last_seen"), F.lit(None).cast("timestamp"))
-            )
-            batch.write(alerts, resumed.union(newly_silent))
+            spans = batch.cache(stretches.agg(F.min("ts").alias("first"), F.max("ts").alias("last")), filled=False)
+            resumed = sightings.advance(batch, spans).where(F.col("first") - previous("last_seen") > seconds)
+            resumed = resumed.select("id", previous("last_seen").alias("last_seen"), "first")
+
+            unreported = F.col("last_seen") > marks.before - seconds
+            overdue = F.col("last_seen") <= (marks.newest - 1 if batch.ends_input else marks.after) - seconds
+            still_silent = sightings.summary_after(batch, spans, among=unreported).where(overdue)
+            raised = still_silent.unionByName(resumed.drop("first")).where(unreported)
+            messages = resumed.unionByName(raised, allowMissingColumns=True)
+            instants = map(F.timestamp_seconds, ("last_seen", "first"))
+            batch.write(alerts, messages.select("id", *instants, F.lit(batch.delivery).cast("int")))
 
         job.on_batch("alerts", job.rows.where(has_id() & has_event_time()).select("id", "ts"), watch, flushes=True)
-    return alerts.read().groupBy("id", "last_seen").agg(F.max("resumed_at").alias("resumed_at"))
+    return alerts.read().groupBy("id", "last_seen").agg(
+        F.max("resumed_at").alias("resumed_at"),
+        F.expr("max(delivery) FILTER (WHERE resumed_at IS NULL) AS raised_by"),
+        F.expr("max(delivery) FILTER (WHERE resumed_at IS NOT NULL) AS cleared_by"),
+    )
 
 
 def alert_outside_limits(readings: Feed, output: str, *, limits: DataFrame) -> DataFrame:
@@ -112,15 +117,18 @@ def forecast_readings(
 def score_readings(readings: Feed, output: str, *, memory: int = 30) -> DataFrame:
     """Append every reading with scores for spikes, drift and stuck values, and a verdict.
 
-    Each sensor's model is its last ``memory`` measurements, so it keeps learning and survives restarts.
+    Each sensor's model is its last ``memory`` measurements and its all-time level and noise. It keeps learning
+    and survives restarts.
     """
     with stream_job(readings, output) as job:
         scores = TableSink(job.output / "scores", f"seq bigint, id string, temperature double, {SCORES}")
         window = anomaly_window(memory)
         recent = RowWindowState(job.state("recent"), window)
+        all_time = RunningState(job.state("all_time"), ["id"], ["seq"], long_memory())
 
         def score(batch: MicroBatch) -> None:
-            scored = score_anomalies(window, recent.prepare(batch, batch.rows.where(is_measurement())))
+            compared = score_recent(window, recent.prepare(batch, batch.rows.where(is_measurement())))
+            scored = judge_anomalies(all_time.advance(batch, batch.cache(compared, filled=False)))
             batch.write(scores, scored.unionByName(unscored(batch.rows), allowMissingColumns=True))
 
         job.on_batch("scores", job.rows.select("seq", "id", "temperature"), score)

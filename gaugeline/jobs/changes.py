@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.sums import EXACT_TYPE, addends, mean_of
+from gaugeline.functions.sums import digit, places_in, places_of, total_of_rows
 from gaugeline.operators.changelog import (
     IS_ADD,
     average_messages,
@@ -13,15 +13,16 @@ from gaugeline.operators.changelog import (
     message_sign,
     top_two_messages,
 )
-from gaugeline.operators.merging import combining
+from gaugeline.operators.merging import combining, replacing
 from gaugeline.operators.ranking import latest_rows, top_values
 from gaugeline.operators.running import Average, Count, TopTwo, running
-from gaugeline.readings import READING, has_finite_temperature, has_id, rankable_temperature, reading_day
+from gaugeline.readings import READING, has_finite_temperature, has_id, layout_time, rankable_temperature
 from gaugeline.sinks.base import TableSink, save_table
 from gaugeline.sources.feeds import Feed
-from gaugeline.storage.tables import MergeTable, SnapshotTable, cached
+from gaugeline.storage.tables import MergeTable, PartitionedTable, cached, hourly_bucket, key_bucket
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.job import stream_job
+from gaugeline.streaming.state import ArrivalOrder
 
 FIELDS = ["id", "ts", "temperature"]
 
@@ -34,7 +35,8 @@ def backfill_count_changelog(readings: DataFrame, output: str) -> DataFrame:
 
 def backfill_average_changelog(readings: DataFrame, output: str) -> DataFrame:
     """Rebuild the whole changelog of each sensor's average temperature from stored readings."""
-    averaged = running(readings, ["id"], ["seq"], Average(F.col("temperature")))
+    temperature = F.col("temperature")
+    averaged = running(readings, ["id"], ["seq"], Average(temperature, places_in(readings, temperature)))
     return save_table(average_messages(averaged), output, "changes")
 
 
@@ -59,7 +61,7 @@ def validate_log(changes: DataFrame, output: str) -> DataFrame:
 def apply_log(changes: Feed, output: str) -> DataFrame:
     """Apply messages to a table keyed by ``id`` and ``ts``: an add upserts and a withdrawal deletes.
 
-    Messages without a full key are quarantined.
+    Messages without a full key are quarantined. A micro-batch that goes back in ``seq`` is refused.
     """
 
     def apply_last_message(stored: DataFrame, messages: DataFrame) -> DataFrame:
@@ -67,11 +69,14 @@ def apply_log(changes: Feed, output: str) -> DataFrame:
         return latest_rows(history, ["id", "ts"], ["seq"]).where(IS_ADD)
 
     with stream_job(changes, output) as job:
-        table = MergeTable(job.output / "readings", f"{READING}, seq bigint", apply_last_message, reading_day())
+        layout = hourly_bucket(layout_time(), "id")
+        table = MergeTable(job.output / "readings", f"{READING}, seq bigint", apply_last_message, layout)
+        arrivals = ArrivalOrder(job.state("highest_seq"))
         quarantine = TableSink(job.output / "quarantine", f"seq bigint, is_add boolean, {READING}", changelog=True)
         keyed = has_id() & F.col("ts").isNotNull()
 
         def apply(batch: MicroBatch) -> None:
+            arrivals.check(batch, *batch.rows.agg(F.min("seq"), F.max("seq")).first())
             batch.write(quarantine, batch.rows.where(~keyed))
             batch.write(table, batch.rows.where(keyed))
 
@@ -82,38 +87,42 @@ def apply_log(changes: Feed, output: str) -> DataFrame:
 def average_with_withdrawals(changes: Feed, output: str) -> DataFrame:
     """Keep each sensor's count and average temperature right while readings are added and withdrawn.
 
-    The sums are exact, so a withdrawn reading leaves no trace in them.
+    Temperatures are added digit by digit as integers, so a withdrawn one leaves no trace, whatever its size.
     """
+    keys, temperature = ["id", "place"], F.col("temperature")
     with stream_job(changes, output) as job:
-        schema = f"id string, cnt bigint, exact_sum {EXACT_TYPE}, other_sum double"
-        sums = MergeTable(job.output / "sums", schema, combining(["id"], cnt=F.sum, exact_sum=F.sum, other_sum=F.sum))
-        exact, other = addends(message_sign() * F.col("temperature"))
-        signed = job.rows.where(has_finite_temperature()).select(
-            "id", message_sign().alias("cnt"), exact.alias("exact_sum"), other.alias("other_sum")
-        )
-        job.merge_into(sums, signed)
-    mean = mean_of(F.col("exact_sum"), F.col("other_sum"), F.col("cnt"))
-    return sums.read().where(F.col("cnt") > 0).select("id", "cnt", mean.alias("avg_temperature"))
+        schema = "id string, place bigint, cnt bigint, digits bigint"
+        sums = MergeTable(job.output / "sums", schema, replacing(keys), key_bucket("id"))
+        places = F.posexplode(F.coalesce(places_of(temperature), F.array(F.lit(0)))).alias("nth", "place")
+        count = F.sum(F.when(F.col("nth") == 0, message_sign()).otherwise(0)).alias("cnt")
+        digits = F.sum(message_sign() * digit(temperature, F.col("place"))).alias("digits")
+        by_place = job.rows.where(has_finite_temperature()).select("*", places).groupBy(*keys).agg(count, digits)
+        job.merge_into(sums, by_place, mode="update")
+    totals = sums.read().groupBy("id").agg(F.sum("cnt").alias("cnt"), total_of_rows("place", "digits").alias("total"))
+    return totals.where("cnt > 0").selectExpr("id", "cnt", "total / cnt AS avg_temperature")
 
 
 def top_two_with_withdrawals(changes: Feed, output: str) -> DataFrame:
     """Keep each sensor's two highest temperatures right while readings are added and withdrawn.
 
-    Any value may move up again, so the state holds the net number of copies of each distinct one.
+    Any value may move up again, so the state holds the net number of copies of each distinct one. A batch
+    ranks only the buckets of its own sensors again.
     """
     add_up = combining(["id", "temperature"], copies=F.sum)
     with stream_job(changes, output) as job:
-        ranks = SnapshotTable(job.output / "ranks", "id string, temperature double, rank int")
+        ranks = PartitionedTable(job.output / "ranks", "id string, temperature double, rank int", key_bucket("id"))
         held = MergeTable(
             job.state("held"),
             "id string, temperature double, copies bigint",
             lambda stored, updates: add_up(stored, updates).where(F.col("copies") != 0),
+            key_bucket("id"),
         )
 
         def update(batch: MicroBatch) -> None:
-            held.write(batch.rows, batch.id)
-            present = held.read(before=batch.id + 1).where(F.col("copies") > 0)
-            batch.write(ranks, top_values(present, ["id"], "temperature", 2, "copies"))
+            buckets = held.partitions_of(batch.rows)
+            held.write(batch.rows, batch.id, buckets)
+            present = held.read(batch.id + 1, buckets).where(F.col("copies") > 0)
+            ranks.replace(top_values(present, ["id"], "temperature", 2, "copies"), batch.id, buckets)
 
         rankable = job.rows.where(rankable_temperature().isNotNull())
         job.on_batch("ranks", rankable.select("id", "temperature", message_sign().alias("copies")), update)

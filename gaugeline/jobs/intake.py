@@ -16,6 +16,7 @@ from gaugeline.streaming.job import StreamJob
 
 BAD_LINE = "seq bigint, file_name string, line string, error string"
 BAD_MESSAGE = "partition_no bigint, offset_no bigint, payload binary, error string"
+READING_FIELDS = ("id", "ts", "temperature")
 
 ReadingsHandler = Callable[[MicroBatch, DataFrame], None]
 
@@ -48,10 +49,9 @@ def on_line_readings(
     lines_read = VersionedValue(job.state("lines_read"))
 
     def handle(batch: MicroBatch) -> None:
-        lines = batch.rows if "seq" in batch.rows.columns else number_lines(batch, lines_read)
-        lines = lines.select("seq", "file_name", "line")
+        lines = numbered_lines(batch, batch.rows, lines_read)
         decoded = decode_csv(lines, READING, strict) if csv else parse_lines(lines, strict)
-        decoded = batch.cache(_worth_caching(decoded, needed, "file_name", "line"))
+        decoded = batch.cache(worth_caching(decoded, needed, "file_name", "line"))
         batch.write(quarantine, decoded)
         handler(batch, good_rows(decoded).drop("file_name", "line"))
 
@@ -59,11 +59,12 @@ def on_line_readings(
 
 
 def on_message_readings(
-    job: StreamJob, handler: ReadingsHandler, *, strict: bool, needed: Column | None = None
+    job: StreamJob, handler: ReadingsHandler, *, strict: bool, needed: Column | None = None, once: bool = False
 ) -> None:
     """Call ``handler`` with the readings in each micro-batch of the job's messages, and their positions.
 
-    Bad messages are quarantined, or with ``strict`` fail the job. ``needed`` is as for lines.
+    Bad messages are quarantined, or with ``strict`` fail the job. ``needed`` is as for lines. With ``once``,
+    Spark remembers all positions, and a message that is fetched again is skipped.
     """
     quarantine = Quarantine(job.output, BAD_MESSAGE)
 
@@ -72,16 +73,39 @@ def on_message_readings(
         batch.write(quarantine, decoded)
         handler(batch, good_rows(decoded).drop("payload"))
 
-    decoded = decode_messages(job.rows.drop("msg_key"), READING, strict)
-    job.on_batch("messages", _worth_caching(decoded, needed, "payload"), handle)
+    messages = job.rows.drop("msg_key")
+    if once:
+        messages = messages.dropDuplicates(["partition_no", "offset_no"])
+    decoded = decode_messages(messages, READING, strict)
+    job.on_batch("messages", worth_caching(decoded, needed, "payload"), handle)
 
 
-def number_lines(batch: MicroBatch, lines_read: VersionedValue) -> DataFrame:
-    """Give the lines of a ``TextFeed`` their ``seq`` from 1: older files first, then by name and line.
+def is_raw(records: DataFrame) -> bool:
+    """Whether these are messages or lines, rather than typed rows."""
+    return bool({"payload", "line"} & set(records.columns))
+
+
+def decoded_readings(records: DataFrame, strict: bool) -> DataFrame:
+    """The readings in messages or lines, without the bad ones. Typed rows stay as they are."""
+    if "payload" in records.columns:
+        return good_rows(decode_messages(records, READING, strict)).select(*READING_FIELDS)
+    return good_rows(parse_lines(records, strict)).select(*READING_FIELDS) if is_raw(records) else records
+
+
+def on_readings(job: StreamJob, handler: ReadingsHandler, *, strict: bool, needed: Column | None = None) -> None:
+    """Call ``handler`` with the ``decoded_readings`` of each micro-batch, and quarantine the rest."""
+    on_records = on_message_readings if "payload" in job.rows.columns else on_line_readings
+    on_records(job, lambda batch, rows: handler(batch, rows.select(*READING_FIELDS)), strict=strict, needed=needed)
+
+
+def numbered_lines(batch: MicroBatch, lines: DataFrame, lines_read: VersionedValue) -> DataFrame:
+    """A batch's ``lines`` with ``seq``. Those of a ``TextFeed`` count from 1: by age of file, name and line.
 
     A task reads a split from top to bottom, so only the splits need ordering, not the lines.
     """
-    placed = batch.rows.withColumn("_place", F.monotonically_increasing_id())
+    if "seq" in lines.columns:
+        return lines.select("seq", "file_name", "line")
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
     splits = batch.cache(placed.groupBy("split").agg(F.max("_place").alias("last"), F.count("*").alias("lines")))
     earlier = lines_read.read(before=batch.id, default=0)
     lines_read.write(earlier + (splits.agg(F.sum("lines")).first()[0] or 0), batch.id)
@@ -90,7 +114,7 @@ def number_lines(batch: MicroBatch, lines_read: VersionedValue) -> DataFrame:
     return placed.join(shifts, "split").select((F.col("_place") + F.col("_shift")).alias("seq"), "file_name", "line")
 
 
-def _worth_caching(decoded: DataFrame, needed: Column | None, *raw_columns: str) -> DataFrame:
+def worth_caching(decoded: DataFrame, needed: Column | None, *raw_columns: str) -> DataFrame:
     """The bad rows whole, and the ``needed`` good rows without their ``raw_columns``."""
     is_bad = F.isnotnull(ERROR)
     kept = decoded if needed is None else decoded.where(is_bad | needed)

@@ -10,17 +10,16 @@ from gaugeline.functions.strings import ScaledHash, SplitWords
 from gaugeline.jobs.intake import on_line_readings
 from gaugeline.operators.changelog import MESSAGE_HEAD, average_messages, count_messages, top_two_messages
 from gaugeline.operators.moving import moving_average, moving_average_by_sql, sensor_window
-from gaugeline.operators.parsing import good_rows, parse_lines
 from gaugeline.operators.relational import bind_fields, lateral_join, run_sql, sensor_temperatures, union_labelled
-from gaugeline.operators.running import Average, Count, TopTwo
-from gaugeline.operators.windows import WINDOW_COUNT, TimeWindow, window_counts, window_counts_by_sql
+from gaugeline.operators.running import Count, TopTwo
+from gaugeline.operators.windows import WINDOW_COUNT, TimeWindow, window_counts_by_sql
 from gaugeline.readings import TEMPERATURE, has_event_time, rankable_temperature, with_event_time
 from gaugeline.sinks.text import CsvSink, PrintedTable
 from gaugeline.sources.feeds import Feed
 from gaugeline.streaming.batch import MicroBatch
-from gaugeline.streaming.event_time import ReorderBuffer
+from gaugeline.streaming.event_time import ReorderBuffer, WindowCounter
 from gaugeline.streaming.job import stream_job
-from gaugeline.streaming.state import RowWindowState, RunningState
+from gaugeline.streaming.state import AverageState, RowWindowState, RunningState
 
 
 def filter_sensor(lines: Feed, output: str, *, sensor_id: str, strict: bool = False) -> DataFrame:
@@ -77,7 +76,10 @@ def event_time_windows(
     delay_seconds: int = 1,
     strict: bool = False,
 ) -> DataFrame:
-    """Print tumbling counts, hopping counts and moving averages per sensor, in event time."""
+    """Print tumbling counts, hopping counts and moving averages per sensor, in event time.
+
+    Each line is parsed once, and all four outputs follow one watermark.
+    """
     with stream_job(lines, output) as job:
         tumbling = PrintedTable(job.output / "tumbling", WINDOW_COUNT, "agg result")
         hopping = PrintedTable(job.output / "hopping", WINDOW_COUNT, "agg sql")
@@ -85,22 +87,21 @@ def event_time_windows(
         moving = PrintedTable(job.output / "moving", f"seq bigint, id string, ts timestamp, {averages}", "over result")
         moving_sql = PrintedTable(job.output / "moving_sql", f"seq bigint, id string, {averages}", "over sql")
 
-        timed = with_event_time(good_rows(parse_lines(job.rows, strict))).select("id", "ts")
-        timed = job.with_watermark(timed, delay_seconds)
-        job.insert_into(tumbling, window_counts(timed, TimeWindow(window_seconds)))
-        job.insert_into(hopping, window_counts_by_sql(timed, TimeWindow(window_seconds, slide_seconds)))
-
         window = sensor_window(frame_rows)
         buffer = ReorderBuffer(job.state("reordering"), delay_seconds)
         recent = RowWindowState(job.state("recent"), window)
+        tumbles = WindowCounter(job.state("tumbling"), TimeWindow(window_seconds))
+        hops = WindowCounter(job.state("hopping"), TimeWindow(window_seconds, slide_seconds), window_counts_by_sql)
 
-        def average(batch: MicroBatch, readings: DataFrame) -> None:
-            due, _ = buffer.release(batch, readings.where(has_event_time()))
+        def feed_all(batch: MicroBatch, readings: DataFrame) -> None:
+            due, marks = buffer.release(batch, readings.where(has_event_time()))
+            batch.write(tumbling, tumbles.close(batch, with_event_time(readings), marks))
+            batch.write(hopping, hops.close(batch, with_event_time(readings), marks))
             prepared = recent.prepare(batch, with_event_time(due))
             batch.write(moving, moving_average(window, prepared))
             batch.write(moving_sql, moving_average_by_sql(window, prepared).drop("ts"))
 
-        on_line_readings(job, average, strict=strict, flushes=True)
+        on_line_readings(job, feed_all, strict=strict, flushes=True)
     results = _tagged(tumbling, hopping, moving, moving_sql)
     return results.select("tag", "id", "window_end", "seq", "ts", "cnt", "avg_temperature")
 
@@ -147,7 +148,7 @@ def running_average(lines: Feed, output: str, *, strict: bool = False) -> DataFr
     with stream_job(lines, output) as job:
         schema = f"{MESSAGE_HEAD}, avg_temperature double"
         log = PrintedTable(job.output / "averages", schema, "avg result", changelog=True)
-        averages = RunningState(job.state("averages"), ["id"], ["seq"], Average(F.col("temperature")))
+        averages = AverageState(job.state("averages"), ["id"], ["seq"], F.col("temperature"))
 
         def update(batch: MicroBatch, readings: DataFrame) -> None:
             batch.write(log, average_messages(averages.advance(batch, readings)))

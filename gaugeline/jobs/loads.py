@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from gaugeline.jobs.intake import Quarantine
 from gaugeline.operators.parsing import ERROR, bad_rows, good_rows, parse_lines, split_lines
 from gaugeline.operators.ranking import latest_rows
-from gaugeline.readings import READING, has_id, reading_day
+from gaugeline.readings import READING, has_id, layout_time
 from gaugeline.sinks.base import TableSink, save_table
 from gaugeline.sinks.text import CsvSink
 from gaugeline.sources.feeds import Feed
 from gaugeline.storage.locations import Location
-from gaugeline.storage.tables import MergeTable, cached, distinct_values
-from gaugeline.storage.writes import ConcurrentWrites
+from gaugeline.storage.tables import MergeTable, cached, hourly_bucket
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.job import stream_job
 
@@ -44,10 +43,7 @@ def append_deliveries(readings: DataFrame, output: str) -> DataFrame:
     """Append each delivery once to the named table ``sensor_history``, whose columns have other names."""
     spark = readings.sparkSession
     history = TableSink(Location(spark, output) / "sensor_history", "sensor string, temp double, epoch_seconds bigint")
-    with ConcurrentWrites(spark) as writes:
-        for delivery in distinct_values(readings, F.col("delivery")):
-            delivered = readings.where(F.col("delivery") == delivery)
-            writes.submit(history.write, delivered.select("id", "temperature", "ts"), delivery)
+    history.write_batches(readings.select("id", "temperature", "ts", "delivery"), "delivery")
     return spark.table(history.register())
 
 
@@ -55,6 +51,7 @@ def load_files(files: Feed, output: str) -> DataFrame:
     """Load uploaded files all or nothing, and report on each. A ``file_id`` is only ever loaded once.
 
     The readings of files without a bad line go to ``readings``; the other files go to ``quarantine`` whole.
+    Each line is parsed once, and rows are only matched against the ids of the few files that are not loaded.
     """
     with stream_job(files, output) as job:
         report = TableSink(job.output / "report", FILE_REPORT)
@@ -63,22 +60,28 @@ def load_files(files: Feed, output: str) -> DataFrame:
         accepted = F.col("bad_lines") == 0
 
         def load(batch: MicroBatch) -> None:
-            checked = _check_files(batch.rows).join(report.read(before=batch.id), "file_id", "anti")
-            report.write(checked, batch.id)
-            judged = batch.rows.join(report.read_batch(batch.id), "file_id")
-            sound_lines = split_lines(judged.where(accepted).select("file_id", "body"))
-            batch.write(target, parse_lines(sound_lines).select(*target.schema.names))
-            batch.write(quarantine, judged.where(~accepted).select(*quarantine.schema.names))
+            parsed = parse_lines(split_lines(batch.rows.select("file_id", "body"), keep_empty=True))
+            parsed = batch.cache(parsed.drop("line"), filled=False)
+            known = report.read(before=batch.id).select("file_id", F.lit(True).alias("known"))
+            judged = batch.cache(_judge_files(parsed).join(known, "file_id", "left"))
+            is_new = F.isnull("known")
+            left_out = judged.where(~(is_new & accepted)).select("file_id")
+            failed = judged.where(is_new & ~accepted).select("file_id", "first_bad_line")
+            loaded = parsed.where("line_no IS NOT NULL").join(left_out, "file_id", "anti")
+            batch.write(report, judged.where(is_new).drop("known"))
+            batch.write(target, loaded.select(*target.schema.names))
+            batch.write(quarantine, batch.rows.join(failed, "file_id").select(*quarantine.schema.names))
 
         job.on_batch("files", job.rows, load)
     loaded = target.read().groupBy("file_id").agg(F.count("*").alias("loaded"))
     return report.read().withColumn("accepted", accepted).join(loaded, "file_id", "left").fillna(0, "loaded")
 
 
-def _check_files(files: DataFrame) -> DataFrame:
-    parsed = parse_lines(split_lines(files.select("file_id", "body"), keep_empty=True))
+def _judge_files(parsed: DataFrame) -> DataFrame:
     bad_line = F.when(F.col(ERROR).isNotNull(), F.col("line_no"))
-    return parsed.groupBy("file_id").agg(F.count("line_no"), F.count(bad_line), F.min(bad_line))
+    return parsed.groupBy("file_id").agg(
+        F.count("line_no"), F.count(bad_line).alias("bad_lines"), F.min(bad_line).alias("first_bad_line")
+    )
 
 
 def merge_files(files: DataFrame, output: str, *, history: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def merge_files(files: DataFrame, output: str, *, history: DataFrame) -> DataFra
     keys = ["id", "ts"]
     folder = Location(files.sparkSession, output)
     schema = f"{READING}, inserted_in bigint, changed_in bigint"
-    table = MergeTable(folder / "readings", schema, _override_temperatures, reading_day())
+    table = MergeTable(folder / "readings", schema, _override_temperatures, hourly_bucket(layout_time(), "id"))
     if table.last_version() is None:
         keyed = history.where(has_id() & F.col("ts").isNotNull()).select(*keys, "temperature", "seq")
         table.write(latest_rows(keyed, keys, ["seq"]).withColumn("version", F.lit(0)), 0, table.partitions_of(keyed))

@@ -1,6 +1,7 @@
 """Streaming jobs that move typed readings into tables: all of them, some, the newest, or each one once."""
 
 import logging
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,12 @@ from gaugeline.errors import UpdatingResultError
 from gaugeline.operators.merging import keeping_latest
 from gaugeline.operators.relational import bind_fields, count_per_key, sensor_temperatures, union_labelled
 from gaugeline.operators.windows import TimeWindow, window_counts
-from gaugeline.readings import NUMBERED_READING, READING, has_id, reading_day, with_event_time, with_processing_time
+from gaugeline.readings import NUMBERED_READING, READING, has_id, with_event_time, with_processing_time
 from gaugeline.sinks.base import TableSink
 from gaugeline.sinks.text import TextSink
 from gaugeline.sinks.topics import StoredTopicSink
 from gaugeline.sources.feeds import Feed
-from gaugeline.storage.tables import DistinctTable, MergeTable
+from gaugeline.storage.tables import MergeTable, key_bucket
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.job import stream_job
 
@@ -56,7 +57,8 @@ def keep_latest(readings: Feed, output: str) -> DataFrame:
     """Keep a table of each sensor's newest reading by event time. A late reading never replaces a newer one."""
     with stream_job(readings, output) as job:
         schema = "id string, seq bigint, event_time timestamp, temperature double"
-        latest = MergeTable(job.output / "latest", schema, keeping_latest(["id"], ["event_time", "seq"]))
+        merge = keeping_latest(["id"], ["event_time", "seq"])
+        latest = MergeTable(job.output / "latest", schema, merge, key_bucket("id"))
         timed = bind_fields(with_event_time(job.rows.where(has_id())), "id", "seq", "temperature", event_time="ts")
         job.merge_into(latest, timed)
     return latest.read()
@@ -65,8 +67,11 @@ def keep_latest(readings: Feed, output: str) -> DataFrame:
 def drop_resent(readings: Feed, output: str) -> DataFrame:
     """Append each distinct reading once, however much later a sensor sends it again."""
     with stream_job(readings, output) as job:
-        distinct = DistinctTable(job.output / "readings", READING, "day", reading_day())
-        job.merge_into(distinct, job.rows.select("id", "ts", "temperature"))
+        distinct = TableSink(job.output / "readings", READING)
+        # The state store compares bytes, in which there are two zeros and many NaNs.
+        value = F.nanvl(F.col("temperature") + 0.0, F.lit(math.nan))
+        compared = job.rows.select("id", "ts", "temperature", value.alias("value"))
+        job.insert_into(distinct, compared.dropDuplicates(["id", "ts", "value"]).drop("value"))
     return distinct.read()
 
 

@@ -8,15 +8,14 @@ offset, or with ``strict`` fail the job.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.jobs.intake import BAD_MESSAGE, Quarantine, on_message_readings
+from gaugeline.jobs.intake import BAD_MESSAGE, Quarantine, on_message_readings, on_readings
 from gaugeline.operators.parsing import ERROR, decode_messages, good_rows
 from gaugeline.operators.relational import run_sql
 from gaugeline.operators.windows import TimeWindow, aggregate_windows, temperature_summary
 from gaugeline.readings import DAY_SECONDS, NUMBERED_READING, READING, is_measurement, with_event_time
-from gaugeline.sinks.base import Sink, TableSink
+from gaugeline.sinks.base import DailySink, Sink, TableSink
 from gaugeline.sinks.topics import topic_sink
 from gaugeline.sources.feeds import Feed
-from gaugeline.storage.tables import DistinctTable
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.job import StreamJob, stream_job
 
@@ -56,6 +55,14 @@ def _publish_sensor(job: StreamJob, topic: Sink, select_list: str, sensor_id: st
     on_message_readings(job, publish, strict=strict, needed=F.col("id") == sensor_id)
 
 
+def store_topic(messages: Feed, output: str, *, strict: bool = False) -> DataFrame:
+    """Append the reading in every message to the typed table ``readings``."""
+    with stream_job(messages, output) as job:
+        table = TableSink(job.output / "readings", READING)
+        on_readings(job, lambda batch, readings: batch.write(table, readings), strict=strict)
+    return table.read()
+
+
 def decode_topic(messages: Feed, output: str) -> DataFrame:
     """Decode every message into a typed reading, with a ``status`` of 'ok' or the reason it failed."""
     with stream_job(messages, output) as job:
@@ -106,11 +113,11 @@ def archive_topic(messages: Feed, output: str, *, strict: bool = False) -> DataF
     """Store each message's reading once, in the table ``archive`` with one folder per UTC day."""
     with stream_job(messages, output) as job:
         schema = f"{POSITION}, {READING}, appended_on date"
-        archive = DistinctTable(job.output / "archive", schema, "day", F.col("appended_on"))
+        archive = DailySink(job.output / "archive", schema, F.col("appended_on"))
         utc_date = F.date_from_unix_date(F.floor(F.unix_seconds("appended_at") / DAY_SECONDS).cast("int"))
 
         def store(batch: MicroBatch, readings: DataFrame) -> None:
-            batch.write(archive, readings.withColumn("appended_on", utc_date))
+            batch.write(archive, readings.withColumn("appended_on", utc_date).select(*archive.schema.names))
 
-        on_message_readings(job, store, strict=strict)
+        on_message_readings(job, store, strict=strict, once=True)
     return archive.read()

@@ -2,95 +2,264 @@
 
 Spark itself says what a query needs, by accepting or refusing it. In order of preference:
 
-1. Rows that never change are appended as they arise.
-2. An aggregate is kept current by Spark, and its changes are sent as add and withdraw messages.
-3. What Spark cannot run on a stream, such as ``OVER``, nested aggregates or ``count(DISTINCT)``, is
-   evaluated anew on all rows so far, and its changes are sent likewise. This costs more with every batch.
+1. Rows that never change are appended as they arise. With a declared event time, that includes windows.
+2. An aggregate is kept current by Spark, and its changes are sent as add and withdraw messages. If its
+   ``keys`` are declared, a batch handles only the groups that it changes; else it compares the whole result.
+3. What Spark cannot run on a stream, such as nested aggregates or ``count(DISTINCT)``, is refused, unless
+   ``reevaluate`` allows running it anew on all rows so far. That costs more with every batch.
+
+For row windows and accumulators, see ``gaugeline.jobs.ordered_sql``.
 """
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from enum import StrEnum
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from gaugeline.errors import UpdatingResultError
+from gaugeline.errors import UnsupportedQueryError, UpdatingResultError
 from gaugeline.functions.user import UserFunction
+from gaugeline.jobs.intake import decoded_readings, is_raw, on_readings
 from gaugeline.operators.changelog import changes_between
+from gaugeline.operators.merging import replacing, with_keys_of
 from gaugeline.operators.relational import run_sql
+from gaugeline.readings import with_event_time
 from gaugeline.sinks.base import TableSink
+from gaugeline.sinks.text import CsvSink
+from gaugeline.sinks.topics import topic_sink
 from gaugeline.sources.feeds import Feed
-from gaugeline.storage.tables import SnapshotTable, as_struct, no_rows, read_folders
+from gaugeline.storage.locations import Location
+from gaugeline.storage.tables import MergeTable, SnapshotTable, as_struct, key_bucket, no_rows, read_folders
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.job import StreamJob, stream_job
 
+MESSAGE_HEAD = "batch_no bigint, is_add boolean"
+# The operators that keep state, as Spark's EXPLAIN names them.
+_STATEFUL = re.compile(r"StateStoreSave|StreamingDeduplicate|StreamingSymmetricHashJoin|StreamingGlobalLimit")
+
+
+class SinkKind(StrEnum):
+    CSV = "csv"
+    TOPIC = "topic"
+
 
 @dataclass(frozen=True)
 class NamedStream:
-    """A feed as SQL sees it. ``prepare`` may decode its rows, or set a watermark so that windows close."""
+    """A feed as SQL sees it, after ``prepare`` has decoded its rows.
+
+    With a ``time_column``, only rows with a usable time count, and SQL sees that time as an instant. Windows
+    then close ``delay_seconds`` behind the greatest time, and when the input ends, whatever SQL filters out.
+    """
 
     name: str
     feed: Feed
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    time_column: str | None = None
+    delay_seconds: int = 1
+
+    def view(self, job: StreamJob, rows: DataFrame) -> DataFrame:
+        rows = self.prepare(rows)
+        if self.time_column is None:
+            return rows
+        timed = with_event_time(rows, self.time_column)
+        return job.with_shielded_watermark(timed, self.delay_seconds, self.time_column)
+
+
+@dataclass(frozen=True)
+class Query:
+    """SQL ``text``, and what may be done if its result changes.
+
+    ``keys`` are the result columns that identify a group. Declare them only if a group's row never leaves the
+    result, as it may under a condition on an aggregate.
+    """
 
+    text: str
+    keys: Sequence[str] = ()
+    reevaluate: bool = False
 
-def run_query(readings: Feed, output: str, *, sql: str, view: str = "readings") -> DataFrame:
+
+def run_query(
+    readings: Feed,
+    output: str,
+    *,
+    sql: str,
+    view: str = "readings",
+    time_column: str | None = None,
+    delay_seconds: int = 1,
+    keys: Sequence[str] = (),
+    reevaluate: bool = False,
+) -> DataFrame:
     """Run one SQL query continuously over a stream named ``view``, into the table ``result``."""
-    return run_queries([NamedStream(view, readings)], {"result": sql}, output)["result"]
+    stream = NamedStream(view, readings, time_column=time_column, delay_seconds=delay_seconds)
+    return run_queries([stream], {"result": Query(sql, keys, reevaluate)}, output)["result"]
+
+
+def run_window_query(
+    readings: Feed, output: str, *, sql: str, view: str = "readings", time_column: str = "ts", delay_seconds: int = 1
+) -> DataFrame:
+    """Append each window of a SQL query to the table ``result`` once, when it closes.
+
+    The query groups by ``window(<time_column>, ...)``. The job adds ``closed_by``, the delivery that closed
+    the window, or null if the end of the input did.
+    """
+    with stream_job(readings, output) as job:
+        stream = NamedStream(view, readings, time_column=time_column, delay_seconds=delay_seconds)
+        views = {view: stream.view(job, job.rows)}
+        windows = run_sql(sql, views)
+        result = TableSink(job.output / "result", with_distinct_names(windows.schema, after="closed_by int"))
+        job.insert_closed_windows(result, windows, chained=_stateful_operators(sql, views) > 1)
+    return result.read()
+
+
+def insert_query(
+    records: Feed,
+    output: str,
+    *,
+    sql: str,
+    columns: str,
+    sink: SinkKind = SinkKind.CSV,
+    target: str | None = None,
+    view: str = "readings",
+    time_column: str | None = None,
+    delay_seconds: int = 1,
+    strict: bool = False,
+) -> DataFrame:
+    """Run a SQL query from text lines, a topic or typed rows into a CSV folder or a topic.
+
+    SQL sees lines and messages as ``id``, ``ts`` and ``temperature``. Bad ones are quarantined, or with
+    ``strict`` fail the job. The result is bound by position to ``columns``, such as 'id string, temp double';
+    one that does not fit, or whose rows change, is refused before anything is written. ``target`` is a folder
+    or a ``kafka://`` address, by default the folder ``result`` in ``output``.
+    """
+    with stream_job(records, output) as job:
+        address = target or f"{output}/result"
+        if SinkKind(sink) is SinkKind.TOPIC:
+            result = topic_sink(job.spark, address, columns)
+        else:
+            result = CsvSink(Location(job.spark, address), columns, line_breaks=True)
+        stream = NamedStream(view, records, lambda rows: decoded_readings(rows, strict), time_column, delay_seconds)
+        views = {view: stream.view(job, job.rows)}
+        rows = result.bind(run_sql(sql, views))
+        stateful = _stateful_operators(sql, views)
+
+        def insert(batch: MicroBatch, readings: DataFrame) -> None:
+            timed = with_event_time(readings, time_column) if time_column else readings
+            batch.write(result, run_sql(sql, {view: timed}))
+
+        if is_raw(job.rows) and _is_row_by_row(sql, views):
+            on_readings(job, insert, strict=strict)
+        else:
+            job.insert_into(result, rows, chained=stateful > 1)
+            if is_raw(job.rows) and not strict:
+                on_readings(job, lambda batch, readings: None, strict=False, needed=F.lit(False))
+    return result.read().select(*result.schema.names)
 
 
 def run_queries(
     streams: list[NamedStream],
-    queries: Mapping[str, str],
+    queries: Mapping[str, Query | str],
     output: str,
     functions: Mapping[str, UserFunction] | None = None,
 ) -> dict[str, DataFrame]:
     """Run named SQL ``queries`` for as long as the first feed says, each into the table of its name.
 
-    The table of a result that changes starts with the columns ``batch_no`` and ``is_add``.
+    The table of a result that changes starts with the columns ``batch_no`` and ``is_add``. A column whose
+    name is taken gets a number, as in ``id_2``.
     """
     first, *others = streams
+    queries = {name: Query(query) if isinstance(query, str) else query for name, query in queries.items()}
     for name, function in (functions or {}).items():
         function.register(first.feed.spark, name)
     with stream_job(first.feed, output) as job:
-        views = {first.name: first.prepare(job.rows)}
-        views |= {other.name: other.prepare(job.add_feed(f"input_{other.name}", other.feed)) for other in others}
+        views = {first.name: first.view(job, job.rows)}
+        views |= {other.name: other.view(job, job.add_feed(f"input_{other.name}", other.feed)) for other in others}
         # Analysing the queries on empty tables reports every mistake in them before any of them starts.
         at_rest = {view: no_rows(job.spark, rows.schema) for view, rows in views.items()}
-        schemas = {name: run_sql(text, at_rest).schema for name, text in queries.items()}
-        sinks = {name: _start(job, name, text, schemas[name], views) for name, text in queries.items()}
+        changing = {
+            name: _ChangingResult(job, name, run_sql(query.text, at_rest).schema, query.keys)
+            for name, query in queries.items()
+        }
+        sinks = {name: _start(job, name, query, changing[name], views) for name, query in queries.items()}
     return {name: sink.read() for name, sink in sinks.items()}
 
 
-def _start(job: StreamJob, name: str, text: str, schema: StructType, views: Mapping[str, DataFrame]) -> TableSink:
+def with_distinct_names(schema: StructType, before: str | None = None, after: str | None = None) -> StructType:
+    """A query's columns between those that a job adds. Names that are taken, in any case, get a number."""
+    head, tail = (list(as_struct(added)) if added else [] for added in (before, after))
+    taken = {field.name.lower() for field in head + tail}
+    for field in schema:
+        choices = (f"{field.name}_{number}" if number > 1 else field.name for number in range(1, len(taken) + 2))
+        name = next(choice for choice in choices if choice.lower() not in taken)
+        taken.add(name.lower())
+        head.append(StructField(name, field.dataType))
+    return StructType(head + tail)
+
+
+def _plan_of(text: str, views: Mapping[str, DataFrame]) -> str:
+    return run_sql(f"EXPLAIN {text}", views).first()[0]
+
+
+def _stateful_operators(text: str, views: Mapping[str, DataFrame]) -> int:
+    return len(_STATEFUL.findall(_plan_of(text, views)))
+
+
+def _is_row_by_row(text: str, views: Mapping[str, DataFrame]) -> bool:
+    """Whether no rows ever meet, so that running the query on each micro-batch alone gives its result."""
+    plan = _plan_of(text, views)
+    return plan.startswith("== Physical Plan ==") and not re.search("Exchange|Limit|TakeOrdered|Subquery|Product", plan)
+
+
+def _start(
+    job: StreamJob, name: str, query: Query, changing: "_ChangingResult", views: Mapping[str, DataFrame]
+) -> TableSink:
     try:
-        appended = TableSink(job.output / name, schema, changelog=True)
-        job.insert_into(appended, run_sql(text, views), chained=True)
+        appended = TableSink(job.output / name, with_distinct_names(changing.schema), changelog=True)
+        job.insert_into(appended, run_sql(query.text, views), chained=_stateful_operators(query.text, views) > 1)
         return appended
     except (UpdatingResultError, AnalysisException):
-        changing = _ChangingResult(job, name, schema)
+        mode, publish = ("update", changing.update_groups) if query.keys else ("complete", changing.update_whole)
     try:
-        job.on_batch(name, run_sql(text, views), lambda batch: changing.update(batch, batch.rows), mode="complete")
-    except AnalysisException:
-        _evaluate_anew(job, name, text, views, changing)
+        job.on_batch(name, run_sql(query.text, views), lambda batch: publish(batch, batch.rows), mode=mode)
+    except AnalysisException as refusal:
+        if not query.reevaluate:
+            raise UnsupportedQueryError(
+                f"Spark cannot run '{name}' on a stream. Use run_row_window_query for a row window, "
+                "or set reevaluate to store all rows and run the query anew after every batch"
+            ) from refusal
+        _evaluate_anew(job, name, query.text, views, changing)
     return changing.log
 
 
 class _ChangingResult:
-    """A result that is known whole after each batch, and is published as the changes from the last."""
+    """A result that is published as the changes that each batch makes. Its columns are kept by position."""
+
+    def __init__(self, job: StreamJob, name: str, schema: StructType, keys: Sequence[str]):
+        if unknown := set(keys) - set(schema.names):
+            raise UnsupportedQueryError(f"the result of '{name}' has no key column {', '.join(sorted(unknown))}")
+        self.schema = schema
+        self.log = TableSink(job.output / name, with_distinct_names(schema, before=MESSAGE_HEAD), changelog=True)
+        kept = StructType([StructField(f"c{place}", field.dataType) for place, field in enumerate(schema)])
+        self._keys = [f"c{schema.names.index(key)}" for key in keys]
+        self._whole = SnapshotTable(job.state(f"{name}_current"), kept)
+        self._groups = MergeTable(job.state(f"{name}_groups"), kept, replacing(self._keys), key_bucket(*self._keys))
+
+    def update_whole(self, batch: MicroBatch, rows: DataFrame) -> None:
+        self._whole.write(rows.toDF(*self._whole.schema.names), batch.id)
+        self._publish(batch, self._whole.read(before=batch.id), self._whole.read(before=batch.id + 1))
 
-    def __init__(self, job: StreamJob, name: str, schema: StructType):
-        messages = StructType([*as_struct("batch_no bigint, is_add boolean"), *schema])
-        self.log = TableSink(job.output / name, messages, changelog=True)
-        self._current = SnapshotTable(job.state(f"{name}_current"), schema)
+    def update_groups(self, batch: MicroBatch, rows: DataFrame) -> None:
+        changed = batch.cache(rows.toDF(*self._groups.schema.names))
+        buckets = self._groups.partitions_of(changed)
+        batch.submit(self._groups.write, changed, batch.id, buckets)
+        self._publish(batch, with_keys_of(self._groups.read(batch.id, buckets), changed, self._keys), changed)
 
-    def update(self, batch: MicroBatch, rows: DataFrame) -> None:
-        self._current.write(rows, batch.id)
-        changes = changes_between(self._current.read(before=batch.id), self._current.read(before=batch.id + 1))
-        batch.write(self.log, changes.select(F.lit(batch.id).cast("bigint"), "*"))
+    def _publish(self, batch: MicroBatch, old: DataFrame, new: DataFrame) -> None:
+        batch.write(self.log, changes_between(old, new).select(F.lit(batch.id).cast("bigint"), "*"))
 
 
 def _evaluate_anew(
@@ -106,6 +275,6 @@ def _evaluate_anew(
         # The batch has a session of its own, in which the streams' names can stand for tables.
         stored = read_folders(batch.rows.sparkSession, history.batch_folders(before=batch.id + 1), history.schema)
         tables = {view: stored.where(F.col(view).isNotNull()).select(f"{view}.*") for view in views}
-        changing.update(batch, run_sql(text, tables))
+        changing.update_whole(batch, run_sql(text, tables))
 
     job.on_batch(name, arrivals, evaluate)

@@ -23,11 +23,10 @@ from gaugeline.readings import (
     is_measurement,
     rankable_temperature,
     with_event_time,
-    with_processing_time,
 )
 from gaugeline.sinks.base import TableSink
 from gaugeline.sources.feeds import Feed
-from gaugeline.storage.tables import MergeTable, VersionedValue, distinct_values
+from gaugeline.storage.tables import MergeTable, hourly_bucket
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.event_time import BEFORE_ALL_TIME, ReorderBuffer, WatermarkTracker
 from gaugeline.streaming.job import stream_job
@@ -47,29 +46,22 @@ def count_windows(
     """
     with stream_job(readings, output) as job:
         counts = TableSink(job.output / "counts", f"{WINDOW_COUNT}, closed_by int")
-        last_input = VersionedValue(job.state("last_input"))
-
-        def emit(batch: MicroBatch) -> None:
-            # A batch emits the windows that the input of the batch before it closed.
-            closed_by = F.lit(last_input.read(before=batch.id)).cast("int")
-            last_input.write(None if job.input_has_ended() else batch.delivery, batch.id)
-            batch.write(counts, batch.rows.withColumn("closed_by", closed_by))
-
         timed = job.with_watermark(with_event_time(job.rows).select("id", "ts"), delay_seconds)
-        job.on_batch("counts", window_counts(timed, TimeWindow(window_seconds, slide_seconds)), emit)
+        job.insert_closed_windows(counts, window_counts(timed, TimeWindow(window_seconds, slide_seconds)))
     return counts.read()
 
 
 def count_by_wall_clock(readings: Feed, output: str, *, window_seconds: int = 10) -> DataFrame:
     """Count readings per sensor and window of processing time, for feeds whose clocks cannot be trusted.
 
-    No reading is ever late. A window is appended once a later one gets a reading, or the input ends.
+    No reading is ever late. A window is appended once the clock has passed it, or the input ends.
     """
     with stream_job(readings, output) as job:
         counts = TableSink(job.output / "counts", WINDOW_COUNT)
-        stamped = job.with_watermark(with_processing_time(job.rows.select("id")), 0, time="pt")
-        window = TimeWindow(window_seconds)
-        job.insert_into(counts, aggregate_windows(stamped, ["id"], window, F.count("*"), time="pt"))
+        stamped = job.with_clock(job.rows.select("id", F.lit(True).alias("is_reading")), window_seconds)
+        count = F.count("is_reading").alias("cnt")
+        windows = aggregate_windows(stamped, ["id"], TimeWindow(window_seconds), count, time="pt")
+        job.insert_into(counts, windows.where("cnt > 0"))
     return counts.read()
 
 
@@ -125,7 +117,7 @@ def moving_averages(readings: Feed, output: str, *, frame_rows: int = 3, delay_s
         recent = RowWindowState(job.state("recent"), window)
 
         def average(batch: MicroBatch) -> None:
-            due, _ = buffer.release(batch, batch.rows)
+            due, _ = buffer.release(batch, batch.cache(batch.rows, filled=False))
             batch.write(averages, moving_average(window, recent.prepare(batch, with_event_time(due))))
 
         job.on_batch("averages", _timed(job.rows), average, flushes=True)
@@ -162,7 +154,7 @@ def watch_watermark(readings: Feed, output: str, *, delay_seconds: int = 1) -> D
             behind = F.count_if(F.col("ts") < met)
             batch.write(report, batch.rows.agg(F.lit(batch.delivery), watermark, F.count("*"), behind))
 
-        job.on_batch("watermarks", _timed(job.rows).select("ts"), record)
+        job.on_batch("watermarks", job.rows.where(has_event_time()).select("ts"), record)
     return report.read()
 
 
@@ -175,15 +167,15 @@ def correct_window_counts(readings: Feed, output: str, *, window_seconds: int =
     with stream_job(readings, output) as job:
         schema = "delivery int, id string, window_end timestamp, is_add boolean, cnt bigint"
         corrections = TableSink(job.output / "corrections", schema, changelog=True)
-        counts = MergeTable(job.output / "counts", WINDOW_COUNT, combining(keys, cnt=F.sum), _window_day())
+        counts = MergeTable(job.output / "counts", WINDOW_COUNT, combining(keys, cnt=F.sum), _window_bucket())
         withdrawal = F.struct(F.lit(False).alias(IS_ADD), F.col("published").alias("cnt"))
         add = F.struct(F.lit(True).alias(IS_ADD), (F.coalesce("published", F.lit(0)) + F.col("cnt")).alias("cnt"))
 
         def correct(batch: MicroBatch) -> None:
-            gained = batch.cache(window_counts(batch.rows, TimeWindow(window_seconds)))
-            days = counts.partitions_of(gained)
-            batch.submit(counts.write, gained, batch.id, days)
-            published = counts.read(batch.id, days).withColumnRenamed("cnt", "published")
+            gained = batch.cache(window_counts(batch.rows, TimeWindow(window_seconds)), filled=False)
+            touched = counts.partitions_of(gained)
+            batch.submit(counts.write, gained, batch.id, touched)
+            published = counts.read(batch.id, touched).withColumnRenamed("cnt", "published")
             messages = gained.join(published, keys, "left").select(
                 F.lit(batch.delivery), *keys, F.inline(F.array(withdrawal, add))
             )
@@ -212,15 +204,14 @@ def maintain_rollups(
 
     with stream_job(readings, output) as job:
         levels = {
-            size: MergeTable(job.output / f"per_{size}s", schema, merge, _window_day()) for size in window_seconds
+            size: MergeTable(job.output / f"per_{size}s", schema, merge, _window_bucket()) for size in window_seconds
         }
 
         def roll_up(batch: MicroBatch) -> None:
             gained = batch.cache(aggregate_windows(batch.rows, ["id"], TimeWindow(finest), *summary))
-            days = distinct_values(gained, _window_day())
             for size, table in levels.items():
                 widened = F.timestamp_seconds(tumble_end(F.unix_seconds("window_end") - 1, size))
-                batch.submit(table.write, gained.withColumn("window_end", widened), batch.id, days)
+                batch.submit(table.write, gained.withColumn("window_end", widened), batch.id)
 
         usable = job.rows.where(is_measurement())
         job.on_batch("rollups", with_event_time(usable).select("id", "ts", "temperature"), roll_up)
@@ -232,5 +223,5 @@ def _timed(readings: DataFrame) -> DataFrame:
     return readings.where(has_event_time()).select("seq", "id", "ts", "temperature")
 
 
-def _window_day() -> Column:
-    return F.floor((F.unix_seconds("window_end") - 1) / DAY_SECONDS)
+def _window_bucket() -> Column:
+    return hourly_bucket(F.unix_seconds("window_end") - 1, "id")

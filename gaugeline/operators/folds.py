@@ -38,6 +38,7 @@ class Fold(RunningAggregate):
     """An ``accumulator`` applied to ``arguments``, which are column names or SQL expressions."""
 
     columns = (STATE,)
+    in_python = True
 
     def __init__(self, accumulator: TableAccumulator, *arguments: str):
         if not arguments:

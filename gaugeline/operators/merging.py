@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gaugeline.operators.ranking import latest_rows
 from gaugeline.operators.relational import union_labelled
@@ -10,6 +11,20 @@ from gaugeline.operators.relational import union_labelled
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def with_keys_of(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key, which may be null, occurs among the ``updates``."""
+    return _join_keys(stored, updates, keys, "left_semi")
+
+
+def without_keys_of(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _join_keys(stored, updates, keys, "left_anti")
+
+
+def _join_keys(stored: DataFrame, updates: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    updated = updates.select(*keys).distinct().toDF(*(f"_updated_{key}" for key in keys))
+    return stored.join(updated, [F.col(key).eqNullSafe(F.col(f"_updated_{key}")) for key in keys], how)
+
+
 def replacing(keys: Sequence[str]) -> Merge:
     """An update, of which there is at most one per key, replaces the stored row."""
     return lambda stored, updates: latest_rows(union_labelled("_new", {0: stored, 1: updates}), keys, ["_new"])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators.ranking import first_rows
 from gaugeline.operators.relational import run_sql
 from gaugeline.operators.running import in_order
-from gaugeline.operators.slicing import CARRIED, SLICE, slice_busy_keys, with_carried
+from gaugeline.operators.slicing import CARRIED, SLICE, slice_busy_keys, whole_keys, with_carried
 
 
 @dataclass(frozen=True)
@@ -35,9 +35,19 @@ class RowWindow:
     def frame(self) -> WindowSpec:
         return self.ordering.rowsBetween(-self.preceding, 0)
 
-    def prepare(self, rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """Slice ``rows`` and add the rows that each slice borrows. ``earlier`` is the ``tail`` so far."""
-        slices = slice_busy_keys(with_carried(rows, earlier), self.keys, self.order)
+    @property
+    def definition(self) -> str:
+        """``frame`` in SQL."""
+        groups, order = ", ".join([*self.keys, SLICE]), ", ".join(self.order)
+        return f"PARTITION BY {groups} ORDER BY {order} ROWS {self.preceding} PRECEDING"
+
+    def prepare(self, rows: DataFrame, earlier: DataFrame | None = None, quiet: bool = False) -> DataFrame:
+        """Slice ``rows`` and add the rows that each slice borrows. ``earlier`` is the ``tail`` so far.
+
+        A caller that has counted all keys to be ``quiet`` spares the search for busy ones.
+        """
+        rows = with_carried(rows, earlier)
+        slices = whole_keys(rows) if quiet else slice_busy_keys(rows, self.keys, self.order)
         if slices.busy is None or self.preceding == 0:
             return slices.rows
         # A row is lent to the slices of the rows just after it. Only the ends of slices can be among them.
@@ -56,13 +66,7 @@ class RowWindow:
 
     def select_sql(self, prepared: DataFrame, select_list: str, window_name: str) -> DataFrame:
         """Like ``select``, from a SQL select list whose aggregates say ``OVER <window_name>``."""
-        text = f"""
-            SELECT {CARRIED}, {select_list}
-            FROM {window_name}_rows
-            WINDOW {window_name} AS (
-                PARTITION BY {", ".join([*self.keys, SLICE])} ORDER BY {", ".join(self.order)}
-                ROWS {self.preceding} PRECEDING)
-        """
+        text = f"SELECT {CARRIED}, {select_list} FROM {window_name}_rows WINDOW {window_name} AS ({self.definition})"
         return _own_rows(run_sql(text, {f"{window_name}_rows": prepared}))
 
     def tail(self, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeline.functions.sums import addends, mean_of
+from gaugeline.functions.sums import ALL_PLACES, digit, non_finite, total_of
 from gaugeline.operators.ranking import first_rows
 from gaugeline.operators.slicing import CARRIED, SLICE, slice_busy_keys, whole_keys, with_carried
 
@@ -38,6 +38,7 @@ class RunningAggregate(ABC):
 
     columns: Names
     can_split = True
+    in_python = False
 
     @abstractmethod
     def lift(self, rows: DataFrame) -> DataFrame:
@@ -58,14 +59,20 @@ class RunningAggregate(ABC):
 
 
 def running(
-    rows: DataFrame, keys: Names, order: Names, aggregate: RunningAggregate, start: DataFrame | None = None
+    rows: DataFrame,
+    keys: Names,
+    order: Names,
+    aggregate: RunningAggregate,
+    start: DataFrame | None = None,
+    quiet: bool = False,
 ) -> DataFrame:
     """Add the running ``aggregate`` to each row. ``order`` must be unique per key and never null.
 
-    ``start`` holds each key's summary of earlier rows, as returned by ``summarise``.
+    ``start`` holds each key's summary of earlier rows, as returned by ``summarise``. A caller that has counted
+    all keys to be ``quiet`` spares the search for busy ones.
     """
     lifted = with_carried(aggregate.lift(rows), start)
-    slices = slice_busy_keys(lifted, keys, order) if aggregate.can_split else whole_keys(lifted)
+    slices = slice_busy_keys(lifted, keys, order) if aggregate.can_split and not quiet else whole_keys(lifted)
     seeded = slices.rows
     if slices.busy is not None:
         through = aggregate.scan(aggregate.total(slices.busy, [*keys, SLICE], order), keys, [SLICE])
@@ -108,21 +115,31 @@ class Count(Totals):
 
 
 class Average(Totals):
-    """``n``, the number of rows, and what ``mean`` needs to average their non-null values."""
+    """``n``, the number of rows, and what ``mean`` needs to average their non-null values in any order.
 
-    def __init__(self, value: Column):
-        exact, other = addends(value)
+    The sum takes one column for each of the ``places``; ``places_in`` finds the few that some rows need.
+    """
+
+    def __init__(self, value: Column, places: Sequence[int] = ALL_PLACES):
+        self._places = places
         super().__init__(
             n=(F.sum, F.lit(1).cast("bigint")),
             counted=(F.sum, value.isNotNull().cast("bigint")),
-            exact_sum=(F.sum, exact),
-            other_sum=(F.sum, other),
+            non_finite=(F.sum, non_finite(value)),
+            **{f"digits_{place}": (F.sum, digit(value, place)) for place in places},
         )
 
+    def emit(self, rows, groups, order):
+        total = total_of((place, F.col(f"digits_{place}")) for place in self._places)
+        total = F.when(F.col("non_finite") == 0, total).otherwise(F.col("non_finite"))
+        before = {f"previous_{name}": F.lag(name).over(in_order(groups, order)) for name in ("n", "mean")}
+        averaged = self.scan(rows, groups, order).withColumn("mean", F.try_divide(total, "counted"))
+        return averaged.withColumns(before)
+
     @staticmethod
     def mean(column: Callable[[str], Column] = F.col) -> Column:
         """The mean after a row, or before it if ``column`` is ``previous``."""
-        return mean_of(column("exact_sum"), column("other_sum"), column("counted"))
+        return column("mean")
 
 
 class Latest(RunningAggregate):

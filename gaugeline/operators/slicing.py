@@ -2,14 +2,15 @@
 
 A window partitioned by sensor sorts all of a sensor's rows in one task, and one sensor may own a third
 of a feed. Ordered operators therefore partition by key *and slice*, and hand a few summary rows from
-each slice to the next. A small sample decides where to cut. It only affects balance: any cuts give the
-same results.
+each slice to the next. A small sample decides where to cut. The built-in operators give the same
+results for any cuts. A user's accumulator does so as far as its ``merge`` is exact: one that computes with
+floating-point numbers may differ in the last digits.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
@@ -20,8 +21,6 @@ MIN_SLICE_ROWS_SETTING = "spark.gaugeline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 16
-# An input with fewer slices than this is finished sooner than it is sampled.
-FEWEST_SLICES = 3
 
 
 @dataclass(frozen=True)
@@ -32,6 +31,11 @@ class Slices:
     busy: DataFrame | None = None
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """A key with fewer rows than this is not worth cutting."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 def whole_keys(rows: DataFrame) -> Slices:
     """Leave every key in one piece."""
     return Slices(rows.withColumn(SLICE, F.lit(0)))
@@ -80,13 +84,9 @@ def _is_cut(keys: Sequence[str], cuts: list) -> Column:
 
 def _choose_cuts(positions: DataFrame) -> list:
     """Ascending cut positions as JSON. Their number is bound by the shuffle partitions, not by the data."""
-    settings = positions.sparkSession.conf
-    most_slices = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    total = positions.count()
-    slice_rows = max(smallest, total // most_slices)
-    if total < FEWEST_SLICES * slice_rows:
-        return []
+    spark = positions.sparkSession
+    most_slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(min_slice_rows(spark), positions.count() // most_slices)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     place = F.row_number().over(Window.partitionBy("position._key").orderBy("position"))
     return (

@@ -16,6 +16,7 @@ from gaugeline.plans import (
     streams,
     topics,
     user_functions,
+    user_queries,
     windows,
 )
 
@@ -27,6 +28,7 @@ _MODULES = (
     topics,
     relational,
     user_functions,
+    user_queries,
     windows,
     stream_windows,
     streams,

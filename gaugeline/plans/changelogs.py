@@ -59,7 +59,7 @@ TOP_TWO_CHANGES_ONLY_SQL = f"""
 
 def leaderboard_changelog(spark: SparkSession, tables: str) -> DataFrame:
     """The changelog of the list of the ten currently hottest sensors, delivery by delivery."""
-    return aggregates.log_leaderboard(deliveries(spark, tables), work_folder(spark))
+    return aggregates.log_leaderboard(deliveries(spark, tables, "seq", "id", "temperature"), work_folder(spark))
 
 
 LEADERBOARD_CHANGELOG_SQL = f"""

@@ -39,9 +39,10 @@ def stream(spark: SparkSession, tables: str, name: str = READINGS, where: Column
     return TableFeed(spark, table_path(tables, name), Until.ENDED, schema=SCHEMAS[name], where=where)
 
 
-def deliveries(spark: SparkSession, tables: str) -> Feed:
-    """The readings as a stream that arrives one delivery at a time and then ends."""
-    return DeliveryFeed(table(spark, tables), Until.ENDED)
+def deliveries(spark: SparkSession, tables: str, *columns: str) -> Feed:
+    """The readings as a stream that arrives one delivery at a time and then ends; optionally just ``columns``."""
+    readings = table(spark, tables)
+    return DeliveryFeed(readings.select(*columns, "delivery") if columns else readings, Until.ENDED)
 
 
 def topic(spark: SparkSession, tables: str) -> Feed:

@@ -89,6 +89,22 @@ def in_hops(source: str) -> str:
     return f"(SELECT *, unnest(range(ts // 4 * 4 + 10, ts, -4)) AS hop_end FROM {source})"
 
 
+def first_delivery_above(seconds: str, readings: str | None = None) -> str:
+    """The first delivery that holds a later time than ``seconds``, among the timed ``readings``."""
+    newest = f"SELECT delivery AS number, max(ts) AS newest FROM {readings or TIMED} GROUP BY delivery"
+    return f"(SELECT min(number) FROM ({newest}) WHERE newest > {seconds})"
+
+
+def delivered(readings: str) -> str:
+    """Each of the timed ``readings`` with the watermark that its delivery met; at first, far below any time."""
+    return f"""(
+        SELECT * FROM {readings} JOIN (
+            SELECT delivery, coalesce(
+                max(max(ts)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1,
+                -1000) AS watermark
+            FROM {readings} GROUP BY delivery) USING (delivery))"""
+
+
 def moving_averages(source: str) -> str:
     return f"""
         SELECT seq, id, {instant("ts")} AS ts, count(id) OVER w AS cnt, avg(temperature) OVER w AS avg_temperature
@@ -152,10 +168,4 @@ FILE_LINES = r"""(
         FROM (SELECT file_id, string_split(body, chr(10)) AS pieces FROM sensor_files))
     WHERE line_no < last_no OR raw != '')"""
 
-# Each timed reading with the watermark that its delivery met. At first, that is far below any time.
-DELIVERED = f"""(
-    SELECT * FROM {TIMED} JOIN (
-        SELECT delivery, coalesce(
-            max(max(ts)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1,
-            -1000) AS watermark
-        FROM {TIMED} GROUP BY delivery) USING (delivery))"""
+DELIVERED = delivered(TIMED)

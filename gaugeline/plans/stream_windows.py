@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.jobs import windows
+from gaugeline.jobs import replays, windows
 from gaugeline.plans import sql_parts as sql
 from gaugeline.plans.inputs import deliveries, stream
 from gaugeline.storage.locations import work_folder
@@ -10,7 +10,7 @@ from gaugeline.storage.locations import work_folder
 
 def stream_tumble_count(spark: SparkSession, tables: str) -> DataFrame:
     """Ten-second counts without late readings, each with the delivery that closed its window."""
-    return windows.count_windows(deliveries(spark, tables), work_folder(spark))
+    return windows.count_windows(deliveries(spark, tables, "id", "ts"), work_folder(spark))
 
 
 STREAM_TUMBLE_COUNT_SQL = f"""
@@ -22,7 +22,8 @@ STREAM_TUMBLE_COUNT_SQL = f"""
 
 def stream_hop_count(spark: SparkSession, tables: str) -> DataFrame:
     """Overlapping window counts, in which a late reading counts only where the window is still open."""
-    return windows.count_windows(deliveries(spark, tables), work_folder(spark), slide_seconds=4).drop("closed_by")
+    feed = deliveries(spark, tables, "id", "ts")
+    return windows.count_windows(feed, work_folder(spark), slide_seconds=4).drop("closed_by")
 
 
 STREAM_HOP_COUNT_SQL = f"""
@@ -43,7 +44,7 @@ END_OF_INPUT_FLUSH_SQL = f"""
 
 def delivery_watermarks(spark: SparkSession, tables: str) -> DataFrame:
     """The watermark that each delivery met, and how many of its readings were behind it."""
-    return windows.watch_watermark(deliveries(spark, tables), work_folder(spark))
+    return windows.watch_watermark(deliveries(spark, tables, "ts"), work_folder(spark))
 
 
 DELIVERY_WATERMARKS_SQL = f"""
@@ -75,9 +76,22 @@ STREAM_LATE_SIDE_OUTPUT_SQL = f"""
 """
 
 
+def late_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """The published ten-second counts after the late readings have been merged into them."""
+    output = work_folder(spark)
+    return replays.replay_late_readings(replays.publish_window_counts(deliveries(spark, tables), output), output)
+
+
+LATE_REPLAY_SQL = f"""
+    SELECT id, window_end, if(bool_and(is_late), NULL, count(id) FILTER (NOT is_late)) AS published_cnt,
+        count(*) FILTER (is_late) AS late_rows, count(id) AS cnt
+    FROM (SELECT id, {sql.WINDOW_END}, {sql.TUMBLE_END} <= watermark AS is_late FROM {sql.DELIVERED}) GROUP BY ALL
+"""
+
+
 def stream_window_corrections(spark: SparkSession, tables: str) -> DataFrame:
     """Window counts published after each delivery, and corrected by withdrawals."""
-    return windows.correct_window_counts(deliveries(spark, tables), work_folder(spark))
+    return windows.correct_window_counts(deliveries(spark, tables, "id", "ts"), work_folder(spark))
 
 
 STREAM_WINDOW_CORRECTIONS_SQL = f"""
@@ -104,7 +118,7 @@ WINDOW_TOP_TWO_SQL = f"""
 
 def rollup_cascade(spark: SparkSession, tables: str) -> DataFrame:
     """The tables of temperatures per ten seconds, minute, hour and day after the last delivery."""
-    return windows.maintain_rollups(deliveries(spark, tables), work_folder(spark))
+    return windows.maintain_rollups(deliveries(spark, tables, "id", "ts", "temperature"), work_folder(spark))
 
 
 ROLLUP_CASCADE_SQL = f"""

@@ -10,7 +10,7 @@ from gaugeline.plans import sql_parts as sql
 from gaugeline.plans.inputs import SENSOR, deliveries, last_delivery, stream, table
 from gaugeline.sinks.base import TableSink
 from gaugeline.storage.locations import work_folder
-from gaugeline.storage.tables import MergeTable
+from gaugeline.storage.tables import MergeTable, key_bucket
 from gaugeline.streaming.job import stream_job
 
 
@@ -29,7 +29,7 @@ def appended_and_updated(spark: SparkSession, tables: str) -> DataFrame:
     """An appended result and an updating one, fed by the same stream in one job."""
     with stream_job(stream(spark, tables), work_folder(spark)) as job:
         selected = TableSink(job.output / "selected", "id string, temperature double")
-        counts = MergeTable(job.output / "counts", "id string, cnt bigint", replacing(["id"]))
+        counts = MergeTable(job.output / "counts", "id string, cnt bigint", replacing(["id"]), key_bucket("id"))
         job.insert_into(selected, sensor_temperatures(job.rows, SENSOR))
         job.merge_into(counts, count_per_key(job.rows, "id"), mode="update")
     return union_labelled("sink_name", {"selected": selected.read(), "counts": counts.read()})
@@ -72,7 +72,7 @@ STREAM_LATEST_UPSERT_SQL = f"""
 
 def stream_drop_resent(spark: SparkSession, tables: str) -> DataFrame:
     """The streamed readings without those that were sent again."""
-    return routing.drop_resent(deliveries(spark, tables), work_folder(spark))
+    return routing.drop_resent(deliveries(spark, tables, "id", "ts", "temperature"), work_folder(spark))
 
 
 STREAM_DROP_RESENT_SQL = "SELECT DISTINCT id, ts, temperature FROM sensor_readings"
@@ -88,7 +88,7 @@ SQL_GROUP_COUNT_SQL = "SELECT id, count(id) AS cnt FROM sensor_readings GROUP BY
 
 def count_of_counts(spark: SparkSession, tables: str) -> DataFrame:
     """After each delivery, how many sensors had sent each number of readings."""
-    return aggregates.count_distribution(deliveries(spark, tables), work_folder(spark))
+    return aggregates.count_distribution(deliveries(spark, tables, "id"), work_folder(spark))
 
 
 COUNT_OF_COUNTS_SQL = """
@@ -134,7 +134,7 @@ STREAM_JUMP_ALERTS_SQL = f"""
 
 def stream_silence_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The silences of more than a minute, including those of sensors that never come back."""
-    return alerts.alert_on_silence(stream(spark, tables), work_folder(spark))
+    return alerts.alert_on_silence(stream(spark, tables), work_folder(spark)).drop("raised_by", "cleared_by")
 
 
 STREAM_SILENCE_ALERTS_SQL = f"""
@@ -144,3 +144,21 @@ STREAM_SILENCE_ALERTS_SQL = f"""
         FROM (SELECT DISTINCT id, ts FROM {sql.TIMED} WHERE id IS NOT NULL))
     WHERE coalesce(next, newest) - ts > 60
 """
+
+
+def delivery_silence_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """The silences of more than a minute without late readings, with the deliveries that raised and cleared them."""
+    return alerts.alert_on_silence(deliveries(spark, tables, "id", "ts"), work_folder(spark))
+
+
+_SIGHTINGS = f"(SELECT * FROM {sql.TIMED} WHERE id IS NOT NULL)"
+DELIVERY_SILENCE_ALERTS_SQL = f"""
+    SELECT id, {sql.instant("seen")} AS last_seen, {sql.instant("next")} AS resumed_at,
+        {sql.first_delivery_above("seen + 60", _SIGHTINGS)} AS raised_by, cleared_by
+    FROM (
+        SELECT id, ts AS seen, lead(ts) OVER w AS next, lead(min(delivery)) OVER w AS cleared_by,
+            max(ts) OVER () AS last
+        FROM {sql.delivered(_SIGHTINGS)} WHERE ts > watermark GROUP BY id, ts
+        WINDOW w AS (PARTITION BY id ORDER BY ts))
+    WHERE coalesce(next, last) - seen > 60
+"""

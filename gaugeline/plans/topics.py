@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.analytics import quality
-from gaugeline.jobs import topics
-from gaugeline.operators.parsing import decode_messages, good_rows
+from gaugeline.jobs import joins, topics
 from gaugeline.plans import sql_parts as sql
-from gaugeline.plans.inputs import MESSAGES, SENSOR, stream, table, topic
-from gaugeline.readings import READING
+from gaugeline.plans.inputs import LINES, MESSAGES, SENSOR, stream, table, topic
 from gaugeline.sinks.topics import topic_sink
 from gaugeline.storage.locations import work_folder
 
 
 def topic_readings(spark: SparkSession, tables: str) -> DataFrame:
-    """The stored messages that hold a record, as a typed table."""
-    decoded = decode_messages(table(spark, tables, MESSAGES), READING)
-    return good_rows(decoded).select("id", "ts", "temperature")
+    """The streamed messages that hold a record, as a typed table."""
+    return topics.store_topic(topic(spark, tables), work_folder(spark))
 
 
 TOPIC_READINGS_SQL = f"SELECT id, ts, temperature FROM {sql.MESSAGE_READINGS}"
@@ -100,6 +97,24 @@ TOPIC_ARCHIVE_ONCE_SQL = f"""
 """
 
 
+def two_feed_join_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each topic reading compared with its sensor's latest one of the last ten seconds in the text files."""
+    return joins.compare_feeds(topic(spark, tables), work_folder(spark), lines=stream(spark, tables, LINES))
+
+
+TWO_FEED_JOIN_JOB_SQL = f"""
+    WITH messages AS (
+        SELECT DISTINCT partition_no, offset_no, id, ts, temperature
+        FROM {sql.MESSAGE_READINGS} WHERE {sql.HAS_TIME} AND {sql.IS_MEASUREMENT}),
+    lines AS (
+        SELECT id, ts, max(seq) AS seq, arg_max(temperature, seq) AS temperature
+        FROM {sql.csv_records("sensor_lines")} WHERE ok AND {sql.HAS_TIME} AND {sql.IS_MEASUREMENT} GROUP BY ALL)
+    SELECT m.*, if(l.ts >= m.ts - 10, l.seq, NULL) AS line_seq,
+        if(l.ts >= m.ts - 10, m.temperature - l.temperature, NULL) AS difference
+    FROM messages m ASOF LEFT JOIN lines l ON m.id = l.id AND m.ts >= l.ts
+"""
+
+
 def topic_offset_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Holes and repeats among the offsets fetched from each partition."""
     return quality.audit_offsets(table(spark, tables, MESSAGES))

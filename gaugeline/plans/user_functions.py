@@ -7,7 +7,7 @@ from gaugeline.functions.accumulators import Mean, TopK
 from gaugeline.functions.strings import NumberedWords, ScaledHash, SplitWords
 from gaugeline.functions.units import LinearConversion
 from gaugeline.jobs import aggregates
-from gaugeline.jobs.user_sql import NamedStream, run_queries
+from gaugeline.jobs.user_sql import NamedStream, Query, run_queries
 from gaugeline.operators.changelog import IS_ADD
 from gaugeline.operators.folds import Fold, aggregate
 from gaugeline.operators.parsing import decode_messages, good_rows, parse_lines
@@ -182,14 +182,16 @@ def continuous_user_sql(spark: SparkSession, tables: str) -> DataFrame:
     The first only appends. The others are aggregates, and so send add and withdraw messages.
     """
     streams = [
-        NamedStream("readings", deliveries(spark, tables)),
+        NamedStream("readings", deliveries(spark, tables, "id")),
         NamedStream("line_readings", stream(spark, tables, LINES), lambda lines: good_rows(parse_lines(lines))),
         NamedStream("messages", topic(spark, tables), lambda messages: decode_messages(messages, READING)),
     ]
+    words = "SELECT word, count(*) AS cnt FROM readings, LATERAL split_words(id) GROUP BY word"
+    faults = "SELECT partition_no, error, count(*) AS cnt FROM messages WHERE error IS NOT NULL GROUP BY ALL"
     queries = {
         "converted": f"SELECT seq, to_fahrenheit(temperature) AS fahrenheit FROM line_readings WHERE id = '{SENSOR}'",
-        "word_counts": "SELECT word, count(*) AS cnt FROM readings, LATERAL split_words(id) GROUP BY word",
-        "faults": "SELECT partition_no, error, count(*) AS cnt FROM messages WHERE error IS NOT NULL GROUP BY ALL",
+        "word_counts": Query(words, keys=["word"]),
+        "faults": Query(faults, keys=["partition_no", "error"]),
     }
     results = run_queries(streams, queries, work_folder(spark), {"to_fahrenheit": FAHRENHEIT, "split_words": ID_WORDS})
     return union_labelled("query", {name: _as_json(rows) for name, rows in results.items()}).fillna(True, IS_ADD)

@@ -23,9 +23,9 @@ def has_id() -> Column:
     return F.col("id").isNotNull()
 
 
-def has_event_time() -> Column:
-    """True where ``ts`` is a plausible number of epoch seconds; null where it is missing."""
-    return (F.col("ts") > 0) & (F.col("ts") < CLOCK_LIMIT)
+def has_event_time(time: str = "ts") -> Column:
+    """True where ``time`` is a plausible number of epoch seconds; null where it is missing."""
+    return (F.col(time) > 0) & (F.col(time) < CLOCK_LIMIT)
 
 
 def has_finite_temperature() -> Column:
@@ -44,14 +44,16 @@ def rankable_temperature() -> Column:
     return F.when(~F.isnan(temperature) & (temperature > -math.inf), temperature)
 
 
-def reading_day() -> Column:
-    """The day number of ``ts``, for laying out tables. All unusable times share day -1."""
-    return F.when(has_event_time(), F.floor(F.col("ts") / DAY_SECONDS)).otherwise(-1)
+def layout_time() -> Column:
+    """``ts`` for laying out tables, where all unusable times share -1."""
+    return F.when(has_event_time(), F.col("ts")).otherwise(-1)
 
 
-def with_event_time(readings: DataFrame) -> DataFrame:
-    """Keep the readings that have a usable time, and turn their ``ts`` into an instant."""
-    return readings.where(has_event_time()).withColumn("ts", F.timestamp_seconds("ts"))
+def with_event_time(readings: DataFrame, time: str = "ts") -> DataFrame:
+    """Keep the readings whose ``time`` is usable, and turn it into an instant unless it is one."""
+    if dict(readings.dtypes).get(time) == "timestamp":
+        return readings.where(F.unix_seconds(time).between(1, CLOCK_LIMIT - 1))
+    return readings.where(has_event_time(time)).withColumn(time, F.timestamp_seconds(time))
 
 
 def with_processing_time(rows: DataFrame, name: str = "pt") -> DataFrame:

@@ -3,7 +3,8 @@
 import uuid
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gaugeline.errors import SchemaMismatchError, UpdatingResultError
 from gaugeline.operators.changelog import IS_ADD
@@ -84,10 +85,41 @@ class TableSink(FolderSink):
     def read_batch(self, batch_id: int) -> DataFrame:
         return read_folders(self.folder.spark, [self.batch_folder(batch_id)], self.schema)
 
+    def write_batches(self, rows: DataFrame, batch_id: str) -> None:
+        """Like one ``write`` for each value of the column ``batch_id``, in a single pass over the rows."""
+        self.bind(rows.drop(batch_id))
+        fresh = rows.where(~F.col(batch_id).isin(list(self.folder.numbered("batch"))))
+        with self.folder.draft() as draft:
+            bound = fresh.select(*rows.drop(batch_id).columns, batch_id).toDF(*self.schema.names, "batch")
+            bound.write.partitionBy("batch").parquet(draft.path)
+            for written in draft.children("batch="):
+                written.move_to(self.folder / written.name)
+
     def _save(self, rows, path):
         rows.write.parquet(path)
 
 
+class DailySink(Sink):
+    """A Parquet table with one folder per ``day``, in which each write is a subfolder ``batch=<id>``."""
+
+    def __init__(self, folder: Location, schema: Schema, day: Column):
+        super().__init__(folder.name, schema)
+        self.folder = folder
+        self._day = day
+
+    def read(self) -> DataFrame:
+        return read_folders(self.folder.spark, self.folder.children("day="), self.schema)
+
+    def write(self, rows: DataFrame, batch_id: int):
+        """Append ``rows``. Writing the same ``batch_id`` again adds just the days that a stop left out."""
+        with self.folder.draft() as draft:
+            self.bind(rows).withColumn("day", self._day).write.partitionBy("day").parquet(draft.path)
+            for day in draft.children("day="):
+                target = (self.folder / day.name).create() / f"batch={batch_id}"
+                if not target.exists():
+                    day.move_to(target)
+
+
 def save_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Write ``rows`` as the new table ``name`` below ``output``, all or nothing, and return what it holds."""
     spark = rows.sparkSession

@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType, StringType, StructType
 from gaugeline.functions.literals import format_value
 from gaugeline.operators.parsing import ERROR, csv_record, decode_csv
 from gaugeline.sinks.base import FolderSink, TableSink
-from gaugeline.sources.files import read_csv
+from gaugeline.sources.files import CSV_OPTIONS, read_csv
 from gaugeline.storage.locations import Location
 from gaugeline.storage.tables import Schema, no_rows, read_folders
 
@@ -24,9 +24,14 @@ class _LineSink(FolderSink):
 class CsvSink(_LineSink):
     """Headerless CSV files with one record per line.
 
-    Text with a line break does not fit that layout and fails the write; see ``fits``.
+    Text with a line break does not fit that layout and fails the write; see ``fits``. With ``line_breaks`` it
+    is written in quotes instead, and readers can then no longer split a file.
     """
 
+    def __init__(self, folder: Location, schema: Schema, changelog: bool = False, line_breaks: bool = False):
+        super().__init__(folder, schema, changelog)
+        self._line_breaks = line_breaks
+
     def fits(self) -> Column:
         """True for rows, with the sink's column names, that fit on one line."""
         texts = [F.col(field.name) for field in self.schema if isinstance(field.dataType, StringType)]
@@ -36,6 +41,9 @@ class CsvSink(_LineSink):
     def read(self):
         if not self.batch_folders():
             return no_rows(self.folder.spark, self.schema)
+        if self._line_breaks:
+            options = CSV_OPTIONS | {"multiLine": True, "lineSep": "\n", "recursiveFileLookup": True}
+            return self.folder.spark.read.csv(self.folder.path, self.schema, **options)
         return read_csv(self.folder.spark, self.folder.path, self.schema)
 
     def lines_with_values(self) -> DataFrame:
@@ -46,7 +54,7 @@ class CsvSink(_LineSink):
         # Readers drop a byte order mark at the start of a file, so text that starts with one is quoted.
         record = csv_record(self.schema, quote_byte_order_mark=True)
         refusal = F.raise_error(f"sink '{self.name}' holds one record per line, but a value has a line break")
-        rows.select(F.when(self.fits(), record).otherwise(refusal)).write.text(path)
+        rows.select(F.when(self.fits() | F.lit(self._line_breaks), record).otherwise(refusal)).write.text(path)
 
 
 class TextSink(_LineSink):

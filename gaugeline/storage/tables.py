@@ -19,6 +19,11 @@ from gaugeline.storage.locations import Location, OwnLocation
 
 Schema = str | StructType
 
+KEY_BUCKETS = 1024
+BUCKETS_PER_HOUR = 64
+# Up to this many partitions are named in the filter that reaches the Parquet reader.
+MOST_LISTED_PARTITIONS = 32
+
 
 def as_struct(schema: Schema) -> StructType:
     """Accept a schema either as DDL text or as a ``StructType``."""
@@ -47,24 +52,41 @@ def read_folders(
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, filled: bool = True) -> Iterator[DataFrame]:
     """Compute ``rows`` and keep them on the executors within the block. Lost parts are computed again.
 
-    The cache is filled at once. If concurrent queries filled it and one were cancelled, Spark would leave
-    the others waiting for ever.
+    If concurrent queries filled the cache and one were cancelled, Spark would leave the others waiting for
+    ever. So it is ``filled`` at once, unless the caller's first use of it runs alone and reads every row.
     """
     try:
-        rows.persist().select().write.save(format="noop", mode="append")
+        rows.persist()
+        if filled:
+            rows.select().write.save(format="noop", mode="append")
         yield rows
     finally:
         rows.unpersist()
 
 
+def key_bucket(*keys: str) -> Column:
+    """The partition of a row in a table that holds a few rows per key."""
+    return F.pmod(F.xxhash64(*keys), KEY_BUCKETS)
+
+
+def hourly_bucket(seconds: Column, *keys: str) -> Column:
+    """The partition of a row in a table that grows with time, so that old hours are left alone."""
+    return F.floor(seconds / 3600) * BUCKETS_PER_HOUR + F.pmod(F.xxhash64(*keys), BUCKETS_PER_HOUR)
+
+
 def distinct_values(rows: DataFrame, partition: Column) -> list:
-    """The partitions that ``rows`` fall in: one value per folder, however many rows there are."""
+    """The partitions that ``rows`` fall in: one value each, however many rows there are."""
     return [row[0] for row in rows.select(partition).distinct().collect()]
 
 
+def _newest(folder: Location, before: int | None) -> list[Location]:
+    """The last version in ``folder``, or the last one ``before`` that number, if there is one."""
+    return [path for version, path in folder.numbered("version").items() if before is None or version < before][-1:]
+
+
 class _Versions:
     """Numbered versions in a folder, each of which replaces the one before."""
 
@@ -72,13 +94,6 @@ class _Versions:
         self.folder = folder
         self._written: list[OwnLocation] = []
 
-    def has_versions(self) -> bool:
-        return bool(self._newest(None))
-
-    def _newest(self, before: int | None) -> list[Location]:
-        versions = self.folder.numbered("version")
-        return [path for version, path in versions.items() if before is None or version < before][-1:]
-
     def _retain(self, published: OwnLocation | None) -> None:
         """Of the versions that this run wrote, keep the newest and the one its replay would read."""
         if published:
@@ -91,7 +106,7 @@ class VersionedValue(_Versions):
     """One small value, such as a watermark, handed from each micro-batch to the next."""
 
     def read(self, before: int | None = None, default: Any = None) -> Any:
-        newest = self._newest(before)
+        newest = _newest(self.folder, before)
         return newest[0].read_json() if newest else default
 
     def write(self, value: Any, version: int) -> None:
@@ -99,7 +114,7 @@ class VersionedValue(_Versions):
 
 
 class SnapshotTable(_Versions):
-    """A table that each version replaces whole. Meant for a few rows per sensor."""
+    """A table that each version replaces whole. Meant for what only the latest batches brought."""
 
     def __init__(self, folder: Location, schema: Schema):
         super().__init__(folder)
@@ -107,30 +122,24 @@ class SnapshotTable(_Versions):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current content, or the content that batch ``before`` found."""
-        return read_folders(self.folder.spark, self._newest(before), self.schema)
+        return read_folders(self.folder.spark, _newest(self.folder, before), self.schema)
 
     def write(self, rows: DataFrame, version: int) -> None:
         target = self.folder / f"version={version}"
         self._retain(target.publish(lambda draft: rows.select(*self.schema.names).write.parquet(draft.path)))
 
 
-class MergeTable:
-    """A keyed table that takes updates, rewriting only the partitions that they fall in.
+class PartitionedTable:
+    """A table in which a version replaces only some partitions.
 
-    ``merge(stored, updates)`` returns the new content of those partitions. ``partition`` is a whole number
-    derived from the key, usually its day; without it, the table is a single partition.
+    ``partition`` is a whole number derived from the key. The partitions of a version share its files, sorted
+    by that number, so they can be very fine without making small files. Each version notes which version holds
+    every partition.
     """
 
-    def __init__(
-        self,
-        folder: Location,
-        schema: Schema,
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-        partition: Column | None = None,
-    ):
+    def __init__(self, folder: Location, schema: Schema, partition: Column):
         self.folder = folder
         self.schema = as_struct(schema)
-        self._merge = merge
         self._partition = partition
         self._written: dict[int, OwnLocation] = {}
 
@@ -138,79 +147,54 @@ class MergeTable:
         return max(self.folder.numbered("version"), default=None)
 
     def partitions_of(self, updates: DataFrame) -> list[int]:
-        return [0] if self._partition is None else distinct_values(updates, self._partition)
+        return distinct_values(updates, self._partition)
 
     def read(self, before: int | None = None, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current content, or the content that batch ``before`` found; optionally a part of it."""
-        current = self._current(before)
-        wanted = current.keys() if partitions is None else current.keys() & partitions
-        return read_folders(self.folder.spark, (current[part] for part in wanted), self.schema)
+        spark, holders = self.folder.spark, self._holders(before)
+        if partitions is not None:
+            holders = {part: holders[part] for part in partitions if part in holders}
+        if not holders:
+            return no_rows(spark, self.schema)
+        origin = as_struct("_part bigint, _version bigint")
+        versions = (self.folder / f"version={version}" for version in set(holders.values()))
+        rows, part = read_folders(spark, versions, StructType([*self.schema, *origin])), F.col("_part")
+        are_few = len(holders) <= MOST_LISTED_PARTITIONS
+        nearby = part.isin(*holders) if are_few else part.between(min(holders), max(holders))
+        wanted = F.broadcast(few_rows(spark, holders.items(), origin))
+        return rows.where(nearby).join(wanted, origin.names, "left_semi").drop(*origin.names)
+
+    def replace(self, rows: DataFrame, version: int, partitions: list[int]) -> None:
+        """Make ``rows`` the whole content of ``partitions``."""
+        earlier = self._holders(version)
+
+        def write(draft: Location) -> None:
+            origin = self._partition.cast("bigint").alias("_part"), F.lit(version).cast("bigint").alias("_version")
+            if partitions:
+                rows.select(*self.schema.names, *origin).sortWithinPartitions("_part").write.parquet(draft.path)
+            (draft / "_holders").publish_json(list((earlier | dict.fromkeys(partitions, version)).items()))
+
+        if published := (self.folder / f"version={version}").publish(write):
+            # Remove what this run wrote and not even a replay of this version would read.
+            for superseded in self._written.keys() - earlier.values():
+                self._written.pop(superseded).remove()
+            self._written[version] = published
 
-    def write(self, updates: DataFrame, version: int, partitions: list[int] | None = None) -> None:
-        """Merge ``updates`` in. Passing their ``partitions``, if known, saves a pass over them."""
+    def _holders(self, before: int | None) -> dict[int, int]:
+        newest = _newest(self.folder, before)
+        return dict((newest[0] / "_holders").read_json()) if newest else {}
 
-        def write_partitions(draft: Location) -> None:
-            touched = self.partitions_of(updates) if partitions is None else partitions
-            merged = self._merge(self.read(version, touched), updates).select(*self.schema.names)
-            if self._partition is None:
-                merged.write.parquet((draft / "part=0").path)
-            else:
-                merged.withColumn("part", self._partition).write.partitionBy("part").parquet(draft.path)
-            # An empty folder stands for a partition whose last row was deleted.
-            for part in touched:
-                (draft / f"part={part}").create()
-
-        published = (self.folder / f"version={version}").publish(write_partitions)
-        if published:
-            self._remove_superseded(version)
-            self._written[version] = published
 
-    def _current(self, before: int | None) -> dict[int, Location]:
-        current = {}
-        for version, folder in self.folder.numbered("version").items():
-            if before is None or version < before:
-                current.update(folder.numbered("part"))
-        return current
-
-    def _remove_superseded(self, version: int) -> None:
-        """Remove what this run wrote and not even a replay of ``version`` would read."""
-        needed = {folder.path for folder in self._current(before=version).values()}
-        for number, folder in list(self._written.items()):
-            parts = folder.numbered("part").values()
-            stale = [part for part in parts if part.path not in needed]
-            if len(stale) == len(parts):
-                stale = [self._written.pop(number)]
-            for location in stale:
-                location.remove()
-
-
-class DistinctTable:
-    """An append-only table that stores each distinct row once, with one folder per value of ``partition``.
-
-    The table is its own memory: a batch is compared with just the folders that it falls in, so a repeat is
-    recognised however late it comes, and no streaming state grows.
-    """
+class MergeTable(PartitionedTable):
+    """A keyed table that takes updates. ``merge(stored, updates)`` gives the new content of their partitions."""
 
-    def __init__(self, folder: Location, schema: Schema, label: str, partition: Column):
-        self.folder = folder
-        self.schema = as_struct(schema)
-        self._label = label
-        self._partition = partition.cast("string")
+    def __init__(
+        self, folder: Location, schema: Schema, merge: Callable[[DataFrame, DataFrame], DataFrame], partition: Column
+    ):
+        super().__init__(folder, schema, partition)
+        self._merge = merge
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        folders = self.folder.children(f"{self._label}=")
-        if partitions is not None:
-            names = {f"{self._label}={value}" for value in partitions}
-            folders = [folder for folder in folders if folder.name in names]
-        return read_folders(self.folder.spark, folders, self.schema)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Append the rows that are not stored yet. A replay adds just what a stop left out."""
-        names = self.schema.names
-        stored = self.read(distinct_values(rows, self._partition)).withColumn("_stored", F.lit(True))
-        both = stored.union(rows.select(*names, F.lit(False)))
-        fresh = both.groupBy(*names).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
-        with self.folder.draft() as draft:
-            fresh.withColumn(self._label, self._partition).write.partitionBy(self._label).parquet(draft.path)
-            for part in draft.children(f"{self._label}="):
-                part.move_to((self.folder / part.name).create() / f"batch={batch_id}")
+    def write(self, updates: DataFrame, version: int, partitions: list[int] | None = None) -> None:
+        """Merge ``updates`` in. Passing their ``partitions``, if known, saves a pass over them."""
+        touched = self.partitions_of(updates) if partitions is None else partitions
+        self.replace(self._merge(self.read(version, touched), updates), version, touched)

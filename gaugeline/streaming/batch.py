@@ -35,9 +35,9 @@ class MicroBatch(ConcurrentWrites):
         with self._caches:
             super().__exit__(error_type, error, traceback)
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` on the executors until the batch is done, because several writes need them."""
-        return self._caches.enter_context(cached(rows))
+    def cache(self, rows: DataFrame, filled: bool = True) -> DataFrame:
+        """Keep ``rows`` on the executors until the batch is done, for several uses; see ``cached``."""
+        return self._caches.enter_context(cached(rows, filled))
 
     def write(self, target: BatchTarget, rows: DataFrame) -> None:
         """Start writing ``rows`` to ``target``."""

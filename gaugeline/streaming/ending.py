@@ -35,12 +35,16 @@ class EndOfInput:
         """Cause a micro-batch without rows, in which Spark emits the windows that the last one closed."""
         (self._signals / f"nudge-{uuid.uuid4().hex}").publish_json(None)
 
-    def add_to(self, rows: DataFrame, time: str = _END) -> DataFrame:
-        """Let a stream end with one more row, null but for ``END_OF_TIME`` in the column ``time``."""
+    def add_to(self, rows: DataFrame, time: str = _END, clock: bool = False) -> DataFrame:
+        """Let a stream end with one more row, null but for ``END_OF_TIME`` in the column ``time``.
+
+        With ``clock``, every nudge is such a row too, at the present time.
+        """
         self.is_awaited = True
         signals = rows.sparkSession.readStream.text(self._signals.create().path)
-        end = signals.select(F.timestamp_seconds(F.col("value").try_cast("bigint")).alias(time)).dropna()
-        return rows.unionByName(end, allowMissingColumns=True)
+        instant = F.timestamp_seconds(F.col("value").try_cast("bigint"))
+        instant = F.coalesce(instant, F.current_timestamp()) if clock else instant
+        return rows.unionByName(signals.select(instant.alias(time)).dropna(), allowMissingColumns=True)
 
     def take_from(self, batch_rows: DataFrame) -> tuple[DataFrame, bool]:
         """Undo ``add_to`` on a micro-batch, and say whether it held the end, which would be its last row."""

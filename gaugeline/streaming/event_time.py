@@ -1,17 +1,21 @@
 """Watermarks for handlers, which need to see what Spark's own operators keep to themselves.
 
 As in Spark, the watermark is the greatest event time of all earlier micro-batches, over all keys, minus
-a delay. Times here are epoch seconds.
+a delay. Times here are epoch seconds. A handler that holds rows back must be started with ``flushes``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.operators.merging import combining
+from gaugeline.operators.windows import WINDOW_COUNT, TimeWindow, window_counts
 from gaugeline.storage.locations import Location
 from gaugeline.storage.tables import SnapshotTable, VersionedValue
 from gaugeline.streaming.batch import MicroBatch
+from gaugeline.streaming.ending import END_OF_TIME
 
 # The greatest event time of a stream that has had no rows.
 BEFORE_ALL_TIME = -(2**62)
@@ -27,37 +31,73 @@ class Watermarks:
 
 
 class WatermarkTracker:
-    """Follows the watermark of a stream whose event time is the column ``ts``."""
+    """Follows the watermark of a stream whose event time is the SQL expression ``time``."""
 
-    def __init__(self, folder: Location, delay: int):
+    def __init__(self, folder: Location, delay: int, time: str = "ts"):
         self._newest = VersionedValue(folder)
         self._delay = delay
+        self._time = time
 
     def advance(self, batch: MicroBatch, rows: DataFrame) -> Watermarks:
         earlier = self._newest.read(before=batch.id, default=BEFORE_ALL_TIME)
-        newest = rows.agg(F.greatest(F.max("ts"), F.lit(earlier))).first()[0]
-        self._newest.write(newest, batch.id)
+        newest = rows.agg(F.greatest(F.max(F.expr(self._time)), F.lit(earlier))).first()[0]
+        batch.submit(self._newest.write, newest, batch.id)
         return Watermarks(earlier - self._delay, newest - self._delay, newest)
 
 
+class HeldRows:
+    """Rows that wait until the watermark reaches the SQL expression ``due``, or until the input ends."""
+
+    def __init__(self, folder: Location, due: str = "ts"):
+        self._folder = folder
+        self._due = due
+        self._waiting: SnapshotTable | None = None
+
+    def release(self, batch: MicroBatch, rows: DataFrame, watermark: int) -> DataFrame:
+        """Take in ``rows``, and return those whose time has come, which are then forgotten."""
+        self._waiting = self._waiting or SnapshotTable(self._folder, rows.schema)
+        held = rows.unionByName(self._waiting.read(before=batch.id))
+        is_due = F.lit(True) if batch.ends_input else F.expr(self._due) <= watermark
+        batch.write(self._waiting, held.where(~is_due))
+        return held.where(is_due)
+
+
 class ReorderBuffer:
     """Puts a stream into event-time order, batch by batch.
 
     Rows wait until the watermark reaches their ``ts``, or until the input ends. Rows that arrive at or
     behind the watermark are dropped, so each batch releases only rows later than all released before.
-    The handler's query must be started with ``flushes``.
     """
 
     def __init__(self, folder: Location, delay: int):
-        self._folder = folder
         self._tracker = WatermarkTracker(folder / "newest", delay)
-        self._waiting: SnapshotTable | None = None
+        self._waiting = HeldRows(folder / "waiting")
 
     def release(self, batch: MicroBatch, rows: DataFrame) -> tuple[DataFrame, Watermarks]:
         """Take in a batch's ``rows``, and return the rows whose time has come."""
-        self._waiting = self._waiting or SnapshotTable(self._folder / "waiting", rows.schema)
         marks = self._tracker.advance(batch, rows)
-        held = rows.where(F.col("ts") > marks.before).unionByName(self._waiting.read(before=batch.id))
-        due = F.col("ts") <= (marks.newest if batch.ends_input else marks.after)
-        batch.write(self._waiting, held.where(~due))
-        return held.where(due), marks
+        return self._waiting.release(batch, rows.where(F.col("ts") > marks.before), marks.after), marks
+
+
+class WindowCounter:
+    """Window counts under a handler's watermark, for jobs whose outputs must agree about what is late."""
+
+    def __init__(
+        self, folder: Location, window: TimeWindow, count: Callable[[DataFrame, TimeWindow], DataFrame] = window_counts
+    ):
+        self._open = SnapshotTable(folder, WINDOW_COUNT)
+        self._window = window
+        self._count = count
+
+    def close(self, batch: MicroBatch, readings: DataFrame, marks: Watermarks) -> DataFrame:
+        """Count ``readings``, whose ``ts`` is an instant, in their open windows, and return those that close."""
+        earlier, end = self._open.read(before=batch.id), F.unix_seconds("window_end")
+        closing = END_OF_TIME if batch.ends_input else marks.after
+
+        def totals(rows: DataFrame) -> DataFrame:
+            counts = self._count(rows, self._window).where(end > marks.before)
+            return combining(["id", "window_end"], cnt=F.sum)(earlier, counts).select(*earlier.columns)
+
+        recent = readings.where(F.unix_seconds("ts") > closing - self._window.size)
+        batch.write(self._open, totals(recent).where(end > closing))
+        return totals(readings).where(end <= closing)

@@ -5,9 +5,10 @@ from pyspark.sql.types import StructType
 
 from gaugeline.operators.changelog import report_messages
 from gaugeline.operators.folds import Fold, latest_report
+from gaugeline.operators.merging import without_keys_of
 from gaugeline.operators.running import Names
 from gaugeline.sinks.base import TableSink
-from gaugeline.storage.tables import SnapshotTable, as_struct
+from gaugeline.storage.tables import PartitionedTable, as_struct, key_bucket
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.job import StreamJob
 from gaugeline.streaming.state import RunningState
@@ -15,13 +16,16 @@ from gaugeline.streaming.state import RunningState
 
 def keep_aggregated(
     job: StreamJob, name: str, rows: DataFrame, fold: Fold, keys: Names = ("id",), order: Names = ("seq",)
-) -> SnapshotTable:
+) -> PartitionedTable:
     """Keep the table ``name`` equal to what the accumulator reports for each key, and return that table."""
-    results = SnapshotTable(job.output / name, StructType([*rows.select(*keys).schema, *fold.result_schema]))
+    schema = StructType([*rows.select(*keys).schema, *fold.result_schema])
+    results = PartitionedTable(job.output / name, schema, key_bucket(*keys))
     accumulators = RunningState(job.state(name), keys, order, fold)
 
     def update(batch: MicroBatch) -> None:
-        batch.write(results, fold.results(accumulators.take_in(batch, batch.rows), keys))
+        states, buckets = accumulators.take_in(batch, batch.rows)
+        others = without_keys_of(results.read(batch.id, buckets), states, keys)
+        batch.submit(results.replace, fold.results(states, keys).unionByName(others), batch.id, buckets)
 
     job.on_batch(name, rows, update)
     return results

@@ -4,11 +4,14 @@ Next to its results, the folder holds ``_progress`` (Spark's checkpoints) and ``
 again on the same folder resumes it.
 """
 
+import math
+import time as clock
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.errors import UpdatingResultError
@@ -16,16 +19,15 @@ from gaugeline.session import lent_settings
 from gaugeline.sinks.base import Sink
 from gaugeline.sources.feeds import Feed, Until
 from gaugeline.storage.locations import Location
-from gaugeline.storage.tables import DistinctTable, MergeTable, SnapshotTable
+from gaugeline.storage.tables import MergeTable, VersionedValue
 from gaugeline.streaming.batch import MicroBatch
-from gaugeline.streaming.ending import EndOfInput
+from gaugeline.streaming.ending import END_OF_TIME, EndOfInput
 from gaugeline.streaming.settings import preferred_settings, required_settings
 
 # How often a job that runs until it is stopped looks for new input.
 BATCH_INTERVAL_SETTING = "spark.gaugeline.batchInterval"
 
 Handler = Callable[[MicroBatch], None]
-KeptTable = DistinctTable | MergeTable | SnapshotTable
 
 
 class StreamJob:
@@ -39,6 +41,7 @@ class StreamJob:
         self._queries: list[StreamingQuery] = []
         self._checkpoints = self.output / "_progress"
         self._has_watermark = False
+        self._tick_seconds: int | None = None
         self._end = EndOfInput(self.state("ending"))
         self.rows = self.add_feed("input", feed)
 
@@ -62,13 +65,41 @@ class StreamJob:
         self._has_watermark = True
         return self._end.add_to(rows, time).withWatermark(time, f"{delay} seconds")
 
-    def input_has_ended(self) -> bool:
-        return self._end.is_sent()
+    def with_shielded_watermark(self, rows: DataFrame, delay: int, time: str = "ts") -> DataFrame:
+        """Like ``with_watermark``, but later filters hide no rows from the watermark, and never see the end row."""
+        watermarked = self.with_watermark(rows, delay, time)
+        # Spark moves no filter on the time below a watermark, and none on a generator's output below that.
+        others = F.struct(F.lit(0).alias("_filler"), *(f"`{name}`" for name in rows.drop(time).columns))
+        shielded = watermarked.where(F.unix_seconds(time) < END_OF_TIME).select(time, F.inline(F.array(others)))
+        return shielded.select(*(f"`{name}`" for name in rows.columns))
+
+    def with_clock(self, rows: DataFrame, tick_seconds: int, time: str = "pt") -> DataFrame:
+        """Add the processing ``time``, with a watermark that closes windows of ``tick_seconds`` even without input.
+
+        A tick is a row that is null but for the time. One follows each window that had input, and each start.
+        """
+        self._has_watermark = True
+        self._tick_seconds = tick_seconds
+        self._end.nudge()
+        stamped = self._end.add_to(rows.withColumn(time, F.current_timestamp()), time, clock=True)
+        return stamped.withWatermark(time, "0 seconds")
 
     def insert_into(self, sink: Sink, rows: DataFrame, chained: bool = False) -> None:
         """Append a streaming result to ``sink``. If it does not fit, refuse it before writing anything."""
         self.on_batch(sink.name, sink.bind(rows), lambda batch: sink.write(batch.rows, batch.id), chained=chained)
 
+    def insert_closed_windows(self, sink: Sink, windows: DataFrame, chained: bool = False) -> None:
+        """Append ``windows`` with one more column: the delivery that closed each, or null if the end did."""
+        last_input = VersionedValue(self.state("last_input"))
+
+        def emit(batch: MicroBatch) -> None:
+            # A batch emits the windows that the input of the batch before it closed.
+            closed_by = F.lit(last_input.read(before=batch.id)).cast("int")
+            last_input.write(None if self._end.is_sent() else batch.delivery, batch.id)
+            batch.write(sink, batch.rows.select("*", closed_by))
+
+        self.on_batch(sink.name, windows, emit, chained=chained)
+
     def insert_into_all(self, name: str, sinks: Sequence[Sink], rows: DataFrame) -> None:
         """Like ``insert_into`` for several sinks, computing the result once in the query ``name``."""
         for sink in sinks:
@@ -81,9 +112,13 @@ class StreamJob:
 
         self.on_batch(name, rows, write_all)
 
-    def merge_into(self, table: KeptTable, rows: DataFrame, mode: str = "append") -> None:
+    def merge_into(self, table: MergeTable, rows: DataFrame, mode: str = "append") -> None:
         """Keep ``table`` current with each micro-batch of ``rows`` in the output ``mode``."""
-        self.on_batch(table.folder.name, rows, lambda batch: table.write(batch.rows, batch.id), mode=mode)
+
+        def merge(batch: MicroBatch) -> None:
+            table.write(batch.cache(batch.rows, filled=False), batch.id)
+
+        self.on_batch(table.folder.name, rows, merge, mode=mode)
 
     def on_batch(
         self,
@@ -163,10 +198,21 @@ class StreamJob:
         return self._until is Until.CAUGHT_UP or all(feed.all_at_once for feed in self._feeds)
 
     def _await_interruption(self) -> None:
-        """Return when any query is stopped, or raise when any fails."""
+        """Return when any query is stopped, or raise when any fails. Meanwhile, send the ticks that are due."""
+        read_so_far, next_tick = None, math.inf
         while self._queries:
             if any(query.awaitTermination(timeout=1) for query in self._queries):
                 return
+            if clock.time() >= next_tick:
+                self._end.nudge()
+                next_tick = math.inf
+            if self._tick_seconds and (positions := self._input_positions()) != read_so_far:
+                read_so_far = positions
+                next_tick = (clock.time() // self._tick_seconds + 1) * self._tick_seconds
+
+    def _input_positions(self) -> list[str]:
+        """How far each query has read its first source."""
+        return [progress.sources[0].endOffset for query in self._queries if (progress := query.lastProgress)]
 
     def _steer(self) -> None:
         """Hand over each arrival, and then the end, once the queries have finished what came before."""

@@ -2,78 +2,152 @@
 
 Spark's per-key state API hands all of a key's rows to one Python call, unsorted, which a busy sensor
 would overwhelm. These classes instead apply the sliced table operators to each micro-batch, and keep the
-few rows per key that the next batch needs in a table. Batches must follow each other in the operator's
-order; within a batch, rows may come in any order.
+few rows per key that the next batch needs in a table. A batch reads and rewrites only the buckets of its
+own keys. Batches must follow each other in the operator's order; within one, rows may come in any order.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from gaugeline.errors import ArrivalOrderError
+from gaugeline.functions.sums import places_in
+from gaugeline.operators.merging import with_keys_of, without_keys_of
 from gaugeline.operators.moving import RowWindow
-from gaugeline.operators.running import Names, RunningAggregate, running, summarise
+from gaugeline.operators.running import Average, Names, RunningAggregate, running, summarise
+from gaugeline.operators.slicing import min_slice_rows
 from gaugeline.storage.locations import Location
-from gaugeline.storage.tables import SnapshotTable
+from gaugeline.storage.tables import PartitionedTable, VersionedValue, key_bucket
 from gaugeline.streaming.batch import MicroBatch
 
 BEFORE_FIRST_BATCH = -1
 
 
-class RunningState:
-    """A running aggregate that goes on from one micro-batch to the next. It keeps one row per key."""
+class ArrivalOrder:
+    """Refuses a micro-batch that goes back in ``seq``, before it can change any state."""
 
-    def __init__(self, folder: Location, keys: Names, order: Names, aggregate: RunningAggregate):
-        self._folder = folder
+    def __init__(self, folder: Location):
+        self._highest = VersionedValue(folder)
+
+    def check(self, batch: MicroBatch, lowest: int | None, highest: int | None) -> None:
+        if lowest is None:
+            return
+        reached = self._highest.read(before=batch.id)
+        if reached is not None and lowest <= reached:
+            raise ArrivalOrderError(
+                f"micro-batch {batch.id} goes back to seq {lowest} after seq {reached}; "
+                "date the files in order of seq, or read them in one batch, and use a new output"
+            )
+        batch.submit(self._highest.write, highest, batch.id)
+
+
+@dataclass(frozen=True)
+class _Reach:
+    """The ``buckets`` of a batch's keys, their ``stored`` rows, and whether all of the keys are ``quiet``."""
+
+    buckets: list[int]
+    stored: DataFrame
+    quiet: bool
+
+
+class _KeyedState:
+    def __init__(self, folder: Location, keys: Names, order: Names):
         self._keys = keys
         self._order = order
-        self._aggregate = aggregate
-        self._table: SnapshotTable | None = None
+        self._table = PartitionedTable(folder, StructType(), key_bucket(*keys))
+        self._arrivals = ArrivalOrder(folder / "highest_seq") if list(order) == ["seq"] else None
+
+    def _reach(self, batch: MicroBatch, rows: DataFrame) -> _Reach:
+        """Learn all that is needed about a batch from one aggregate, which has a row per bucket."""
+        span = [F.min("seq"), F.max("seq")] if self._arrivals else []
+        found = rows.groupBy(key_bucket(*self._keys)).agg(F.count("*"), *span).collect()
+        if self._arrivals and found:
+            self._arrivals.check(batch, min(row[2] for row in found), max(row[3] for row in found))
+        buckets = [row[0] for row in found]
+        quiet = max((row[1] for row in found), default=0) < min_slice_rows(rows.sparkSession)
+        return _Reach(buckets, self._table.read(batch.id, buckets), quiet)
+
+
+class RunningState(_KeyedState):
+    """A running aggregate that goes on from one micro-batch to the next. It keeps one row per key."""
+
+    def __init__(self, folder: Location, keys: Names, order: Names, aggregate: RunningAggregate):
+        super().__init__(folder, keys, order)
+        self.aggregate = aggregate
 
     def start_from(self, history: DataFrame) -> None:
         """Save the summary of stored rows as the state before the first batch, unless there is state."""
-        if not self._table_for(history).has_versions():
-            self._table.write(summarise(history, self._keys, self._order, self._aggregate), BEFORE_FIRST_BATCH)
+        if self._table.last_version() is None:
+            self._adapt(history, BEFORE_FIRST_BATCH)
+            summaries = summarise(history, self._keys, self._order, self.aggregate)
+            self._table.replace(summaries, BEFORE_FIRST_BATCH, self._table.partitions_of(history))
 
     def advance(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
         """Take in a batch's ``rows``, and return them with the running aggregate, like ``running``."""
-        batch.write(self._table_for(rows), self.summary_after(batch, rows))
-        return running(rows, self._keys, self._order, self._aggregate, self._table.read(before=batch.id))
+        self._adapt(rows, batch.id)
+        reach = self._reach(batch, rows)
+        start = self._start_for(rows, reach)
+        self._save(batch, rows, reach, summarise(rows, self._keys, self._order, self.aggregate, start))
+        return running(rows, self._keys, self._order, self.aggregate, start, reach.quiet)
+
+    def take_in(self, batch: MicroBatch, rows: DataFrame) -> tuple[DataFrame, list[int]]:
+        """Take in a batch's ``rows``, and return the new summaries of their keys, and those keys' buckets."""
+        self._adapt(rows, batch.id)
+        reach = self._reach(batch, rows)
+        summaries = batch.cache(summarise(rows, self._keys, self._order, self.aggregate, self._start_for(rows, reach)))
+        self._save(batch, rows, reach, summaries)
+        return summaries, reach.buckets
+
+    def summary_after(self, batch: MicroBatch, rows: DataFrame, among: Column) -> DataFrame:
+        """The summaries of a batch's ``rows`` after the saved ones that meet ``among``. This saves nothing."""
+        return summarise(rows, self._keys, self._order, self.aggregate, self._table.read(batch.id).where(among))
+
+    def _adapt(self, rows: DataFrame, version: int) -> None:
+        self._table.schema = self.aggregate.lift(rows).select(*self._keys, *self.aggregate.columns).schema
+
+    def _start_for(self, rows: DataFrame, reach: _Reach) -> DataFrame:
+        """Other keys that share the buckets simply pass through the aggregate, unless it runs in Python."""
+        return with_keys_of(reach.stored, rows, self._keys) if self.aggregate.in_python else reach.stored
+
+    def _save(self, batch: MicroBatch, rows: DataFrame, reach: _Reach, summaries: DataFrame) -> None:
+        if self.aggregate.in_python:
+            summaries = summaries.unionByName(without_keys_of(reach.stored, rows, self._keys))
+        batch.submit(self._table.replace, summaries, batch.id, reach.buckets)
+
 
-    def take_in(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
-        """Take in a batch's ``rows``, and return every key's saved summary."""
-        self._table_for(rows).write(self.summary_after(batch, rows), batch.id)
-        return self._table.read(before=batch.id + 1)
+class AverageState(RunningState):
+    """A running ``Average``, which gains columns as values of new magnitudes arrive."""
 
-    def summary_after(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
-        """What every key's summary is once a batch's ``rows`` are taken in. This saves nothing."""
-        start = self._table_for(rows).read(before=batch.id)
-        return summarise(rows, self._keys, self._order, self._aggregate, start)
+    def __init__(self, folder: Location, keys: Names, order: Names, value: Column):
+        super().__init__(folder, keys, order, Average(value, []))
+        self._value = value
+        self._places = VersionedValue(folder / "places")
 
-    def _table_for(self, rows: DataFrame) -> SnapshotTable:
-        if self._table is None:
-            summaries = self._aggregate.lift(rows).select(*self._keys, *self._aggregate.columns)
-            self._table = SnapshotTable(self._folder, summaries.schema)
-        return self._table
+    def _adapt(self, rows, version):
+        places = sorted({*self._places.read(before=version, default=[]), *places_in(rows, self._value)})
+        self._places.write(places, version)
+        self.aggregate = Average(self._value, places)
+        super()._adapt(rows, version)
 
 
-class RowWindowState:
+class RowWindowState(_KeyedState):
     """A row window that goes on from one micro-batch to the next. It keeps each key's last few rows."""
 
     def __init__(self, folder: Location, window: RowWindow):
-        self._folder = folder
+        super().__init__(folder, window.keys, window.order)
         self._window = window
-        self._table: SnapshotTable | None = None
 
     def start_from(self, history: DataFrame) -> None:
         """Save the end of stored rows as the state before the first batch, unless there is state."""
-        if not self._table_for(history).has_versions():
-            self._table.write(self._window.tail(history), BEFORE_FIRST_BATCH)
+        if self._table.last_version() is None:
+            self._table.schema = history.schema
+            self._table.replace(self._window.tail(history), BEFORE_FIRST_BATCH, self._table.partitions_of(history))
 
     def prepare(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
         """Take in a batch's ``rows``, and return them ready for the window, like ``RowWindow.prepare``."""
-        earlier = self._table_for(rows).read(before=batch.id)
-        batch.write(self._table, self._window.tail(rows.unionByName(earlier)))
-        return self._window.prepare(rows, earlier)
-
-    def _table_for(self, rows: DataFrame) -> SnapshotTable:
-        if self._table is None:
-            self._table = SnapshotTable(self._folder, rows.schema)
-        return self._table
+        self._table.schema = rows.schema
+        reach = self._reach(batch, rows)
+        batch.submit(self._table.replace, self._window.tail(rows.unionByName(reach.stored)), batch.id, reach.buckets)
+        return self._window.prepare(rows, reach.stored, reach.quiet)

@@ -4,21 +4,28 @@ import json
 
 import pytest
 
+from gaugeline.errors import SchemaMismatchError, UnsupportedQueryError, UpdatingResultError
+from gaugeline.functions.accumulators import Accumulator
 from gaugeline.functions.strings import SplitWords
-from gaugeline.jobs.user_sql import NamedStream, run_queries
+from gaugeline.jobs.ordered_sql import run_accumulator_query, run_row_window_query
+from gaugeline.jobs.user_sql import NamedStream, Query, insert_query, run_queries, run_query, run_window_query
 from gaugeline.operators.changelog import IS_ADD
-from gaugeline.operators.relational import run_sql
+from gaugeline.operators.relational import lateral_join, run_sql
 from gaugeline.plans import user_functions
-from gaugeline.plans.inputs import CHANGES, stream, table
-from gaugeline.sources.feeds import DeliveryFeed
+from gaugeline.plans.inputs import CHANGES, READINGS, SCHEMAS, stream, table
+from gaugeline.sources.feeds import DeliveryFeed, TextFeed, Until
 from tests.compare import assert_rows, rows_of, run_duckdb
 
 APPENDING = {
     "filter": "SELECT seq, word FROM readings, LATERAL split_words(id) WHERE temperature > 40",
     "join": "SELECT r.seq, c.is_add AS kind FROM readings r JOIN changes c ON r.id = c.id AND r.seq = c.seq",
+    "same_names": "SELECT a.id, b.id FROM readings a JOIN changes b ON a.seq = b.seq",
 }
 CHANGING = {
     "count": "SELECT id, count(*) FROM readings GROUP BY id",
+    "dotted": "SELECT id, avg(temperature * 1.8) FROM readings WHERE temperature < 99 GROUP BY id",
+    "keyed": "SELECT id, percentile_approx(temperature, 0.5) FROM readings WHERE temperature < 99 GROUP BY id",
+    "own_flag": "SELECT is_add, count(*) FROM changes GROUP BY is_add",
     "having": "SELECT count(*) AS cnt FROM readings GROUP BY id HAVING cnt < 8",
     "top": "SELECT id, count(*) AS cnt FROM readings GROUP BY id ORDER BY cnt DESC, id LIMIT 6",
     "nested": "SELECT cnt, count(*) AS ids FROM (SELECT id, count(*) AS cnt FROM readings GROUP BY id) GROUP BY cnt",
@@ -27,6 +34,7 @@ CHANGING = {
     "outer": "SELECT c.seq, r.id FROM changes c LEFT JOIN readings r USING (seq)",
     "subquery": "SELECT seq FROM readings WHERE seq = (SELECT max(seq) FROM readings)",
 }
+NOT_FOR_STREAMS = {"nested", "distinct", "over", "outer", "subquery"}
 
 
 def net(messages):
@@ -41,13 +49,14 @@ def outcomes(run_ahead, new_session, odd_tables, tmp_path_factory):
 
     def check(name: str) -> None:
         spark, text = new_session(), (APPENDING | CHANGING)[name]
+        query = Query(text, ["id"] if name == "keyed" else [], reevaluate=name in NOT_FOR_STREAMS)
         readings = table(spark, odd_tables)
         for so_far in ("delivery <= 2", "delivery != 7"):
             streams = [
                 NamedStream("readings", DeliveryFeed(readings.where(so_far))),
                 NamedStream("changes", stream(spark, odd_tables, CHANGES)),
             ]
-            output = run_queries(streams, {name: text}, str(root / name), {"split_words": SplitWords("_")})[name]
+            output = run_queries(streams, {name: query}, str(root / name), {"split_words": SplitWords("_")})[name]
         at_rest = run_sql(text, {"readings": readings.where(so_far), "changes": table(spark, odd_tables, CHANGES)})
         assert (IS_ADD in output.columns) == (name in CHANGING)
         assert_rows(net(output) if name in CHANGING else output, rows_of(at_rest))
@@ -67,3 +76,86 @@ def test_queries_over_three_streams_run_side_by_side(spark, odd_tables):
     counts = [json.loads(row.result_row) for row in net(output.where("query = 'word_counts'")).collect()]
     expected = run_duckdb(odd_tables, f"SELECT word, count(*) FROM ({user_functions.LATERAL_SPLIT_SQL}) GROUP BY word")
     assert_rows(expected, [(count["word"], count["cnt"]) for count in counts])
+
+
+@pytest.fixture
+def readings(spark):
+    """Three deliveries, in which sensor b moves the watermark so that the last reading of a comes late."""
+    rows = [(1, "a", 105, 1.0, 1), (2, "a", 101, 2.0, 1), (3, "b", 111, 0.0, 2), (4, "a", 107, 6.0, 2)]
+    rows += [(5, "a", 120, 8.0, 3), (6, "a", 109, 9.0, 3)]
+    return DeliveryFeed(spark.createDataFrame(rows, SCHEMAS[READINGS]), Until.ENDED)
+
+
+def test_running_a_query_anew_on_all_rows_must_be_asked_for(readings, tmp_path):
+    with pytest.raises(UnsupportedQueryError, match="reevaluate"):
+        run_query(readings, str(tmp_path), sql=CHANGING["distinct"])
+
+
+def test_windows_are_closed_by_rows_that_the_query_filters_out_and_by_the_end(readings, tmp_path):
+    text = "SELECT window.end, count(*) FROM readings WHERE id = 'a' GROUP BY window(ts, '10 seconds')"
+    assert_rows(run_window_query(readings, str(tmp_path), sql=text), [(110, 3, 2), (130, 1, None)])
+
+
+def test_a_row_window_appends_each_row_once_and_keeps_only_its_frame(spark, readings, tmp_path):
+    text = """select seq, sum(temperature) over w from readings where temperature <> 1
+        window w as (partition by id order by ts rows between 1 preceding and current row)"""
+    sums = run_row_window_query(readings, str(tmp_path), sql=text)
+    assert_rows(sums, [(2, 2, 1), (4, 8, 2), (3, 0, 3), (5, 14, None)])
+    state = spark.read.parquet(str(max((tmp_path / "_state" / "recent").glob("version=*"))))
+    assert_rows(state.select("seq"), [(5,)])
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "SELECT count(*) OVER () FROM readings WINDOW w AS (PARTITION BY id ORDER BY ts ROWS 1 PRECEDING)",
+        "SELECT count(*) OVER w FROM readings WINDOW w AS (PARTITION BY id ORDER BY temperature ROWS 1 PRECEDING)",
+        "SELECT count(*) OVER w FROM readings WINDOW w AS (PARTITION BY id ORDER BY ts)",
+    ],
+)
+def test_a_window_that_reaches_beyond_a_few_earlier_rows_is_refused(readings, tmp_path, text):
+    with pytest.raises(UnsupportedQueryError):
+        run_row_window_query(readings, str(tmp_path), sql=text)
+
+
+def test_sql_calls_an_accumulator_beside_ordinary_aggregates(readings, tmp_path):
+    class Trail(Accumulator):
+        result_schema = "trail string"
+
+        def start(self):
+            return ""
+
+        def add(self, state, value):
+            return f"{state}{value:.0f}"
+
+        def report(self, state):
+            return (state,)
+
+    text = """SELECT id, count(*), max(trail)
+        FROM trail_of(TABLE(readings) PARTITION BY (id, window_end) ORDER BY (ts, seq), 'temperature')
+        GROUP BY id, window_end"""
+    result = run_accumulator_query(readings, str(tmp_path), {"trail_of": Trail()}, sql=text)
+    assert_rows(result, [("a", 3, "216"), ("b", 1, "0"), ("a", 1, "8")])
+
+
+@pytest.mark.parametrize("sink", ["csv", "topic"])
+def test_windows_from_text_reach_either_sink_and_what_does_not_fit_is_refused(spark, tmp_path, sink):
+    def insert(text: str, **options):
+        feed = TextFeed(spark, str(tmp_path / "feed.txt"), Until.ENDED)
+        return insert_query(feed, str(tmp_path / "out"), sql=text, columns="id string, n bigint", sink=sink, **options)
+
+    # The last line is corrupted on purpose.
+    (tmp_path / "feed.txt").write_text("a,1,2\na,9,2\na,10,2\noops\n")
+    with pytest.raises(UpdatingResultError):
+        insert("SELECT id, count(*) FROM readings GROUP BY id")
+    with pytest.raises(SchemaMismatchError):
+        insert("SELECT id, temperature FROM readings")
+    assert not list(tmp_path.rglob("batch=*"))
+    counts = insert("SELECT id, count(*) FROM readings GROUP BY id, window(ts, '10 seconds')", time_column="ts")
+    assert_rows(counts, [("a", 2), ("a", 1)])
+    assert_rows(spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("line"), [("oops",)])
+
+
+def test_a_column_may_have_the_name_of_a_variable_inside_a_function(spark):
+    rows = spark.createDataFrame([("a_b_",), ("",)], "pieces string")
+    assert_rows(lateral_join(rows, SplitWords("_")("pieces")).select("word"), [("a",), ("b",), ("",)])

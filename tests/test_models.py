@@ -131,6 +131,22 @@ def test_anomalies_are_told_apart_and_restarts_change_no_score(new_session, tmp_
     assert_rows(findings.where("verdict = 'spike'").select("temperature"), [(45.0,)])
 
 
+def test_steady_ramps_are_flagged_for_most_of_their_length_and_steady_noise_is_not(spark, tmp_path):
+    chance = random.Random(7)
+    sensors = {"slow": (0.05, 0.3), "medium": (0.15, 0), "falling": (-0.15, 1), "fast": (1, 0.3)}
+    sensors |= {"calm": (0, 0.3), "noisy": (0, 4)}
+    rows = [
+        (10 * n + k, sensor, n, 20 + slope * n + chance.gauss(0, noise), 1)
+        for n in range(600)
+        for k, (sensor, (slope, noise)) in enumerate(sensors.items())
+    ]
+    # One absurd value must not shift what the model takes for the sensor's level.
+    write_table(tmp_path / f"{READINGS}.parquet", READINGS, [*rows, (509, "calm", 50, 3.4e38, 1)])
+    scores = models.online_anomaly_scores(spark, str(tmp_path)).selectExpr("id", "int(verdict = 'drift') AS drifts")
+    for sensor, share in scores.groupBy("id").avg("drifts").collect():
+        assert share > 0.85 if sensors[sensor][0] else share == 0
+
+
 def test_every_odd_reading_gets_a_verdict(spark, odd_tables):
     scores = models.online_anomaly_scores(spark, odd_tables).selectExpr("seq", "verdict != 'unusable'")
     expected = run_duckdb(odd_tables, f"SELECT seq, coalesce({sql.IS_MEASUREMENT}, false) FROM sensor_readings")

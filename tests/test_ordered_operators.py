@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.analytics.quantiles import exact_quantiles
 from gaugeline.analytics.series import BLOCK_WINDOWS, find_overheating, regular_series
+from gaugeline.functions.accumulators import ExponentialSmoothing
+from gaugeline.functions.sums import places_in
 from gaugeline.operators.changelog import average_messages, changes_between, fold_changelog, mark_orphans
+from gaugeline.operators.folds import Fold, aggregate
 from gaugeline.operators.moving import RowWindow
 from gaugeline.operators.ranking import top_values
 from gaugeline.operators.running import Average, TopTwo, running
@@ -56,6 +59,28 @@ def test_quiet_keys_are_not_cut(spark):
     assert slice_busy_keys(spark.range(100_000).selectExpr("id % 500 AS sensor", "id"), ["sensor"], ["id"]).busy is None
 
 
+def test_a_busy_key_is_cut_however_small_the_whole_input_is(new_session):
+    rows = new_session(slice_rows=10).range(25).selectExpr("0 AS sensor", "id")
+    assert slice_busy_keys(rows, ["sensor"], ["id"]).rows.select(SLICE).distinct().count() == 3
+
+
+def test_a_sliced_fold_is_within_rounding_of_an_unsliced_one(new_session):
+    def smoothed(slice_rows):
+        rows = shuffled(new_session(slice_rows)).dropna(subset="t")
+        return {row.id: row.smoothed for row in aggregate(rows, ["id"], ["seq"], fold).collect()}
+
+    fold = Fold(ExponentialSmoothing(0.1), "t")
+    assert smoothed(3) == pytest.approx(smoothed(None), rel=0, abs=1e-13)
+
+
+def test_running_average_is_exact_at_any_magnitude(spark_either_way):
+    values = [2e6, 3.4e38, 0.0005, -3.4e38, -2e6, 5e-324, -0.0005, 1.7e308, 2.0**-14, -1.7e308, 2.0**26 - 2.0**-27]
+    rows = spark_either_way.createDataFrame(list(enumerate(values)), "seq int, t double")
+    averaged = running(rows, [], ["seq"], Average(F.col("t"), places_in(rows, F.col("t"))))
+    means = [mean for _, mean in sorted(averaged.select("seq", Average.mean()).collect())]
+    assert means == pytest.approx([math.fsum(values[:n]) / n for n in range(1, len(values) + 1)], rel=1e-15, abs=0)
+
+
 def test_running_top_two(spark_either_way):
     ranked = running(shuffled(spark_either_way), ["id"], ["seq"], TopTwo(F.col("t")))
     expected = [

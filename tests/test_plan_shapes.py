@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from gaugeline.operators.parsing import LARGE_FILE_BYTES, good_rows, parse_lines, split_lines
-from gaugeline.plans import relational, reports, topics, user_functions, windows
-from gaugeline.plans.inputs import LINES, table
+from gaugeline.operators.parsing import LARGE_FILE_BYTES, decode_messages, good_rows, parse_lines, split_lines
+from gaugeline.plans import relational, reports, user_functions, windows
+from gaugeline.plans.inputs import LINES, MESSAGES, table
+from gaugeline.readings import READING
 
 
 @pytest.fixture
@@ -39,9 +40,11 @@ def test_rankings_are_cut_before_their_only_shuffle(spark, odd_tables, plan_of):
     assert "WindowGroupLimit" in before_shuffle
 
 
-@pytest.mark.parametrize(
-    "query", [user_functions.scaled_hash, user_functions.left_lateral_split, topics.topic_readings]
-)
+def decoded_messages(spark, tables):
+    return decode_messages(table(spark, tables, MESSAGES), READING)
+
+
+@pytest.mark.parametrize("query", [user_functions.scaled_hash, user_functions.left_lateral_split, decoded_messages])
 def test_row_functions_need_neither_python_nor_a_shuffle(spark, odd_tables, plan_of, query):
     assert not re.search("Python|Exchange|Join", plan_of(query(spark, odd_tables)))
 

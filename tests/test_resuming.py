@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.functions.accumulators import Mean
-from gaugeline.jobs import aggregates, alerts, changes, lines, loads, routing, topics, windows
+from gaugeline.jobs import aggregates, alerts, changes, lines, loads, ordered_sql, routing, topics, user_sql, windows
 from gaugeline.operators.folds import Fold
+from gaugeline.plans import user_queries
 from gaugeline.plans.catalog import duckdb_sql
 from gaugeline.plans.inputs import CHANGES, FILES, LINES, MESSAGES, READINGS, SENSOR, table
 from gaugeline.sources.feeds import DeliveryFeed, TableFeed, Until
@@ -62,6 +63,10 @@ JOBS = {
     "stream_hop_count": (partial(windows.count_windows, slide_seconds=4), BY_DELIVERY),
     "stream_over_rows": (windows.moving_averages, BY_DELIVERY),
     "stream_late_side_output": (windows.split_late_readings, BY_DELIVERY),
+    "delivery_silence_alerts": (alerts.alert_on_silence, BY_DELIVERY),
+    "user_sql_event_time_job": (partial(user_sql.run_window_query, sql=user_queries.HOPPING_SUMMARY), BY_DELIVERY),
+    "user_sql_row_window_job": (partial(ordered_sql.run_row_window_query, sql=user_queries.LAST_THREE), BY_DELIVERY),
+    "sql_accumulator_job": (partial(ordered_sql.run_accumulator_query, sql=user_queries.WEIGHTED_MEANS), BY_DELIVERY),
     "stream_window_corrections": (windows.correct_window_counts, BY_DELIVERY),
     "rollup_cascade": (windows.maintain_rollups, BY_DELIVERY),
     "stream_latest_upsert": (routing.keep_latest, BY_DELIVERY),

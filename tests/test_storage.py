@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.operators.merging import combining
+from gaugeline.sinks.base import DailySink, TableSink
 from gaugeline.storage.locations import Location, materialize, work_folder
-from gaugeline.storage.tables import DistinctTable, MergeTable, SnapshotTable, VersionedValue, cached
+from gaugeline.storage.tables import MergeTable, SnapshotTable, VersionedValue, cached
 from tests.compare import assert_rows
 
 COUNTS = "key int, n bigint"
@@ -33,7 +34,8 @@ def test_merge_rewrites_only_touched_partitions_and_applies_a_batch_once(spark,
     table.write(spark.createDataFrame([(1, 1), (2, 1), (11, 1)], COUNTS), 0)
     for _ in range(2):
         table.write(spark.createDataFrame([(1, 5)], COUNTS), 1)
-    assert layout(tmp_path, "version=1/part=*") == ["version=1/part=0"]
+    assert_rows(spark.read.parquet(str(tmp_path / "version=1")).select("key"), [(1,), (2,)])
+    assert_rows(table.read(partitions=[1, 5]), [(11, 1)])
     assert_rows(table.read(), [(1, 6), (2, 1), (11, 1)])
     assert_rows(table.read(before=1), [(1, 1), (2, 1), (11, 1)])
 
@@ -45,11 +47,11 @@ def test_deleting_the_last_row_of_a_partition_does_not_revive_older_rows(spark,
     assert_rows(table.read(), [(11, 1)])
 
 
-def test_superseded_partitions_are_removed_but_live_ones_stay(spark, folder, tmp_path):
+def test_superseded_versions_are_removed_but_live_ones_stay(spark, folder, tmp_path):
     table = counter(folder)
     for version, rows in enumerate([[(1, 1), (11, 1)], [(1, 1)], [(1, 1)], [(1, 1)]]):
         table.write(spark.createDataFrame(rows, COUNTS), version)
-    assert layout(tmp_path, "version=*/part=*") == ["version=0/part=1", "version=2/part=0", "version=3/part=0"]
+    assert layout(tmp_path, "version=*") == ["version=0", "version=2", "version=3"]
     assert_rows(table.read(), [(1, 4), (11, 1)])
 
 
@@ -68,12 +70,20 @@ def test_unwritten_tables_are_empty(folder):
         assert table.read().isEmpty()
 
 
-def test_distinct_table_stores_a_key_with_the_batch_that_first_brings_it(spark, folder, tmp_path):
-    table = DistinctTable(folder, "key int", "tens", F.coalesce(F.expr("key div 10"), F.lit(-1)))
-    for batch_id, keys in enumerate([[1, 1, None], [1, None, 12], [12]]):
+def test_daily_sink_has_a_folder_per_day_and_takes_a_batch_once(spark, folder, tmp_path):
+    table = DailySink(folder, "key int", F.coalesce(F.expr("key div 10"), F.lit(-1)))
+    for batch_id, keys in [(0, [1, None]), (1, [12]), (1, [12, 2])]:
         table.write(spark.createDataFrame([(key,) for key in keys], "key int"), batch_id)
-    assert layout(tmp_path, "tens=*/*") == ["tens=-1/batch=0", "tens=0/batch=0", "tens=1/batch=1"]
-    assert_rows(table.read(), [(1,), (12,), (None,)])
+    assert layout(tmp_path, "day=*/*") == ["day=-1/batch=0", "day=0/batch=0", "day=0/batch=1", "day=1/batch=1"]
+    assert_rows(table.read(), [(1,), (2,), (12,), (None,)])
+
+
+def test_batches_written_in_one_pass_are_each_stored_once(spark, folder):
+    table = TableSink(folder, "key int")
+    for rows in ([(1, 7)], [(1, 7), (2, 8), (3, 9)]):
+        table.write_batches(spark.createDataFrame(rows, "value int, delivery int"), "delivery")
+    assert_rows(table.read(), [(1,), (2,), (3,)])
+    assert_rows(table.read_batch(8), [(2,)])
 
 
 def test_a_cache_that_cannot_be_filled_fails_before_anything_reads_it(spark):

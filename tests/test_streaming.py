@@ -1,5 +1,6 @@
 """When streaming jobs emit, and what they write besides their main result."""
 
+import itertools
 import os
 import shutil
 import threading
@@ -8,7 +9,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.jobs import aggregates, alerts, changes, loads, topics, windows
+from gaugeline.jobs import aggregates, alerts, changes, joins, loads, replays, topics, windows
 from gaugeline.jobs.intake import on_line_readings
 from gaugeline.plans.inputs import CHANGES, FILES, MESSAGES, READINGS, SCHEMAS
 from gaugeline.readings import READING
@@ -131,12 +132,13 @@ def test_late_and_timely_readings_are_both_kept(spark, output):
 
 def test_a_silence_is_reported_before_the_sensor_comes_back(spark, arrive, output):
     def hear(*sightings):
-        return alerts.alert_on_silence(arrive(READINGS, [(ts, sensor, ts) for sensor, ts in sightings]), output)
+        feed = arrive(READINGS, [(ts, sensor, ts) for sensor, ts in sightings])
+        return alerts.alert_on_silence(feed, output)
 
     assert_rows(hear(("quiet", 100), ("steady", 110), ("steady", 150)), [])
-    assert_rows(hear(("steady", 200)), [("quiet", 100, None)])
-    assert_rows(hear(("steady", 220)), [("quiet", 100, None)])
-    assert_rows(hear(("quiet", 230), ("steady", 240)), [("quiet", 100, 230)])
+    assert_rows(hear(("steady", 200)), [("quiet", 100, None, 2, None)])
+    assert_rows(hear(("steady", 220)), [("quiet", 100, None, 2, None)])
+    assert_rows(hear(("quiet", 230), ("steady", 240)), [("quiet", 100, 230, 2, 4)])
     assert stored(spark, output, "alerts").count() == 2
 
 
@@ -238,6 +240,96 @@ def test_relay_runs_until_it_is_stopped(spark, arrive, tmp_path, output):
     assert stored(spark, output, "filter_sensor").count() == 2
 
 
+def test_start_offsets_must_name_every_partition_as_on_a_broker(spark, arrive, tmp_path, output):
+    def relay(start):
+        return topics.relay_topic(topic_feed(spark, str(tmp_path / "input"), start), output, sensor_id="a")
+
+    arrive(MESSAGES, [message(partition, offset) for partition in range(3) for offset in (5, 6)])
+    with pytest.raises(ValueError, match=r"lack \[1, 2\]"):
+        relay({0: 6})
+    assert_rows(relay({0: 6, 1: -2, 2: -1}).select("partition_no", "offset_no"), [(0, 6), (1, 5), (1, 6)])
+
+
+def test_a_wall_clock_window_closes_although_nothing_more_arrives(spark, arrive, tmp_path, output):
+    def appended() -> list:
+        written = any((tmp_path / "output" / "counts").glob("batch=*"))
+        return stored(spark, output, "counts").select("id", "cnt").collect() if written else []
+
+    feed = arrive(READINGS, [(1, None)], Until.STOPPED)
+    job = threading.Thread(target=lambda: windows.count_by_wall_clock(feed, output, window_seconds=2), daemon=True)
+    job.start()
+    try:
+        for expected in ([(None, 1)], [(None, 1), ("a", 1)]):
+            deadline = time.monotonic() + 120
+            while len(appended()) < len(expected):
+                assert job.is_alive() and time.monotonic() < deadline
+                time.sleep(0.5)
+            assert_rows(stored(spark, output, "counts").select("id", "cnt"), expected)
+            arrive(READINGS, [(2, "a")])
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        job.join(60)
+
+
+@pytest.mark.parametrize(
+    "job, name, rows",
+    [
+        (changes.apply_log, CHANGES, [(2, False, "a", 1, 2.0), (1, True, "a", 1, 2.0)]),
+        (aggregates.log_count_changes, READINGS, [(2, "a", 1, 2.0), (1, "a", 1, 2.0)]),
+        (aggregates.smooth_temperatures, READINGS, [(2, "a", 1, 2.0), (2, "b", 1, 2.0)]),
+        (alerts.alert_on_jumps, READINGS, [(2, "a", 1, 2.0), (1, "a", 1, 50.0)]),
+    ],
+)
+def test_a_batch_that_goes_back_in_arrival_order_is_refused(arrive, output, job, name, rows):
+    job(arrive(name, rows[:1]), output)
+    with pytest.raises(Exception, match=r"goes back to seq \d after seq 2"):
+        job(arrive(name, rows[1:]), output)
+
+
+def test_a_withdrawn_temperature_leaves_no_trace_in_any_order(arrive, output):
+    logs = [
+        (kept, order)
+        for kept in (2e6, 0.0005, 5e-324, -1.7e308)
+        for order in itertools.permutations([(True, kept), (True, 3.4e38), (False, 3.4e38)])
+    ]
+    for step in range(3):
+        rows = [(100 * step + n, order[step][0], str(n), 1, order[step][1]) for n, (_, order) in enumerate(logs)]
+        averages = changes.average_with_withdrawals(arrive(CHANGES, rows), output)
+    assert set(averages.collect()) == {(str(n), 1, kept) for n, (kept, _) in enumerate(logs)}
+
+
+def test_replaying_late_readings_again_changes_nothing(spark, output):
+    late = replays.publish_window_counts(delivered(spark, [205, 215], [209, 199], until=Until.CAUGHT_UP), output)
+    for _ in range(2):
+        assert_rows(replays.replay_late_readings(late, output), [("a", 200, None, 1, 1), ("a", 210, 1, 1, 2)])
+    late = replays.publish_window_counts(delivered(spark, [205, 215], [209, 199], [200, 210]), output)
+    counts = [("a", 200, None, 1, 1), ("a", 210, 1, 2, 3), ("a", 220, 2, 0, 2)]
+    assert_rows(replays.replay_late_readings(late, output), counts)
+
+
+def test_a_message_waits_for_the_slower_feed_and_old_lines_are_forgotten(spark, arrive, tmp_path, output):
+    def compare(payloads: dict[int, bytes], text: str, until: Until = Until.CAUGHT_UP):
+        (tmp_path / "lines").mkdir(exist_ok=True)
+        (tmp_path / "lines" / f"{time.monotonic_ns()}.txt").write_text(text)
+        messages = arrive(MESSAGES, [message(0, *entry) for entry in payloads.items()], until)
+        compared = joins.compare_feeds(messages, output, lines=TextFeed(spark, str(tmp_path / "lines"), until))
+        return compared.select("offset_no", "line_seq", "difference")
+
+    # One message and one line are corrupted on purpose.
+    assert_rows(compare({1: b"a,100,5", 2: b"a,110,7", 3: b"?"}, "b,50,0\na,99,1\n?\n"), [])
+    assert_rows(compare({2: b"a,110,7", 4: b"a,111,9"}, "a,100,2\na,100,3\nc,105,0\n"), [(1, 5, 2.0)])
+    assert_rows(stored(spark, output, "_state/partners/version=1").select("id"), [("a",)])
+    assert_rows(compare({}, "", Until.ENDED), [(1, 5, 2.0), (2, 5, 4.0), (4, None, None)])
+    assert [stored(spark, output, f"{name}/quarantine").count() for name in ("messages", "lines")] == [1, 1]
+
+
+def test_readings_that_do_not_fit_a_line_are_set_aside(spark, output):
+    rows = [(1, "a,b", 1, 2.0, 1), (2, "two\nlines", 1, 2.0, 1), (3, "cr\r", None, None, 1)]
+    assert_rows(loads.export_readings(spark.createDataFrame(rows, SCHEMAS[READINGS]), output), [("a,b", 1, 2.0)])
+    assert_rows(stored(spark, output, "set_aside"), rows[1:])
+
+
 def test_kafka_addresses_become_connector_options(spark):
     assert topic_feed(spark, "kafka://one:9092,two:9092/sensor", {0: 7, 1: 9}).options == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
