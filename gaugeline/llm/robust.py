@@ -56,8 +56,9 @@ def joiner(estimates: DataFrame) -> Callable[[DataFrame, DataFrame], DataFrame]:
 
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``point`` from ``centre`` under ``precision``."""
+    offsets = [f"(point[{i}] - centre[{i}])" for i in range(dimensions)]
     terms = (
-        f"{1 if i == j else 2} * precision[{i * dimensions + j}] * (point[{i}] - centre[{i}]) * (point[{j}] - centre[{j}])"
+        f"{1 if i == j else 2} * precision[{i * dimensions + j}] * {offsets[i]} * {offsets[j]}"
         for i, j in _pairs(dimensions)
     )
     return F.greatest(F.expr(" + ".join(terms)), F.lit(0.0))

@@ -43,7 +43,8 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     rows = examples(18, list(SYLLABLES) * 8)
     mixed = [f"{a} {b}" for (_, a), (_, b) in zip(rows, rows[1:])]
     known, new = (present_grams(pa.array(texts)) for texts in ([text for _, text in rows], mixed))
-    decisions = kernel(new, known) @ np.linalg.solve(kernel(known, known) + 0.1 * np.eye(24), np.tile(np.eye(3), (8, 1)))
+    targets = np.tile(np.eye(3), (8, 1))
+    decisions = kernel(new, known) @ np.linalg.solve(kernel(known, known) + 0.1 * np.eye(24), targets)
     exact = train_language_model(frame(spark, rows, LABELLED), ridge=0.1)
     scores = [row.score for row in sorted(identify_languages(frame(spark, enumerate(mixed)), exact).collect())]
     assert np.allclose(scores, decisions.max(axis=1) / decisions.clip(0).sum(axis=1))

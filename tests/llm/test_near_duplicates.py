@@ -17,7 +17,9 @@ from tests.llm.corpus import ODD_TEXTS, frame, prose
 
 def compare_all_pairs(texts: list[str | None], width: int, percent: int) -> list[tuple]:
     split = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split]
+    sets = [
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split
+    ]
     groups = list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
         shared = len(sets[a] & sets[b])
