@@ -15,8 +15,7 @@ from gaugeline.llm.near_duplicates import Similarity, find_near_duplicates
 from gaugeline.llm.neighbours import build_index, nearest_neighbours, usable_vectors
 from gaugeline.llm.packing import cut_into_pieces, pack_pieces
 from gaugeline.llm.quality import judge_quality
-from gaugeline.llm.segmentation import best_segmentations, decode_pieces
-from gaugeline.llm.tasks import whole_text
+from gaugeline.llm.segmentation import best_segmentations
 from gaugeline.llm.token_counts import count_tokens
 from gaugeline.llm.token_files import read_token_files, write_token_files
 from gaugeline.llm.tokenizing import vocabulary_file
@@ -99,13 +98,8 @@ def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 
 def piece_segmentations(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's four best segmentations, and whether decoding them gives the text back."""
-    model = vocabulary_file(PIECE_MODEL)
-    origin = F.struct("doc_id", F.xxhash64(whole_text("text")).alias("digest")).alias("origin")
-    segmented = best_segmentations(table(spark, tables).select(origin, "text"), model, n=4, key="origin")
-    round_trip = (F.xxhash64("text") == F.col("origin.digest")).alias("round_trip")
-    return decode_pieces(segmented, model).select(
-        "origin.doc_id", "rank", "score", "n_pieces", F.crc32("ids").alias("ids_crc32"), round_trip
-    )
+    segmented = best_segmentations(table(spark, tables), vocabulary_file(PIECE_MODEL), n=4, verify=True)
+    return segmented.select("doc_id", "rank", "score", "n_pieces", F.crc32("ids").alias("ids_crc32"), "round_trip")
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -29,33 +29,48 @@ from gaugeline.llm.tokenizing import ID_TYPE
 from gaugeline.llm.words import WordCache, cut_before_spaces
 
 SPACE_MARK = "▁"
+SEGMENTATIONS_AT_ONCE = 256
 _WORD_RESULT = pa.struct([("score", pa.float64()), ("loss", pa.float64()), ("ids", pa.list_(pa.uint32()))])
 
 
 def best_segmentations(
-    documents: DataFrame, model_file: str | Path, n: int = 4, key: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    model_file: str | Path,
+    n: int = 4,
+    verify: bool = False,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Each text's ``n`` best segmentations, or all if it has fewer. Nothing is shuffled.
 
-    Returns the column ``key``, which may be of any type, ``rank`` (from 1), ``score``, ``n_pieces`` and ``ids``.
+    Returns ``doc_id``, ``rank`` (from 1), ``score``, ``n_pieces`` and ``ids``. With ``verify``, each is decoded
+    on the spot, and ``round_trip`` says whether that gave the text back.
+
     A null or empty text has one segmentation, without pieces. Long texts are searched whole. Equal scores
     come in a fixed order that depends on the text alone. Every row is segmented, also a repeated one or one
-    with a null key. Other columns are not read.
+    with a null id. An empty table stays empty. Other columns are not read.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    segmenter = PerWorker(documents.sparkSession, partial(Segmenter, Path(model_file).read_bytes()))
+    model = Path(model_file).read_bytes()
+    tools = PerWorker(documents.sparkSession, lambda: (Segmenter(model), Decoder(model)))
+
+    def segment_portion(names: pa.Array, texts: pa.Array) -> Iterator[Columns]:
+        segmenter, decoder = tools.get()
+        for some in itertools.batched(segmenter.segment(texts, n), SEGMENTATIONS_AT_ONCE):
+            owners, ranks, scores, spellings = map(list, zip(*some))
+            ids = Ragged.from_arrays(spellings)
+            checks = [pc.equal(decoder.decode(ids.to_binary()), texts.take(owners).cast(pa.binary()))] if verify else []
+            yield names.take(owners), ranks, scores, ids.lengths, ids.to_binary(), *checks
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for keys, texts in (batch.columns for batch in batches):
-            for part in portions(texts, 16 * MEBIBYTE // max(n, 4)):
-                owners, ranks, scores, spellings = map(list, zip(*segmenter.get().segment(texts[part], n)))
-                ids = Ragged.from_arrays(spellings)
-                yield keys[part].take(owners), ranks, scores, ids.lengths, ids.to_binary()
-
-    rows = documents.select(key, whole_text(text).alias("text"))
-    schema = f"{rows.select(key).schema.toDDL()}, rank int, score double, n_pieces bigint, ids binary"
-    return map_batches(rows, segment, schema)
+        for names, texts in (batch.columns for batch in batches):
+            for part in portions(texts, 4 * MEBIBYTE):
+                yield from segment_portion(names[part], texts[part])
+
+    rows = documents.select(F.col(doc_id).cast("bigint"), whole_text(text).alias("text"))
+    schema = "doc_id bigint, rank int, score double, n_pieces bigint, ids binary"
+    return map_batches(rows, segment, f"{schema}, round_trip boolean" if verify else schema)
 
 
 def decode_pieces(rows: DataFrame, model_file: str | Path, ids: str = "ids") -> DataFrame:
