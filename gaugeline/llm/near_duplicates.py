@@ -19,6 +19,7 @@ from gaugeline.llm.ragged import Ragged
 from gaugeline.llm.sketches import band_keys, band_width, fast_sketches, shingle_sets
 from gaugeline.llm.tasks import Columns, whole_text, with_computed
 from gaugeline.llm.verification import block_count, verified_links
+from gaugeline.operators.running import Totals, running
 from gaugeline.operators.slicing import look_up
 from gaugeline.storage.locations import materialize
 
@@ -70,10 +71,9 @@ def find_near_duplicates(
     described = materialize(described.drop("text"))
 
     linkable = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = materialize(_ties_to_first(linkable.select("doc_id", "digest"), "digest"))
-    distinct = linkable.join(copies, ["doc_id", "digest"], "left_anti")
-    ties = _ties_to_first(distinct.select("doc_id", F.explode("bands").alias("band")), "band")
-    members = _cluster_members(connected_components(ties.select("doc_id", "first")), distinct, similarity.block_size)
+    copies = _copies(linkable.select("doc_id", "digest"))
+    distinct = linkable.join(broadcast_if_small(copies), ["doc_id", "digest"], "left_anti")
+    members = _cluster_members(connected_components(_band_ties(distinct)), distinct, similarity.block_size)
 
     chosen = texts.join(broadcast_if_small(members), "doc_id")
     sets = with_computed(chosen, F.col("text"), similarity.full_sets, "n_shingles bigint, shingles binary")
@@ -103,11 +103,18 @@ def drop_near_duplicates(
     return remaining.union(ranked.where("place = 1").select("row.*"))
 
 
-def _ties_to_first(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` a smaller ``doc_id`` has too, with the smallest as ``first``."""
-    ranges = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+def _copies(sets: DataFrame) -> DataFrame:
+    """The rows whose ``digest`` a smaller ``doc_id`` has too, with the smallest as ``first``."""
+    ranges = sets.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     firsts = materialize(ranges.where("first < last").drop("last"))
-    return look_up(rows, firsts, [key]).where("doc_id > first")
+    return materialize(look_up(sets, firsts, ["digest"]).where("doc_id > first"))
+
+
+def _band_ties(sets: DataFrame) -> DataFrame:
+    """Each document with the ``first`` of each of its bands, from one shuffle in which crowded bands are sliced."""
+    bands = sets.select("doc_id", F.explode("bands").alias("band"))
+    tied = running(bands, ["band"], ["doc_id"], Totals(first=(F.min, F.col("doc_id"))))
+    return tied.where("doc_id > first").select("doc_id", "first")
 
 
 def _cluster_members(roots: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:
