@@ -4,7 +4,7 @@ A segmentation scores the sum of its pieces' scores in the model file. For a uni
 probabilities. For a BPE model they are negative merge ranks, so the best segmentation is the one of least
 total rank, which may differ from what greedy merging gives; all of them decode to the same text.
 
-No piece reaches from one word into the next, so a text's lattice is a chain of word lattices. The best
+Texts are cut into words where no piece reaches across, so a lattice is a chain of word lattices. The best
 path of each distinct word is found once. The n best paths of a text can deviate only in the n - 1 words
 whose second-best spelling loses least, so the A-star search runs over the chain of just those.
 """
@@ -26,7 +26,7 @@ from gaugeline.llm.lattice import Lattice
 from gaugeline.llm.ragged import Ragged
 from gaugeline.llm.tasks import MEBIBYTE, Columns, PerWorker, map_batches, portions, whole_text, with_computed
 from gaugeline.llm.tokenizing import ID_TYPE
-from gaugeline.llm.words import WordCache, cut_before_spaces
+from gaugeline.llm.words import PUNCTUATION, VISIBLE, WordCache, cut_into_words, cuts_between
 
 SPACE_MARK = "▁"
 SEGMENTATIONS_AT_ONCE = 256
@@ -97,15 +97,16 @@ class Segmenter:
             for number in numbers
             if not any(is_kind(number) for is_kind in special)
         }
-        if any(" " in piece.lstrip(" ") for piece in pieces):
-            raise ValueError("models with pieces that reach across words are not supported")
+        self._cuts = cuts_between(VISIBLE, b" \n" + PUNCTUATION)
+        for within_piece in {pair for piece in pieces for pair in itertools.pairwise(piece.encode())}:
+            self._cuts[within_piece] = False
         self.lattice = Lattice(pieces, list(filter(self._model.is_byte, numbers)), self._model.unk_id())
         self._cache = WordCache(lambda words: list(map(self.lattice.best, words)), _WORD_RESULT)
 
     def segment(self, texts: pa.Array, n: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """The number of the text, rank, score and ids of each text's ``n`` best segmentations."""
         normalised = [self._model.normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
-        words, texts_at = cut_before_spaces(pa.array(normalised, pa.string()))
+        words, texts_at = cut_into_words(pa.array(normalised, pa.string()), self._cuts)
         scores, losses, spellings = self._cache.results_for(words).flatten()
         best = Ragged.from_lists(spellings)
         totals = Ragged(scores.to_numpy(), texts_at).sums().tolist()

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 
 from gaugeline.llm.ragged import Ragged
 from gaugeline.llm.tasks import Columns, PerWorker, whole_text, with_computed
-from gaugeline.llm.tokenizing import TEXT_BYTES_AT_ONCE, load_tokenizer, read_definition
-from gaugeline.llm.words import WordCache, cut_before_spaces
+from gaugeline.llm.tokenizing import TEXT_BYTES_AT_ONCE, load_tokenizer, read_definition, word_cuts
+from gaugeline.llm.words import WordCache, cut_into_words
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
@@ -83,10 +83,11 @@ class _Counter:
         tokenizer = load_tokenizer(definition)
         self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
         self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._cuts = word_cuts(tokenizer)
         self._cache = WordCache(lambda words: list(map(self._count, words)), pa.int32())
 
     def __call__(self, texts: pa.Array) -> Columns:
-        words, texts_at = cut_before_spaces(texts)
+        words, texts_at = cut_into_words(texts, self._cuts)
         return pc.binary_length(texts), Ragged(self._cache.results_for(words).to_numpy(), texts_at).sums()
 
     def _count(self, word: str) -> int:

@@ -4,7 +4,6 @@ Ids travel between operators as binaries of little-endian unsigned 32-bit intege
 can view without copying.
 """
 
-import json
 import os
 from pathlib import Path
 
@@ -14,13 +13,16 @@ from tokenizers import Tokenizer
 
 from gaugeline.llm.ragged import Ragged
 from gaugeline.llm.tasks import MEBIBYTE
-from gaugeline.llm.words import WordCache, cut_before_spaces
+from gaugeline.llm.words import LETTERS, PUNCTUATION, VISIBLE, WordCache, cut_into_words, cuts_between
 
 ID_TYPE = "<u4"
 TEXT_BYTES_AT_ONCE = 8 * MEBIBYTE
 
-# Every kind of neighbour that a space can have, and phrases that a vocabulary might hold whole.
-_PROBE = "It's one of the  best,  in 2024 \n ways\t - é ́a   ΟΔΟΣ 語 . . . 1 000 "
+# Every kind of neighbour that a cut can have, and phrases that a vocabulary might hold whole.
+_PROBE = (
+    "It's one of the  best,  in 2024 \n ways\t - \u00e9 \u0301a \u00a0 \u039f\u0394\u039f\u03a3 \u8a9e . . . 1 000 "
+    "e.g. a.com, b;c:d?!\n\nSo.\nNo\n \n"
+)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -39,15 +41,23 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def read_definition(path: str | Path) -> str:
     """Read a tokenizer's JSON file, and refuse it unless texts can be encoded word by word."""
     definition = Path(path).read_text(encoding="utf-8")
-    tokenizer = load_tokenizer(definition)
-    words = cut_before_spaces(pa.array([_PROBE]))[0].to_pylist()
-    whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *words])
-    spanning = any(" " in token["content"] or token["rstrip"] for token in json.loads(definition)["added_tokens"])
-    if spanning or whole != [token for part in parts for token in part]:
-        raise ValueError(f"the tokens of {path} depend on text beyond the next space, which is not supported")
+    word_cuts(load_tokenizer(definition))
     return definition
 
 
+def word_cuts(tokenizer: Tokenizer) -> np.ndarray:
+    """Where to cut texts without changing their tokens. The finer the cuts, the fewer distinct words there are."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    at_spaces = cuts_between(VISIBLE, b" ")
+    for table in (at_spaces | cuts_between(VISIBLE, b"\n") | cuts_between(LETTERS, PUNCTUATION), at_spaces):
+        probe = " ".join([_PROBE, *(f"{token.content} a" for token in added)])
+        words = cut_into_words(pa.array([probe]), table)[0].to_pylist()
+        whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [probe, *words])
+        if whole == [token for part in parts for token in part]:
+            return table
+    raise ValueError("this tokenizer's tokens depend on text beyond the next space, which is not supported")
+
+
 class Encoder:
     """Gives the ids of the ``tokenizers`` library, without added tokens, asking it once per distinct word."""
 
@@ -55,11 +65,12 @@ class Encoder:
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = load_tokenizer(definition)
+        self._cuts = word_cuts(self._tokenizer)
         self._cache = WordCache(self._encode_words, pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """Each text's ids, followed by ``end_id``."""
-        words, texts_at = cut_before_spaces(texts)
+        words, texts_at = cut_into_words(texts, self._cuts)
         ids = Ragged.from_lists(self._cache.results_for(words)).joined(texts_at)
         ended = np.insert(ids.values, ids.offsets[1:], end_id).astype(ID_TYPE, copy=False)
         return Ragged.from_lengths(ended, ids.lengths + 1)

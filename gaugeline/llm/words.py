@@ -1,5 +1,6 @@
 """Cutting many texts into words at once, and doing costly work once per distinct word."""
 
+import string
 from collections.abc import Callable
 
 import numpy as np
@@ -10,7 +11,9 @@ import xxhash
 from gaugeline.llm.ragged import Ragged
 from gaugeline.llm.tasks import MEBIBYTE, portions
 
-SPACE = 0x20
+VISIBLE = bytes(range(0x21, 0x100))
+LETTERS = string.ascii_letters.encode()
+PUNCTUATION = b".,;:!?"
 # The second-last UTF-8 bytes of the white-space characters beyond ASCII.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -36,15 +39,22 @@ def word_hashes(texts: pa.Array) -> Ragged:
     return Ragged(hashes[places], split.offsets.to_numpy()).where(filled[places])
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that surely follows something other than white space.
+def cuts_between(before: bytes, after: bytes) -> np.ndarray:
+    """A table by pair of neighbouring bytes, which is true for any of ``before`` followed by any of ``after``."""
+    table = np.zeros((256, 256), bool)
+    table[np.ix_(list(before), list(after))] = True
+    return table
+
+
+def cut_into_words(texts: pa.Array, table: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts between the pairs of bytes in ``table``, but never after what may be wide white space.
 
     Returns all the parts, which lose no character, and the offsets of each text's parts among them.
     """
     raw = Ragged.from_binary(texts)
     data = raw.values
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE)
+    is_cut[1:-1] = table[data[:-1], data[1:]]
     after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
     is_cut[after_wide[np.isin(data[after_wide - 2], WIDE_SPACE_BYTES)]] = False
     is_cut[raw.offsets] = True

@@ -42,7 +42,7 @@ def prose(chance: random.Random, words: int, lang: str = "aa") -> str:
 
 def noise(chance: random.Random, count: int) -> list[str]:
     """Short texts in which spaces meet every kind of neighbour."""
-    alphabet = [*"  aet'sA1.\n\t", "é", "́", " ", "　", "語", "\U0001f321", "the", "<|endoftext|>"]
+    alphabet = [*"  aet'sA1.,!\n\n\t", "é", "́", " ", "　", "語", "\U0001f321", "the", "<|endoftext|>"]
     return ["".join(chance.choices(alphabet, k=chance.randrange(25))) for _ in range(count)]
 
 
