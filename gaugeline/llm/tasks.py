@@ -1,4 +1,8 @@
-"""Running array code inside Spark tasks, on portions of bounded size."""
+"""Running array code inside Spark tasks, on portions of bounded size.
+
+Arrow batches are held outside the JVM's heap, in several copies per task. Unless the session's owner has chosen
+a size for them, using these functions lowers it from Spark's 64 MiB to ``BYTES_PER_BATCH``.
+"""
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,6 +21,8 @@ from gaugeline.llm.ragged import offsets_of
 
 MEBIBYTE = 1 << 20
 ROWS_PER_BATCH = 4096
+BYTES_PER_BATCH = 4 * MEBIBYTE
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -63,6 +69,7 @@ def with_computed(
 
     ``compute`` gets portions of ``source``, which must hold strings or binaries and no nulls.
     """
+    _limit_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     output = to_arrow_schema(result_type)
 
@@ -78,6 +85,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like ``mapInArrow``, but ``compute`` yields plain columns, which are cast to ``schema``."""
+    _limit_batches(rows.sparkSession)
     output = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_as_batch(columns, output) for columns in compute(batches)), schema)
 
@@ -102,7 +110,14 @@ def map_groups(
     return map_batches(ordered.repartition(*keys).sortWithinPartitions(*keys), compute_groups, schema)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BYTES_PER_BATCH)
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    # Workers outlive their tasks, and Arrow would keep whatever computing these columns took.
+    pa.default_memory_pool().release_unused()
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
         for column, field in zip(columns, schema, strict=True)
