@@ -5,7 +5,7 @@ both classes share. Only expressions whose counts tell the classes apart keep a
 and so all rare ones, leave their mass to the shared level, where chance sightings cannot favour a class.
 A logistic curve turns the difference of the two log-likelihoods per word into a probability.
 
-Spark counts all training rows. The model that it returns is bounded by ``most_expressions``.
+Spark counts all training rows, a group of copies as one. The model that it returns is bounded by ``most_expressions``.
 """
 
 import math
@@ -18,15 +18,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.llm.joins import broadcast_if_small
 from gaugeline.llm.ragged import Ragged, find_sorted, run_starts
+from gaugeline.llm.sketches import band_keys, fast_sketches, shingle_sets
 from gaugeline.llm.tasks import MEBIBYTE, Columns, PerWorker, map_batches, portions, whole_text, with_computed
 from gaugeline.llm.words import word_hashes
+from gaugeline.operators.slicing import look_up
 from gaugeline.storage.locations import materialize
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 # An expression tells the classes apart if it is clearly more than this many times as common in one of them.
 TELLING_RATIO = 2.0
+# The chi-squared bound for one chance in a hundred. Bigrams are far more numerous, so theirs grows with their number.
+WORD_EVIDENCE = 6.63
 CALIBRATION_SHARE = 0.2
 # Words are hashes of this many bits, so that a bigram fits one number. 0 stands for both ends of a text.
 WORD_BITS = 31
@@ -74,13 +79,14 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the rows whose ``label`` is 0 or 1; others, and null ones, are not used.
 
-    A fifth of the texts, but only about ``calibration_texts``, are set aside by hash to fit the logistic
-    curve. All others are counted, each bigram once per row, so a text that repeats itself gains no weight.
+    Of copies and near copies with the same label only one is used, or all their phrases would seem telling. A
+    fifth of the texts, but only about ``calibration_texts``, are set aside by hash to fit the logistic curve.
+    All others are counted, each bigram once per text, so a text that repeats itself gains no weight either.
     The model keeps up to ``most_expressions`` each of shared words, telling words and telling bigrams, the
     most frequent first; the rest are served by backoff. Without toxic rows, every text scores near 0.
     """
     rows = labelled.select(F.col(label).cast("int").alias("label"), whole_text(text).alias("text"))
-    rows = rows.where("label IN (0, 1)")
+    rows = materialize(_without_copies(rows.where("label IN (0, 1)")))
     share = min(CALIBRATION_SHARE, calibration_texts / max(rows.count(), 1))
     set_aside = F.xxhash64("text") / 2.0**64 + 0.5 < share
 
@@ -89,8 +95,8 @@ def train_toxicity_model(
     model = ToxicityModel(*_word_level(bigrams, most_expressions), *_bigram_level(bigrams, most_expressions))
 
     margin = F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
-    judged = score_toxicity(rows.where(set_aside), model).select(F.xxhash64("text"), margin, "label").distinct()
-    examples = np.array([row[1:] for row in sorted(judged.collect())]).reshape(-1, 2)
+    judged = score_toxicity(rows.where(set_aside), model).select(margin, "label")
+    examples = np.array(sorted(judged.collect())).reshape(-1, 2)
     slope, intercept = _fit_logistic(*examples.T)
     return replace(model, slope=slope, intercept=intercept)
 
@@ -115,6 +121,22 @@ def bigrams_of(texts: pa.Array) -> Ragged:
     return Ragged.from_lengths(contexts << WORD_BITS | followers, words.lengths + 1)
 
 
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows that come first in every band of a short sketch. A false match only costs an example."""
+
+    def bands_of(texts: pa.Array) -> Columns:
+        return [Ragged.from_arrays(list(band_keys(fast_sketches(shingle_sets(texts, 3), 48), 3))).to_lists()]
+
+    keyed = rows.withColumn("digest", F.xxhash64("label", "text"))
+    sketched = materialize(with_computed(keyed, F.col("text"), bands_of, "bands array<bigint>").drop("text"))
+    bands = sketched.select("label", "digest", F.explode("bands").alias("band"))
+    shared = bands.groupBy("label", "band").agg(F.min("digest").alias("first"), F.count("*").alias("texts"))
+    ties = look_up(bands, materialize(shared.where("texts > 1")), ["label", "band"])
+    copied = materialize(ties.groupBy("digest").agg(F.every(F.col("digest") == F.col("first")).alias("leads")))
+    leaders = keyed.join(broadcast_if_small(copied.where("leads")), "digest", "left_semi").distinct()
+    return keyed.join(broadcast_if_small(copied), "digest", "left_anti").union(leaders).select(*rows.columns)
+
+
 def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for labels, texts in (batch.columns for batch in batches):
         for part in portions(texts, 4 * MEBIBYTE):
@@ -132,7 +154,7 @@ def _word_level(bigrams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray,
     by_class = (F.count_if(F.col(name) > 0).alias(name) for name in CLASSES)
     continuations = materialize(bigrams.groupBy(word).agg(*by_class))
     size, totals = _totals(continuations)
-    telling, telling_counts = _most_frequent(continuations.where(_tells(totals, math.log(size + 1))), most)
+    telling, telling_counts = _most_frequent(continuations.where(_tells(totals, WORD_EVIDENCE)), most)
     common, common_counts = _most_frequent(continuations.where("ordinary + toxic > 1"), most)
 
     words = np.union1d(common, telling)

@@ -47,6 +47,15 @@ def test_phrases_and_the_ends_of_long_texts_count(spark, model):
     assert all((row.score >= 0.3) == row.toxic for row in score_toxicity(frame(spark, rows, LABELLED), model).collect())
 
 
+def test_a_much_copied_toxic_text_does_not_taint_its_harmless_phrases(spark):
+    chance = random.Random(16)
+    harmless = prose(chance, 400)
+    edited = [" ".join(word for word in harmless.split() if chance.random() > 0.03) for _ in range(200)]
+    rows = examples(13, 800) + [(1, f"{text} {'zorblax ' * 8}") for text in edited + [harmless] * 200]
+    trained = train_toxicity_model(frame(spark, rows, LABELLED))
+    assert score_toxicity(frame(spark, [(0, harmless)], LABELLED), trained).first().score < 0.3
+
+
 def test_probabilities_add_up_to_one_after_any_context(model):
     known = np.union1d(model.words, model.bigrams & ((1 << WORD_BITS) - 1))
     unknown = np.setdiff1d(np.arange(1, 10**6), known)[: len(model.words) + model.other_words - len(known)]
