@@ -4,9 +4,13 @@ The kernel of two texts is the number of character n-grams, of all lengths up to
 present in both, scaled so that a text has 1 with itself. Kernel ridge regression learns one function per
 language against the rest. The Nyström method restricts those functions to a few landmark texts, so that
 training solves one small system, and scoring a batch is one matrix product.
+
+Presence says which languages occur in a text, but not how much of each. So a long text is scored in passages,
+which vote by their length.
 """
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +30,7 @@ LONGEST_GRAM = 4
 GRAM_BITS = 20
 MOST_LANGUAGES = 512
 TEXTS_AT_ONCE = 128
-BYTES_AT_ONCE = MEBIBYTE // 4
+PASSAGES_AT_ONCE = 64
 # Decision values are near 1 for a typical text of a language. Below this sum, they count as weak evidence.
 FULL_EVIDENCE = 0.1
 
@@ -66,7 +70,7 @@ def train_language_model(
     rates = [(name, number, texts_per_language / max(sizes[name], 1)) for number, name in enumerate(languages)]
     classes = few_rows(labelled.sparkSession, rates, as_struct("lang string, label int, rate double"))
     drawn = rows.join(F.broadcast(classes), "lang").where("draw <= rate").select("label", "draw", "text").distinct()
-    described = with_computed(drawn, F.col("text"), _stored_grams, "grams binary", BYTES_AT_ONCE, TEXTS_AT_ONCE)
+    described = with_computed(drawn, F.col("text"), _stored_grams, "grams binary", MEBIBYTE // 4, TEXTS_AT_ONCE)
     sample = materialize(described.drop("text"))
 
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
@@ -81,19 +85,19 @@ def train_language_model(
     return LanguageModel(languages, grams, weights)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its ``score``, the language's share of the positive decision values.
+def identify_languages(
+    documents: DataFrame, model: LanguageModel, text: str = "text", passage_length: int = 256
+) -> DataFrame:
+    """Add ``lang_pred`` and its ``score``: the language's share of the positive decision values, over all passages.
 
     Only the text is read, and read whole. Nothing is shuffled, and streams work too. A text that is null or
     has no letter is ``und`` with score 0, and so is every text if the model knows no language. Ties go to the
     first language in alphabetical order. Every row gives one row, repeated or not. Other columns pass through,
     except that the two new ones replace any of their names.
     """
-    scorer = PerWorker(documents.sparkSession, lambda: _Scorer(model))
+    scorer = PerWorker(documents.sparkSession, lambda: _Scorer(model, passage_length))
     schema = "lang_pred string, score double"
-    return with_computed(
-        documents, whole_text(text), lambda texts: scorer.get()(texts), schema, BYTES_AT_ONCE, TEXTS_AT_ONCE
-    )
+    return with_computed(documents, whole_text(text), lambda texts: scorer.get()(texts), schema)
 
 
 def keep_identified(
@@ -104,10 +108,14 @@ def keep_identified(
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
 
 
-def present_grams(texts: pa.Array) -> Ragged:
-    """The distinct hashed n-grams of each of a few thousand texts, lower-cased, with non-letters as spaces."""
-    letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M} ][^\p{L}\p{M}]*", " ")
-    padded = [f" {text} " for text in letters.to_pylist()]
+def letters_of(texts: pa.Array) -> list[str]:
+    """The texts in lower case, with spaces in place of everything but letters."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M} ][^\p{L}\p{M}]*|  +", " ").to_pylist()
+
+
+def present_grams(texts: Sequence[str]) -> Ragged:
+    """The distinct hashed n-grams of each of up to 4,096 texts."""
+    padded = [f" {text} " for text in texts]
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     # The text's number stands above each hash, so that one sort finds the distinct n-grams of all texts.
     firsts = np.arange(len(padded), dtype=np.uint32) << GRAM_BITS
@@ -129,7 +137,7 @@ def kernel(left: Ragged, right: Ragged) -> np.ndarray:
 
 
 def _stored_grams(texts: pa.Array) -> Columns:
-    return [present_grams(texts).to_binary()]
+    return [present_grams(letters_of(texts)).to_binary()]
 
 
 def _normal_equations(sample: DataFrame, marks: Ragged, classes: int) -> np.ndarray:
@@ -164,20 +172,33 @@ def _solve(marks: Ragged, equations: np.ndarray, ridge: float) -> np.ndarray:
 class _Scorer:
     """Multiplies a batch's presence matrix with the weights, over just the n-grams that the batch contains."""
 
-    def __init__(self, model: LanguageModel):
+    def __init__(self, model: LanguageModel, passage_length: int):
         self._model = model
+        self._passage_length = passage_length
         self._row_of = np.full(1 << GRAM_BITS, len(model.grams), np.int32)
         self._row_of[model.grams] = np.arange(len(model.grams))
 
     def __call__(self, texts: pa.Array) -> Columns:
         if not self._model.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        decisions = self._decisions(present_grams(texts))
-        positive = np.maximum(decisions, 0)
-        scores = positive.max(axis=1) / np.maximum(positive.sum(axis=1), FULL_EVIDENCE)
-        names = pa.array(self._model.languages).take(decisions.argmax(axis=1))
+        shares = np.zeros((len(texts), len(self._model.languages)))
+        for some in itertools.batched(self._passages(letters_of(texts)), PASSAGES_AT_ONCE):
+            owners, weights, passages = zip(*some)
+            positive = np.maximum(self._decisions(present_grams(passages)), 0)
+            scale = np.array(weights) / np.maximum(positive.sum(axis=1), FULL_EVIDENCE)
+            np.add.at(shares, list(owners), positive * scale[:, None])
+        # Rounding hides that the order of a product's sums depends on the other texts in the batch.
+        shares = shares.round(9)
+        names = pa.array(self._model.languages).take(shares.argmax(axis=1))
         has_letter = pc.match_substring_regex(texts, r"\p{L}")
-        return pc.if_else(has_letter, names, UNDETERMINED), pc.if_else(has_letter, scores, 0.0)
+        return pc.if_else(has_letter, names, UNDETERMINED), pc.if_else(has_letter, shares.max(axis=1), 0.0)
+
+    def _passages(self, texts: list[str]) -> Iterator[tuple[int, float, str]]:
+        """Each text in equal parts, with the text's number and the part's weight."""
+        for number, text in enumerate(texts):
+            parts = -(-len(text) // self._passage_length)
+            for part in range(parts):
+                yield number, 1 / parts, text[part * len(text) // parts : (part + 1) * len(text) // parts]
 
     def _decisions(self, grams: Ragged) -> np.ndarray:
         rows = self._row_of[grams.values]

@@ -1,12 +1,20 @@
 """Language identification is kernel ridge regression, and names the language of held-out texts."""
 
+import itertools
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from gaugeline.llm.languages import identify_languages, keep_identified, kernel, present_grams, train_language_model
+from gaugeline.llm.languages import (
+    identify_languages,
+    keep_identified,
+    kernel,
+    letters_of,
+    present_grams,
+    train_language_model,
+)
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, frame, prose
 
@@ -31,22 +39,33 @@ def test_held_out_accuracy_also_for_a_rare_language(spark, model):
     assert np.mean([row.lang == row.lang_pred and 0.5 < row.score <= 1 for row in identified]) > 0.99
 
 
+def test_a_mixed_text_gets_the_language_of_most_of_it(spark, model):
+    chance = random.Random(22)
+    rows = [
+        (main, f"{prose(chance, 9000, other)[:20_000]} {prose(chance, 9000, main)[:30_000]}")
+        for main, other in itertools.permutations(SYLLABLES, 2)
+    ]
+    for row in identify_languages(frame(spark, rows, LABELLED), model).collect():
+        assert row.lang_pred == row.lang and 0.5 < row.score < 0.7
+
+
 def test_kernel_counts_the_shared_grams_of_all_lengths():
     texts = ["abab", "Bab, é", "語 ab"]
     cleaned = [" abab ", " bab é ", " 語 ab "]
     sets = [{text[at : at + n] for n in range(1, 5) for at in range(len(text))} for text in cleaned]
-    grams = present_grams(pa.array(texts))
+    grams = present_grams(letters_of(pa.array(texts)))
     assert np.allclose(kernel(grams, grams), [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in sets])
 
 
 def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
     rows = examples(18, list(SYLLABLES) * 8)
     mixed = [f"{a} {b}" for (_, a), (_, b) in zip(rows, rows[1:])]
-    known, new = (present_grams(pa.array(texts)) for texts in ([text for _, text in rows], mixed))
+    known, new = (present_grams(letters_of(pa.array(texts))) for texts in ([text for _, text in rows], mixed))
     targets = np.tile(np.eye(3), (8, 1))
     decisions = kernel(new, known) @ np.linalg.solve(kernel(known, known) + 0.1 * np.eye(24), targets)
     exact = train_language_model(frame(spark, rows, LABELLED), ridge=0.1)
-    scores = [row.score for row in sorted(identify_languages(frame(spark, enumerate(mixed)), exact).collect())]
+    identified = identify_languages(frame(spark, enumerate(mixed)), exact, passage_length=10**6)
+    scores = [row.score for row in sorted(identified.collect())]
     assert np.allclose(scores, decisions.max(axis=1) / decisions.clip(0).sum(axis=1))
 
 
