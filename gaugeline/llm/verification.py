@@ -24,6 +24,8 @@ from gaugeline.storage.locations import materialize
 
 # A set weighs one unit in a block per this many shingles, and at least one.
 SHINGLES_PER_UNIT = 512
+# One task copies a cluster's first document into at most this many blocks.
+COPIES_PER_TASK = 1024
 _LINKS = "doc_id bigint, root bigint"
 
 Member = tuple[int, bytes]
@@ -41,12 +43,11 @@ def verified_links(members: DataFrame, percent: int, block_size: int) -> DataFra
     ``doc_id``, ``n_shingles`` and ``shingles``.
     """
     members = members.withColumn("variant", F.xxhash64("shingles"))
-    own_block = F.array(F.pmod("variant", "blocks"))
-    blocks = F.when(F.col("doc_id") == F.col("cluster"), F.expr("sequence(0, blocks - 1)")).otherwise(own_block)
-    dealt = members.select("cluster", F.explode(blocks).alias("block"), "doc_id", "shingles")
-    links = materialize(map_groups(dealt, ["cluster", "block"], partial(_link_block, percent), _LINKS))
-
     large = members.where("blocks > 1")
+    firsts = _in_every_block(large.where("doc_id = cluster"))
+    dealt = members.withColumn("block", F.pmod("variant", "blocks")).union(firsts)
+    dealt = dealt.select("cluster", "block", "doc_id", "shingles")
+    links = materialize(map_groups(dealt, ["cluster", "block"], partial(_link_block, percent), _LINKS))
     if large.isEmpty():
         return links
     settled = F.coalesce("root", "doc_id") == F.col("cluster")
@@ -80,6 +81,12 @@ def _sets(members: Iterable[tuple]) -> Ragged:
     return Ragged.from_arrays([np.frombuffer(member[-1], np.uint64) for member in members])
 
 
+def _in_every_block(members: DataFrame) -> DataFrame:
+    spread = members.withColumn("block", F.explode(F.expr(f"sequence(0, blocks - 1, {COPIES_PER_TASK})")))
+    rest = F.explode(F.expr(f"sequence(block, least(block + {COPIES_PER_TASK}, blocks) - 1)"))
+    return spread.repartition("cluster", "block").withColumn("block", rest)
+
+
 def _link_block(percent: int, _: tuple, members: Iterator[Member]) -> Iterator[tuple]:
     return spanning_links(percent, set(members))
 
