@@ -6,6 +6,7 @@ every piece its place. The result is that of one sequential pass over the whole
 is lost at the edges of partitions.
 """
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.ragged import Ragged, counting
 from gaugeline.llm.tasks import Columns, PerWorker, map_batches, portions, whole_text
-from gaugeline.llm.tokenizing import TEXT_BYTES_AT_ONCE, Encoder, read_definition
+from gaugeline.llm.tokenizing import ID_TYPE, TEXT_BYTES_AT_ONCE, Encoder, read_definition
 from gaugeline.storage.locations import materialize
 from gaugeline.storage.tables import as_struct, few_rows
 
@@ -94,12 +95,15 @@ def cut_into_pieces(
     tokenizer_file: str | Path,
     end_id: int,
     capacity: int = 2048,
+    id_type: str = ID_TYPE,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """Tokenise documents, and cut those longer than ``capacity`` so that only the first piece is shorter.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``.
+    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, ``ids`` in
+    the NumPy type ``id_type``, and ``ids_crc32``, their checksum as 32-bit numbers whatever that type.
+
     A null or empty text is just ``end_id``. Every row is a document, also a repeated one or one with a null
     id. Other columns are not read.
     """
@@ -114,10 +118,13 @@ def cut_into_pieces(
                 first_length = ((ids.lengths - 1) % capacity + 1)[owners]
                 lengths = np.where(is_first, first_length, capacity)
                 starts = np.where(is_first, 0, first_length + (pieces.values - 1) * capacity)
-                content = Ragged.from_lengths(ids.values, lengths).to_binary()
-                yield names[part].take(owners), pieces.values, starts, lengths, content
+                checksums = [zlib.crc32(piece) for piece in Ragged.from_lengths(ids.values, lengths)]
+                if ids.values.max() > np.iinfo(id_type).max:
+                    raise ValueError(f"token id {ids.values.max()} does not fit {id_type}")
+                content = Ragged.from_lengths(ids.values.astype(id_type, copy=False), lengths).to_binary()
+                yield names[part].take(owners), pieces.values, starts, lengths, checksums, content
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
     return map_batches(documents.select(F.col(doc_id).cast("bigint"), whole_text(text).alias("text")), cut, schema)
 
 

@@ -5,6 +5,8 @@ url, html) and ``embeddings`` (vec_id, embedding). Vocabulary files are taken fr
 are reported as checksums here; the operators themselves return the ids.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,15 +43,14 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def sequence_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = cut_into_pieces(documents, vocabulary_file(BYTE_VOCABULARY), end_id=0, capacity=SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def sequence_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as pieces for training sequences. The vocabulary is small enough for 16-bit ids."""
+    return cut_into_pieces(documents, vocabulary_file(BYTE_VOCABULARY), 0, SEQUENCE_TOKENS, id_type="<u2")
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents packed into as few training sequences as best-fit decreasing needs."""
-    return sequence_layout(table(spark, tables))
+    """Where each piece of each document lies, in as few training sequences as best-fit decreasing needs."""
+    return pack_pieces(sequence_pieces(table(spark, tables)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,6 +91,29 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return find_near_duplicates(table(spark, tables), Similarity(words=3, percent=85))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = rf"""
+    WITH RECURSIVE split AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    shingles AS (
+        SELECT DISTINCT doc_id, array_to_string(words[place:place + 2], ' ') AS shingle
+        FROM (SELECT *, unnest(range(1, greatest(len(words) - 1, 2))) AS place FROM split WHERE len(words) > 0)),
+    sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+    links AS (
+        SELECT a, b
+        FROM (
+            SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+            FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+        JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+        WHERE 100 * shared >= 85 * (x.n_shingles + y.n_shingles - shared)),
+    reached AS (SELECT doc_id, doc_id AS other FROM sizes UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+    SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+    FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+"""
+
+
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """The twenty nearest of all embeddings for every twentieth one."""
     index = build_index(usable_vectors(table(spark, tables, "embeddings")))

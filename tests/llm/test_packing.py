@@ -1,6 +1,7 @@
 """Packing loses no token, and fills sequences exactly as a plain best-fit-decreasing loop does."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -57,6 +58,7 @@ def test_pieces_spell_their_documents_and_fill_sequences(spark):
     for piece in pieces:
         assert (piece.start, piece.piece) == (len(spelled[piece.doc_id]), -(-piece.start // 64))
         assert piece.length == len(ids_in(piece.ids)) and (piece.piece == 0 or piece.length == 64)
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
         spelled[piece.doc_id] += ids_in(piece.ids)
     library = Tokenizer.from_file(str(file))
     assert list(spelled.values()) == [library.encode(text or "", add_special_tokens=False).ids + [0] for text in texts]
@@ -75,7 +77,8 @@ def test_equal_rows_are_all_placed_and_other_columns_pass_through(spark):
 def test_repeated_documents_null_ids_and_no_rows(spark):
     documents = frame(spark, [(None, None, 9), (None, None, 9)], "doc_id bigint, text string, length int")
     file = vocabulary_file("byte_bpe_50k.json")
-    assert_rows(pack_pieces(cut_into_pieces(documents, file, 0)).drop("ids"), [(None, 0, 0, 1, 0, n) for n in (0, 1)])
+    packed = pack_pieces(cut_into_pieces(documents, file, 0)).drop("ids", "ids_crc32")
+    assert_rows(packed, [(None, 0, 0, 1, 0, offset) for offset in (0, 1)])
     assert pack_pieces(cut_into_pieces(documents.limit(0), file, 0)).collect() == []
 
 
@@ -85,6 +88,13 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
         pack_pieces(frame(spark, [(length,)], "length bigint"), 10)
 
 
+def test_ids_can_be_narrow_if_they_fit(spark):
+    documents, file = frame(spark, [(1, " the")]), vocabulary_file("byte_bpe_50k.json")
+    assert cut_into_pieces(documents, file, 3, id_type="<u2").first().ids == (262).to_bytes(2, "little") + b"\3\0"
+    with pytest.raises(Exception, match="262 does not fit"):
+        cut_into_pieces(documents, file, 3, id_type="u1").collect()
+
+
 def test_a_full_word_cache_still_answers():
     cache = WordCache(lambda words: [len(word) for word in words], pa.int32(), most_bytes=20)
     for words in (["a", "bb", "a", "ccc"], ["dddd", "bb"], ["dddd", "", "a"], []):

@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,13 @@ def test_queries_cover_every_document(spark, small_tables, query):
     assert covered == {row.doc_id for row in queries.table(spark, small_tables).select("doc_id").collect()}
 
 
+def test_near_duplicate_groups_match_their_sql(spark, small_tables):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{small_tables}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries.NEAR_DUPLICATE_GROUPS_SQL).to_arrow_table()
+    assert_rows(queries.near_duplicate_groups(spark, small_tables), rows_of(expected))
+
+
 def test_queries_cover_every_page_and_every_query_vector(spark, small_tables):
     pages, vectors = (queries.table(spark, small_tables, name) for name in ("pages", "embeddings"))
     assert queries.page_texts(spark, small_tables).where("n_chars > 0").count() == pages.count()
