@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.llm.languages import keep_identified, train_language_model
 from gaugeline.llm.near_duplicates import drop_near_duplicates
+from gaugeline.llm.packing import pack_pieces
 from gaugeline.llm.quality import keep_quality
-from gaugeline.llm.queries import is_held_out, sequence_layout, table
+from gaugeline.llm.queries import SEQUENCE_TOKENS, is_held_out, sequence_pieces, table
 from gaugeline.session import build_session
 from gaugeline.storage.locations import materialize
 
@@ -40,8 +41,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, a null text as an empty one, and give each piece its place in a sequence."""
-    return sequence_layout(docs)
+    """Tokenise every row, a null text as an empty one, and give each piece its place in a sequence.
+
+    ``ids`` holds a piece's tokens as little-endian 16-bit numbers; ``assemble_sequences`` joins them up.
+    """
+    return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
