@@ -39,8 +39,9 @@ from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.job import StreamJob, stream_job
 
 MESSAGE_HEAD = "batch_no bigint, is_add boolean"
-# The operators that keep state, as Spark's EXPLAIN names them.
-_STATEFUL = re.compile(r"StateStoreSave|StreamingDeduplicate|StreamingSymmetricHashJoin|StreamingGlobalLimit")
+# Steps of Spark's logical plans: those that keep state on a stream, and the others in which rows meet.
+_STATEFUL_STEPS = {"Aggregate", "Deduplicate", "Distinct", "Except", "GlobalLimit", "Intersect", "Join"}
+_ORDERING_STEPS = {"Offset", "Sort", "Window"}
 
 
 class SinkKind(StrEnum):
@@ -74,8 +75,8 @@ class NamedStream:
 class Query:
     """SQL ``text``, and what may be done if its result changes.
 
-    ``keys`` are the result columns that identify a group. Declare them only if a group's row never leaves the
-    result, as it may under a condition on an aggregate.
+    ``keys`` are the result columns that identify a group. They are of no use under a condition on an aggregate,
+    as Spark does not report the rows that stop meeting it; such a result is compared whole.
     """
 
     text: str
@@ -109,10 +110,9 @@ def run_window_query(
     """
     with stream_job(readings, output) as job:
         stream = NamedStream(view, readings, time_column=time_column, delay_seconds=delay_seconds)
-        views = {view: stream.view(job, job.rows)}
-        windows = run_sql(sql, views)
+        windows = run_sql(sql, {view: stream.view(job, job.rows)})
         result = TableSink(job.output / "result", with_distinct_names(windows.schema, after="closed_by int"))
-        job.insert_closed_windows(result, windows, chained=_stateful_operators(sql, views) > 1)
+        job.insert_closed_windows(result, windows, chained=_is_chained(windows))
     return result.read()
 
 
@@ -143,18 +143,16 @@ def insert_query(
         else:
             result = CsvSink(Location(job.spark, address), columns, line_breaks=True)
         stream = NamedStream(view, records, lambda rows: decoded_readings(rows, strict), time_column, delay_seconds)
-        views = {view: stream.view(job, job.rows)}
-        rows = result.bind(run_sql(sql, views))
-        stateful = _stateful_operators(sql, views)
+        rows = result.bind(run_sql(sql, {view: stream.view(job, job.rows)}))
 
         def insert(batch: MicroBatch, readings: DataFrame) -> None:
             timed = with_event_time(readings, time_column) if time_column else readings
             batch.write(result, run_sql(sql, {view: timed}))
 
-        if is_raw(job.rows) and _is_row_by_row(sql, views):
+        if is_raw(job.rows) and _is_row_by_row(rows):
             on_readings(job, insert, strict=strict)
         else:
-            job.insert_into(result, rows, chained=stateful > 1)
+            job.insert_into(result, rows, chained=_is_chained(rows))
             if is_raw(job.rows) and not strict:
                 on_readings(job, lambda batch, readings: None, strict=False, needed=F.lit(False))
     return result.read().select(*result.schema.names)
@@ -200,31 +198,39 @@ def with_distinct_names(schema: StructType, before: str | None = None, after: st
     return StructType(head + tail)
 
 
-def _plan_of(text: str, views: Mapping[str, DataFrame]) -> str:
-    return run_sql(f"EXPLAIN {text}", views).first()[0]
+def _steps(rows: DataFrame) -> list[str]:
+    """The names of the steps that Spark made of a query, last first, including those of subqueries."""
+    return re.findall(r"^[ :+~-]*(\w+)", rows._jdf.queryExecution().analyzed().treeString(), re.MULTILINE)
 
 
-def _stateful_operators(text: str, views: Mapping[str, DataFrame]) -> int:
-    return len(_STATEFUL.findall(_plan_of(text, views)))
+def _is_chained(rows: DataFrame) -> bool:
+    return sum(step in _STATEFUL_STEPS for step in _steps(rows)) > 1
 
 
-def _is_row_by_row(text: str, views: Mapping[str, DataFrame]) -> bool:
+def _is_row_by_row(rows: DataFrame) -> bool:
     """Whether no rows ever meet, so that running the query on each micro-batch alone gives its result."""
-    plan = _plan_of(text, views)
-    return plan.startswith("== Physical Plan ==") and not re.search("Exchange|Limit|TakeOrdered|Subquery|Product", plan)
+    steps = _steps(rows)
+    return steps.count("View") == 1 and (_STATEFUL_STEPS | _ORDERING_STEPS).isdisjoint(steps)
+
+
+def _keeps_every_group(rows: DataFrame) -> bool:
+    """Whether each group of the query's aggregate is exactly one row of its result."""
+    return next(step for step in _steps(rows) if step not in ("Project", "SubqueryAlias")) == "Aggregate"
 
 
 def _start(
     job: StreamJob, name: str, query: Query, changing: "_ChangingResult", views: Mapping[str, DataFrame]
 ) -> TableSink:
+    rows = run_sql(query.text, views)
     try:
         appended = TableSink(job.output / name, with_distinct_names(changing.schema), changelog=True)
-        job.insert_into(appended, run_sql(query.text, views), chained=_stateful_operators(query.text, views) > 1)
+        job.insert_into(appended, rows, chained=_is_chained(rows))
         return appended
     except (UpdatingResultError, AnalysisException):
-        mode, publish = ("update", changing.update_groups) if query.keys else ("complete", changing.update_whole)
+        by_key = query.keys and _keeps_every_group(rows)
+    mode, publish = ("update", changing.update_groups) if by_key else ("complete", changing.update_whole)
     try:
-        job.on_batch(name, run_sql(query.text, views), lambda batch: publish(batch, batch.rows), mode=mode)
+        job.on_batch(name, rows, lambda batch: publish(batch, batch.rows), mode=mode)
     except AnalysisException as refusal:
         if not query.reevaluate:
             raise UnsupportedQueryError(

@@ -162,6 +162,20 @@ def test_topic_filter_starts_at_the_given_offset(run, spark, tmp_path):
     assert_rows(published, [("hot", None, b"sensor_1,32.4"), ("hot", None, b"sensor_1,39.0")])
 
 
+def test_sql_runs_from_text_into_csv_and_resumes(run, tmp_path):
+    options = "--sql", "SELECT id, temperature FROM readings WHERE id = 'sensor_1'", "--columns", "a string, b double"
+    assert lines_in(run("insert-query", *options) / "result") == SELECTED
+    (tmp_path / "input" / "more.txt").write_text("sensor_1,5,40\n")
+    assert lines_in(run("insert-query", *options) / "result") == [*SELECTED, "sensor_1,40.0"]
+    assert [query.name for query in (tmp_path / "output" / "_progress").iterdir()] == ["lines"]
+
+
+def test_a_topic_is_compared_with_text_files(run, spark, tmp_path):
+    topic = write_table(tmp_path / "topic.parquet", MESSAGES, [(9, 0, 0, None, b"sensor_1,1547718208,33.4")])
+    output = run("compare-feeds", "--lines", str(tmp_path / "input"), "--until", "ended", source=topic)
+    assert_rows(spark.read.parquet(str(output / "comparisons")).select("line_seq", "difference"), [(6, 1.0)])
+
+
 def test_learned_limits_feed_the_alert_job(run, spark, tmp_path):
     history = write_table(tmp_path / "history.parquet", READINGS, [(n, "a", n, float(n), 1) for n in range(1, 11)])
     fresh = write_table(tmp_path / "fresh.parquet", READINGS, [(20, "a", 20, 5.0, 2), (21, "a", 21, 9.5, 3)])

@@ -25,6 +25,7 @@ CHANGING = {
     "count": "SELECT id, count(*) FROM readings GROUP BY id",
     "dotted": "SELECT id, avg(temperature * 1.8) FROM readings WHERE temperature < 99 GROUP BY id",
     "keyed": "SELECT id, percentile_approx(temperature, 0.5) FROM readings WHERE temperature < 99 GROUP BY id",
+    "keyed_having": "SELECT id, count(*) AS cnt FROM readings GROUP BY id HAVING cnt < 8",
     "own_flag": "SELECT is_add, count(*) FROM changes GROUP BY is_add",
     "having": "SELECT count(*) AS cnt FROM readings GROUP BY id HAVING cnt < 8",
     "top": "SELECT id, count(*) AS cnt FROM readings GROUP BY id ORDER BY cnt DESC, id LIMIT 6",
@@ -49,7 +50,7 @@ def outcomes(run_ahead, new_session, odd_tables, tmp_path_factory):
 
     def check(name: str) -> None:
         spark, text = new_session(), (APPENDING | CHANGING)[name]
-        query = Query(text, ["id"] if name == "keyed" else [], reevaluate=name in NOT_FOR_STREAMS)
+        query = Query(text, ["id"] if name.startswith("keyed") else [], reevaluate=name in NOT_FOR_STREAMS)
         readings = table(spark, odd_tables)
         for so_far in ("delivery <= 2", "delivery != 7"):
             streams = [
@@ -96,6 +97,13 @@ def test_windows_are_closed_by_rows_that_the_query_filters_out_and_by_the_end(re
     assert_rows(run_window_query(readings, str(tmp_path), sql=text), [(110, 3, 2), (130, 1, None)])
 
 
+def test_windows_of_windows_lose_nothing(readings, tmp_path):
+    text = """SELECT window.end, sum(cnt)
+        FROM (SELECT window AS short, count(*) AS cnt FROM readings WHERE seq < 6 GROUP BY window(ts, '10 seconds'))
+        GROUP BY window(short, '1 minute')"""
+    assert_rows(run_query(readings, str(tmp_path), sql=text, time_column="ts"), [(120, 4), (180, 1)])
+
+
 def test_a_row_window_appends_each_row_once_and_keeps_only_its_frame(spark, readings, tmp_path):
     text = """select seq, sum(temperature) over w from readings where temperature <> 1
         window w as (partition by id order by ts rows between 1 preceding and current row)"""
