@@ -13,13 +13,13 @@ from gaugeline.operators.moving import moving_average, moving_average_by_sql, se
 from gaugeline.operators.relational import bind_fields, lateral_join, run_sql, sensor_temperatures, union_labelled
 from gaugeline.operators.running import Count, TopTwo
 from gaugeline.operators.windows import WINDOW_COUNT, TimeWindow, window_counts_by_sql
-from gaugeline.readings import TEMPERATURE, has_event_time, rankable_temperature, with_event_time
+from gaugeline.readings import TEMPERATURE, rankable_temperature, with_event_time
 from gaugeline.sinks.text import CsvSink, PrintedTable
 from gaugeline.sources.feeds import Feed
 from gaugeline.streaming.batch import MicroBatch
-from gaugeline.streaming.event_time import ReorderBuffer, WindowCounter
+from gaugeline.streaming.event_time import WindowCounter
 from gaugeline.streaming.job import stream_job
-from gaugeline.streaming.state import AverageState, RowWindowState, RunningState
+from gaugeline.streaming.state import AverageState, EventTimeRowWindow, RunningState
 
 
 def filter_sensor(lines: Feed, output: str, *, sensor_id: str, strict: bool = False) -> DataFrame:
@@ -88,16 +88,15 @@ def event_time_windows(
         moving_sql = PrintedTable(job.output / "moving_sql", f"seq bigint, id string, {averages}", "over sql")
 
         window = sensor_window(frame_rows)
-        buffer = ReorderBuffer(job.state("reordering"), delay_seconds)
-        recent = RowWindowState(job.state("recent"), window)
+        recent = EventTimeRowWindow(job.state("recent"), window, delay_seconds)
         tumbles = WindowCounter(job.state("tumbling"), TimeWindow(window_seconds))
         hops = WindowCounter(job.state("hopping"), TimeWindow(window_seconds, slide_seconds), window_counts_by_sql)
 
         def feed_all(batch: MicroBatch, readings: DataFrame) -> None:
-            due, marks = buffer.release(batch, readings.where(has_event_time()))
-            batch.write(tumbling, tumbles.close(batch, with_event_time(readings), marks))
-            batch.write(hopping, hops.close(batch, with_event_time(readings), marks))
-            prepared = recent.prepare(batch, with_event_time(due))
+            timed = with_event_time(readings)
+            prepared, marks = recent.prepare(batch, timed)
+            batch.write(tumbling, tumbles.close(batch, timed, marks))
+            batch.write(hopping, hops.close(batch, timed, marks))
             batch.write(moving, moving_average(window, prepared))
             batch.write(moving_sql, moving_average_by_sql(window, prepared).drop("ts"))
 

@@ -24,7 +24,7 @@ from gaugeline.storage.tables import no_rows
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.event_time import HeldRows, WatermarkTracker
 from gaugeline.streaming.job import stream_job
-from gaugeline.streaming.state import RowWindowState
+from gaugeline.streaming.state import EventTimeRowWindow
 
 ROW_WINDOW_FORM = "SELECT ... FROM ... [WHERE ...] WINDOW w AS (PARTITION BY keys ORDER BY time ROWS n PRECEDING)"
 _ROW_WINDOW_QUERY = re.compile(
@@ -48,21 +48,16 @@ def run_row_window_query(
     ``released_by``, the delivery that released the row, or null if the end of the input did.
     """
     query = _RowWindowQuery(sql, view, time_column)
-    seconds = f"unix_seconds({time_column})"
     with stream_job(readings, output) as job:
         timed = with_event_time(job.rows, time_column)
         columns = query.on_unsliced(no_rows(job.spark, timed.schema)).drop(_INPUT).schema
         result = TableSink(job.output / "result", with_distinct_names(columns, after="released_by int"))
-        tracker = WatermarkTracker(job.state("newest"), delay_seconds, seconds)
-        waiting = HeldRows(job.state("waiting"), seconds)
-        recent = RowWindowState(job.state("recent"), query.window)
+        recent = EventTimeRowWindow(job.state("recent"), query.window, delay_seconds)
 
         def append(batch: MicroBatch) -> None:
-            rows = batch.cache(batch.rows, filled=False)
-            marks = tracker.advance(batch, rows)
-            due = waiting.release(batch, query.selected(rows.where(f"{seconds} > {marks.before}")), marks.after)
+            prepared, marks = recent.prepare(batch, batch.cache(batch.rows, filled=False), query.selected)
             released_by = F.when(F.unix_seconds(f"{_INPUT}.{time_column}") <= marks.after, batch.delivery).cast("int")
-            batch.write(result, query.on_prepared(recent.prepare(batch, due)).select("*", released_by).drop(_INPUT))
+            batch.write(result, query.on_prepared(prepared).select("*", released_by).drop(_INPUT))
 
         job.on_batch("result", timed, append, flushes=True)
     return result.read()

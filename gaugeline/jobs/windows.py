@@ -28,9 +28,9 @@ from gaugeline.sinks.base import TableSink
 from gaugeline.sources.feeds import Feed
 from gaugeline.storage.tables import MergeTable, hourly_bucket
 from gaugeline.streaming.batch import MicroBatch
-from gaugeline.streaming.event_time import BEFORE_ALL_TIME, ReorderBuffer, WatermarkTracker
+from gaugeline.streaming.event_time import BEFORE_ALL_TIME, WatermarkTracker
 from gaugeline.streaming.job import stream_job
-from gaugeline.streaming.state import RowWindowState
+from gaugeline.streaming.state import EventTimeRowWindow
 
 # A sketch of 2^14 hashes is exact up to that many sensors, and has a standard error of 0.8 % beyond.
 SKETCH_BITS = 14
@@ -113,14 +113,13 @@ def moving_averages(readings: Feed, output: str, *, frame_rows: int = 3, delay_s
         schema = "seq bigint, id string, ts timestamp, cnt bigint, avg_temperature double"
         averages = TableSink(job.output / "averages", schema)
         window = sensor_window(frame_rows)
-        buffer = ReorderBuffer(job.state("reordering"), delay_seconds)
-        recent = RowWindowState(job.state("recent"), window)
+        recent = EventTimeRowWindow(job.state("recent"), window, delay_seconds)
 
         def average(batch: MicroBatch) -> None:
-            due, _ = buffer.release(batch, batch.cache(batch.rows, filled=False))
-            batch.write(averages, moving_average(window, recent.prepare(batch, with_event_time(due))))
+            prepared, _ = recent.prepare(batch, batch.cache(batch.rows, filled=False))
+            batch.write(averages, moving_average(window, prepared))
 
-        job.on_batch("averages", _timed(job.rows), average, flushes=True)
+        job.on_batch("averages", with_event_time(_timed(job.rows)), average, flushes=True)
     return averages.read()
 
 

@@ -82,10 +82,18 @@ def running(
 
 
 def summarise(
-    rows: DataFrame, keys: Names, order: Names, aggregate: RunningAggregate, start: DataFrame | None = None
+    rows: DataFrame,
+    keys: Names,
+    order: Names,
+    aggregate: RunningAggregate,
+    start: DataFrame | None = None,
+    quiet: bool = False,
 ) -> DataFrame:
-    """Each key's summary of ``start`` followed by all of ``rows``."""
-    return aggregate.total(with_carried(aggregate.lift(rows), start), keys, order)
+    """Each key's summary of ``start`` followed by all of ``rows``. ``quiet`` is as for ``running``."""
+    lifted = with_carried(aggregate.lift(rows), start)
+    if quiet and aggregate.in_python:
+        return aggregate.total(whole_keys(lifted).rows, [*keys, SLICE], order).drop(SLICE)
+    return aggregate.total(lifted, keys, order)
 
 
 class Totals(RunningAggregate):

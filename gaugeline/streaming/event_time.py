@@ -39,8 +39,12 @@ class WatermarkTracker:
         self._time = time
 
     def advance(self, batch: MicroBatch, rows: DataFrame) -> Watermarks:
+        return self.move_to(batch, rows.agg(F.max(F.expr(self._time))).first()[0])
+
+    def move_to(self, batch: MicroBatch, latest: int | None) -> Watermarks:
+        """Like ``advance``, for a caller that knows the ``latest`` time in the batch."""
         earlier = self._newest.read(before=batch.id, default=BEFORE_ALL_TIME)
-        newest = rows.agg(F.greatest(F.max(F.expr(self._time)), F.lit(earlier))).first()[0]
+        newest = earlier if latest is None else max(earlier, latest)
         batch.submit(self._newest.write, newest, batch.id)
         return Watermarks(earlier - self._delay, newest - self._delay, newest)
 
@@ -53,32 +57,19 @@ class HeldRows:
         self._due = due
         self._waiting: SnapshotTable | None = None
 
+    def with_waiting(self, batch: MicroBatch, rows: DataFrame) -> DataFrame:
+        """``rows``, and those that earlier batches left waiting."""
+        self._waiting = self._waiting or SnapshotTable(self._folder, rows.schema)
+        return rows.unionByName(self._waiting.read(before=batch.id))
+
     def release(self, batch: MicroBatch, rows: DataFrame, watermark: int) -> DataFrame:
         """Take in ``rows``, and return those whose time has come, which are then forgotten."""
-        self._waiting = self._waiting or SnapshotTable(self._folder, rows.schema)
-        held = rows.unionByName(self._waiting.read(before=batch.id))
+        held = self.with_waiting(batch, rows)
         is_due = F.lit(True) if batch.ends_input else F.expr(self._due) <= watermark
         batch.write(self._waiting, held.where(~is_due))
         return held.where(is_due)
 
 
-class ReorderBuffer:
-    """Puts a stream into event-time order, batch by batch.
-
-    Rows wait until the watermark reaches their ``ts``, or until the input ends. Rows that arrive at or
-    behind the watermark are dropped, so each batch releases only rows later than all released before.
-    """
-
-    def __init__(self, folder: Location, delay: int):
-        self._tracker = WatermarkTracker(folder / "newest", delay)
-        self._waiting = HeldRows(folder / "waiting")
-
-    def release(self, batch: MicroBatch, rows: DataFrame) -> tuple[DataFrame, Watermarks]:
-        """Take in a batch's ``rows``, and return the rows whose time has come."""
-        marks = self._tracker.advance(batch, rows)
-        return self._waiting.release(batch, rows.where(F.col("ts") > marks.before), marks.after), marks
-
-
 class WindowCounter:
     """Window counts under a handler's watermark, for jobs whose outputs must agree about what is late."""
 

@@ -11,6 +11,9 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Lets Spark merge the small shuffle partitions of a micro-batch that is cached, as it does for all others.
+CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # On a local disk, the default checkpoint writer starts several shell commands for every file, and
 # Hadoop keeps checksums already.
 LOCAL_DISK = {
@@ -35,7 +38,7 @@ def required_settings(chained: bool, empty_batches: bool) -> dict[str, str]:
 
 def preferred_settings(checkpoint: Location) -> dict[str, str]:
     """How to keep state and progress at ``checkpoint``, unless the session's owner has chosen otherwise."""
-    settings = STATE_STORE | (LOCAL_DISK if checkpoint.is_local() else {})
+    settings = STATE_STORE | CACHING | (LOCAL_DISK if checkpoint.is_local() else {})
     context = checkpoint.spark.sparkContext
     if context.master.startswith("local"):
         # Each shuffle partition has a state store of its own, and 200 are too many for one machine.

@@ -6,6 +6,7 @@ few rows per key that the next batch needs in a table. A batch reads and rewrite
 own keys. Batches must follow each other in the operator's order; within one, rows may come in any order.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from gaugeline.operators.slicing import min_slice_rows
 from gaugeline.storage.locations import Location
 from gaugeline.storage.tables import PartitionedTable, VersionedValue, key_bucket
 from gaugeline.streaming.batch import MicroBatch
+from gaugeline.streaming.event_time import HeldRows, Watermarks, WatermarkTracker
 
 BEFORE_FIRST_BATCH = -1
 
@@ -45,11 +47,12 @@ class ArrivalOrder:
 
 @dataclass(frozen=True)
 class _Reach:
-    """The ``buckets`` of a batch's keys, their ``stored`` rows, and whether all of the keys are ``quiet``."""
+    """The ``buckets`` of a batch's keys, their ``stored`` rows, whether all are ``quiet``, and its ``latest`` row."""
 
     buckets: list[int]
     stored: DataFrame
     quiet: bool
+    latest: int | None
 
 
 class _KeyedState:
@@ -59,15 +62,15 @@ class _KeyedState:
         self._table = PartitionedTable(folder, StructType(), key_bucket(*keys))
         self._arrivals = ArrivalOrder(folder / "highest_seq") if list(order) == ["seq"] else None
 
-    def _reach(self, batch: MicroBatch, rows: DataFrame) -> _Reach:
+    def _reach(self, batch: MicroBatch, rows: DataFrame, position: str | None = None) -> _Reach:
         """Learn all that is needed about a batch from one aggregate, which has a row per bucket."""
-        span = [F.min("seq"), F.max("seq")] if self._arrivals else []
-        found = rows.groupBy(key_bucket(*self._keys)).agg(F.count("*"), *span).collect()
-        if self._arrivals and found:
-            self._arrivals.check(batch, min(row[2] for row in found), max(row[3] for row in found))
-        buckets = [row[0] for row in found]
-        quiet = max((row[1] for row in found), default=0) < min_slice_rows(rows.sparkSession)
-        return _Reach(buckets, self._table.read(batch.id, buckets), quiet)
+        place = F.expr(position) if position else F.col(self._order[0])
+        found = rows.groupBy(key_bucket(*self._keys)).agg(F.count("*"), F.min(place), F.max(place)).collect()
+        buckets, counts, firsts, lasts = map(list, zip(*found)) if found else ([], [0], [None], [None])
+        if self._arrivals:
+            self._arrivals.check(batch, min(firsts), max(lasts))
+        quiet = max(counts) < min_slice_rows(rows.sparkSession)
+        return _Reach(buckets, self._table.read(batch.id, buckets), quiet, max(lasts))
 
 
 class RunningState(_KeyedState):
@@ -88,15 +91,14 @@ class RunningState(_KeyedState):
         """Take in a batch's ``rows``, and return them with the running aggregate, like ``running``."""
         self._adapt(rows, batch.id)
         reach = self._reach(batch, rows)
-        start = self._start_for(rows, reach)
-        self._save(batch, rows, reach, summarise(rows, self._keys, self._order, self.aggregate, start))
-        return running(rows, self._keys, self._order, self.aggregate, start, reach.quiet)
+        batch.submit(self._save, batch, rows, reach, self._summaries(rows, reach))
+        return running(rows, self._keys, self._order, self.aggregate, self._start_for(rows, reach), reach.quiet)
 
     def take_in(self, batch: MicroBatch, rows: DataFrame) -> tuple[DataFrame, list[int]]:
         """Take in a batch's ``rows``, and return the new summaries of their keys, and those keys' buckets."""
         self._adapt(rows, batch.id)
         reach = self._reach(batch, rows)
-        summaries = batch.cache(summarise(rows, self._keys, self._order, self.aggregate, self._start_for(rows, reach)))
+        summaries = batch.cache(self._summaries(rows, reach), filled=False)
         self._save(batch, rows, reach, summaries)
         return summaries, reach.buckets
 
@@ -111,10 +113,13 @@ class RunningState(_KeyedState):
         """Other keys that share the buckets simply pass through the aggregate, unless it runs in Python."""
         return with_keys_of(reach.stored, rows, self._keys) if self.aggregate.in_python else reach.stored
 
+    def _summaries(self, rows: DataFrame, reach: _Reach) -> DataFrame:
+        return summarise(rows, self._keys, self._order, self.aggregate, self._start_for(rows, reach), reach.quiet)
+
     def _save(self, batch: MicroBatch, rows: DataFrame, reach: _Reach, summaries: DataFrame) -> None:
         if self.aggregate.in_python:
             summaries = summaries.unionByName(without_keys_of(reach.stored, rows, self._keys))
-        batch.submit(self._table.replace, summaries, batch.id, reach.buckets)
+        self._table.replace(summaries, batch.id, reach.buckets)
 
 
 class AverageState(RunningState):
@@ -151,3 +156,29 @@ class RowWindowState(_KeyedState):
         reach = self._reach(batch, rows)
         batch.submit(self._table.replace, self._window.tail(rows.unionByName(reach.stored)), batch.id, reach.buckets)
         return self._window.prepare(rows, reach.stored, reach.quiet)
+
+
+class EventTimeRowWindow(_KeyedState):
+    """A row window on a stream that is first put in order of the instant that leads the window's ``order``.
+
+    Rows wait until the watermark reaches them, or until the input ends. Rows that arrive at or behind the
+    watermark are dropped, so each batch releases only rows later than all released before.
+    """
+
+    def __init__(self, folder: Location, window: RowWindow, delay: int):
+        super().__init__(folder, window.keys, window.order)
+        self._window = window
+        self._seconds = f"unix_seconds({window.order[0]})"
+        self._tracker = WatermarkTracker(folder / "newest", delay)
+        self._waiting = HeldRows(folder / "waiting", self._seconds)
+
+    def prepare(
+        self, batch: MicroBatch, rows: DataFrame, select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> tuple[DataFrame, Watermarks]:
+        """Return the released rows ready for the window. Rows that ``select`` drops still move the watermark."""
+        self._table.schema = rows.schema
+        reach = self._reach(batch, self._waiting.with_waiting(batch, rows), self._seconds)
+        marks = self._tracker.move_to(batch, reach.latest)
+        due = self._waiting.release(batch, select(rows.where(f"{self._seconds} > {marks.before}")), marks.after)
+        batch.submit(self._table.replace, self._window.tail(due.unionByName(reach.stored)), batch.id, reach.buckets)
+        return self._window.prepare(due, reach.stored, reach.quiet), marks
