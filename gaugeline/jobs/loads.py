@@ -16,6 +16,8 @@ from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.job import stream_job
 
 FILE_REPORT = "file_id bigint, line_count bigint, bad_lines bigint, first_bad_line bigint"
+# Reports are partitioned by runs of this many ids, so that a batch looks only at those near its own.
+IDS_PER_PARTITION = 4096
 BAD_FILE = "file_id bigint, file_name string, body string, first_bad_line bigint"
 BAD_FILE_LINE = "file_id bigint, file_name string, line_no bigint, line string, error string"
 
@@ -54,7 +56,8 @@ def load_files(files: Feed, output: str) -> DataFrame:
     Each line is parsed once, and rows are only matched against the ids of the few files that are not loaded.
     """
     with stream_job(files, output) as job:
-        report = TableSink(job.output / "report", FILE_REPORT)
+        by_id = F.expr(f"file_id DIV {IDS_PER_PARTITION}")
+        report = MergeTable(job.output / "report", FILE_REPORT, lambda stored, new: stored.union(new), by_id)
         target = TableSink(job.output / "readings", f"file_id bigint, line_no bigint, {READING}")
         quarantine = TableSink(job.output / "quarantine", BAD_FILE)
         accepted = F.col("bad_lines") == 0
@@ -62,13 +65,14 @@ def load_files(files: Feed, output: str) -> DataFrame:
         def load(batch: MicroBatch) -> None:
             parsed = parse_lines(split_lines(batch.rows.select("file_id", "body"), keep_empty=True))
             parsed = batch.cache(parsed.drop("line"), filled=False)
-            known = report.read(before=batch.id).select("file_id", F.lit(True).alias("known"))
+            nearby = report.partitions_of(batch.rows)
+            known = report.read(batch.id, nearby).select("file_id", F.lit(True).alias("known"))
             judged = batch.cache(_judge_files(parsed).join(known, "file_id", "left"))
             is_new = F.isnull("known")
             left_out = judged.where(~(is_new & accepted)).select("file_id")
             failed = judged.where(is_new & ~accepted).select("file_id", "first_bad_line")
             loaded = parsed.where("line_no IS NOT NULL").join(left_out, "file_id", "anti")
-            batch.write(report, judged.where(is_new).drop("known"))
+            batch.submit(report.write, judged.where(is_new).drop("known"), batch.id, nearby)
             batch.write(target, loaded.select(*target.schema.names))
             batch.write(quarantine, batch.rows.join(failed, "file_id").select(*quarantine.schema.names))
 

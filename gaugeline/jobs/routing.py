@@ -1,7 +1,6 @@
 """Streaming jobs that move typed readings into tables: all of them, some, the newest, or each one once."""
 
 import logging
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -68,10 +67,15 @@ def drop_resent(readings: Feed, output: str) -> DataFrame:
     """Append each distinct reading once, however much later a sensor sends it again."""
     with stream_job(readings, output) as job:
         distinct = TableSink(job.output / "readings", READING)
-        # The state store compares bytes, in which there are two zeros and many NaNs.
-        value = F.nanvl(F.col("temperature") + 0.0, F.lit(math.nan))
-        compared = job.rows.select("id", "ts", "temperature", value.alias("value"))
-        job.insert_into(distinct, compared.dropDuplicates(["id", "ts", "value"]).drop("value"))
+        # Unlike dropDuplicates, an aggregate merges copies before the shuffle. The time is that of the batch.
+        first_seen = F.min("pt").alias("first_seen")
+        seen = with_processing_time(job.rows).groupBy("id", "ts", F.col("temperature").alias("value"))
+        fresh = seen.agg(F.min("temperature"), first_seen).where(F.col("first_seen") == F.current_timestamp())
+
+        def append(batch: MicroBatch) -> None:
+            batch.write(distinct, batch.rows.drop("value", "first_seen"))
+
+        job.on_batch("readings", fresh, append, mode="update")
     return distinct.read()
 
 
