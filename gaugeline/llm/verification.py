@@ -32,8 +32,9 @@ Member = tuple[int, bytes]
 
 
 def block_count(n_shingles: str, block_size: int) -> Column:
-    """The aggregate that gives the number of blocks for a group of sets."""
-    return F.ceil(F.sum(F.greatest(F.col(n_shingles), F.lit(SHINGLES_PER_UNIT))) / (SHINGLES_PER_UNIT * block_size))
+    """The aggregate that gives the number of blocks for a group of sets; never more than there are sets."""
+    units = F.sum(F.greatest(F.col(n_shingles), F.lit(SHINGLES_PER_UNIT))) / SHINGLES_PER_UNIT
+    return F.least(F.count("*"), F.ceil(units / block_size))
 
 
 def verified_links(members: DataFrame, percent: int, block_size: int) -> DataFrame:
