@@ -21,6 +21,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,6 +143,18 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return map_batches(_files(spark, path).select("content"), decode_files, schema)
 
 
+def tokens_at(folder: str | Path, places: np.ndarray | list[int] | range) -> np.ndarray:
+    """The ids at any places among all tokens of a store on a mounted disk, as a data loader needs them."""
+    places = np.asarray(places, np.int64)
+    manifest = pq.read_table(Path(folder) / "manifest", columns=["file", "start"]).sort_by("start")
+    holders = np.searchsorted(manifest["start"].to_numpy(), places, side="right") - 1
+    ids = np.zeros(len(places), ID_TYPE)
+    for holder in np.unique(holders):
+        file = TokenFile.open(Path(folder) / "files" / manifest["file"][holder].as_py())
+        ids[holders == holder] = file.tokens_at(places[holders == holder] - manifest["start"][holder].as_py())
+    return ids
+
+
 def _fill_files(documents: Iterator[tuple[int | None, np.ndarray]], file_tokens: int) -> Iterator[tuple[list, Ragged]]:
     names, arrays, size = [], [], 0
     for name, ids in documents:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from gaugeline.llm import direct_codes
-from gaugeline.llm.token_files import TokenFile, read_manifest, read_token_files, write_token_files
+from gaugeline.llm.token_files import TokenFile, read_manifest, read_token_files, tokens_at, write_token_files
 from gaugeline.llm.tokenizing import vocabulary_file
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, frame, ids_in, noise, prose
@@ -55,6 +55,8 @@ def test_files_hold_the_ids_of_the_library_in_order_of_document(spark, store, tm
         assert file.tokens_at(places).tolist() == [everything[entry.start + place] for place in places]
         with pytest.raises(IndexError):
             file.tokens_at([len(file)])
+    anywhere = chance.choices(range(len(everything)), k=5000)
+    assert tokens_at(tmp_path, anywhere).tolist() == [everything[place] for place in anywhere]
     assert sum((tmp_path / "files" / entry.file).stat().st_size for entry in manifest) < 2 * len(everything)
 
 
