@@ -31,6 +31,8 @@ from gaugeline.plans.catalog import QUERIES
 from gaugeline.session import build_session
 from gaugeline.sources.feeds import DeliveryFeed, Feed, TableFeed, TextFeed, Until
 from gaugeline.sources.topics import StartPosition, topic_feed
+from gaugeline.storage.locations import Location
+from gaugeline.storage.tables import superseded_versions
 
 JOBS = [
     lines.filter_sensor,
@@ -108,6 +110,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(options.master)
     if options.command == "query":
         _run_query(spark, options)
+    elif options.command == "list-superseded":
+        for version in superseded_versions(Location(spark, options.output)):
+            print(version.path)
     else:
         _run_job(spark, options)
 
@@ -120,6 +125,8 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("--tables", required=True, help="folder that holds sensor_readings.parquet and the others")
     query.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
+    stale = commands.add_parser("list-superseded", help="List the old state of a job that is safe to delete.")
+    stale.add_argument("--output", required=True, help="the job's output folder")
     for job in JOBS:
         description = inspect.getdoc(job)
         command = commands.add_parser(_dashed(job.__name__), help=description.splitlines()[0], description=description)

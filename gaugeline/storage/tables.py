@@ -82,6 +82,22 @@ def distinct_values(rows: DataFrame, partition: Column) -> list:
     return [row[0] for row in rows.select(partition).distinct().collect()]
 
 
+def superseded_versions(folder: Location) -> Iterator[Location]:
+    """The versions anywhere below a job's output that no reader and no replay needs any more.
+
+    A run removes only what it wrote itself, so the last versions of earlier runs are left for the owner.
+    """
+    versions = folder.numbered("version")
+    needed = set(list(versions)[-2:])
+    for holders in [versions[number] / "_holders" for number in needed if not versions[number].is_file()]:
+        if holders.exists():
+            needed.update(version for _, version in holders.read_json())
+    yield from (path for number, path in versions.items() if number not in needed)
+    for child in folder.children():
+        if "=" not in child.name and child.name != "_progress" and not child.is_file():
+            yield from superseded_versions(child)
+
+
 def _newest(folder: Location, before: int | None) -> list[Location]:
     """The last version in ``folder``, or the last one ``before`` that number, if there is one."""
     return [path for version, path in folder.numbered("version").items() if before is None or version < before][-1:]

@@ -114,6 +114,16 @@ def test_running_average_goes_on_with_later_files(run, tmp_path):
     assert [mean for _, _, mean in messages[1::2]] == [mean for _, _, mean in messages[:-1:2]]
 
 
+def test_superseded_state_is_listed_but_not_what_a_quiet_sensor_still_needs(run, tmp_path, capsys):
+    for number in range(4):
+        output = run("running-top-two")
+        (tmp_path / "input" / f"more-{number}.txt").write_text("sensor_1,1,1\n")
+    cli.main(["list-superseded", "--output", str(output)])
+    listed = capsys.readouterr().out.replace(f"{output}/_state/", "").split()
+    values = [f"{name}/version={number}" for name in ("lines_read", "top_two/highest_seq") for number in (0, 1)]
+    assert sorted(listed) == [*values, "top_two/version=1"]
+
+
 def test_running_top_two_pads_and_resends_both_ranks(run):
     output = run("running-top-two") / "top_two"
     assert messages_of("sensor_6", output, "result") == [["2", "true", "15.4", "1"], ["2", "true", UNFILLED, "2"]]
