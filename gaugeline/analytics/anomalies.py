@@ -29,7 +29,7 @@ def anomaly_window(memory: int) -> RowWindow:
 
 
 def score_recent(window: RowWindow, prepared: DataFrame) -> DataFrame:
-    """Score measurements that are prepared for ``anomaly_window``, and add the ``latest`` values.
+    """Score measurements that are prepared for ``anomaly_window``, and add the ``latest`` and ``oldest`` few.
 
     - ``spike_score``: the distance from the mean of the remembered values, in standard deviations.
     - ``stuck_score``: the share of the memory that is an unbroken run of the present value.
@@ -44,6 +44,7 @@ def score_recent(window: RowWindow, prepared: DataFrame) -> DataFrame:
             "level": F.avg(value).over(remembered),
             "square": F.avg(value * value).over(remembered),
             "latest": F.array(*(F.lag(value, back).over(window.ordering) for back in range(RECENT))),
+            "oldest": F.array(*(F.lag(value, memory - back).over(window.ordering) for back in range(RECENT))),
         }
     )
     spread = F.sqrt(F.greatest(F.col("square") - F.col("level") ** 2, F.lit(LEAST_SPREAD**2)))
@@ -54,15 +55,17 @@ def score_recent(window: RowWindow, prepared: DataFrame) -> DataFrame:
         "id",
         "temperature",
         F.when(F.col("place") >= RECENT, F.col("latest")).alias("latest"),
+        F.when(F.col("place") > memory, F.col("oldest")).alias("oldest"),
         F.when(F.col("place") > RECENT, F.abs(value - F.col("level")) / spread).otherwise(0.0).alias("spike_score"),
         (F.least(unchanged, F.lit(memory)) / memory).alias("stuck_score"),
     )
 
 
 def long_memory() -> Totals:
-    """A sensor's all-time level and noise, from the median and a middling step of each row's ``latest`` values.
+    """A sensor's all-time level and noise, and the range of its levels before those that it still remembers.
 
-    Neither is moved by a single spike. And unlike a variance, the noise does not grow as the level drifts.
+    All come from medians and middling steps, which a single spike does not move. And unlike a variance, this
+    noise does not grow as the level drifts.
     """
     latest = F.col("latest")
     steps = F.array(*(F.abs(latest[back] - latest[back + 1]) for back in range(RECENT - 1)))
@@ -73,8 +76,10 @@ def long_memory() -> Totals:
 
     return Totals(
         learned=(F.sum, latest.isNotNull().cast("bigint")),
-        levels=(F.sum, in_units(F.sort_array(latest)[RECENT // 2])),
+        levels=(F.sum, in_units(_median("latest"))),
         steps=(F.sum, in_units(F.sort_array(steps)[1])),
+        lowest=(F.min, _median("oldest")),
+        highest=(F.max, _median("oldest")),
     )
 
 
@@ -82,8 +87,9 @@ def judge_anomalies(rows: DataFrame) -> DataFrame:
     """Complete the scores of ``score_recent``, given the running ``long_memory``.
 
     ``drift_score`` is how far *all* of the latest values lie to one side of the sensor's all-time level, in
-    standard deviations of its noise. The ``verdict`` is 'learning' at first, then 'spike', 'stuck', 'drift' or
-    'normal'.
+    standard deviations of its noise. It is 0 at levels that the sensor has had before, as in a daily cycle,
+    while a ramp keeps reaching new ones. The ``verdict`` is 'learning' at first, then 'spike', 'stuck', 'drift'
+    or 'normal'.
     """
     units = previous("learned") * UNITS_PER_DEGREE
     level = F.try_divide(previous("levels"), units)
@@ -96,7 +102,8 @@ def judge_anomalies(rows: DataFrame) -> DataFrame:
         .when(F.col("drift_score") > DRIFT_THRESHOLD, "drift")
         .otherwise("normal")
     )
-    scored = rows.withColumn("drift_score", F.when(F.col("learned") > RECENT, shift / noise).otherwise(0.0))
+    is_familiar = (F.col("learned") <= RECENT) | _median("latest").between(F.col("lowest"), F.col("highest"))
+    scored = rows.withColumn("drift_score", F.when(is_familiar, 0.0).otherwise(shift / noise))
     scores = "spike_score", "drift_score", "stuck_score"
     return scored.select("seq", "id", "temperature", *scores, verdict.alias("verdict"))
 
@@ -104,3 +111,7 @@ def judge_anomalies(rows: DataFrame) -> DataFrame:
 def unscored(readings: DataFrame) -> DataFrame:
     """The readings that no model can score or learn from, with the ``verdict`` 'unusable'."""
     return readings.where(~is_measurement().eqNullSafe(True)).withColumn("verdict", F.lit("unusable"))
+
+
+def _median(values: str) -> Column:
+    return F.sort_array(values)[RECENT // 2]

@@ -147,6 +147,13 @@ def test_steady_ramps_are_flagged_for_most_of_their_length_and_steady_noise_is_n
         assert share > 0.85 if sensors[sensor][0] else share == 0
 
 
+def test_a_daily_cycle_is_no_drift_once_it_is_known(spark, tmp_path):
+    rows = [(n, "a", n, round(20 + 5 * math.sin(math.tau * n / 400), 1), 1) for n in range(1600)]
+    write_table(tmp_path / f"{READINGS}.parquet", READINGS, rows)
+    later_days = models.online_anomaly_scores(spark, str(tmp_path)).where("seq >= 400")
+    assert_rows(later_days.select("verdict").distinct(), [("normal",)])
+
+
 def test_every_odd_reading_gets_a_verdict(spark, odd_tables):
     scores = models.online_anomaly_scores(spark, odd_tables).selectExpr("seq", "verdict != 'unusable'")
     expected = run_duckdb(odd_tables, f"SELECT seq, coalesce({sql.IS_MEASUREMENT}, false) FROM sensor_readings")
