@@ -4,6 +4,7 @@ Arrow batches are held outside the JVM's heap, in several copies per task. Unles
 a size for them, using these functions lowers it from Spark's 64 MiB to ``BYTES_PER_BATCH``.
 """
 
+import gc
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
@@ -36,6 +37,8 @@ class PerWorker:
     def get(self) -> Any:
         slot = self._shared.value
         if "built" not in slot:
+            # What an earlier job built here may be large, and kept alive only by its own cycles.
+            gc.collect()
             slot["built"] = cloudpickle.loads(slot["build"])()
         return slot["built"]
 
