@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.overlaps import CELLS_PER_BLOCK, intersection_sizes, presence_blocks
@@ -73,8 +73,9 @@ def train_language_model(
     described = with_computed(drawn, F.col("text"), _stored_grams, "grams binary", MEBIBYTE // 4, TEXTS_AT_ONCE)
     sample = materialize(described.drop("text"))
 
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = sample.withColumn("place", place).where(F.col("place") <= max(1, landmarks // len(languages)))
+    first_draws = F.slice(F.sort_array(F.collect_list("draw")), 1, max(1, landmarks // len(languages)))
+    last_draws = sample.groupBy("label").agg(F.array_max(first_draws).alias("last_draw"))
+    chosen = sample.join(F.broadcast(last_draws), "label").where("draw <= last_draw")
     marks = Ragged.from_arrays([np.frombuffer(row.grams, np.uint32) for row in sorted(chosen.collect())])
     coefficients = _solve(marks, _normal_equations(sample, marks, len(languages)), ridge)
 
