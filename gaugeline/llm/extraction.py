@@ -47,6 +47,8 @@ REGION_SHARE = 0.75
 MOST_LINK_SHARE = 0.5
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are beyond Unicode already, and the parser fails on thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -145,7 +147,7 @@ class _LineReader(HTMLParser):
         self._linked = self._tags = 0
 
     def read(self, html: str) -> None:
-        self.feed(html)
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", html))
         self.close()
         self._end_line()
         for element in self._open:

@@ -49,6 +49,10 @@ def test_blocks_are_decoded_and_tidied(html, text):
     assert main_text(html) == text
 
 
+def test_absurd_character_references_do_not_fail():
+    assert main_text(f"&#{'9' * 5000};&#{'0' * 5000}65;&#xD800;") == "\ufffdA\ufffd"
+
+
 def test_long_and_deep_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + BODY * 3000) == "\n".join([ARTICLE] * 3000)
 
