@@ -24,6 +24,7 @@ from gaugeline.storage.locations import materialize
 
 ENTRIES_PER_CELL = 32
 MOST_CENTROIDS = 1024
+SMALLEST_SHARD = 512
 SCORES_AT_ONCE = 1 << 22
 PROBES_AT_ONCE = 256
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -85,7 +86,7 @@ def build_index(vectors: DataFrame, sample_size: int = 30_000, shard_size: int =
     """Index all rows of ``usable_vectors``. The centroids are fitted on about ``sample_size`` of them.
 
     Shorter vectors count as padded with zeros. A shard holds about ``shard_size`` entries, and three times as
-    many at most.
+    many at most. A small index has smaller shards, so that all partitions get work; that changes no result.
     """
     vectors = materialize(vectors)
     total, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -101,6 +102,8 @@ def build_index(vectors: DataFrame, sample_size: int = 30_000, shard_size: int =
     counts = entries.groupBy("cell").count().toArrow()
     sizes = np.zeros(codebooks.cells, np.int64)
     sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_size = min(shard_size, max(SMALLEST_SHARD, total // partitions))
     first_shard = (np.cumsum(sizes) - sizes) // shard_size
     return MultiIndex(entries, Layout(codebooks, sizes, first_shard, np.maximum(sizes // shard_size, 1)))
 
