@@ -119,7 +119,7 @@ def _band_ties(sets: DataFrame) -> DataFrame:
 
 def _cluster_members(roots: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:
     """Every ``doc_id`` in a cluster of candidates, with the ``cluster`` and its number of ``blocks``."""
-    clusters = roots.union(roots.select("root", "root").distinct()).toDF("doc_id", "cluster")
+    clusters = roots.select(F.explode(F.array("node", "root")), "root").toDF("doc_id", "cluster").distinct()
     sized = materialize(clusters.join(sets.select("doc_id", "n_shingles"), "doc_id").distinct())
     blocks = materialize(sized.groupBy("cluster").agg(block_count("n_shingles", block_size).alias("blocks")))
     return materialize(sized.join(blocks, "cluster").select("doc_id", "cluster", "blocks").distinct())
