@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from gaugeline.errors import UnsupportedQueryError
 from gaugeline.functions.accumulators import Accumulator, TimeWeightedMean
-from gaugeline.jobs.user_sql import with_distinct_names
 from gaugeline.operators.moving import RowWindow
 from gaugeline.operators.relational import run_sql
 from gaugeline.operators.slicing import CARRIED, SLICE
 from gaugeline.readings import with_event_time
-from gaugeline.sinks.base import TableSink
+from gaugeline.sinks.base import TableSink, with_distinct_names
 from gaugeline.sources.feeds import Feed
 from gaugeline.storage.tables import no_rows
 from gaugeline.streaming.batch import MicroBatch
@@ -38,6 +37,10 @@ _ROW_WINDOW_QUERY = re.compile(
 _INPUT = "_input"
 
 
+def is_row_window_query(text: str) -> bool:
+    return bool(_ROW_WINDOW_QUERY.fullmatch(text))
+
+
 def run_row_window_query(
     readings: Feed, output: str, *, sql: str, view: str = "readings", time_column: str = "ts", delay_seconds: int = 1
 ) -> DataFrame:

@@ -3,8 +3,9 @@
 Spark itself says what a query needs, by accepting or refusing it. In order of preference:
 
 1. Rows that never change are appended as they arise. With a declared event time, that includes windows.
-2. An aggregate is kept current by Spark, and its changes are sent as add and withdraw messages. If its
-   ``keys`` are declared, a batch handles only the groups that it changes; else it compares the whole result.
+2. An aggregate is kept current by Spark, and its changes are sent as add and withdraw messages. If
+   each group is one row with its keys, a batch handles only the groups that it changes. Under ``HAVING`` or
+   ``LIMIT``, Spark does not report the rows that leave, so the whole result is compared.
 3. What Spark cannot run on a stream, such as nested aggregates or ``count(DISTINCT)``, is refused, unless
    ``reevaluate`` allows running it anew on all rows so far. That costs more with every batch.
 
@@ -12,7 +13,8 @@ For row windows and accumulators, see ``gaugeline.jobs.ordered_sql``.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import reduce
@@ -25,16 +27,17 @@ from pyspark.sql.types import StructField, StructType
 from gaugeline.errors import UnsupportedQueryError, UpdatingResultError
 from gaugeline.functions.user import UserFunction
 from gaugeline.jobs.intake import decoded_readings, is_raw, on_readings
+from gaugeline.jobs.ordered_sql import ROW_WINDOW_FORM, is_row_window_query, run_row_window_query
 from gaugeline.operators.changelog import changes_between
 from gaugeline.operators.merging import replacing, with_keys_of
 from gaugeline.operators.relational import run_sql
 from gaugeline.readings import with_event_time
-from gaugeline.sinks.base import TableSink
+from gaugeline.sinks.base import TableSink, with_distinct_names
 from gaugeline.sinks.text import CsvSink
 from gaugeline.sinks.topics import topic_sink
 from gaugeline.sources.feeds import Feed
 from gaugeline.storage.locations import Location
-from gaugeline.storage.tables import MergeTable, SnapshotTable, as_struct, key_bucket, no_rows, read_folders
+from gaugeline.storage.tables import MergeTable, SnapshotTable, key_bucket, read_folders
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.job import StreamJob, stream_job
 
@@ -71,19 +74,6 @@ class NamedStream:
         return job.with_shielded_watermark(timed, self.delay_seconds, self.time_column)
 
 
-@dataclass(frozen=True)
-class Query:
-    """SQL ``text``, and what may be done if its result changes.
-
-    ``keys`` are the result columns that identify a group. They are of no use under a condition on an aggregate,
-    as Spark does not report the rows that stop meeting it; such a result is compared whole.
-    """
-
-    text: str
-    keys: Sequence[str] = ()
-    reevaluate: bool = False
-
-
 def run_query(
     readings: Feed,
     output: str,
@@ -92,12 +82,17 @@ def run_query(
     view: str = "readings",
     time_column: str | None = None,
     delay_seconds: int = 1,
-    keys: Sequence[str] = (),
     reevaluate: bool = False,
 ) -> DataFrame:
-    """Run one SQL query continuously over a stream named ``view``, into the table ``result``."""
+    """Run one SQL query continuously over a stream named ``view``, into the table ``result``.
+
+    With a ``time_column``, time windows and a closing row window are appended in event time.
+    """
+    if time_column and is_row_window_query(sql):
+        settings = {"view": view, "time_column": time_column, "delay_seconds": delay_seconds}
+        return run_row_window_query(readings, output, sql=sql, **settings)
     stream = NamedStream(view, readings, time_column=time_column, delay_seconds=delay_seconds)
-    return run_queries([stream], {"result": Query(sql, keys, reevaluate)}, output)["result"]
+    return run_queries([stream], {"result": sql}, output, reevaluate=reevaluate)["result"]
 
 
 def run_window_query(
@@ -160,9 +155,10 @@ def insert_query(
 
 def run_queries(
     streams: list[NamedStream],
-    queries: Mapping[str, Query | str],
+    queries: Mapping[str, str],
     output: str,
     functions: Mapping[str, UserFunction] | None = None,
+    reevaluate: bool = False,
 ) -> dict[str, DataFrame]:
     """Run named SQL ``queries`` for as long as the first feed says, each into the table of its name.
 
@@ -170,34 +166,20 @@ def run_queries(
     name is taken gets a number, as in ``id_2``.
     """
     first, *others = streams
-    queries = {name: Query(query) if isinstance(query, str) else query for name, query in queries.items()}
     for name, function in (functions or {}).items():
         function.register(first.feed.spark, name)
     with stream_job(first.feed, output) as job:
         views = {first.name: first.view(job, job.rows)}
         views |= {other.name: other.view(job, job.add_feed(f"input_{other.name}", other.feed)) for other in others}
-        # Analysing the queries on empty tables reports every mistake in them before any of them starts.
-        at_rest = {view: no_rows(job.spark, rows.schema) for view, rows in views.items()}
-        changing = {
-            name: _ChangingResult(job, name, run_sql(query.text, at_rest).schema, query.keys)
-            for name, query in queries.items()
+        # Analysing all queries first reports the mistakes in them before any of them starts.
+        results = {name: run_sql(text, views) for name, text in queries.items()}
+        sinks = {
+            name: _start(job, name, rows) or _evaluate_anew(job, name, queries[name], views, reevaluate)
+            for name, rows in results.items()
         }
-        sinks = {name: _start(job, name, query, changing[name], views) for name, query in queries.items()}
     return {name: sink.read() for name, sink in sinks.items()}
 
 
-def with_distinct_names(schema: StructType, before: str | None = None, after: str | None = None) -> StructType:
-    """A query's columns between those that a job adds. Names that are taken, in any case, get a number."""
-    head, tail = (list(as_struct(added)) if added else [] for added in (before, after))
-    taken = {field.name.lower() for field in head + tail}
-    for field in schema:
-        choices = (f"{field.name}_{number}" if number > 1 else field.name for number in range(1, len(taken) + 2))
-        name = next(choice for choice in choices if choice.lower() not in taken)
-        taken.add(name.lower())
-        head.append(StructField(name, field.dataType))
-    return StructType(head + tail)
-
-
 def _steps(rows: DataFrame) -> list[str]:
     """The names of the steps that Spark made of a query, last first, including those of subqueries."""
     return re.findall(r"^[ :+~-]*(\w+)", rows._jdf.queryExecution().analyzed().treeString(), re.MULTILINE)
@@ -213,46 +195,46 @@ def _is_row_by_row(rows: DataFrame) -> bool:
     return steps.count("View") == 1 and (_STATEFUL_STEPS | _ORDERING_STEPS).isdisjoint(steps)
 
 
-def _keeps_every_group(rows: DataFrame) -> bool:
-    """Whether each group of the query's aggregate is exactly one row of its result."""
-    return next(step for step in _steps(rows) if step not in ("Project", "SubqueryAlias")) == "Aggregate"
-
-
-def _start(
-    job: StreamJob, name: str, query: Query, changing: "_ChangingResult", views: Mapping[str, DataFrame]
-) -> TableSink:
-    rows = run_sql(query.text, views)
-    try:
-        appended = TableSink(job.output / name, with_distinct_names(changing.schema), changelog=True)
+def _key_places(rows: DataFrame) -> list[int]:
+    """The places of the grouping columns, if the query ends with an aggregate that returns all of them."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "Aggregate":
+        return []
+    groups, columns = (
+        [listed.apply(place) for place in range(listed.size())]
+        for listed in (plan.groupingExpressions(), plan.aggregateExpressions())
+    )
+    values = [column.child() if column.nodeName() == "Alias" else column for column in columns]
+    places = [[place for place, value in enumerate(values) if value.semanticEquals(group)] for group in groups]
+    return [found[0] for found in places] if all(places) else []
+
+
+def _start(job: StreamJob, name: str, rows: DataFrame) -> TableSink | None:
+    """Start the query in the cheapest mode that Spark accepts, if there is one."""
+    with suppress(UpdatingResultError, AnalysisException):
+        appended = TableSink(job.output / name, with_distinct_names(rows.schema), changelog=True)
         job.insert_into(appended, rows, chained=_is_chained(rows))
         return appended
-    except (UpdatingResultError, AnalysisException):
-        by_key = query.keys and _keeps_every_group(rows)
-    mode, publish = ("update", changing.update_groups) if by_key else ("complete", changing.update_whole)
-    try:
-        job.on_batch(name, rows, lambda batch: publish(batch, batch.rows), mode=mode)
-    except AnalysisException as refusal:
-        if not query.reevaluate:
-            raise UnsupportedQueryError(
-                f"Spark cannot run '{name}' on a stream. Use run_row_window_query for a row window, "
-                "or set reevaluate to store all rows and run the query anew after every batch"
-            ) from refusal
-        _evaluate_anew(job, name, query.text, views, changing)
-    return changing.log
+    changing = _ChangingResult(job, name, rows)
+    if changing.keys:
+        with suppress(AnalysisException):
+            job.on_batch(name, rows, lambda batch: changing.update_groups(batch, batch.rows), mode="update")
+            return changing.log
+    with suppress(AnalysisException):
+        job.on_batch(name, rows, lambda batch: changing.update_whole(batch, batch.rows), mode="complete")
+        return changing.log
+    return None
 
 
 class _ChangingResult:
     """A result that is published as the changes that each batch makes. Its columns are kept by position."""
 
-    def __init__(self, job: StreamJob, name: str, schema: StructType, keys: Sequence[str]):
-        if unknown := set(keys) - set(schema.names):
-            raise UnsupportedQueryError(f"the result of '{name}' has no key column {', '.join(sorted(unknown))}")
-        self.schema = schema
-        self.log = TableSink(job.output / name, with_distinct_names(schema, before=MESSAGE_HEAD), changelog=True)
-        kept = StructType([StructField(f"c{place}", field.dataType) for place, field in enumerate(schema)])
-        self._keys = [f"c{schema.names.index(key)}" for key in keys]
+    def __init__(self, job: StreamJob, name: str, rows: DataFrame):
+        self.log = TableSink(job.output / name, with_distinct_names(rows.schema, before=MESSAGE_HEAD), changelog=True)
+        self.keys = [f"c{place}" for place in _key_places(rows)]
+        kept = StructType([StructField(f"c{place}", field.dataType) for place, field in enumerate(rows.schema)])
         self._whole = SnapshotTable(job.state(f"{name}_current"), kept)
-        self._groups = MergeTable(job.state(f"{name}_groups"), kept, replacing(self._keys), key_bucket(*self._keys))
+        self._groups = MergeTable(job.state(f"{name}_groups"), kept, replacing(self.keys), key_bucket(*self.keys))
 
     def update_whole(self, batch: MicroBatch, rows: DataFrame) -> None:
         self._whole.write(rows.toDF(*self._whole.schema.names), batch.id)
@@ -262,16 +244,20 @@ class _ChangingResult:
         changed = batch.cache(rows.toDF(*self._groups.schema.names))
         buckets = self._groups.partitions_of(changed)
         batch.submit(self._groups.write, changed, batch.id, buckets)
-        self._publish(batch, with_keys_of(self._groups.read(batch.id, buckets), changed, self._keys), changed)
+        self._publish(batch, with_keys_of(self._groups.read(batch.id, buckets), changed, self.keys), changed)
 
     def _publish(self, batch: MicroBatch, old: DataFrame, new: DataFrame) -> None:
         batch.write(self.log, changes_between(old, new).select(F.lit(batch.id).cast("bigint"), "*"))
 
 
-def _evaluate_anew(
-    job: StreamJob, name: str, text: str, views: Mapping[str, DataFrame], changing: _ChangingResult
-) -> None:
+def _evaluate_anew(job: StreamJob, name: str, text: str, views: Mapping[str, DataFrame], allowed: bool) -> TableSink:
     """Store the rows of all streams in one query, and run ``text`` on what is stored after each batch."""
+    if not allowed:
+        raise UnsupportedQueryError(
+            f"Spark cannot run '{name}' on a stream. Set reevaluate to store all rows and run it anew after every "
+            f"batch. A row window runs without that, given a time column and the form {ROW_WINDOW_FORM}"
+        )
+    changing = _ChangingResult(job, name, run_sql(text, views))
     wrapped = (rows.select(F.struct("*").alias(view)) for view, rows in views.items())
     arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), wrapped)
     history = TableSink(job.state(f"{name}_history"), arrivals.schema)
@@ -284,3 +270,4 @@ def _evaluate_anew(
         changing.update_whole(batch, run_sql(text, tables))
 
     job.on_batch(name, arrivals, evaluate)
+    return changing.log

@@ -26,7 +26,7 @@ JOBS = {
     "counts": (aggregates.count_per_sensor, READINGS),
     "count changes": (aggregates.log_count_changes, READINGS),
     "resent": (routing.drop_resent, READINGS),
-    "keyed query": (partial(user_sql.run_query, sql=AVERAGES, keys=["id"]), READINGS),
+    "keyed query": (partial(user_sql.run_query, sql=AVERAGES), READINGS),
     "upserts": (changes.apply_log, CHANGES),
     "top two": (changes.top_two_with_withdrawals, CHANGES),
     "average": (changes.average_with_withdrawals, CHANGES),

@@ -8,7 +8,7 @@ from gaugeline.errors import SchemaMismatchError, UnsupportedQueryError, Updatin
 from gaugeline.functions.accumulators import Accumulator
 from gaugeline.functions.strings import SplitWords
 from gaugeline.jobs.ordered_sql import run_accumulator_query, run_row_window_query
-from gaugeline.jobs.user_sql import NamedStream, Query, insert_query, run_queries, run_query, run_window_query
+from gaugeline.jobs.user_sql import NamedStream, insert_query, run_queries, run_query, run_window_query
 from gaugeline.operators.changelog import IS_ADD
 from gaugeline.operators.relational import lateral_join, run_sql
 from gaugeline.plans import user_functions
@@ -24,7 +24,10 @@ APPENDING = {
 CHANGING = {
     "count": "SELECT id, count(*) FROM readings GROUP BY id",
     "dotted": "SELECT id, avg(temperature * 1.8) FROM readings WHERE temperature < 99 GROUP BY id",
-    "keyed": "SELECT id, percentile_approx(temperature, 0.5) FROM readings WHERE temperature < 99 GROUP BY id",
+    "computed_key": "SELECT count(*), length(id) % 3 AS kind, temperature FROM readings GROUP BY ALL",
+    "hidden_key": "SELECT id, count(*) FROM readings GROUP BY id, seq % 2",
+    "rollup": "SELECT id, count(*) FROM readings GROUP BY ROLLUP(id)",
+    "percentile": "SELECT id, percentile_approx(temperature, 0.5) FROM readings WHERE temperature < 99 GROUP BY id",
     "keyed_having": "SELECT id, count(*) AS cnt FROM readings GROUP BY id HAVING cnt < 8",
     "own_flag": "SELECT is_add, count(*) FROM changes GROUP BY is_add",
     "having": "SELECT count(*) AS cnt FROM readings GROUP BY id HAVING cnt < 8",
@@ -50,14 +53,14 @@ def outcomes(run_ahead, new_session, odd_tables, tmp_path_factory):
 
     def check(name: str) -> None:
         spark, text = new_session(), (APPENDING | CHANGING)[name]
-        query = Query(text, ["id"] if name.startswith("keyed") else [], reevaluate=name in NOT_FOR_STREAMS)
+        functions, reevaluate = {"split_words": SplitWords("_")}, name in NOT_FOR_STREAMS
         readings = table(spark, odd_tables)
         for so_far in ("delivery <= 2", "delivery != 7"):
             streams = [
                 NamedStream("readings", DeliveryFeed(readings.where(so_far))),
                 NamedStream("changes", stream(spark, odd_tables, CHANGES)),
             ]
-            output = run_queries(streams, {name: query}, str(root / name), {"split_words": SplitWords("_")})[name]
+            output = run_queries(streams, {name: text}, str(root / name), functions, reevaluate)[name]
         at_rest = run_sql(text, {"readings": readings.where(so_far), "changes": table(spark, odd_tables, CHANGES)})
         assert (IS_ADD in output.columns) == (name in CHANGING)
         assert_rows(net(output) if name in CHANGING else output, rows_of(at_rest))
@@ -107,7 +110,7 @@ def test_windows_of_windows_lose_nothing(readings, tmp_path):
 def test_a_row_window_appends_each_row_once_and_keeps_only_its_frame(spark, readings, tmp_path):
     text = """select seq, sum(temperature) over w from readings where temperature <> 1
         window w as (partition by id order by ts rows between 1 preceding and current row)"""
-    sums = run_row_window_query(readings, str(tmp_path), sql=text)
+    sums = run_query(readings, str(tmp_path), sql=text, time_column="ts")
     assert_rows(sums, [(2, 2, 1), (4, 8, 2), (3, 0, 3), (5, 14, None)])
     state = spark.read.parquet(str(max((tmp_path / "_state" / "recent").glob("version=*"))))
     assert_rows(state.select("seq"), [(5,)])
