@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.jobs.intake import BAD_LINE, BAD_MESSAGE, Quarantine, numbered_lines, worth_caching
 from gaugeline.operators.parsing import decode_csv, decode_messages, good_rows
+from gaugeline.operators.relational import run_sql
 from gaugeline.operators.running import Totals, running, summarise
 from gaugeline.readings import READING, has_event_time, is_measurement
 from gaugeline.sinks.base import TableSink
@@ -16,6 +17,10 @@ from gaugeline.streaming.job import stream_job
 
 COMPARISON = f"partition_no bigint, offset_no bigint, {READING}, line_seq bigint, difference double"
 _LATEST_LINE = "id string, line struct<ts: bigint, number: bigint, temperature: double>"
+_BOTH_FEEDS = """
+    SELECT id, ts, temperature, true AS is_message, partition_no, offset_no AS number FROM topic_readings
+    UNION ALL SELECT id, ts, temperature, false, 0, seq FROM file_readings
+"""
 
 
 def compare_feeds(
@@ -44,24 +49,20 @@ def compare_feeds(
         waiting = HeldRows(job.state("waiting"))
         partners = SnapshotTable(job.state("partners"), _LATEST_LINE)
 
-        def decode(batch: MicroBatch) -> list[DataFrame]:
+        def decode(batch: MicroBatch) -> dict[str, DataFrame]:
             fetched, read = (batch.rows.where(F.isnotnull(name)).select(f"{name}.*") for name in ("message", "line"))
             fetched = batch.cache(worth_caching(decode_messages(fetched, READING), usable, "payload"))
             read = decode_csv(numbered_lines(batch, read, lines_read), READING)
             read = batch.cache(worth_caching(read, usable, "file_name", "line"))
             batch.write(bad_messages, fetched)
             batch.write(bad_lines, read)
-            positions = [(fetched, "true", "partition_no", "offset_no"), (read, "false", "0L", "seq")]
-            return [
-                good_rows(rows).selectExpr("id", "temperature", "ts", *position).toDF("id", "temperature", *order)
-                for rows, *position in positions
-            ]
+            return {"topic_readings": good_rows(fetched), "file_readings": good_rows(read)}
 
         def compare(batch: MicroBatch) -> None:
-            sides = decode(batch)
-            marks = [tracker.advance(batch, rows) for tracker, rows in zip(trackers, sides)]
+            tables = decode(batch)
+            marks = [tracker.advance(batch, rows) for tracker, rows in zip(trackers, tables.values())]
             before, after = min(mark.before for mark in marks), min(mark.after for mark in marks)
-            timely = sides[0].union(sides[1]).where(F.col("ts") > before)
+            timely = run_sql(_BOTH_FEEDS, tables).where(F.col("ts") > before)
             due, earlier = batch.cache(waiting.release(batch, timely, after).distinct()), partners.read(batch.id)
             last_lines = summarise(due, ["id"], order, latest_line, earlier)
             batch.write(partners, last_lines.where(F.col("line.ts") > after - look_back_seconds))

@@ -308,6 +308,14 @@ def test_replaying_late_readings_again_changes_nothing(spark, output):
     assert_rows(replays.replay_late_readings(late, output), counts)
 
 
+def test_windows_that_are_published_again_after_a_crash_count_once(arrive, tmp_path, output):
+    replays.publish_window_counts(arrive(READINGS, [(1, "a", 205), (2, "a", 215)]), output)
+    for name in ("0", ".0.crc"):
+        (tmp_path / "output" / "_progress" / "counts" / "commits" / name).unlink()
+    late = replays.publish_window_counts(arrive(READINGS, [(3, "a", 209)], Until.ENDED), output)
+    assert_rows(replays.replay_late_readings(late, output), [("a", 210, 1, 1, 2), ("a", 220, 1, 0, 1)])
+
+
 def test_a_message_waits_for_the_slower_feed_and_old_lines_are_forgotten(spark, arrive, tmp_path, output):
     def compare(payloads: dict[int, bytes], text: str, until: Until = Until.CAUGHT_UP):
         (tmp_path / "lines").mkdir(exist_ok=True)
