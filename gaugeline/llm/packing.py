@@ -24,6 +24,8 @@ from gaugeline.llm.tokenizing import ID_TYPE, TEXT_BYTES_AT_ONCE, Encoder, read_
 from gaugeline.storage.locations import materialize
 from gaugeline.storage.tables import as_struct, few_rows
 
+SHARES_PER_PARTITION = 8
+
 
 class Placement(NamedTuple):
     """``pieces`` pieces of one length, from ``first_rank`` on, go ``per_bin`` at a time into consecutive bins."""
@@ -136,8 +138,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length: str = "length")
     ``ValueError``. Other columns pass through, except that the two new ones replace any of their names.
     """
     spark = pieces.sparkSession
-    # Many pieces have the same length, so each length is ranked in as many shares as there are partitions.
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Many pieces have the same length, so each length is ranked in shares.
+    shares = SHARES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     nested = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), F.col(length).alias("length"))
     rows = materialize(nested.withColumn("order", F.xxhash64("row"))).withColumn("share", F.pmod("order", shares))
 
