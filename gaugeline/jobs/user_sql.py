@@ -37,7 +37,7 @@ from gaugeline.sinks.text import CsvSink
 from gaugeline.sinks.topics import topic_sink
 from gaugeline.sources.feeds import Feed
 from gaugeline.storage.locations import Location
-from gaugeline.storage.tables import MergeTable, SnapshotTable, key_bucket, read_folders
+from gaugeline.storage.tables import MergeTable, SnapshotTable, key_bucket, no_rows, read_folders
 from gaugeline.streaming.batch import MicroBatch
 from gaugeline.streaming.job import StreamJob, stream_job
 
@@ -171,11 +171,12 @@ def run_queries(
     with stream_job(first.feed, output) as job:
         views = {first.name: first.view(job, job.rows)}
         views |= {other.name: other.view(job, job.add_feed(f"input_{other.name}", other.feed)) for other in others}
-        # Analysing all queries first reports the mistakes in them before any of them starts.
-        results = {name: run_sql(text, views) for name, text in queries.items()}
+        # Analysing the queries on empty tables reports every mistake in them before any of them starts.
+        for text in queries.values():
+            _on_empty_tables(text, views)
         sinks = {
-            name: _start(job, name, rows) or _evaluate_anew(job, name, queries[name], views, reevaluate)
-            for name, rows in results.items()
+            name: _start(job, name, text, views) or _evaluate_anew(job, name, text, views, reevaluate)
+            for name, text in queries.items()
         }
     return {name: sink.read() for name, sink in sinks.items()}
 
@@ -209,8 +210,16 @@ def _key_places(rows: DataFrame) -> list[int]:
     return [found[0] for found in places] if all(places) else []
 
 
-def _start(job: StreamJob, name: str, rows: DataFrame) -> TableSink | None:
+def _on_empty_tables(text: str, views: Mapping[str, DataFrame]) -> DataFrame:
+    return run_sql(text, {view: no_rows(rows.sparkSession, rows.schema) for view, rows in views.items()})
+
+
+def _start(job: StreamJob, name: str, text: str, views: Mapping[str, DataFrame]) -> TableSink | None:
     """Start the query in the cheapest mode that Spark accepts, if there is one."""
+    try:
+        rows = run_sql(text, views)
+    except AnalysisException:
+        return None
     with suppress(UpdatingResultError, AnalysisException):
         appended = TableSink(job.output / name, with_distinct_names(rows.schema), changelog=True)
         job.insert_into(appended, rows, chained=_is_chained(rows))
@@ -257,7 +266,7 @@ def _evaluate_anew(job: StreamJob, name: str, text: str, views: Mapping[str, Dat
             f"Spark cannot run '{name}' on a stream. Set reevaluate to store all rows and run it anew after every "
             f"batch. A row window runs without that, given a time column and the form {ROW_WINDOW_FORM}"
         )
-    changing = _ChangingResult(job, name, run_sql(text, views))
+    changing = _ChangingResult(job, name, _on_empty_tables(text, views))
     wrapped = (rows.select(F.struct("*").alias(view)) for view, rows in views.items())
     arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), wrapped)
     history = TableSink(job.state(f"{name}_history"), arrivals.schema)
