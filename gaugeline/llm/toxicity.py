@@ -1,15 +1,18 @@
 """Toxicity from two Kneser-Ney bigram models, one of toxic texts and one of ordinary texts.
 
-Each class's bigrams back off to the class's continuation counts, and those to continuation counts that
-both classes share. Only expressions whose counts tell the classes apart keep a count of their own. The rest,
-and so all rare ones, leave their mass to the shared level, where chance sightings cannot favour a class.
-A logistic curve turns the difference of the two log-likelihoods per word into a probability.
+Each class's bigrams back off to its words, counted by how many different words they follow. Those back off
+to its stems, counted by how many different words begin with them, and those to continuation counts that both
+classes share. So an inflection that was never seen is judged by its relatives.
+
+Only expressions whose counts tell the classes apart keep a count of their own. The rest, and so all rare ones,
+leave their mass to the shared level, where chance sightings cannot favour a class. A logistic curve turns the
+difference of the two log-likelihoods per word into a probability.
 
 Spark counts all training rows, a group of copies as one. The model that it returns is bounded by ``most_expressions``.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,7 +25,7 @@ from gaugeline.llm.joins import broadcast_if_small
 from gaugeline.llm.ragged import Ragged, find_sorted, run_starts
 from gaugeline.llm.sketches import band_keys, fast_sketches, shingle_sets
 from gaugeline.llm.tasks import MEBIBYTE, Columns, PerWorker, map_batches, portions, whole_text, with_computed
-from gaugeline.llm.words import word_hashes
+from gaugeline.llm.words import string_hashes, word_hashes
 from gaugeline.operators.slicing import look_up
 from gaugeline.storage.locations import materialize
 
@@ -36,19 +39,24 @@ CALIBRATION_SHARE = 0.2
 # Words are hashes of this many bits, so that a bigram fits one number. 0 stands for both ends of a text.
 WORD_BITS = 31
 BOUNDARY = 0
+# A word's stem is its first letters. The stem gives the upper bits of the hash, and the whole word the lower ones.
+STEM_LETTERS = 4
+FORM_BITS = 11
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Three look-up tables with ascending keys, a column per class, and a last row for all other keys.
+    """Four look-up tables with ascending keys, a column per class, and a last row for all other keys.
 
-    P(word | context) is ``bigram_mass`` + ``context_backoff`` * ``word_probability``. The mass that the listed
-    ``words`` leave is shared evenly by ``other_words``: those that are too rare to list, and one never seen.
+    P(word | context) is ``bigram_mass`` + ``context_backoff`` * (``word_mass`` + ``word_share`` * ``stem_lift``).
+    The share that the listed ``words`` leave goes evenly to those that are too rare to list, and one never seen.
     """
 
     words: np.ndarray
-    word_probability: np.ndarray
-    other_words: int
+    word_mass: np.ndarray
+    word_share: np.ndarray
+    stems: np.ndarray
+    stem_lift: np.ndarray
     contexts: np.ndarray
     context_backoff: np.ndarray
     bigrams: np.ndarray
@@ -58,7 +66,9 @@ class ToxicityModel:
 
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """For each bigram, the probability in each class that its second word follows its first."""
-        lower = self.word_probability[find_sorted(self.words, bigrams & ((1 << WORD_BITS) - 1))]
+        words = bigrams & ((1 << WORD_BITS) - 1)
+        listed, lift = find_sorted(self.words, words), self.stem_lift[find_sorted(self.stems, words >> FORM_BITS)]
+        lower = self.word_mass[listed] + self.word_share[listed] * lift
         backoff = self.context_backoff[find_sorted(self.contexts, bigrams >> WORD_BITS)]
         return self.bigram_mass[find_sorted(self.bigrams, bigrams)] + backoff * lower
 
@@ -79,26 +89,27 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the rows whose ``label`` is 0 or 1; others, and null ones, are not used.
 
-    Of copies and near copies with the same label only one is used, or all their phrases would seem telling. A
-    fifth of the texts, but only about ``calibration_texts``, are set aside by hash to fit the logistic curve.
-    All others are counted, each bigram once per text, so a text that repeats itself gains no weight either.
-    The model keeps up to ``most_expressions`` each of shared words, telling words and telling bigrams, the
-    most frequent first; the rest are served by backoff. Without toxic rows, every text scores near 0.
+    Of copies and near copies with the same label only one is used, or all their phrases would seem telling.
+    All those texts are counted, each bigram once per text, so a text that repeats itself gains no weight either.
+    The logistic curve is fitted on a fifth of them, but only about ``calibration_texts``, as scored by a trial
+    model without their counts. The model keeps up to ``most_expressions`` each of shared words and of telling
+    stems, words and bigrams, the most frequent first; the rest are served by backoff. Without toxic rows, every
+    text scores near 0.
     """
     rows = labelled.select(F.col(label).cast("int").alias("label"), whole_text(text).alias("text"))
     rows = materialize(_without_copies(rows.where("label IN (0, 1)")))
     share = min(CALIBRATION_SHARE, calibration_texts / max(rows.count(), 1))
     set_aside = F.xxhash64("text") / 2.0**64 + 0.5 < share
 
-    counted = map_batches(rows.where(~set_aside), _count_bigrams, "key bigint, ordinary int, toxic int")
-    bigrams = materialize(counted.groupBy("key").agg(*(F.sum(name).alias(name) for name in CLASSES)))
-    model = ToxicityModel(*_word_level(bigrams, most_expressions), *_bigram_level(bigrams, most_expressions))
+    bigrams = materialize(_bigram_counts(rows, set_aside))
+    others = bigrams.select("key", *((F.col(name) - F.col(f"{name}_aside")).alias(name) for name in CLASSES))
+    trial = _fit_counts(others.where("ordinary + toxic > 0"), most_expressions)
 
     margin = F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
-    judged = score_toxicity(rows.where(set_aside), model).select(margin, "label")
+    judged = score_toxicity(rows.where(set_aside), trial).select(margin, "label")
     examples = np.array(sorted(judged.collect())).reshape(-1, 2)
     slope, intercept = _fit_logistic(*examples.T)
-    return replace(model, slope=slope, intercept=intercept)
+    return replace(_fit_counts(bigrams, most_expressions), slope=slope, intercept=intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -115,12 +126,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
 
 def bigrams_of(texts: pa.Array) -> Ragged:
     """Each text's pairs of consecutive lower-cased words, from its start to its end."""
-    words = word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]+", " "))
-    codes = np.maximum(words.values >> (64 - WORD_BITS), 1).astype(np.int64)
-    contexts, followers = np.insert(codes, words.offsets[:-1], BOUNDARY), np.insert(codes, words.offsets[1:], BOUNDARY)
+    words = word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]+", " "), _word_codes)
+    contexts, followers = (np.insert(words.values, ends, BOUNDARY) for ends in (words.offsets[:-1], words.offsets[1:]))
     return Ragged.from_lengths(contexts << WORD_BITS | followers, words.lengths + 1)
 
 
+def _word_codes(words: pa.Array) -> np.ndarray:
+    stems = pc.utf8_slice_codeunits(words, 0, STEM_LETTERS).dictionary_encode()
+    upper = string_hashes(stems.dictionary)[stems.indices.to_numpy()] >> (64 - WORD_BITS + FORM_BITS)
+    return np.maximum(upper << FORM_BITS | string_hashes(words) >> (64 - FORM_BITS), 1).astype(np.int64)
+
+
 def _without_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows that come first in every band of a short sketch. A false match only costs an example."""
 
@@ -137,6 +153,18 @@ def _without_copies(rows: DataFrame) -> DataFrame:
     return keyed.join(broadcast_if_small(copied), "digest", "left_anti").union(leaders).select(*rows.columns)
 
 
+def _bigram_counts(rows: DataFrame, set_aside: Column) -> DataFrame:
+    """Per bigram and class, the number of texts that have it, and how many of those are ``set_aside``."""
+    schema = "key bigint, ordinary int, toxic int"
+    aside, others = (
+        map_batches(rows.where(set_aside == flag), _count_bigrams, schema).withColumn("aside", F.lit(int(flag)))
+        for flag in (True, False)
+    )
+    totals = (F.sum(name).alias(name) for name in CLASSES)
+    parts = (F.sum(F.col(name) * F.col("aside")).alias(f"{name}_aside") for name in CLASSES)
+    return others.union(aside).groupBy("key").agg(*totals, *parts)
+
+
 def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for labels, texts in (batch.columns for batch in batches):
         for part in portions(texts, 4 * MEBIBYTE):
@@ -148,11 +176,19 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield marked[starts] >> 1, sightings.lengths - toxic, toxic
 
 
-def _word_level(bigrams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Words, their probability in each class by how many different words they follow, and the count of others."""
-    word = F.col("key").bitwiseAND((1 << WORD_BITS) - 1).alias("key")
+def _fit_counts(bigrams: DataFrame, most: int) -> ToxicityModel:
+    return ToxicityModel(*_lower_levels(bigrams, most), *_bigram_level(bigrams, most))
+
+
+def _continuations(counts: DataFrame, key: Column) -> DataFrame:
+    """How many different expressions of ``counts`` each ``key`` has in each class, and its ``kinds`` in both."""
     by_class = (F.count_if(F.col(name) > 0).alias(name) for name in CLASSES)
-    continuations = materialize(bigrams.groupBy(word).agg(*by_class))
+    return materialize(counts.groupBy(key.alias("key")).agg(*by_class, F.count("*").alias("kinds")))
+
+
+def _lower_levels(bigrams: DataFrame, most: int) -> tuple[np.ndarray, ...]:
+    """Words, the mass that they keep and their share of the rest; stems, and what they multiply that share by."""
+    continuations = _continuations(bigrams, F.col("key").bitwiseAND((1 << WORD_BITS) - 1))
     size, totals = _totals(continuations)
     telling, telling_counts = _most_frequent(continuations.where(_tells(totals, WORD_EVIDENCE)), most)
     common, common_counts = _most_frequent(continuations.where("ordinary + toxic > 1"), most)
@@ -161,10 +197,20 @@ def _word_level(bigrams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray,
     shared, own = np.zeros(len(words) + 1), np.zeros((len(words) + 1, len(CLASSES)))
     for keys, counts in ((common, common_counts), (telling, telling_counts)):
         shared[np.searchsorted(words, keys)] = (counts.sum(axis=1) - DISCOUNT) / max(totals.sum(), 1)
-    others = size - len(words) + 1
-    shared[-1] = (1 - shared.sum()) / others
+    shared[-1] = (1 - shared.sum()) / (size - len(words) + 1)
     own[np.searchsorted(words, telling)] = np.maximum(telling_counts - DISCOUNT, 0) / np.maximum(totals, 1)
-    return words, own + np.outer(shared, 1 - own.sum(axis=0)), others
+    return words, own, np.outer(shared, 1 - own.sum(axis=0)), *_stem_level(continuations, words, shared, most)
+
+
+def _stem_level(vocabulary: DataFrame, words: np.ndarray, shared: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """Telling stems, and their probability in each class divided by the ``shared`` one of all their words."""
+    continuations = _continuations(vocabulary, F.shiftright("key", FORM_BITS))
+    _, totals = _totals(continuations)
+    stems, counts = _most_frequent(continuations.where(_tells(totals, WORD_EVIDENCE)), most, (*CLASSES, "kinds"))
+    own = np.maximum(counts[:, :-1] - DISCOUNT, 0) / np.maximum(totals, 1)
+    above_rare = np.bincount(find_sorted(stems, words >> FORM_BITS), shared[:-1] - shared[-1], len(stems) + 1)
+    stem_shared = counts[:, -1] * shared[-1] + above_rare[:-1]
+    return stems, np.vstack([own / stem_shared[:, None], np.zeros(len(CLASSES))]) + 1 - own.sum(axis=0)
 
 
 def _bigram_level(bigrams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -202,7 +248,7 @@ def _tells(totals: np.ndarray, least_evidence: float) -> Column:
     return leans(toxic, ordinary, TELLING_RATIO * toxic_odds) | leans(ordinary, toxic, TELLING_RATIO / toxic_odds)
 
 
-def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _most_frequent(counts: DataFrame, most: int, columns: Sequence[str] = CLASSES) -> tuple[np.ndarray, np.ndarray]:
     """Collect at most ``most`` rows. A histogram of their frequencies, in steps of a ninth, says which."""
     grade = F.floor(8 * F.log(F.col("ordinary") + F.col("toxic")))
     least, taken = 0, 0
@@ -211,12 +257,12 @@ def _most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
         if taken > most:
             least = value + 1
             break
-    return _collect(counts.where(grade >= least))
+    return _collect(counts.where(grade >= least), columns)
 
 
-def _collect(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.toArrow().sort_by("key")
-    return table["key"].to_numpy(), np.column_stack([table[name].to_numpy() for name in CLASSES])
+def _collect(counts: DataFrame, columns: Sequence[str] = CLASSES) -> tuple[np.ndarray, np.ndarray]:
+    table = counts.select("key", *columns).toArrow().sort_by("key")
+    return table["key"].to_numpy(), np.column_stack([table[name].to_numpy() for name in columns])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -28,12 +28,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def word_hashes(texts: pa.Array) -> Ragged:
-    """For each text, the 64-bit hashes of its runs between ASCII white space."""
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """The 64-bit hash of each string."""
+    raw = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw), np.uint64, len(raw))
+
+
+def word_hashes(texts: pa.Array, hash_words: Callable[[pa.Array], np.ndarray] = string_hashes) -> Ragged:
+    """For each text, the hashes of its runs between ASCII white space. Each distinct word is hashed once."""
     split = pc.ascii_split_whitespace(texts)
-    encoded = split.flatten().cast(pa.binary()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    encoded = split.flatten().dictionary_encode()
+    hashes = hash_words(encoded.dictionary)
     filled = pc.binary_length(encoded.dictionary).to_numpy() > 0
     places = encoded.indices.to_numpy()
     return Ragged(hashes[places], split.offsets.to_numpy()).where(filled[places])

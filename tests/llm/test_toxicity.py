@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gaugeline.llm.toxicity import WORD_BITS, score_toxicity, train_toxicity_model
+from gaugeline.llm.toxicity import WORD_BITS, bigrams_of, score_toxicity, train_toxicity_model
 from tests.llm.corpus import ODD_TEXTS, frame, prose
 
 LABELLED = "toxic int, text string"
@@ -56,12 +57,28 @@ def test_a_much_copied_toxic_text_does_not_taint_its_harmless_phrases(spark):
     assert score_toxicity(frame(spark, [(0, harmless)], LABELLED), trained).first().score < 0.3
 
 
-def test_probabilities_add_up_to_one_after_any_context(model):
-    known = np.union1d(model.words, model.bigrams & ((1 << WORD_BITS) - 1))
-    unknown = np.setdiff1d(np.arange(1, 10**6), known)[: len(model.words) + model.other_words - len(known)]
-    assert len(model.bigrams) and len(model.words) <= 1000
-    for context in [*model.contexts, unknown[0]]:
-        probabilities = model.probabilities(context << WORD_BITS | np.append(known, unknown))
+@pytest.fixture(scope="module")
+def inflected(new_session):
+    """Examples in which one insult has a new ending every time, and their model."""
+    chance = random.Random(17)
+    endings = [first + second for first in "aeiou" for second in "bdfgklmnprst"]
+    rows = examples(13, 800) + [(1, f"{prose(chance, 20)} vrok{ending} {prose(chance, 20)}") for ending in endings]
+    return rows, train_toxicity_model(frame(new_session(), rows, LABELLED), most_expressions=500)
+
+
+def test_an_unseen_inflection_is_judged_by_its_stem(spark, inflected):
+    _, model = inflected
+    harmless = prose(random.Random(18), 40)
+    rows = [(1, f"vrokissimo {harmless} vrokoyl"), (0, f"plimissimo {harmless} plimoyl")]
+    assert all((row.score >= 0.3) == row.toxic for row in score_toxicity(frame(spark, rows, LABELLED), model).collect())
+
+
+def test_probabilities_of_all_training_words_and_an_unseen_one_add_up_to_one_after_any_context(inflected):
+    rows, model = inflected
+    words = np.unique(bigrams_of(pa.array([text for _, text in rows] + ["unseen"])).values & ((1 << WORD_BITS) - 1))
+    assert len(model.bigrams) and len(model.stems) and len(model.words) <= 1000 < len(words)
+    for context in [*model.contexts, np.setdiff1d(words, model.contexts)[0]]:
+        probabilities = model.probabilities(context << WORD_BITS | words)
         assert (probabilities > 0).all() and np.allclose(probabilities.sum(axis=0), 1)
 
 
