@@ -121,8 +121,9 @@ def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's four best segmentations, and whether decoding them gives the text back."""
-    segmented = best_segmentations(table(spark, tables), vocabulary_file(PIECE_MODEL), n=4, verify=True)
+    """Each document's usual encoding (rank 0) and four best segmentations, and whether they decode to the text."""
+    model = vocabulary_file(PIECE_MODEL)
+    segmented = best_segmentations(table(spark, tables), model, n=4, verify=True, with_merged=True)
     return segmented.select("doc_id", "rank", "score", "n_pieces", F.crc32("ids").alias("ids_crc32"), "round_trip")
 
 

@@ -2,7 +2,8 @@
 
 A segmentation scores the sum of its pieces' scores in the model file. For a unigram model those are log
 probabilities. For a BPE model they are negative merge ranks, so the best segmentation is the one of least
-total rank, which may differ from what greedy merging gives; all of them decode to the same text.
+total rank. That often differs from the path that greedy merging takes, which is the one that a network was
+trained on, so that path can be had as well. All of them decode to the same text.
 
 Texts are cut into words where no piece reaches across, so a lattice is a chain of word lattices. The best
 path of each distinct word is found once. The n best paths of a text can deviate only in the n - 1 words
@@ -30,7 +31,9 @@ from gaugeline.llm.words import PUNCTUATION, VISIBLE, WordCache, cut_into_words,
 
 SPACE_MARK = "▁"
 SEGMENTATIONS_AT_ONCE = 256
-_WORD_RESULT = pa.struct([("score", pa.float64()), ("loss", pa.float64()), ("ids", pa.list_(pa.uint32()))])
+CACHE_BYTES = 96 * MEBIBYTE
+_BEST_PATH = [("score", pa.float64()), ("loss", pa.float64()), ("ids", pa.list_(pa.uint32()))]
+_MERGED_PATH = [("merged_score", pa.float64()), ("merged_ids", pa.list_(pa.uint32()))]
 
 
 def best_segmentations(
@@ -40,11 +43,13 @@ def best_segmentations(
     verify: bool = False,
     doc_id: str = "doc_id",
     text: str = "text",
+    with_merged: bool = False,
 ) -> DataFrame:
     """Each text's ``n`` best segmentations, or all if it has fewer. Nothing is shuffled.
 
     Returns ``doc_id``, ``rank`` (from 1), ``score``, ``n_pieces`` and ``ids``. With ``verify``, each is decoded
-    on the spot, and ``round_trip`` says whether that gave the text back.
+    on the spot, and ``round_trip`` says whether that gave the text back. ``with_merged`` adds a row of rank 0
+    with the path of greedy merging: for a BPE model with byte fallback, the ids that SentencePiece itself gives.
 
     A null or empty text has one segmentation, without pieces. Long texts are searched whole. Equal scores
     come in a fixed order that depends on the text alone. Every row is segmented, also a repeated one or one
@@ -53,7 +58,7 @@ def best_segmentations(
     if n < 1:
         raise ValueError("n must be at least 1")
     model = Path(model_file).read_bytes()
-    tools = PerWorker(documents.sparkSession, lambda: (Segmenter(model), Decoder(model)))
+    tools = PerWorker(documents.sparkSession, lambda: (Segmenter(model, with_merged), Decoder(model)))
 
     def segment_portion(names: pa.Array, texts: pa.Array) -> Iterator[Columns]:
         segmenter, decoder = tools.get()
@@ -88,7 +93,7 @@ def decode_pieces(rows: DataFrame, model_file: str | Path, ids: str = "ids") ->
 class Segmenter:
     """Searches the lattice of a model. The ``sentencepiece`` library only reads the model and normalises."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, with_merged: bool = False):
         self._model = SentencePieceProcessor(model_proto=model)
         special = (self._model.is_control, self._model.is_unknown, self._model.is_unused, self._model.is_byte)
         numbers = range(len(self._model))
@@ -101,13 +106,19 @@ class Segmenter:
         for within_piece in {pair for piece in pieces for pair in itertools.pairwise(piece.encode())}:
             self._cuts[within_piece] = False
         self.lattice = Lattice(pieces, list(filter(self._model.is_byte, numbers)), self._model.unk_id())
-        self._cache = WordCache(lambda words: list(map(self.lattice.best, words)), _WORD_RESULT)
+        self._with_merged = with_merged
+        fields = _BEST_PATH + _MERGED_PATH if with_merged else _BEST_PATH
+        self._cache = WordCache(self._paths, pa.struct(fields), CACHE_BYTES)
 
     def segment(self, texts: pa.Array, n: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
-        """The number of the text, rank, score and ids of each text's ``n`` best segmentations."""
+        """The number of the text, rank, score and ids of each text's ``n`` best segmentations, after the merged one."""
         normalised = [self._model.normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
         words, texts_at = cut_into_words(pa.array(normalised, pa.string()), self._cuts)
-        scores, losses, spellings = self._cache.results_for(words).flatten()
+        scores, losses, spellings, *merged = self._cache.results_for(words).flatten()
+        if merged:
+            merged_totals = Ragged(merged[0].to_numpy(), texts_at).sums().tolist()
+            merged_ids = Ragged.from_lists(merged[1]).joined(texts_at)
+            yield from zip(itertools.count(), itertools.repeat(0), merged_totals, merged_ids)
         best = Ragged.from_lists(spellings)
         totals = Ragged(scores.to_numpy(), texts_at).sums().tolist()
         for number, word_losses in enumerate(Ragged(losses.to_numpy(), texts_at)):
@@ -120,6 +131,11 @@ class Segmenter:
                 parts[1::2] = [np.array(ids, ID_TYPE) for ids in spelled]
                 yield number, rank, totals[number] - loss, np.concatenate(parts)
 
+    def _paths(self, words: list[str]) -> list[tuple]:
+        if self._with_merged:
+            return [self.lattice.best(word) + self.lattice.merged(word) for word in words]
+        return list(map(self.lattice.best, words))
+
 
 class Decoder:
     """Turns ids into UTF-8 by one table look-up for a whole batch."""

@@ -54,6 +54,17 @@ def test_segmentations_are_the_best_and_decode_to_the_text(spark, model, library
             assert any(map(library.is_byte, ids)) or sum(map(library.get_score, ids)) == row.score
 
 
+def test_rank_zero_is_the_encoding_of_the_library_and_changes_no_other_rank(spark, model, library):
+    chance = random.Random(6)
+    texts = [*ODD_TEXTS, *noise(chance, 400), prose(chance, 3000, "bb"), f"a{' ' * 37}b....... ---------"]
+    documents = frame(spark, enumerate(texts))
+    found = sorted(best_segmentations(documents, model, 2, with_merged=True).collect())
+    merged, best = ([row for row in found if row.rank == rank] for rank in (0, 1))
+    assert [ids_in(row.ids) for row in merged] == library.encode([text or "" for text in texts])
+    assert all(usual.score <= first.score for usual, first in zip(merged, best, strict=True))
+    assert [row for row in found if row.rank] == sorted(best_segmentations(documents, model, 2).collect())
+
+
 def test_verification_notices_the_one_character_that_does_not_come_back(spark, model):
     verified = best_segmentations(frame(spark, enumerate([None, " a  語\n", "a\u2581b"])), model, verify=True)
     assert_rows(verified.select("doc_id", "round_trip").distinct(), [(0, True), (1, True), (2, False)])
