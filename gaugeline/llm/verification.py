@@ -3,8 +3,9 @@
 A task compares the full sets of one block, or of two, by matrix products. It returns only a spanning forest,
 so never more links than sets. Most clusters are one block. A larger one is settled in three steps:
 
-1. Each block is linked on its own, together with the cluster's first document. Sets that reach that
-   document need no comparison with each other, which settles groups of near copies in linear time.
+1. Each block is linked on its own, together with the cluster's hub: the set with the most links in one block,
+   which is a random share of the cluster. Sets that reach the hub need no comparison with each other, which
+   settles the largest group of near copies in linear time.
 2. Of the others, those with too many shingles that nobody else in the cluster has can link with nothing.
    That settles documents that only share a passage or a template, also in linear time.
 3. What remains is compared with all blocks, so that no link is lost.
@@ -24,9 +25,10 @@ from gaugeline.storage.locations import materialize
 
 # A set weighs one unit in a block per this many shingles, and at least one.
 SHINGLES_PER_UNIT = 512
-# One task copies a cluster's first document into at most this many blocks.
+# One task copies a cluster's hub into at most this many blocks.
 COPIES_PER_TASK = 1024
 _LINKS = "doc_id bigint, root bigint"
+_BLOCK_LINKS = f"{_LINKS}, settled boolean"
 
 Member = tuple[int, bytes]
 
@@ -45,15 +47,17 @@ def verified_links(members: DataFrame, percent: int, block_size: int) -> DataFra
     """
     members = members.withColumn("variant", F.xxhash64("shingles"))
     large = members.where("blocks > 1")
-    firsts = _in_every_block(large.where("doc_id = cluster"))
-    dealt = members.withColumn("block", F.pmod("variant", "blocks")).union(firsts)
-    dealt = dealt.select("cluster", "block", "doc_id", "shingles")
-    links = materialize(map_groups(dealt, ["cluster", "block"], partial(_link_block, percent), _LINKS))
-    if large.isEmpty():
+    dealt = members.selectExpr("cluster", "pmod(variant, blocks) AS block", "false AS is_hub", "doc_id", "shingles")
+    if has_large := not large.isEmpty():
+        hubs = _in_every_block(_hubs(large, percent))
+        dealt = dealt.union(hubs.withColumn("is_hub", F.lit(True)).select(*dealt.columns))
+    linked = materialize(map_groups(dealt, ["cluster", "block"], partial(_link_block, percent), _BLOCK_LINKS))
+    links = linked.drop("settled")
+    if not has_large:
         return links
-    settled = F.coalesce("root", "doc_id") == F.col("cluster")
-    hopeful = _linkable(large, percent).join(links.groupBy("doc_id").agg(F.min("root").alias("root")), "doc_id", "left")
-    tiles = _tiles(materialize(hopeful.withColumn("settled", settled)), block_size)
+    settled = linked.where("settled").select("doc_id", "settled").distinct()
+    hopeful = _linkable(large, percent).join(settled, "doc_id", "left").fillna(False, "settled")
+    tiles = _tiles(materialize(hopeful), block_size)
     return links.union(map_groups(tiles, ["cluster", "low", "high"], partial(_link_tile, percent), _LINKS))
 
 
@@ -62,10 +66,7 @@ def spanning_links(percent: int, left: Iterable[Member], right: Iterable[Member]
     sides = [list(side) for side in (left, right) if side is not None]
     if not all(sides):
         return
-    sets = [_sets(side) for side in sides]
-    shared = intersection_sizes(*sets).astype(np.int64)
-    # 100 * shared >= percent * union, where the union is both sizes less what is shared.
-    rows, columns = np.nonzero((100 + percent) * shared >= percent * np.add.outer(sets[0].lengths, sets[-1].lengths))
+    rows, columns = np.nonzero(_are_similar(percent, *map(_sets, sides)))
     names, nodes = np.unique([name for side in sides for name, _ in side], return_inverse=True)
     ends = nodes[rows], nodes[-len(sides[-1]) :][columns]
     roots = np.arange(len(names))
@@ -82,14 +83,38 @@ def _sets(members: Iterable[tuple]) -> Ragged:
     return Ragged.from_arrays([np.frombuffer(member[-1], np.uint64) for member in members])
 
 
+def _are_similar(percent: int, *sides: Ragged) -> np.ndarray:
+    shared = intersection_sizes(*sides).astype(np.int64)
+    # 100 * shared >= percent * union, where the union is both sizes less what is shared.
+    return (100 + percent) * shared >= percent * np.add.outer(sides[0].lengths, sides[-1].lengths)
+
+
+def _hubs(members: DataFrame, percent: int) -> DataFrame:
+    """Per cluster, the set with the most links in its first block; of equals, the one with the smallest id."""
+
+    def choose(key: tuple, rows: Iterator[Member]) -> Iterator[tuple]:
+        sample = sorted(set(rows))
+        yield *key, *sample[_are_similar(percent, _sets(sample)).sum(axis=1).argmax()]
+
+    # The first document takes part because a block of very long texts may be empty.
+    sampled = members.where("pmod(variant, blocks) = 0 OR doc_id = cluster")
+    sampled = sampled.select("cluster", "blocks", "doc_id", "shingles")
+    return materialize(map_groups(sampled, ["cluster", "blocks"], choose, sampled.schema.toDDL()))
+
+
 def _in_every_block(members: DataFrame) -> DataFrame:
     spread = members.withColumn("block", F.explode(F.expr(f"sequence(0, blocks - 1, {COPIES_PER_TASK})")))
     rest = F.explode(F.expr(f"sequence(block, least(block + {COPIES_PER_TASK}, blocks) - 1)"))
     return spread.repartition("cluster", "block").withColumn("block", rest)
 
 
-def _link_block(percent: int, _: tuple, members: Iterator[Member]) -> Iterator[tuple]:
-    return spanning_links(percent, set(members))
+def _link_block(percent: int, _: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The block's links, and whether each reaches the hub. The root of those that do is linked to itself."""
+    distinct = set(rows)
+    roots = dict(spanning_links(percent, {(name, shingles) for _, name, shingles in distinct}))
+    hub_roots = {roots.get(name, name) for is_hub, name, _ in distinct if is_hub}
+    roots |= {root: root for root in hub_roots}
+    return ((name, root, root in hub_roots) for name, root in roots.items())
 
 
 def _link_tile(percent: int, key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:

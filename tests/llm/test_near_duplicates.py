@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from gaugeline.llm import verification
 from gaugeline.llm.components import connected_components
 from gaugeline.llm.joins import MOST_BROADCAST_ROWS_SETTING
 from gaugeline.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
@@ -56,6 +57,23 @@ def test_groups_equal_those_of_all_pairs(new_session, width, percent, block_size
     assert_rows(found, compare_all_pairs(texts, width, percent))
 
 
+def test_near_copies_cost_linear_work_even_if_the_first_of_their_cluster_is_a_bystander(spark, monkeypatch):
+    sets = [range(70), *([*range(100), 1000 + n] for n in range(1, 300))]
+    rows = [(0, 30, n, len(one), np.array(one, np.uint64).tobytes()) for n, one in enumerate(sets)]
+    members = frame(spark, rows, "cluster bigint, blocks bigint, doc_id bigint, n_shingles bigint, shingles binary")
+    deal_into_tiles, compared = verification._tiles, []
+
+    def counted_tiles(*arguments):
+        tiles = deal_into_tiles(*arguments)
+        compared.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(verification, "_tiles", counted_tiles)
+    links = verification.verified_links(members, 85, 10)
+    assert sum(compared) <= 2 * len(sets)
+    assert_rows(connected_components(links), [(n, 1) for n in range(2, 300)])
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     texts = [" ".join(f"{stem}{n}" for n in range(size + 2)) for stem, size in zip("aabb", (100, 85, 100, 84))]
     found = find_near_duplicates(frame(spark, enumerate(texts)), Similarity(3, 85))
