@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 # A piece's score and the ids that stand for it. A character that is spelled in bytes has several ids.
 Piece = tuple[float, tuple[int, ...]]
@@ -41,29 +41,11 @@ class Lattice:
             ids += reversed(piece_ids)
         return forward[-1], least_loss, ids[::-1]
 
-    def merged(self, word: str) -> tuple[float, list[int]]:
-        """The score and ids of the path that a BPE model takes: neighbours join, best piece and leftmost first."""
-        entry_of, size = self._entries.get, len(word)
-        # Where the piece that starts at a position ends, or 0 if none does; and where the one that ends there starts.
-        ends, starts = list(range(1, size + 1)), list(range(-1, size))
-        heap = [(-entry[0], at, at + 1, at + 2) for at in range(size - 1) if (entry := entry_of(word[at : at + 2]))]
-        heapify(heap)
-        while heap:
-            _, start, middle, end = heappop(heap)
-            if ends[start] != middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], starts[end] = end, 0, start
-            if start and (entry := entry_of(word[starts[start] : end])):
-                heappush(heap, (-entry[0], starts[start], start, end))
-            if end < size and (entry := entry_of(word[start : ends[end]])):
-                heappush(heap, (-entry[0], start, end, ends[end]))
-        total, ids, start = 0.0, [], 0
-        while start < size:
-            score, piece_ids = entry_of(word[start : ends[start]]) or self._unknown(word[start])
-            total += score
-            ids += piece_ids
-            start = ends[start]
-        return total, ids
+    def scores_by_id(self) -> dict[int, float]:
+        """What each id adds to the score of a spelling. A character in bytes counts once, by its first byte."""
+        scores = {entry[1][0]: entry[0] for entry in self._entries.values() if entry}
+        scores |= dict.fromkeys([self._unknown_id, *self._byte_ids], self._unknown_score)
+        return scores | dict.fromkeys(self._byte_ids[0x80:0xC0], 0.0)
 
     def spellings(self, words: Sequence[str]) -> Iterator[tuple[float, list[list[int]]]]:
         """Every spelling of the words in turn, best first: its loss against the best, and each word's ids.

@@ -32,6 +32,9 @@ from gaugeline.llm.words import PUNCTUATION, VISIBLE, WordCache, cut_into_words,
 SPACE_MARK = "▁"
 SEGMENTATIONS_AT_ONCE = 256
 CACHE_BYTES = 96 * MEBIBYTE
+# In protobuf, normalizer_spec {add_dummy_prefix: false, remove_extra_whitespaces: false}. Appended to a model
+# file, it overrides just those two settings, so that a word is encoded as it would be inside its text.
+_KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
 _BEST_PATH = [("score", pa.float64()), ("loss", pa.float64()), ("ids", pa.list_(pa.uint32()))]
 _MERGED_PATH = [("merged_score", pa.float64()), ("merged_ids", pa.list_(pa.uint32()))]
 
@@ -91,7 +94,7 @@ def decode_pieces(rows: DataFrame, model_file: str | Path, ids: str = "ids") ->
 
 
 class Segmenter:
-    """Searches the lattice of a model. The ``sentencepiece`` library only reads the model and normalises."""
+    """Searches the lattice of a model. The ``sentencepiece`` library reads it, normalises and merges greedily."""
 
     def __init__(self, model: bytes, with_merged: bool = False):
         self._model = SentencePieceProcessor(model_proto=model)
@@ -107,6 +110,8 @@ class Segmenter:
             self._cuts[within_piece] = False
         self.lattice = Lattice(pieces, list(filter(self._model.is_byte, numbers)), self._model.unk_id())
         self._with_merged = with_merged
+        self._merger = SentencePieceProcessor(model_proto=model + _KEEP_SPACES)
+        self._score_of = self.lattice.scores_by_id().get
         fields = _BEST_PATH + _MERGED_PATH if with_merged else _BEST_PATH
         self._cache = WordCache(self._paths, pa.struct(fields), CACHE_BYTES)
 
@@ -132,9 +137,11 @@ class Segmenter:
                 yield number, rank, totals[number] - loss, np.concatenate(parts)
 
     def _paths(self, words: list[str]) -> list[tuple]:
-        if self._with_merged:
-            return [self.lattice.best(word) + self.lattice.merged(word) for word in words]
-        return list(map(self.lattice.best, words))
+        best = map(self.lattice.best, words)
+        if not self._with_merged:
+            return list(best)
+        merged = self._merger.encode(words, num_threads=1)
+        return [(*path, sum(map(self._score_of, ids)), ids) for path, ids in zip(best, merged)]
 
 
 class Decoder:
