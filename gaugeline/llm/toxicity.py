@@ -8,12 +8,14 @@ Only expressions whose counts tell the classes apart keep a count of their own.
 leave their mass to the shared level, where chance sightings cannot favour a class. A logistic curve turns the
 difference of the two log-likelihoods per word into a probability.
 
-Spark counts all training rows, a group of copies as one. The model that it returns is bounded by ``most_expressions``.
+Spark counts all training rows, a group of copies as one, and keeps the model's tables whole. Their most frequent
+entries are broadcast as a shortcut, and texts are joined to the others.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from gaugeline.llm.joins import broadcast_if_small
 from gaugeline.llm.ragged import Ragged, find_sorted, run_starts
 from gaugeline.llm.sketches import band_keys, fast_sketches, shingle_sets
 from gaugeline.llm.tasks import MEBIBYTE, Columns, PerWorker, map_batches, portions, whole_text, with_computed
-from gaugeline.llm.words import string_hashes, word_hashes
+from gaugeline.llm.words import mix, string_hashes, word_hashes
 from gaugeline.operators.slicing import look_up
 from gaugeline.storage.locations import materialize
 
@@ -37,48 +39,90 @@ TELLING_RATIO = 2.0
 WORD_EVIDENCE = 6.63
 CALIBRATION_SHARE = 0.2
 # Words are hashes of this many bits, so that a bigram fits one number. 0 stands for both ends of a text.
-WORD_BITS = 31
+WORD_BITS = 38
+# A bigram's first word needs no stem, so its hash is shorter.
+CONTEXT_BITS = 24
 BOUNDARY = 0
 # A word's stem is its first letters. The stem gives the upper bits of the hash, and the whole word the lower ones.
 STEM_LETTERS = 4
-FORM_BITS = 11
+# A stem that ran out of codes would stop growing in the larger class, and so seem to lean to the smaller one.
+FORM_BITS = 18
+# The model's tables, each with the shift and the mask that take its key out of a bigram.
+TABLES = {
+    "words": (0, (1 << WORD_BITS) - 1),
+    "stems": (FORM_BITS, (1 << WORD_BITS - FORM_BITS) - 1),
+    "contexts": (WORD_BITS, (1 << CONTEXT_BITS) - 1),
+    "bigrams": (0, (1 << CONTEXT_BITS + WORD_BITS) - 1),
+}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Four look-up tables with ascending keys, a column per class, and a last row for all other keys.
+    """Four look-up tables, each split into a head in memory and, if it is large, a tail that stays in Spark.
 
-    P(word | context) is ``bigram_mass`` + ``context_backoff`` * (``word_mass`` + ``word_share`` * ``stem_lift``).
-    The share that the listed ``words`` leave goes evenly to those that are too rare to list, and one never seen.
+    A head has ascending keys. Its ``values`` have a row per key, and a last row for keys that are in neither part.
+    Per class, ``words`` have a mass and a share, ``stems`` a lift, ``contexts`` a backoff and ``bigrams`` a mass.
+    P(word | context) is the bigram's mass + backoff * (the word's mass + share * lift).
+    The share that the listed words leave goes evenly to those counted only once, and one never seen.
     """
 
     words: np.ndarray
-    word_mass: np.ndarray
-    word_share: np.ndarray
     stems: np.ndarray
-    stem_lift: np.ndarray
     contexts: np.ndarray
-    context_backoff: np.ndarray
     bigrams: np.ndarray
-    bigram_mass: np.ndarray
+    values: Mapping[str, np.ndarray]
+    tails: Mapping[str, DataFrame]
     slope: float = 1.0
     intercept: float = 0.0
 
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
         """For each bigram, the probability in each class that its second word follows its first."""
-        words = bigrams & ((1 << WORD_BITS) - 1)
-        listed, lift = find_sorted(self.words, words), self.stem_lift[find_sorted(self.stems, words >> FORM_BITS)]
-        lower = self.word_mass[listed] + self.word_share[listed] * lift
-        backoff = self.context_backoff[find_sorted(self.contexts, bigrams >> WORD_BITS)]
-        return self.bigram_mass[find_sorted(self.bigrams, bigrams)] + backoff * lower
+        if self.tails:
+            return self.in_memory().probabilities(bigrams)
+
+        def listed(table: str, columns: slice = slice(None)) -> np.ndarray:
+            return self.values[table][places[table], columns]
+
+        places = {table: self._places(table, bigrams) for table in TABLES}
+        lower = listed("words", slice(len(CLASSES), None)) * listed("stems") + listed("words", slice(len(CLASSES)))
+        return listed("contexts") * lower + listed("bigrams")
+
+    def log_likelihoods(self, bigrams: Ragged) -> list[np.ndarray]:
+        """Per class, the summed log-probabilities of each list of bigrams."""
+        return [Ragged(column, bigrams.offsets).sums() for column in np.log(self.probabilities(bigrams.values)).T]
 
     def judge(self, texts: pa.Array) -> Columns:
         """Each text's mean log-likelihood in both classes, and its probability of being toxic."""
         bigrams = bigrams_of(texts)
-        logs = np.log(self.probabilities(bigrams.values))
-        ordinary, toxic = (Ragged(column, bigrams.offsets).sums() / bigrams.lengths for column in logs.T)
+        ordinary, toxic = (sums / bigrams.lengths for sums in self.log_likelihoods(bigrams))
         return ordinary, toxic, _logistic(self.slope * (toxic - ordinary) + self.intercept)
 
+    def in_heads(self, bigrams: np.ndarray, tables: Iterable[str]) -> np.ndarray:
+        """Which bigrams have their key in the head of each of ``tables``."""
+        return np.all([self._places(table, bigrams) < len(getattr(self, table)) for table in tables], axis=0)
+
+    def in_memory(self) -> Self:
+        """The same model with its tails collected into its heads, however large they are."""
+        keys, values = {}, dict(self.values)
+        for table, tail in self.tails.items():
+            tail_keys, tail_values = _collect(tail, values[table].shape[1])
+            places = np.searchsorted(getattr(self, table), tail_keys)
+            keys[table] = np.insert(getattr(self, table), places, tail_keys)
+            values[table] = np.insert(values[table], places, tail_values, axis=0)
+        return replace(self, **keys, values=values, tails={})
+
+    def _places(self, table: str, bigrams: np.ndarray) -> np.ndarray:
+        shift, mask = TABLES[table]
+        return find_sorted(getattr(self, table), bigrams >> shift & mask)
+
+
+@dataclass(frozen=True)
+class _Table:
+    """Stored rows of ``key``, ``values`` and ``frequency``, and the values of all ``other`` keys."""
+
+    rows: DataFrame
+    other: np.ndarray
+
 
 def train_toxicity_model(
     labelled: DataFrame,
@@ -92,9 +136,9 @@ def train_toxicity_model(
     Of copies and near copies with the same label only one is used, or all their phrases would seem telling.
     All those texts are counted, each bigram once per text, so a text that repeats itself gains no weight either.
     The logistic curve is fitted on a fifth of them, but only about ``calibration_texts``, as scored by a trial
-    model without their counts. The model keeps up to ``most_expressions`` each of shared words and of telling
-    stems, words and bigrams, the most frequent first; the rest are served by backoff. Without toxic rows, every
-    text scores near 0.
+    model without their counts. Up to ``most_expressions`` entries of each table are held in memory, the most
+    frequent first, and the rest in the shared folder; that changes the cost of scoring, but not the scores.
+    Without toxic rows, every text scores near 0.
     """
     rows = labelled.select(F.col(label).cast("int").alias("label"), whole_text(text).alias("text"))
     rows = materialize(_without_copies(rows.where("label IN (0, 1)")))
@@ -115,11 +159,17 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``ordinary_log_likelihood`` and ``toxic_log_likelihood`` per word, and a ``score`` from 0 to 1.
 
-    Only the text is read, and read whole. Nothing is shuffled, and streams work too. A null or empty text is
-    scored as a text that ends at once. Every row gives one row, and equal texts get equal scores. Other
-    columns pass through, except that the three new ones replace any of their names.
+    Only the text is read, and read whole. A null or empty text is scored as a text that ends at once. Every row
+    gives one row, and equal texts get equal scores. Other columns pass through, except that the three new ones
+    replace any of their names.
+
+    A model without tails shuffles nothing. With tails, ``documents`` is read twice and must give the same texts
+    both times. Streams work too, but hold the whole model in memory; if it is too large, score in ``foreachBatch``.
     """
-    shared = PerWorker(documents.sparkSession, lambda: model)
+    if model.tails and not documents.isStreaming:
+        return _score_by_joins(documents, model, whole_text(text))
+    whole = model.in_memory()
+    shared = PerWorker(documents.sparkSession, lambda: whole)
     schema = "ordinary_log_likelihood double, toxic_log_likelihood double, score double"
     return with_computed(documents, whole_text(text), lambda texts: shared.get().judge(texts), schema)
 
@@ -128,6 +178,7 @@ def bigrams_of(texts: pa.Array) -> Ragged:
     """Each text's pairs of consecutive lower-cased words, from its start to its end."""
     words = word_hashes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]+", " "), _word_codes)
     contexts, followers = (np.insert(words.values, ends, BOUNDARY) for ends in (words.offsets[:-1], words.offsets[1:]))
+    contexts = (mix(contexts.view(np.uint64)) >> (64 - CONTEXT_BITS)).view(np.int64)
     return Ragged.from_lengths(contexts << WORD_BITS | followers, words.lengths + 1)
 
 
@@ -137,6 +188,63 @@ def _word_codes(words: pa.Array) -> np.ndarray:
     return np.maximum(upper << FORM_BITS | string_hashes(words) >> (64 - FORM_BITS), 1).astype(np.int64)
 
 
+def _score_by_joins(documents: DataFrame, model: ToxicityModel, text: Column) -> DataFrame:
+    """Score each distinct text by the heads as far as they reach, and by joins for its other bigrams."""
+    digest = F.unhex(F.sha2(text, 256)).alias("digest")
+    texts = _score_by_heads(documents.select(digest, text.alias("text")), model)
+    pending = texts.select("number", F.inline(F.arrays_zip("bigram", "times")))
+    # Joins that shuffle come first, while the rows are narrow.
+    for table in sorted(TABLES, key=lambda table: table not in model.tails):
+        pending = _with_values(pending, model, table)
+
+    def log_likelihood(n: int) -> Column:
+        lower = f"words[{n}] + words[{len(CLASSES) + n}] * stems[{n}]"
+        return F.expr(f"times * ln(bigrams[{n}] + contexts[{n}] * ({lower}))")
+
+    rest = pending.groupBy("number").agg(*(F.sum(log_likelihood(n)).alias(name) for n, name in enumerate(CLASSES)))
+    means = (F.expr(f"(head_{name} + coalesce({name}, 0)) / length AS {name}") for name in CLASSES)
+    judged = materialize(texts.join(rest, "number", "left").select("digest", *means))
+
+    logit = model.slope * (F.col("toxic") - F.col("ordinary")) + model.intercept
+    row = F.col("row")
+    for name in CLASSES:
+        row = row.withField(f"{name}_log_likelihood", F.col(name))
+    scored = documents.select(F.struct("*").alias("row"), digest).join(judged, "digest", "left")
+    return scored.select(row.withField("score", 1 / (1 + F.exp(-logit))).alias("row")).select("row.*")
+
+
+def _score_by_heads(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Per ``digest``, the sums over the bigrams that the heads settle, and each other ``bigram`` with its ``times``."""
+    heads, split_tables = replace(model, tails={}), list(model.tails)
+    shared = PerWorker(texts.sparkSession, lambda: heads)
+
+    def settle(portion: pa.Array) -> Columns:
+        bigrams = bigrams_of(portion)
+        settled = shared.get().in_heads(bigrams.values, split_tables)
+        counted = zip(*(np.unique(others, return_counts=True) for others in bigrams.where(~settled)))
+        pending = (Ragged.from_arrays(list(arrays)).to_lists() for arrays in counted)
+        return *shared.get().log_likelihoods(bigrams.where(settled)), bigrams.lengths, *pending
+
+    schema = "head_ordinary double, head_toxic double, length bigint, bigram array<bigint>, times array<int>"
+    distinct = with_computed(texts, F.col("text"), settle, schema).drop("text").dropDuplicates(["digest"])
+    return materialize(distinct.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _with_values(rows: DataFrame, model: ToxicityModel, table: str) -> DataFrame:
+    """Add the values that ``table`` has for each row's ``bigram``, in a column of the table's name."""
+    shift, mask = TABLES[table]
+    key, values = F.shiftright("bigram", shift).bitwiseAND(mask), model.values[table]
+    lists = Ragged(values[:-1].ravel(), np.arange(len(values)) * values.shape[1]).to_lists()
+    head = rows.sparkSession.createDataFrame(pa.table({"key": getattr(model, table), table: lists}))
+    rows = rows.withColumn("key", key).join(F.broadcast(head), "key", "left")
+    if table in model.tails:
+        # The keys of the head are the busy ones. Negative stand-ins match nothing, and spread their rows evenly.
+        stand_in = F.xxhash64("number", "bigram").bitwiseOR(-(1 << 63))
+        rows = rows.withColumn("key", F.when(F.isnull(table), key).otherwise(stand_in))
+        rows = rows.join(model.tails[table], "key", "left").withColumn(table, F.coalesce(table, "values"))
+    return rows.withColumn(table, F.coalesce(table, F.lit(values[-1].tolist()))).drop("key", "values")
+
+
 def _without_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows that come first in every band of a short sketch. A false match only costs an example."""
 
@@ -177,55 +285,79 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _fit_counts(bigrams: DataFrame, most: int) -> ToxicityModel:
-    return ToxicityModel(*_lower_levels(bigrams, most), *_bigram_level(bigrams, most))
-
-
-def _continuations(counts: DataFrame, key: Column) -> DataFrame:
-    """How many different expressions of ``counts`` each ``key`` has in each class, and its ``kinds`` in both."""
+    keys, values, tails = {}, {}, {}
+    for name, table in zip(TABLES, (*_lower_levels(bigrams), *_bigram_level(bigrams)), strict=True):
+        head, tail = _split_by_frequency(table.rows, most)
+        keys[name], listed = _collect(head, len(table.other))
+        values[name] = np.vstack([listed, table.other])
+        if tail is not None:
+            tails[name] = tail.select("key", "values")
+    return ToxicityModel(**keys, values=values, tails=tails)
+
+
+def _continuations(counts: DataFrame, key: Column, *others: Column) -> DataFrame:
+    """How many different expressions of ``counts`` each ``key`` has in each class, and ``others`` of its aggregates."""
     by_class = (F.count_if(F.col(name) > 0).alias(name) for name in CLASSES)
-    return materialize(counts.groupBy(key.alias("key")).agg(*by_class, F.count("*").alias("kinds")))
+    return materialize(counts.groupBy(key.alias("key")).agg(*by_class, *others))
 
 
-def _lower_levels(bigrams: DataFrame, most: int) -> tuple[np.ndarray, ...]:
+def _lower_levels(bigrams: DataFrame) -> tuple[_Table, _Table]:
     """Words, the mass that they keep and their share of the rest; stems, and what they multiply that share by."""
-    continuations = _continuations(bigrams, F.col("key").bitwiseAND((1 << WORD_BITS) - 1))
-    size, totals = _totals(continuations)
-    telling, telling_counts = _most_frequent(continuations.where(_tells(totals, WORD_EVIDENCE)), most)
-    common, common_counts = _most_frequent(continuations.where("ordinary + toxic > 1"), most)
+    words = _continuations(bigrams, F.col("key").bitwiseAND((1 << WORD_BITS) - 1))
+    size, totals = _totals(words)
+    tells, both = _tells(totals, WORD_EVIDENCE), F.col("ordinary") + F.col("toxic")
+    own, left = _masses(words, tells, totals)
 
-    words = np.union1d(common, telling)
-    shared, own = np.zeros(len(words) + 1), np.zeros((len(words) + 1, len(CLASSES)))
-    for keys, counts in ((common, common_counts), (telling, telling_counts)):
-        shared[np.searchsorted(words, keys)] = (counts.sum(axis=1) - DISCOUNT) / max(totals.sum(), 1)
-    shared[-1] = (1 - shared.sum()) / (size - len(words) + 1)
-    own[np.searchsorted(words, telling)] = np.maximum(telling_counts - DISCOUNT, 0) / np.maximum(totals, 1)
-    return words, own, np.outer(shared, 1 - own.sum(axis=0)), *_stem_level(continuations, words, shared, most)
+    is_listed, total = tells | (both > 1), max(int(totals.sum()), 1)
+    listed, listed_totals = _totals(words.where(is_listed))
+    rare = float(1 - (listed_totals.sum() - DISCOUNT * listed) / total) / (size - listed + 1)
+    words = words.withColumn("shared", F.when(is_listed, (both - DISCOUNT) / total).otherwise(rare))
+    values = [*own, *(F.col("shared") * share for share in left)]
+    other = [0.0] * len(CLASSES) + [rare * share for share in left]
+    return _table(words.where(is_listed), values, other), _stem_level(words)
 
 
-def _stem_level(vocabulary: DataFrame, words: np.ndarray, shared: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+def _stem_level(words: DataFrame) -> _Table:
     """Telling stems, and their probability in each class divided by the ``shared`` one of all their words."""
-    continuations = _continuations(vocabulary, F.shiftright("key", FORM_BITS))
-    _, totals = _totals(continuations)
-    stems, counts = _most_frequent(continuations.where(_tells(totals, WORD_EVIDENCE)), most, (*CLASSES, "kinds"))
-    own = np.maximum(counts[:, :-1] - DISCOUNT, 0) / np.maximum(totals, 1)
-    above_rare = np.bincount(find_sorted(stems, words >> FORM_BITS), shared[:-1] - shared[-1], len(stems) + 1)
-    stem_shared = counts[:, -1] * shared[-1] + above_rare[:-1]
-    return stems, np.vstack([own / stem_shared[:, None], np.zeros(len(CLASSES))]) + 1 - own.sum(axis=0)
+    stems = _continuations(words, F.shiftright("key", FORM_BITS), F.sum("shared").alias("shared"))
+    _, totals = _totals(stems)
+    tells = _tells(totals, WORD_EVIDENCE)
+    own, left = _masses(stems, tells, totals)
+    return _table(stems.where(tells), [mass / F.col("shared") + share for mass, share in zip(own, left)], left)
 
 
-def _bigram_level(bigrams: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _bigram_level(bigrams: DataFrame) -> tuple[_Table, _Table]:
     """Contexts and the mass that they leave to the word level; bigrams and the mass that they keep."""
     size, totals = _totals(bigrams)
-    keys, counts = _most_frequent(bigrams.where(_tells(totals, 2 * math.log(size + 1))), most)
-    contexts, context_of = np.unique(keys >> WORD_BITS, return_inverse=True)
-    wanted = bigrams.sparkSession.createDataFrame(pa.table({"key": contexts}))
-    following = bigrams.withColumn("key", F.shiftright("key", WORD_BITS)).join(F.broadcast(wanted), "key")
-    _, context_counts = _collect(following.groupBy("key").agg(*(F.sum(name).alias(name) for name in CLASSES)))
+    tells = _tells(totals, 2 * math.log(size + 1))
+    marked = bigrams.select("key", *CLASSES, F.shiftright("key", WORD_BITS).alias("context"), tells.alias("tells"))
+    sums = (F.sum(name).alias(name) for name in CLASSES)
+    kept = (F.sum(_discounted(name, F.col("tells"))).alias(f"{name}_kept") for name in CLASSES)
+    contexts = marked.groupBy(F.col("context").alias("key")).agg(*sums, *kept)
+    contexts = materialize(contexts.where("ordinary_kept + toxic_kept > 0"))
+    backoff = [F.expr(f"1 - {name}_kept / greatest({name}, 1)") for name in CLASSES]
+
+    following = contexts.selectExpr("key AS context", *(f"greatest({name}, 1) AS {name}_total" for name in CLASSES))
+    telling = materialize(marked.where("tells").join(broadcast_if_small(following), "context"))
+    mass = [_discounted(name, F.col("tells")) / F.col(f"{name}_total") for name in CLASSES]
+    return _table(contexts, backoff, [1.0] * len(CLASSES)), _table(telling, mass, [0.0] * len(CLASSES))
+
+
+def _discounted(name: str, tells: Column) -> Column:
+    return F.when(tells & (F.col(name) > 0), F.col(name) - DISCOUNT).otherwise(0.0)
+
+
+def _masses(counts: DataFrame, tells: Column, totals: np.ndarray) -> tuple[list[Column], list[float]]:
+    """Per class, the mass that a row keeps, and the mass that all rows together leave to the next level."""
+    kept, divisors = [_discounted(name, tells) for name in CLASSES], np.maximum(totals, 1).tolist()
+    sums = counts.agg(*map(F.sum, kept)).first()
+    left = [1 - (summed or 0) / divisor for summed, divisor in zip(sums, divisors)]
+    return [count / divisor for count, divisor in zip(kept, divisors)], left
+
 
-    mass = np.maximum(counts - DISCOUNT, 0) / np.maximum(context_counts[context_of], 1)
-    backoff = np.ones((len(contexts) + 1, len(CLASSES)))
-    np.subtract.at(backoff, context_of, mass)
-    return contexts, backoff, keys, np.vstack([mass, np.zeros(len(CLASSES))])
+def _table(counts: DataFrame, values: list[Column], other: list[float]) -> _Table:
+    frequency = F.col("ordinary") + F.col("toxic")
+    return _Table(counts.select("key", F.array(*values).alias("values"), frequency.alias("frequency")), np.array(other))
 
 
 def _totals(counts: DataFrame) -> tuple[int, np.ndarray]:
@@ -248,21 +380,21 @@ def _tells(totals: np.ndarray, least_evidence: float) -> Column:
     return leans(toxic, ordinary, TELLING_RATIO * toxic_odds) | leans(ordinary, toxic, TELLING_RATIO / toxic_odds)
 
 
-def _most_frequent(counts: DataFrame, most: int, columns: Sequence[str] = CLASSES) -> tuple[np.ndarray, np.ndarray]:
-    """Collect at most ``most`` rows. A histogram of their frequencies, in steps of a ninth, says which."""
-    grade = F.floor(8 * F.log(F.col("ordinary") + F.col("toxic")))
-    least, taken = 0, 0
-    for value, size in sorted(counts.groupBy(grade).count().collect(), reverse=True):
+def _split_by_frequency(rows: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """At most ``most`` rows, and the others if any. A histogram of frequencies, in steps of a ninth, says which."""
+    grade = F.floor(8 * F.log("frequency"))
+    taken = 0
+    for value, size in sorted(rows.groupBy(grade).count().collect(), reverse=True):
         taken += size
         if taken > most:
-            least = value + 1
-            break
-    return _collect(counts.where(grade >= least), columns)
+            return rows.where(grade > value), rows.where(grade <= value)
+    return rows, None
 
 
-def _collect(counts: DataFrame, columns: Sequence[str] = CLASSES) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.select("key", *columns).toArrow().sort_by("key")
-    return table["key"].to_numpy(), np.column_stack([table[name].to_numpy() for name in columns])
+def _collect(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    table = rows.select("key", *(F.col("values")[n] for n in range(width))).toArrow().sort_by("key")
+    keys, *values = (column.to_numpy() for column in table.columns)
+    return keys, np.column_stack(values)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

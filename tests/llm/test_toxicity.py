@@ -82,6 +82,33 @@ def test_probabilities_of_all_training_words_and_an_unseen_one_add_up_to_one_aft
         assert (probabilities > 0).all() and np.allclose(probabilities.sum(axis=0), 1)
 
 
+@pytest.mark.parametrize("most_expressions", [0, 3])
+def test_scores_do_not_depend_on_how_much_of_the_model_is_in_memory(spark, inflected, most_expressions):
+    labelled = frame(spark, inflected[0], LABELLED)
+    texts = [text for _, text in examples(19, 40)] + [*ODD_TEXTS, "vrokissimo", "wet sock " * 9] * 2
+    documents = frame(spark, enumerate(texts))
+    small, whole = (
+        score_toxicity(documents, train_toxicity_model(labelled, most)).drop("text").collect()
+        for most in (most_expressions, 10**9)
+    )
+    assert np.allclose(sorted(small), sorted(whole), rtol=1e-7, atol=1e-9)
+
+
+def test_the_many_words_of_one_stem_stay_apart():
+    codes = bigrams_of(pa.array([" ".join(f"stem{n}" for n in range(10_000))])).values & ((1 << WORD_BITS) - 1)
+    assert len(np.unique(codes)) > 9500
+
+
+def test_a_stream_is_scored_by_the_whole_model(spark, model, tmp_path):
+    documents = frame(spark, enumerate(text for _, text in examples(20, 16)))
+    documents.write.parquet(f"{tmp_path}/in")
+    scored = score_toxicity(spark.readStream.schema(documents.schema).parquet(f"{tmp_path}/in"), model)
+    writer = scored.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out").awaitTermination()
+    results = spark.read.parquet(f"{tmp_path}/out"), score_toxicity(documents, model)
+    assert model.tails and np.allclose(*(sorted(result.drop("text").collect()) for result in results))
+
+
 def test_odd_texts_repeated_rows_clashing_columns_and_no_rows(spark, model):
     documents = frame(spark, [(text, "old") for text in ODD_TEXTS * 2], "text string, score string")
     scored = score_toxicity(documents, model).collect()
