@@ -24,11 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.joins import broadcast_if_small
+from gaugeline.llm.near_duplicates import Similarity, find_near_duplicates
 from gaugeline.llm.ragged import Ragged, find_sorted, run_starts
-from gaugeline.llm.sketches import band_keys, fast_sketches, shingle_sets
 from gaugeline.llm.tasks import MEBIBYTE, Columns, PerWorker, map_batches, portions, whole_text, with_computed
 from gaugeline.llm.words import mix, string_hashes, word_hashes
-from gaugeline.operators.slicing import look_up
 from gaugeline.storage.locations import materialize
 
 CLASSES = ("ordinary", "toxic")
@@ -38,6 +37,8 @@ TELLING_RATIO = 2.0
 # The chi-squared bound for one chance in a hundred. Bigrams are far more numerous, so theirs grows with their number.
 WORD_EVIDENCE = 6.63
 CALIBRATION_SHARE = 0.2
+# Two copies of a text that have each lost one word in thirty still share this much.
+NEAR_COPIES = Similarity(words=3, percent=70)
 # Words are hashes of this many bits, so that a bigram fits one number. 0 stands for both ends of a text.
 WORD_BITS = 38
 # A bigram's first word needs no stem, so its hash is shorter.
@@ -141,7 +142,7 @@ def train_toxicity_model(
     Without toxic rows, every text scores near 0.
     """
     rows = labelled.select(F.col(label).cast("int").alias("label"), whole_text(text).alias("text"))
-    rows = materialize(_without_copies(rows.where("label IN (0, 1)")))
+    rows = _without_copies(rows.where("label IN (0, 1)"))
     share = min(CALIBRATION_SHARE, calibration_texts / max(rows.count(), 1))
     set_aside = F.xxhash64("text") / 2.0**64 + 0.5 < share
 
@@ -246,19 +247,14 @@ def _with_values(rows: DataFrame, model: ToxicityModel, table: str) -> DataFrame
 
 
 def _without_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows that come first in every band of a short sketch. A false match only costs an example."""
-
-    def bands_of(texts: pa.Array) -> Columns:
-        return [Ragged.from_arrays(list(band_keys(fast_sketches(shingle_sets(texts, 3), 48), 3))).to_lists()]
-
-    keyed = rows.withColumn("digest", F.xxhash64("label", "text"))
-    sketched = materialize(with_computed(keyed, F.col("text"), bands_of, "bands array<bigint>").drop("text"))
-    bands = sketched.select("label", "digest", F.explode("bands").alias("band"))
-    shared = bands.groupBy("label", "band").agg(F.min("digest").alias("first"), F.count("*").alias("texts"))
-    ties = look_up(bands, materialize(shared.where("texts > 1")), ["label", "band"])
-    copied = materialize(ties.groupBy("digest").agg(F.every(F.col("digest") == F.col("first")).alias("leads")))
-    leaders = keyed.join(broadcast_if_small(copied.where("leads")), "digest", "left_semi").distinct()
-    return keyed.join(broadcast_if_small(copied), "digest", "left_anti").union(leaders).select(*rows.columns)
+    """One row per label of each group of near copies, as confirmed by full shingle sets. Wordless texts are a group."""
+    numbered = materialize(rows.withColumns({"doc_id": F.monotonically_increasing_id(), "digest": F.xxhash64("text")}))
+    members = find_near_duplicates(numbered, NEAR_COPIES).join(numbered.drop("text"), "doc_id")
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    # The numbers depend on the partitioning, so the digest chooses.
+    chosen = members.groupBy("label", group).agg(F.min_by("doc_id", "digest").alias("doc_id"))
+    copies = materialize(numbered.select("doc_id").join(chosen, "doc_id", "left_anti"))
+    return numbered.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*rows.columns)
 
 
 def _bigram_counts(rows: DataFrame, set_aside: Column) -> DataFrame:

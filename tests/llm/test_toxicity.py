@@ -57,6 +57,16 @@ def test_a_much_copied_toxic_text_does_not_taint_its_harmless_phrases(spark):
     assert score_toxicity(frame(spark, [(0, harmless)], LABELLED), trained).first().score < 0.3
 
 
+def test_an_insult_is_learned_from_distinct_texts_that_share_a_passage(spark):
+    chance = random.Random(21)
+    passage = prose(chance, 150)
+    rows = [(n % 2, f"{passage} {prose(chance, 50)} {'quaxx ' * (n % 2)}") for n in range(80)]
+    trained = train_toxicity_model(frame(spark, rows, LABELLED))
+    probabilities = trained.probabilities(bigrams_of(pa.array(["quaxx"])).values)
+    ordinary, toxic = probabilities[0]
+    assert toxic > 1.5 * ordinary
+
+
 @pytest.fixture(scope="module")
 def inflected(new_session):
     """Examples in which one insult has a new ending every time, and their model."""
