@@ -310,14 +310,20 @@ def _lower_levels(bigrams: DataFrame) -> tuple[_Table, _Table]:
     words = words.withColumn("shared", F.when(is_listed, (both - DISCOUNT) / total).otherwise(rare))
     values = [*own, *(F.col("shared") * share for share in left)]
     other = [0.0] * len(CLASSES) + [rare * share for share in left]
-    return _table(words.where(is_listed), values, other), _stem_level(words)
+    return _table(words.where(is_listed), values, other), _stem_level(words, totals)
 
 
-def _stem_level(words: DataFrame) -> _Table:
-    """Telling stems, and their probability in each class divided by the ``shared`` one of all their words."""
-    stems = _continuations(words, F.shiftright("key", FORM_BITS), F.sum("shared").alias("shared"))
+def _stem_level(words: DataFrame, word_totals: np.ndarray) -> _Table:
+    """Telling stems, and their probability in each class divided by the ``shared`` one of all their words.
+
+    A stem is tested on its words' summed counts. The number of its words grows more slowly than a class does,
+    so by that number every common stem would seem to lean to the smaller class.
+    """
+    summed = {f"{name}_summed": F.sum(name) for name in CLASSES}
+    sums = (column.alias(name) for name, column in {**summed, "shared": F.sum("shared")}.items())
+    stems = _continuations(words, F.shiftright("key", FORM_BITS), *sums)
     _, totals = _totals(stems)
-    tells = _tells(totals, WORD_EVIDENCE)
+    tells = _tells(word_totals, WORD_EVIDENCE, summed)
     own, left = _masses(stems, tells, totals)
     return _table(stems.where(tells), [mass / F.col("shared") + share for mass, share in zip(own, left)], left)
 
@@ -361,8 +367,8 @@ def _totals(counts: DataFrame) -> tuple[int, np.ndarray]:
     return size, np.array([total or 0 for total in totals])
 
 
-def _tells(totals: np.ndarray, least_evidence: float) -> Column:
-    """Whether a row's counts lean to one class beyond ``TELLING_RATIO``, by a likelihood-ratio test."""
+def _tells(totals: np.ndarray, least_evidence: float, counts: Iterable[str] = CLASSES) -> Column:
+    """Whether a row's ``counts`` lean to one class beyond ``TELLING_RATIO``, by a likelihood-ratio test."""
     if not totals.all():
         return F.lit(False)
 
@@ -371,7 +377,7 @@ def _tells(totals: np.ndarray, least_evidence: float) -> Column:
         other_part = F.when(other > 0, other * F.log(other / (own + other - expected))).otherwise(0.0)
         return (own > expected) & (2 * (own * F.log(own / expected) + other_part) >= least_evidence)
 
-    ordinary, toxic = map(F.col, CLASSES)
+    ordinary, toxic = map(F.col, counts)
     toxic_odds = float(totals[1] / totals[0])
     return leans(toxic, ordinary, TELLING_RATIO * toxic_odds) | leans(ordinary, toxic, TELLING_RATIO / toxic_odds)
 

@@ -83,6 +83,17 @@ def test_an_unseen_inflection_is_judged_by_its_stem(spark, inflected):
     assert all((row.score >= 0.3) == row.toxic for row in score_toxicity(frame(spark, rows, LABELLED), model).collect())
 
 
+def test_a_stem_that_both_classes_use_alike_is_no_evidence(spark):
+    chance = random.Random(22)
+    rows = [
+        (label, " ".join(f"{word} glim{chance.randrange(500)}" for word in text.split()))
+        for label, text in examples(13, 400)
+    ]
+    trained = train_toxicity_model(frame(spark, rows, LABELLED))
+    related, unrelated = score_toxicity(frame(spark, [(0, "glimx"), (0, "plimx")], LABELLED), trained).collect()
+    assert related.toxic_log_likelihood == pytest.approx(unrelated.toxic_log_likelihood)
+
+
 def test_probabilities_of_all_training_words_and_an_unseen_one_add_up_to_one_after_any_context(inflected):
     rows, model = inflected
     words = np.unique(bigrams_of(pa.array([text for _, text in rows] + ["unseen"])).values & ((1 << WORD_BITS) - 1))
