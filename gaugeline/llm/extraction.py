@@ -2,7 +2,7 @@
 
 1. Parser events are cut into lines, one per block. No document tree is built.
 2. A line's ratio is its text per tag. Link text counts as markup, and so does text that the page itself
-   marks as furniture, or leaves outside its article.
+   marks as furniture. Text outside its article or main part weighs less, or nothing if the title is inside.
 3. The ratios are smoothed with a Gaussian, and split into two clusters at the best threshold.
 4. The lines of the dense cluster select a region: the innermost container that holds most of their text.
    The region keeps its headings and short paragraphs, which are never dense themselves.
@@ -45,6 +45,7 @@ FURNITURE_WORDS = frozenset(
 SMOOTHING_LINES = 1.0
 REGION_SHARE = 0.75
 MOST_LINK_SHARE = 0.5
+OUTSIDE_WEIGHT = 0.5
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits are beyond Unicode already, and the parser fails on thousands.
@@ -73,8 +74,9 @@ def main_text(html: str) -> str:
     reader = _LineReader()
     reader.read(html)
     lines = reader.lines
-    eligible = _eligible(lines)
-    weights = np.array([line.size - line.linked for line in lines]) * eligible
+    emphasis = _emphasis(lines)
+    eligible = emphasis > 0
+    weights = np.array([line.size - line.linked for line in lines]) * emphasis
     if not weights.any():
         return ""
     ratios = smooth(weights / np.array([max(line.tags, 1) for line in lines]))
@@ -219,8 +221,10 @@ class _LineReader(HTMLParser):
         self._parts, self._linked = [], 0
 
 
-def _eligible(lines: list[_Line]) -> np.ndarray:
-    """Which lines count as text: those outside furniture, and inside the article or main part if there is one.
+def _emphasis(lines: list[_Line]) -> np.ndarray:
+    """What each line's text weighs: nothing in furniture, and less outside the article or main part if there is one.
+
+    A part that holds all the page's top headings is its story, however short, so the rest then weighs nothing.
 
     Some sites wrap the whole page in a form, or in a class such as "has-sidebar". Marks around the page's
     main part, or around an article with a top heading, therefore do not count.
@@ -229,11 +233,14 @@ def _eligible(lines: list[_Line]) -> np.ndarray:
     wrappers = min((block.furniture for block in anchors), default=0)
     eligible = np.array([line.block.furniture <= wrappers for line in lines], bool)
     has_text = np.array([line.size > line.linked for line in lines], bool)
+    is_title = np.array([line.block.tag == "h1" for line in lines], bool) & has_text
+    emphasis = eligible.astype(float)
     for marked in ([line.block.in_main for line in lines], [line.block.article is not None for line in lines]):
-        narrowed = eligible & np.array(marked, bool)
-        if (narrowed & has_text).any():
-            eligible = narrowed
-    return eligible
+        inside, counted = np.array(marked, bool), emphasis > 0
+        if (inside & counted & has_text).any():
+            titles_inside = inside[is_title & counted]
+            emphasis[~inside] *= 0 if len(titles_inside) and titles_inside.all() else OUTSIDE_WEIGHT
+    return emphasis
 
 
 def _region(elements: list[_Element], lines: list[_Line], weights: np.ndarray) -> _Element:

@@ -24,6 +24,8 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Buy now</table>",
     "wrapped in a form": f'<form><div class="has-sidebar"><main>{BODY}</main><aside>{CHATTER}</aside></div></form>',
     "furniture inside": f'<article>{BODY}<div class="ad">Buy</div><form><p>Mail</form><p hidden>Gone</article>',
+    "teaser beside": f"<div>{BODY}</div>{LINKS}<article><h2>Read next</h2><p>Another story.</p></article>",
+    "teaser as main part": f"<main><p>Another story.</p></main>{LINKS}<div>{BODY}</div>",
     "comments as articles": f'<article>{BODY}</article><div class="comments"><article>{CHATTER * 9}</article></div>',
 }
 
