@@ -4,8 +4,8 @@
 2. A line's ratio is its text per tag. Link text counts as markup, and so does text that the page itself
    marks as furniture. Text outside its article or main part weighs less, or nothing if the title is inside.
 3. The ratios are smoothed with a Gaussian, and split into two clusters at the best threshold.
-4. The lines of the dense cluster select a region: the innermost container that holds most of their text.
-   The region keeps its headings and short paragraphs, which are never dense themselves.
+4. The lines of the dense cluster select a region: the innermost container that holds them all. It keeps its
+   headings and short paragraphs, which are never dense themselves, and the prose of neighbouring sections.
 """
 
 import re
@@ -43,7 +43,6 @@ FURNITURE_WORDS = frozenset(
 )
 
 SMOOTHING_LINES = 1.0
-REGION_SHARE = 0.75
 MOST_LINK_SHARE = 0.5
 OUTSIDE_WEIGHT = 0.5
 
@@ -75,20 +74,18 @@ def main_text(html: str) -> str:
     reader.read(html)
     lines = reader.lines
     emphasis = _emphasis(lines)
-    eligible = emphasis > 0
     weights = np.array([line.size - line.linked for line in lines]) * emphasis
     if not weights.any():
         return ""
-    ratios = smooth(weights / np.array([max(line.tags, 1) for line in lines]))
+    own_ratios = weights / np.array([max(line.tags, 1) for line in lines])
+    ratios = smooth(own_ratios)
     threshold = min(two_means_threshold(ratios), ratios[weights > 0].max())
     dense = (ratios >= threshold) & (weights > 0)
-    region = _region(reader.elements, lines, weights * dense)
-    inside = [ok and region.number <= line.block.number <= region.last for line, ok in zip(lines, eligible)]
-    if region.tag != "article":
-        inside = [ok and not line.is_navigation() for line, ok in zip(lines, inside)]
-    if region.parent is None:
-        inside = _grown(dense, inside, lines)
-    return "\n".join(line.text for line, keep in zip(lines, inside) if keep)
+    # Smoothing also lifts the label next to a long paragraph, which is no reason to widen the region.
+    is_prose = np.array([line.block.tag in PROSE for line in lines])
+    dense &= is_prose | (own_ratios >= min(threshold, own_ratios[dense].max()))
+    kept = _selected(lines, dense, emphasis > 0, is_prose)
+    return "\n".join(line.text for line, keep in zip(lines, kept) if keep)
 
 
 def smooth(values: np.ndarray, deviation: float = SMOOTHING_LINES) -> np.ndarray:
@@ -243,31 +240,51 @@ def _emphasis(lines: list[_Line]) -> np.ndarray:
     return emphasis
 
 
-def _region(elements: list[_Element], lines: list[_Line], weights: np.ndarray) -> _Element:
-    """The innermost container with most of the weight, or the article around it; else the whole page.
+def _selected(lines: list[_Line], dense: np.ndarray, eligible: np.ndarray, is_prose: np.ndarray) -> np.ndarray:
+    """The eligible lines from the container of the first dense line to that of the last, and on through prose."""
+    numbers = np.array([line.block.number for line in lines])
+
+    def within(element: _Element) -> np.ndarray:
+        return (element.number <= numbers) & (numbers <= element.last)
+
+    first, last = np.flatnonzero(dense)[[0, -1]]
+    region = _region(lines, first, last)
+    for part in (region, _region(lines, first, first), _region(lines, last, last)):
+        if part.parent:
+            dense = dense | within(part)
+    if region.tag != "article":
+        eligible = eligible & ~np.array([line.is_navigation() for line in lines])
+        # A section, or a container in the main part, is only a piece of the text.
+        while region.tag == "section" or (region.parent and region.parent.in_main):
+            region = region.parent
+    return _grown(dense, eligible & within(region), is_prose)
+
+
+def _region(lines: list[_Line], first: int, last: int) -> _Element:
+    """The innermost container of the lines from ``first`` to ``last``, or the article around it; else the whole page.
 
     A plain container with a single line is only the paragraph of that line.
     """
-    held, line_counts = [0] * len(elements), [0] * len(elements)
-    for line, weight in zip(lines, weights.tolist()):
-        held[line.block.number] += weight
-        line_counts[line.block.number] += 1
-    needed = REGION_SHARE * weights.sum()
-    for element in reversed(elements[1:]):
-        if held[element.number] >= needed and element.tag in CONTAINERS:
-            if element.article or element.tag == "main" or line_counts[element.number] > 1:
+    numbers = [line.block.number for line in lines[first : last + 1]]
+    low, high = min(numbers), max(numbers)
+    neighbours = [lines[n].block.number for n in (first - 1, first + 1) if 0 <= n < len(lines)]
+    element = lines[first].block
+    while element.parent:
+        if element.tag in CONTAINERS and element.number <= low and high <= element.last:
+            has_more_lines = any(element.number <= number <= element.last for number in neighbours)
+            if element.article or element.tag == "main" or has_more_lines:
                 return element.article or element
-        held[element.parent.number] += held[element.number]
-        line_counts[element.parent.number] += line_counts[element.number]
-    return elements[0]
+        element = element.parent
+    return element
 
 
-def _grown(dense: np.ndarray, allowed: list[bool], lines: list[_Line]) -> list[bool]:
-    """Without a container, the region runs from the first dense line to the last, and on through prose."""
-    first, last = np.flatnonzero(dense)[[0, -1]]
-    is_prose = [ok and line.block.tag in PROSE for line, ok in zip(lines, allowed)]
-    while first > 0 and is_prose[first - 1]:
+def _grown(chosen: np.ndarray, allowed: np.ndarray, is_prose: np.ndarray) -> np.ndarray:
+    """The allowed lines from the first chosen one to the last, and on through prose."""
+    first, last = np.flatnonzero(chosen)[[0, -1]]
+    continues = allowed & is_prose
+    while first > 0 and continues[first - 1]:
         first -= 1
-    while last + 1 < len(lines) and is_prose[last + 1]:
+    while last + 1 < len(chosen) and continues[last + 1]:
         last += 1
-    return [ok and first <= number <= last for number, ok in enumerate(allowed)]
+    places = np.arange(len(chosen))
+    return allowed & (first <= places) & (places <= last)

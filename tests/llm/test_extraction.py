@@ -51,6 +51,19 @@ def test_blocks_are_decoded_and_tidied(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("outer", ["main", "div", "body"])
+@pytest.mark.parametrize("part", ["section", "div"])
+def test_text_split_unevenly_over_siblings_is_kept_whole(outer, part):
+    parts = f"<{part}>{f'<p>{FIRST}</p>' * 8}</{part}><{part}><h2>More</h2>{f'<p>{SECOND}</p>' * 2}</{part}>"
+    page = f"{LINKS}<{outer}><h1>A title</h1>{parts}</{outer}>{LINKS}<div>Imprint</div>"
+    assert main_text(page) == "\n".join(["A title", *[FIRST] * 8, "More", SECOND, SECOND])
+
+
+def test_a_label_beside_a_long_paragraph_is_left_out():
+    page = f"{LINKS}<div>Buy now</div><div><p>{FIRST}</p><p>{SECOND}</p></div><div>Imprint</div>"
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+
+
 def test_absurd_character_references_do_not_fail():
     assert main_text(f"&#{'9' * 5000};&#{'0' * 5000}65;&#xD800;") == "\ufffdA\ufffd"
 
