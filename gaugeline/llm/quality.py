@@ -25,8 +25,8 @@ FEATURES = {
     "asin(sqrt(n_symbols / greatest(word_chars, 1)))": 0.03,
     "asin(sqrt(n_capitals / greatest(word_chars, 1)))": 0.06,
     "asin(sqrt(n_non_letters / greatest(word_chars, 1)))": 0.06,
-    "asin(sqrt(n_dup_lines / greatest(n_lines, 1)))": 0.18,
-    "asin(sqrt(n_repeat_words / greatest(n_words, 1)))": 0.18,
+    "asin(sqrt(n_dup_lines / greatest(n_lines, 1)))": 0.16,
+    "asin(sqrt(n_repeat_words / greatest(n_words, 1)))": 0.16,
 }
 
 

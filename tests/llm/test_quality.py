@@ -65,6 +65,15 @@ def test_junk_is_judged_within_its_language_and_source(spark, most_broadcast):
     assert_rows(judge_quality(documents).select("doc_id", "kept"), [(n, case[3]) for n, case in enumerate(cases)])
 
 
+def test_a_text_of_mostly_duplicate_lines_is_rejected(spark):
+    chance = random.Random(9)
+    # Deliberately corrupted prose: 60 percent of the lines are duplicates, and hold a fifth of the words.
+    lines = [" ".join(prose(chance, 54).split()) for _ in range(19)] + [prose(chance, 9)] * 31
+    texts = ["\n".join(lines), *(prose(chance, 300) for _ in range(100))]
+    documents = frame(spark, [(n, text, "aa", "web") for n, text in enumerate(texts)], LABELLED_DOCUMENT)
+    assert_rows(judge_quality(documents).where("NOT kept").select("doc_id", "base_failed"), [(0, False)])
+
+
 def test_fixed_limits_nulls_repeated_rows_and_clashing_columns(spark):
     words = prose(random.Random(8), 100).split()
     sound, half, over_half = (" ".join(words[: 100 - n] + words[:n]) for n in (0, 25, 26))
