@@ -62,8 +62,8 @@ class Fold(RunningAggregate):
             rows, order = rows.select(*groups, STATE, ARGUMENTS).mapInArrow(fold_in_place, output), [STATE]
         elif self.can_split and SLICE not in groups:
             slices = slice_busy_keys(rows, groups, order)
-            if slices.busy is not None:
-                rows, order = self._states(slices.rows, [*groups, SLICE], order), [SLICE]
+            if slices.busy is not None or slices.tasks is not None:
+                rows, order = self._states(slices.spread(groups), [*groups, SLICE], order), [SLICE]
         return self._states(rows, groups, order)
 
     def emit(self, rows, groups, order):

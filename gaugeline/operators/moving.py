@@ -44,12 +44,12 @@ class RowWindow:
     def prepare(self, rows: DataFrame, earlier: DataFrame | None = None, quiet: bool = False) -> DataFrame:
         """Slice ``rows`` and add the rows that each slice borrows. ``earlier`` is the ``tail`` so far.
 
-        A caller that has counted all keys to be ``quiet`` spares the search for busy ones.
+        A caller that has counted the rows to be few, and all keys to be ``quiet``, spares the search for busy ones.
         """
         rows = with_carried(rows, earlier)
         slices = whole_keys(rows) if quiet else slice_busy_keys(rows, self.keys, self.order)
         if slices.busy is None or self.preceding == 0:
-            return slices.rows
+            return slices.spread(self.keys)
         # A row is lent to the slices of the rows just after it. Only the ends of slices can be among them.
         following = in_order(self.keys, self.order).rowsBetween(1, self.preceding)
         lent = (
@@ -58,7 +58,7 @@ class RowWindow:
             .withColumn(SLICE, F.explode("_borrowers"))
             .drop("_borrowers")
         )
-        return with_carried(slices.rows, lent)
+        return slices.spread(self.keys, lent)
 
     def select(self, prepared: DataFrame, *columns: Column | str) -> DataFrame:
         """Compute ``columns`` on prepared rows, then drop the borrowed ones."""

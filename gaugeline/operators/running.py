@@ -69,15 +69,16 @@ def running(
     """Add the running ``aggregate`` to each row. ``order`` must be unique per key and never null.
 
     ``start`` holds each key's summary of earlier rows, as returned by ``summarise``. A caller that has counted
-    all keys to be ``quiet`` spares the search for busy ones.
+    the rows to be few, and all keys to be ``quiet``, spares the search for busy ones.
     """
     lifted = with_carried(aggregate.lift(rows), start)
     slices = slice_busy_keys(lifted, keys, order) if aggregate.can_split and not quiet else whole_keys(lifted)
-    seeded = slices.rows
+    seeds = None
     if slices.busy is not None:
         through = aggregate.scan(aggregate.total(slices.busy, [*keys, SLICE], order), keys, [SLICE])
         handed_on = through.withColumn(SLICE, F.lead(SLICE).over(in_order(keys, [SLICE])))
-        seeded = with_carried(seeded, handed_on.where(F.col(SLICE).isNotNull()))
+        seeds = handed_on.where(F.col(SLICE).isNotNull())
+    seeded = slices.spread(keys, seeds)
     return aggregate.emit(seeded, [*keys, SLICE], order).where(~F.col(CARRIED)).drop(CARRIED, SLICE)
 
 

@@ -5,6 +5,8 @@ of a feed. Ordered operators therefore partition by key *and slice*, and hand a
 each slice to the next. A small sample decides where to cut. The built-in operators give the same
 results for any cuts. A user's accumulator does so as far as its ``merge`` is exact: one that computes with
 floating-point numbers may differ in the last digits.
+
+Large inputs get more slices and more tasks rather than larger ones, whatever the number of shuffle partitions.
 """
 
 from collections.abc import Sequence
@@ -19,16 +21,37 @@ CARRIED = "_carried"
 
 MIN_SLICE_ROWS_SETTING = "spark.gaugeline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
+TASK_ROWS_SETTING = "spark.gaugeline.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
 class Slices:
-    """``rows`` has the extra column ``SLICE``. ``busy`` is its part whose keys were cut, if any were."""
+    """``rows`` has the extra column ``SLICE``. ``busy`` is its part whose keys were cut, if any were.
+
+    ``tasks`` is how many tasks should share the rows, if Spark's own choice may be too few.
+    """
 
     rows: DataFrame
     busy: DataFrame | None = None
+    tasks: int | None = None
+
+    def spread(self, keys: Sequence[str], carried: DataFrame | None = None) -> DataFrame:
+        """The rows and any ``carried`` ones, dealt out to the ``tasks`` for a window over ``keys`` and ``SLICE``.
+
+        The window then needs no shuffle of its own. In the result, ``SLICE`` only tells a key's slices apart.
+        """
+        rows = self.rows if carried is None else with_carried(self.rows, carried)
+        if self.tasks is None:
+            return rows
+        # A window repeats a shuffle by constant or floating-point columns. The slice takes in a hash of the latter.
+        floating = [key for key, (_, kind) in zip(keys, rows.select(*keys).dtypes) if kind in ("float", "double")]
+        if floating:
+            rows = rows.withColumn(SLICE, F.shiftleft(F.col(SLICE).cast("bigint"), 32) + F.hash(*floating))
+        groups = [*keys, SLICE] if floating or self.busy is not None else keys
+        return rows.repartition(self.tasks, *(name for name in groups if name not in floating))
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -36,6 +59,11 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About the most rows that one task should put in order."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def whole_keys(rows: DataFrame) -> Slices:
     """Leave every key in one piece."""
     return Slices(rows.withColumn(SLICE, F.lit(0)))
@@ -44,21 +72,23 @@ def whole_keys(rows: DataFrame) -> Slices:
 def slice_busy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
     """Give each row a slice number that never falls along ``order`` within its key.
 
-    A slice holds about an eighth of a shuffle partition's share of the rows. Without ``keys``, the whole
+    A slice holds about an eighth of a task's share of the rows. Without ``keys``, the whole
     table is one key. This counts and samples ``rows``, so cache them first if they are costly.
     """
     position = F.struct(_fingerprint(keys).alias("_key"), *order)
-    cuts = _choose_cuts(rows.select(position.alias("position")))
+    count = rows.count()
+    tasks = _tasks_for(rows.sparkSession, count)
+    cuts = _choose_cuts(rows.select(position.alias("position")), count, tasks)
     if not cuts:
-        return whole_keys(rows)
+        return Slices(whole_keys(rows).rows, tasks=tasks)
     busy = _is_cut(keys, cuts)
     sliced = _with_cuts_passed(rows, F.when(busy, position), [cut.position for cut in cuts])
-    return Slices(sliced, sliced.where(busy))
+    return Slices(sliced, sliced.where(busy), tasks)
 
 
 def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the few keys with more rows than one slice; None if there are none."""
-    cuts = _choose_cuts(rows.select(F.struct(_fingerprint(keys).alias("_key")).alias("position")))
+    cuts = _choose_cuts(rows.select(F.struct(_fingerprint(keys).alias("_key")).alias("position")), rows.count())
     return _is_cut(keys, cuts) if cuts else None
 
 
@@ -82,11 +112,21 @@ def _is_cut(keys: Sequence[str], cuts: list) -> Column:
     return _fingerprint(keys).isin(sorted({cut.key for cut in cuts}))
 
 
-def _choose_cuts(positions: DataFrame) -> list:
-    """Ascending cut positions as JSON. Their number is bound by the shuffle partitions, not by the data."""
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _tasks_for(spark: SparkSession, count: int) -> int | None:
+    """None if ``count`` rows fit the tasks that Spark gives them, which may be as few as one per core."""
+    needed, partitions = -(-count // task_rows(spark)), _shuffle_partitions(spark)
+    return max(needed, partitions) if needed > min(partitions, spark.sparkContext.defaultParallelism) else None
+
+
+def _choose_cuts(positions: DataFrame, count: int, tasks: int | None = None) -> list:
+    """Ascending cuts among ``count`` positions, as JSON. There are a few per task, or else per shuffle partition."""
     spark = positions.sparkSession
-    most_slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(min_slice_rows(spark), positions.count() // most_slices)
+    most_slices = SLICES_PER_PARTITION * (tasks or _shuffle_partitions(spark))
+    slice_rows = max(min_slice_rows(spark), count // most_slices)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     place = F.row_number().over(Window.partitionBy("position._key").orderBy("position"))
     return (

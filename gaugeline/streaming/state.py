@@ -18,7 +18,7 @@ from gaugeline.functions.sums import places_in
 from gaugeline.operators.merging import with_keys_of, without_keys_of
 from gaugeline.operators.moving import RowWindow
 from gaugeline.operators.running import Average, Names, RunningAggregate, running, summarise
-from gaugeline.operators.slicing import min_slice_rows
+from gaugeline.operators.slicing import min_slice_rows, task_rows
 from gaugeline.storage.locations import Location
 from gaugeline.storage.tables import PartitionedTable, VersionedValue, key_bucket
 from gaugeline.streaming.batch import MicroBatch
@@ -47,7 +47,10 @@ class ArrivalOrder:
 
 @dataclass(frozen=True)
 class _Reach:
-    """The ``buckets`` of a batch's keys, their ``stored`` rows, whether all are ``quiet``, and its ``latest`` row."""
+    """The ``buckets`` of a batch's keys, their ``stored`` rows, and its ``latest`` row.
+
+    A batch is ``quiet`` if it has no busy key, and fits one task.
+    """
 
     buckets: list[int]
     stored: DataFrame
@@ -69,7 +72,7 @@ class _KeyedState:
         buckets, counts, firsts, lasts = map(list, zip(*found)) if found else ([], [0], [None], [None])
         if self._arrivals:
             self._arrivals.check(batch, min(firsts), max(lasts))
-        quiet = max(counts) < min_slice_rows(rows.sparkSession)
+        quiet = max(counts) < min_slice_rows(rows.sparkSession) and sum(counts) <= task_rows(rows.sparkSession)
         return _Reach(buckets, self._table.read(batch.id, buckets), quiet, max(lasts))
 
 
