@@ -8,10 +8,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from gaugeline.functions.folding import report_on_last_rows
+
 
 class TableAccumulator(ABC):
     """Takes in a key's rows one by one and reports any number of rows with the columns ``result_schema``.
@@ -54,15 +58,23 @@ class Accumulator(TableAccumulator):
         return [self.report(state)]
 
     def register(self, spark: SparkSession, name: str) -> None:
-        """Make it callable in SQL as ``FROM name(TABLE(t) PARTITION BY (k) ORDER BY (o), 'column', ...)``.
+        """Make it callable in SQL over the partitions of a window, or of a table.
+
+        - ``name(row_number() OVER w, lead(false, 1, true) OVER w, column, ...)``, where ``w`` is
+          ``PARTITION BY k ORDER BY o``, gives the report as a struct. Rows reach Python in Arrow batches.
+        - ``FROM name(TABLE(t) PARTITION BY (k) ORDER BY (o), 'column', ...)`` gives the rows of ``t`` and the
+          report's columns. Spark converts whole rows one by one for it, which is many times slower.
 
-        The call returns the rows of ``t``, with the report of each partition on its last row and null on the
-        others. Grouping by ``k`` then gives ordinary aggregates beside ``max(<report column>)``. Spark sorts
-        the rows and streams them through, so a partition is never held in memory.
+        Either way, the report of each partition is on its last row, and null on the others. Grouping by ``k``
+        then gives ordinary aggregates beside ``max(<report column>)``. Spark sorts the rows and streams them
+        through, so a partition is never held in memory.
         """
         accumulator, reported = self, StructType.fromDDL(self.result_schema)
         blank = (None,) * len(reported)
 
+        def over_window(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            return report_on_last_rows(accumulator, to_arrow_type(reported), batches)
+
         class Call:
             def __init__(self):
                 self._state, self._last = accumulator.start(), None
@@ -80,6 +92,8 @@ class Accumulator(TableAccumulator):
                 if self._last is not None:
                     yield *self._last, *accumulator.report(self._state)
 
+        # A result depends on earlier rows, so Spark must not move filters ahead of the call.
+        spark.udf.register(name, F.arrow_udf(over_window, reported).asNondeterministic())
         spark.udtf.register(name, F.udtf(Call, useArrow=False))
 
 

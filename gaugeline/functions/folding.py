@@ -4,15 +4,20 @@ Spark delivers Arrow batches in which each row holds either the accumulator's ``
 ``STATE`` of earlier rows.
 """
 
+from __future__ import annotations
+
 import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from typing import Any
+from typing import TYPE_CHECKING, Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from gaugeline.functions.accumulators import TableAccumulator
+from gaugeline.errors import UnsupportedQueryError
+
+if TYPE_CHECKING:
+    from gaugeline.functions.accumulators import Accumulator, TableAccumulator
 
 ARGUMENTS = "_arguments"
 STATE = "state"
@@ -22,6 +27,11 @@ EMITS = "_emits"
 # A task that folds unsorted rows hands its states on whenever it holds this many.
 MOST_STATES = 100_000
 
+_BROKEN_ORDER = (
+    "an accumulator needs each partition whole and in order; call it with "
+    "'row_number() OVER w, lead(false, 1, true) OVER w' in a SELECT that has no other window"
+)
+
 
 def fold_batches(
     accumulator: TableAccumulator,
@@ -79,6 +89,27 @@ def fold_unsorted(
         yield hand_on()
 
 
+def report_on_last_rows(
+    accumulator: Accumulator, reported: pa.DataType, batches: Iterable[tuple[pa.Array, ...]]
+) -> Iterator[pa.Array]:
+    """Give each group's report for its last row, and null for the others, holding one state at a time.
+
+    A row is its place in its group from 1, whether it is the last, and the accumulator's arguments.
+    """
+    state, expected = None, 1
+    for columns in batches:
+        reports = []
+        for place, is_last, *values in _as_tuples(columns):
+            if place != expected:
+                raise UnsupportedQueryError(_BROKEN_ORDER)
+            state = accumulator.add(accumulator.start() if place == 1 else state, *values)
+            reports.append(tuple(accumulator.report(state)) if is_last else None)
+            expected = 1 if is_last else place + 1
+        yield pa.array(reports, reported)
+    if expected != 1:
+        raise UnsupportedQueryError(_BROKEN_ORDER)
+
+
 def report_rows(accumulator: TableAccumulator, state: Any) -> list[tuple]:
     return [tuple(row) for row in accumulator.report_rows(state)]
 
@@ -93,7 +124,7 @@ def _as_tuples(columns: Iterable[pa.Array]) -> Iterator[tuple]:
 
 def _as_list(column: pa.Array) -> list:
     """The values as Python objects. Going through NumPy is much faster, where it keeps nulls apart."""
-    numeric = pa.types.is_floating(column.type) or pa.types.is_integer(column.type)
+    numeric = pa.types.is_floating(column.type) or pa.types.is_integer(column.type) or pa.types.is_boolean(column.type)
     if column.type in (pa.binary(), pa.string()) or (numeric and not column.null_count):
         return column.to_numpy(zero_copy_only=False).tolist()
     return column.to_pylist()

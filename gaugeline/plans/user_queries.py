@@ -23,13 +23,15 @@ LAST_THREE = f"""
     WINDOW recent AS (PARTITION BY id ORDER BY ts, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
 WEIGHTED_MEANS = f"""
-    WITH measured AS (
-        SELECT id, window_end, seq, unix_seconds(window_end) - unix_seconds(ts) AS seconds_left, temperature
-        FROM readings WHERE {_MEASURED})
-    SELECT id, window_end, count(*) AS cnt, max(weighted_mean) AS weighted_temperature
-    FROM time_weighted_mean(
-        TABLE(measured) PARTITION BY (id, window_end) ORDER BY (seconds_left DESC, seq),
-        'seconds_left', 'temperature')
+    WITH accumulated AS (
+        SELECT id, window_end,
+            time_weighted_mean(
+                row_number() OVER in_time, lead(false, 1, true) OVER in_time,
+                unix_seconds(window_end) - unix_seconds(ts), temperature) AS report
+        FROM readings WHERE {_MEASURED}
+        WINDOW in_time AS (PARTITION BY id, window_end ORDER BY ts, seq))
+    SELECT id, window_end, count(*) AS cnt, max(report.weighted_mean) AS weighted_temperature
+    FROM accumulated
     GROUP BY id, window_end
 """
 
