@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeline.analytics.quantiles import sketched_quantiles
 from gaugeline.operators.lateness import with_newest_before
 from gaugeline.operators.parsing import ERROR, LINE_FAULTS, decode_messages, good_rows, parse_lines
+from gaugeline.operators.running import Count, running
 from gaugeline.operators.windows import tumble_end
 from gaugeline.readings import READING, has_event_time, has_finite_temperature
 
@@ -13,24 +14,32 @@ HOUR_SECONDS = 3600
 
 
 def feed_quality(readings: DataFrame) -> DataFrame:
-    """Per sensor, how many readings have a bad time or temperature, are repeats, or came out of order."""
-    overtaken = has_event_time() & (F.col("ts") < F.col("newest_before"))
-    distinct = (
-        with_newest_before(readings.select("seq", "id", "ts", "temperature"), ["id"])
-        .groupBy("id", "ts", "temperature")
-        .agg(F.count("*").alias("copies"), F.count_if(overtaken).alias("overtaken"))
-    )
-    copies = F.col("copies")
+    """Per sensor, how many readings have a bad time or temperature, are repeats, or came out of order.
+
+    Repeats and overtaken readings are both found in sorted slices, so no task keeps a table of distinct readings.
+    """
+    readings = readings.select("seq", "id", "ts", "temperature")
+    numbered = running(readings, ["id", "ts", "temperature"], ["seq"], Count())
+    repeats = numbered.where("n > 1").groupBy(F.col("id").alias("repeating_id")).count()
     time = F.timestamp_seconds(F.when(has_event_time(), F.col("ts")))
-    return distinct.groupBy("id").agg(
-        F.sum(copies).alias("readings"),
-        F.sum(F.when(has_event_time(), 0).otherwise(copies)).alias("bad_time"),
-        F.sum(F.when(has_finite_temperature(), 0).otherwise(copies)).alias("bad_temperature"),
-        F.sum(copies - 1).alias("repeats"),
-        F.sum("overtaken").alias("out_of_order"),
+    sensors = with_newest_before(readings, ["id"]).groupBy("id").agg(
+        F.count("*").alias("readings"),
+        (F.count("*") - F.count_if(has_event_time())).alias("bad_time"),
+        (F.count("*") - F.count_if(has_finite_temperature())).alias("bad_temperature"),
+        F.count_if(has_event_time() & (F.col("ts") < F.col("newest_before"))).alias("out_of_order"),
         F.min(time).alias("first_time"),
         F.max(time).alias("last_time"),
     )
+    return sensors.join(repeats, F.col("id").eqNullSafe(F.col("repeating_id")), "left").select(
+        "id",
+        "readings",
+        "bad_time",
+        "bad_temperature",
+        F.coalesce("count", F.lit(0)).alias("repeats"),
+        "out_of_order",
+        "first_time",
+        "last_time",
+    )
 
 
 def line_faults(lines: DataFrame) -> DataFrame:

@@ -1,12 +1,17 @@
 """More rows make more tasks, not larger ones, and leave the results as they are."""
 
+import math
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeline.analytics.quality import feed_quality
 from gaugeline.jobs.alerts import score_readings
 from gaugeline.operators.moving import RowWindow
 from gaugeline.operators.running import Count, running
 from gaugeline.operators.slicing import TASK_ROWS_SETTING
+from gaugeline.readings import NUMBERED_READING
 from gaugeline.sources.feeds import TableFeed, Until
 from tests.compare import assert_rows, rows_of
 
@@ -52,3 +57,25 @@ def test_a_large_batch_of_quiet_sensors_is_scored_in_small_tasks(spark, tmp_path
     scores = score_readings(feed, str(tmp_path / "out"))
     assert largest_share(scores, F.input_file_name()) < 2 * TASK_ROWS
     assert_rows(scores.groupBy("verdict").count(), [("learning", 750 * 5), ("normal", 750 * 3)])
+
+
+def test_the_quality_report_finds_repeats_without_a_table_of_all_readings(new_session, capsys):
+    spark = with_small_tasks(new_session(slice_rows=20))
+    # Made up: a sensor without id whose clock is stuck, and one that sends every reading twice.
+    stuck = [(None, None, value) for value in [0.0, -0.0, math.nan, -math.nan, None] * 400]
+    twice = [("a", ts, 1.5) for ts in [*range(1, 1001)] * 2]
+    rows = [(seq, *reading) for seq, reading in enumerate([*stuck, *twice, ("b", 5, 1.5)])]
+    report = feed_quality(spark.createDataFrame(rows, NUMBERED_READING))
+
+    report.explain()
+    plan = capsys.readouterr().out
+    assert not re.search(r"Aggregate\(keys?=\[[^\]]*temperature#\d+\]", plan)
+    assert set(re.findall(r"Exchange hashpartitioning\(id#\d+, ts#.*, (\d+)\), ", plan)) == {"17"}
+    assert_rows(
+        report,
+        [
+            (None, 2000, 2000, 1200, 1997, 0, None, None),
+            ("a", 2000, 0, 0, 1000, 999, 1, 1000),
+            ("b", 1, 0, 0, 0, 0, 5, 5),
+        ],
+    )
