@@ -4,12 +4,17 @@ Ids travel between operators as binaries of little-endian unsigned 32-bit intege
 can view without copying.
 """
 
+import itertools
+import json
 import os
+import string
+from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 from gaugeline.llm.ragged import Ragged
 from gaugeline.llm.tasks import MEBIBYTE
@@ -17,6 +22,10 @@ from gaugeline.llm.words import LETTERS, PUNCTUATION, VISIBLE, WordCache, cut_in
 
 ID_TYPE = "<u4"
 TEXT_BYTES_AT_ONCE = 8 * MEBIBYTE
+WORDS_AT_ONCE = 512
+# Apostrophes and underscores may belong to a word, and bars to an added token.
+SYMBOLS = string.punctuation.encode().translate(None, b"'_|")
+_ID_LISTS = pa.list_(pa.uint32())
 
 # Every kind of neighbour that a cut can have, and phrases that a vocabulary might hold whole.
 _PROBE = (
@@ -45,12 +54,12 @@ def read_definition(path: str | Path) -> str:
     return definition
 
 
-def word_cuts(tokenizer: Tokenizer) -> np.ndarray:
+def word_cuts(tokenizer: Tokenizer, punctuation: bytes = PUNCTUATION) -> np.ndarray:
     """Where to cut texts without changing their tokens. The finer the cuts, the fewer distinct words there are."""
     added = tokenizer.get_added_tokens_decoder().values()
     at_spaces = cuts_between(VISIBLE, b" ")
-    for table in (at_spaces | cuts_between(VISIBLE, b"\n") | cuts_between(LETTERS, PUNCTUATION), at_spaces):
-        probe = " ".join([_PROBE, *(f"{token.content} a" for token in added)])
+    for table in (at_spaces | cuts_between(VISIBLE, b"\n") | cuts_between(LETTERS, punctuation), at_spaces):
+        probe = " ".join([_PROBE, *(f"a{mark:c}a" for mark in punctuation), *(f"{token.content} a" for token in added)])
         words = cut_into_words(pa.array([probe]), table)[0].to_pylist()
         whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [probe, *words])
         if whole == [token for part in parts for token in part]:
@@ -58,15 +67,49 @@ def word_cuts(tokenizer: Tokenizer) -> np.ndarray:
     raise ValueError("this tokenizer's tokens depend on text beyond the next space, which is not supported")
 
 
+def _word_ends(definition: str) -> np.ndarray | None:
+    """By id, whether a token can end a word. None unless the vocabulary marks the end of every possible word."""
+    settings = json.loads(definition)
+    vocabulary, suffix = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix")
+    by_bytes = "ByteLevel" in json.dumps(settings.get("pre_tokenizer"))
+    if not (suffix and by_bytes and all(symbol + suffix in vocabulary for symbol in ByteLevel.alphabet())):
+        return None
+    ends = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+    ends += [token["id"] for token in settings.get("added_tokens", [])]
+    return np.bincount(ends, minlength=max(vocabulary.values()) + 1) > 0
+
+
+def _bare_model(tokenizer: Tokenizer) -> Tokenizer | None:
+    """The model alone, if the tokenizer's other steps only lower-case words of ASCII letters and split at spaces."""
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    words = [string.ascii_letters * 8, *string.ascii_letters, *(word for word in added if word.strip().isalpha())]
+    probe = " of\nthe " + " ".join(words)
+    return bare if bare.encode(probe.lower()).ids == tokenizer.encode(probe, add_special_tokens=False).ids else None
+
+
+def _ids_of(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
 class Encoder:
-    """Gives the ids of the ``tokenizers`` library, without added tokens, asking it once per distinct word."""
+    """Gives the ids of the ``tokenizers`` library, without added tokens, asking it once per distinct word.
+
+    The library spends more on starting a text than on one word. So where tokens show the ends of words, those
+    of only letters are sent as one running text, whose ids are then taken apart.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs one worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = load_tokenizer(definition)
-        self._cuts = word_cuts(self._tokenizer)
-        self._cache = WordCache(self._encode_words, pa.list_(pa.uint32()))
+        self._word_ends = _word_ends(definition)
+        in_runs = self._word_ends is not None
+        self._bare = _bare_model(self._tokenizer) if in_runs else None
+        self._cuts = word_cuts(self._tokenizer, SYMBOLS if in_runs else PUNCTUATION)
+        self._separators = [space for space in " \n" if self._cuts[ord("a"), ord(space)]]
+        self._cache = WordCache(self._encode_in_runs if in_runs else self._encode_apart, _ID_LISTS)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """Each text's ids, followed by ``end_id``."""
@@ -75,5 +118,25 @@ class Encoder:
         ended = np.insert(ids.values, ids.offsets[1:], end_id).astype(ID_TYPE, copy=False)
         return Ragged.from_lengths(ended, ids.lengths + 1)
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _encode_in_runs(self, words: list[str]) -> pa.Array:
+        is_plain = np.array([word[:1] in self._separators and word[1:].isalpha() for word in words], bool)
+        is_ascii = np.fromiter(map(str.isascii, words), bool, len(words))
+        kinds = [~is_plain, is_plain & is_ascii, is_plain & ~is_ascii]
+        others, *plain = (list(itertools.compress(words, kind.tolist())) for kind in kinds)
+        runs = (run for alike in plain for run in itertools.batched(alike, WORDS_AT_ONCE))
+        ids = pa.concat_arrays([self._encode_apart(others), *map(self._encode_together, runs)])
+        return ids.take(np.argsort(np.concatenate([np.flatnonzero(kind) for kind in kinds])))
+
+    def _encode_together(self, words: Sequence[str]) -> pa.Array:
+        tokenizer, text = self._tokenizer, "".join(words)
+        if self._bare is not None and text.isascii():
+            tokenizer, text = self._bare, text.lower()
+        ids = np.array(_ids_of(tokenizer, [text])[0], np.uint32)
+        ends = np.flatnonzero(self._word_ends[ids]) + 1
+        # Every word has an end. A further one means that the tokenizer split a word, and it is unclear which.
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return Ragged(ids, np.append(0, ends)).to_lists()
+
+    def _encode_apart(self, words: Sequence[str]) -> pa.Array:
+        return pa.array(_ids_of(self._tokenizer, words), _ID_LISTS)
