@@ -28,7 +28,7 @@ from gaugeline.llm.near_duplicates import Similarity, find_near_duplicates
 from gaugeline.llm.ragged import Ragged, find_sorted, run_starts
 from gaugeline.llm.tasks import MEBIBYTE, Columns, PerWorker, map_batches, portions, whole_text, with_computed
 from gaugeline.llm.words import mix, string_hashes, word_hashes
-from gaugeline.storage.locations import materialize
+from gaugeline.storage.locations import materialize, transient
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
@@ -37,6 +37,8 @@ TELLING_RATIO = 2.0
 # The chi-squared bound for one chance in a hundred. Bigrams are far more numerous, so theirs grows with their number.
 WORD_EVIDENCE = 6.63
 CALIBRATION_SHARE = 0.2
+# For the large interim tables, which hold texts or bigrams.
+COMPRESSION = "zstd"
 # Two copies of a text that have each lost one word in thirty still share this much.
 NEAR_COPIES = Similarity(words=3, percent=70)
 # Words are hashes of this many bits, so that a bigram fits one number. 0 stands for both ends of a text.
@@ -139,22 +141,17 @@ def train_toxicity_model(
     The logistic curve is fitted on a fifth of them, but only about ``calibration_texts``, as scored by a trial
     model without their counts. Up to ``most_expressions`` entries of each table are held in memory, the most
     frequent first, and the rest in the shared folder; that changes the cost of scoring, but not the scores.
-    Without toxic rows, every text scores near 0.
+    All other tables are removed once they have served. Without toxic rows, every text scores near 0.
     """
     rows = labelled.select(F.col(label).cast("int").alias("label"), whole_text(text).alias("text"))
-    rows = _without_copies(rows.where("label IN (0, 1)"))
-    share = min(CALIBRATION_SHARE, calibration_texts / max(rows.count(), 1))
-    set_aside = F.xxhash64("text") / 2.0**64 + 0.5 < share
-
-    bigrams = materialize(_bigram_counts(rows, set_aside))
-    others = bigrams.select("key", *((F.col(name) - F.col(f"{name}_aside")).alias(name) for name in CLASSES))
-    trial = _fit_counts(others.where("ordinary + toxic > 0"), most_expressions)
-
-    margin = F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
-    judged = score_toxicity(rows.where(set_aside), trial).select(margin, "label")
-    examples = np.array(sorted(judged.collect())).reshape(-1, 2)
-    slope, intercept = _fit_logistic(*examples.T)
-    return replace(_fit_counts(bigrams, most_expressions), slope=slope, intercept=intercept)
+    with transient(_without_copies, rows.where("label IN (0, 1)")) as texts:
+        share = min(CALIBRATION_SHARE, calibration_texts / max(texts.count(), 1))
+        set_aside = F.xxhash64("text") / 2.0**64 + 0.5 < share
+        with transient(_bigram_counts, texts, set_aside) as bigrams:
+            with transient(_trial_margins, texts.where(set_aside), bigrams, most_expressions) as judged:
+                examples = np.array(sorted(judged.collect())).reshape(-1, 2)
+            slope, intercept = _fit_logistic(*examples.T)
+            return replace(_fit_counts(bigrams, most_expressions), slope=slope, intercept=intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -192,7 +189,19 @@ def _word_codes(words: pa.Array) -> np.ndarray:
 def _score_by_joins(documents: DataFrame, model: ToxicityModel, text: Column) -> DataFrame:
     """Score each distinct text by the heads as far as they reach, and by joins for its other bigrams."""
     digest = F.unhex(F.sha2(text, 256)).alias("digest")
-    texts = _score_by_heads(documents.select(digest, text.alias("text")), model)
+    with transient(_score_by_heads, documents.select(digest, text.alias("text")), model) as texts:
+        judged = materialize(_mean_log_likelihoods(texts, model))
+
+    logit = model.slope * (F.col("toxic") - F.col("ordinary")) + model.intercept
+    row = F.col("row")
+    for name in CLASSES:
+        row = row.withField(f"{name}_log_likelihood", F.col(name))
+    scored = documents.select(F.struct("*").alias("row"), digest).join(judged, "digest", "left")
+    return scored.select(row.withField("score", 1 / (1 + F.exp(-logit))).alias("row")).select("row.*")
+
+
+def _mean_log_likelihoods(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Per ``digest`` and class, the mean over the bigrams that ``_score_by_heads`` settled and those that it left."""
     pending = texts.select("number", F.inline(F.arrays_zip("bigram", "times")))
     # Joins that shuffle come first, while the rows are narrow.
     for table in sorted(TABLES, key=lambda table: table not in model.tails):
@@ -204,14 +213,7 @@ def _score_by_joins(documents: DataFrame, model: ToxicityModel, text: Column) ->
 
     rest = pending.groupBy("number").agg(*(F.sum(log_likelihood(n)).alias(name) for n, name in enumerate(CLASSES)))
     means = (F.expr(f"(head_{name} + coalesce({name}, 0)) / length AS {name}") for name in CLASSES)
-    judged = materialize(texts.join(rest, "number", "left").select("digest", *means))
-
-    logit = model.slope * (F.col("toxic") - F.col("ordinary")) + model.intercept
-    row = F.col("row")
-    for name in CLASSES:
-        row = row.withField(f"{name}_log_likelihood", F.col(name))
-    scored = documents.select(F.struct("*").alias("row"), digest).join(judged, "digest", "left")
-    return scored.select(row.withField("score", 1 / (1 + F.exp(-logit))).alias("row")).select("row.*")
+    return texts.join(rest, "number", "left").select("digest", *means)
 
 
 def _score_by_heads(texts: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -228,7 +230,7 @@ def _score_by_heads(texts: DataFrame, model: ToxicityModel) -> DataFrame:
 
     schema = "head_ordinary double, head_toxic double, length bigint, bigram array<bigint>, times array<int>"
     distinct = with_computed(texts, F.col("text"), settle, schema).drop("text").dropDuplicates(["digest"])
-    return materialize(distinct.withColumn("number", F.monotonically_increasing_id()))
+    return materialize(distinct.withColumn("number", F.monotonically_increasing_id()), COMPRESSION)
 
 
 def _with_values(rows: DataFrame, model: ToxicityModel, table: str) -> DataFrame:
@@ -248,12 +250,14 @@ def _with_values(rows: DataFrame, model: ToxicityModel, table: str) -> DataFrame
 
 def _without_copies(rows: DataFrame) -> DataFrame:
     """One row per label of each group of near copies, as confirmed by full shingle sets. Wordless texts are a group."""
-    numbered = materialize(rows.withColumns({"doc_id": F.monotonically_increasing_id(), "digest": F.xxhash64("text")}))
-    members = find_near_duplicates(numbered, NEAR_COPIES).join(numbered.drop("text"), "doc_id")
-    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-    # The numbers depend on the partitioning, so the digest chooses.
-    chosen = members.groupBy("label", group).agg(F.min_by("doc_id", "digest").alias("doc_id"))
-    copies = materialize(numbered.select("doc_id").join(chosen, "doc_id", "left_anti"))
+    marks = {"doc_id": F.monotonically_increasing_id(), "digest": F.xxhash64("text")}
+    numbered = materialize(rows.withColumns(marks), COMPRESSION)
+    with transient(find_near_duplicates, numbered, NEAR_COPIES) as components:
+        members = components.join(numbered.drop("text"), "doc_id")
+        group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+        # The numbers depend on the partitioning, so the digest chooses.
+        chosen = members.groupBy("label", group).agg(F.min_by("doc_id", "digest").alias("doc_id"))
+        copies = materialize(numbered.select("doc_id").join(chosen, "doc_id", "left_anti"))
     return numbered.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*rows.columns)
 
 
@@ -266,7 +270,17 @@ def _bigram_counts(rows: DataFrame, set_aside: Column) -> DataFrame:
     )
     totals = (F.sum(name).alias(name) for name in CLASSES)
     parts = (F.sum(F.col(name) * F.col("aside")).alias(f"{name}_aside") for name in CLASSES)
-    return others.union(aside).groupBy("key").agg(*totals, *parts)
+    counts = others.union(aside).groupBy("key").agg(*totals, *parts)
+    # Ascending keys share their upper bytes, and so take less room.
+    return materialize(counts.sortWithinPartitions("key"), COMPRESSION)
+
+
+def _trial_margins(rows: DataFrame, bigrams: DataFrame, most: int) -> DataFrame:
+    """For rows that were set aside, the margin of the toxic class in a model without their counts, and the label."""
+    others = bigrams.select("key", *((F.col(name) - F.col(f"{name}_aside")).alias(name) for name in CLASSES))
+    trial = _fit_counts(others.where("ordinary + toxic > 0"), most)
+    margin = F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
+    return score_toxicity(rows, trial).select(margin, "label")
 
 
 def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -11,11 +11,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that ``materialize`` has made for the innermost ``transient`` result that is being built.
+_TRANSIENT_FOLDERS: ContextVar[list[OwnLocation]] = ContextVar("transient_folders")
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -153,9 +157,30 @@ def work_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later passes survive lost executors."""
     spark = rows.sparkSession
-    path = f"{work_folder(spark)}/rows"
-    rows.write.parquet(path)
+    folder = OwnLocation(spark, work_folder(spark))
+    _TRANSIENT_FOLDERS.get([]).append(folder)
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def transient(build: Callable[..., DataFrame], *arguments: Any) -> Iterator[DataFrame]:
+    """Lend the result of ``build(*arguments)``. When the block ends, the tables that it materialized are removed.
+
+    What the block itself materializes stays.
+    """
+    folders: list[OwnLocation] = []
+    try:
+        outer = _TRANSIENT_FOLDERS.set(folders)
+        try:
+            rows = build(*arguments)
+        finally:
+            _TRANSIENT_FOLDERS.reset(outer)
+        yield rows
+    finally:
+        for folder in folders:
+            folder.remove()

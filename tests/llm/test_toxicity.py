@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gaugeline.llm.toxicity import WORD_BITS, bigrams_of, score_toxicity, train_toxicity_model
+from gaugeline.llm.toxicity import TABLES, WORD_BITS, bigrams_of, score_toxicity, train_toxicity_model
+from gaugeline.storage import locations
 from tests.llm.corpus import ODD_TEXTS, frame, prose
 
 LABELLED = "toxic int, text string"
@@ -142,3 +143,19 @@ def test_odd_texts_repeated_rows_clashing_columns_and_no_rows(spark, model):
 def test_without_toxic_examples_nothing_is_toxic(spark, rows):
     untrained = train_toxicity_model(frame(spark, rows, LABELLED))
     assert score_toxicity(frame(spark, [(1, "zorblax")], LABELLED), untrained).first().score < 0.01
+
+
+def test_only_the_tables_of_the_model_and_the_scores_stay_on_disk(spark, tmp_path, monkeypatch):
+    def stored():
+        return {file.parent.parent.name for file in tmp_path.rglob("*.parquet")}
+
+    monkeypatch.setattr(locations, "shared_folder", lambda session: locations.Location(session, str(tmp_path)))
+    chance = random.Random(8)
+    # Made-up texts, with an invented insult.
+    rows = [(prose(chance, 30) + " you grobnik" * (n % 4 == 0), int(n % 4 == 0)) for n in range(120)]
+    labelled = frame(spark, rows, "text string, toxic int")
+    trained = train_toxicity_model(labelled, most_expressions=20)
+    assert trained.tails and len(stored()) == len(TABLES)
+    scored = score_toxicity(labelled, trained)
+    assert len(stored()) == len(TABLES) + 1
+    assert scored.where("score BETWEEN 0 AND 1").count() == len(rows)
