@@ -20,7 +20,7 @@ def feed_quality(readings: DataFrame) -> DataFrame:
     """
     readings = readings.select("seq", "id", "ts", "temperature")
     numbered = running(readings, ["id", "ts", "temperature"], ["seq"], Count())
-    repeats = numbered.where("n > 1").groupBy(F.col("id").alias("repeating_id")).count()
+    repeats = numbered.where("n > 1").groupBy("id").agg(F.count("*").alias("repeats"))
     time = F.timestamp_seconds(F.when(has_event_time(), F.col("ts")))
     sensors = with_newest_before(readings, ["id"]).groupBy("id").agg(
         F.count("*").alias("readings"),
@@ -30,16 +30,9 @@ def feed_quality(readings: DataFrame) -> DataFrame:
         F.min(time).alias("first_time"),
         F.max(time).alias("last_time"),
     )
-    return sensors.join(repeats, F.col("id").eqNullSafe(F.col("repeating_id")), "left").select(
-        "id",
-        "readings",
-        "bad_time",
-        "bad_temperature",
-        F.coalesce("count", F.lit(0)).alias("repeats"),
-        "out_of_order",
-        "first_time",
-        "last_time",
-    )
+    figures = ("readings", "bad_time", "bad_temperature", "repeats", "out_of_order", "first_time", "last_time")
+    both = sensors.withColumn("repeats", F.lit(0).cast("bigint")).unionByName(repeats, allowMissingColumns=True)
+    return both.groupBy("id").agg(*(F.max(name).alias(name) for name in figures))
 
 
 def line_faults(lines: DataFrame) -> DataFrame:

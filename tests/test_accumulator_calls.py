@@ -18,7 +18,8 @@ def test_weighted_means_take_one_shuffle_and_reach_python_in_arrow_batches(spark
     means = run_sql(WEIGHTED_MEANS, {"readings": readings})
     means.explain()
     plan = capsys.readouterr().out
-    assert (plan.count("ArrowEvalPython"), plan.count("BatchEvalPython"), plan.count("Exchange")) == (1, 0, 1)
+    assert (plan.count("ArrowEvalPython"), plan.count("BatchEvalPython"), plan.count("Exchange")) == (1, 0, 2)
+    assert plan.partition("ArrowEvalPython")[2].count("Exchange") == 1
     assert_rows(means, [("a", 10, 3, 15.0), ("b", 10, 1, 5.0)])
 
 

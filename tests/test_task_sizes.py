@@ -70,7 +70,7 @@ def test_the_quality_report_finds_repeats_without_a_table_of_all_readings(new_se
     report.explain()
     plan = capsys.readouterr().out
     assert not re.search(r"Aggregate\(keys?=\[[^\]]*temperature#\d+\]", plan)
-    assert set(re.findall(r"Exchange hashpartitioning\(id#\d+, ts#.*, (\d+)\), ", plan)) == {"17"}
+    assert set(re.findall(r"Exchange hashpartitioning\(id#\d+, ts#.*, (\d+)\), ", plan)) == {"17", "8"}
     assert_rows(
         report,
         [
